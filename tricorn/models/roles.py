@@ -43,8 +43,8 @@ def structural_roles(
     profiles = materialize(profiles.withColumn("features", features))
 
     if profiles.rows > 1:
-        learners = (KMeans(k=roles, weightCol="nodes", tol=1e-2, seed=seed + i) for i in range(starts))
-        fits = (learner.fit(profiles.df) for learner in learners)
+        learner = KMeans(k=roles, weightCol="nodes", tol=1e-2, solver="row")
+        fits = (learner.setSeed(seed + start).fit(profiles.df) for start in range(starts))
         grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles.df)
     else:
         grouped = profiles.df.selectExpr("*", "0 AS prediction")

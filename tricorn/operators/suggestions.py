@@ -18,7 +18,7 @@ from tricorn.functions.pairs import ordered_pair
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.plans.rows import aggregate, list_pairs, stack_rows
-from tricorn.plans.skew import first_per_group, lookup, match, task_count
+from tricorn.plans.skew import first_per_group, lookup, match, no_hot_keys, task_count
 from tricorn.plans.storage import Stored, materialize
 
 MIN_HUB_DEGREE = 64
@@ -69,32 +69,35 @@ def _hub_only_shortlist(graph: Graph, signatures: Stored, top: int, hub_degree:
     ``top`` strangers. Ordinary mutual friends can only raise those, so no later entry can win
     on hubs alone. One such ranking serves all ordinary nodes with the same signature.
     """
-    several = signatures.where("size(hubs) >= 2")
-    members = materialize(graph.lookup(graph.nodes.df, several, "id"))
+    members = materialize(graph.lookup(graph.nodes.df, signatures.where("size(hubs) >= 2"), "id"))
     ordinary = members.df.where(f"degree <= {hub_degree}")
     depth = top + 1 + hub_degree
-    leaders = first_per_group(members.df, "hubs", "id", depth).drop("place")
-    classes = materialize(aggregate(ordinary, ["hubs"], id="min(id)"))
-    ranked = first_per_group(_overlaps(classes, leaders), "src", "overlap DESC, dst", depth)
+    leaders = first_per_group(members.df, "hubs", "id", depth)
+    classes = aggregate(ordinary, ["hubs"], id="min(id)")
+    ranked = first_per_group(_overlaps(classes, leaders, members), "src", "overlap DESC, dst", depth)
     rankings = aggregate(ranked, ["src"], ranking="sort_array(collect_list(struct(place, dst))).dst")
-    by_signature = materialize(rankings.join(classes.df.withColumnRenamed("id", "src"), "src"))
+    by_signature = materialize(lookup(rankings, members.select("id AS src", "hubs"), "src", hot=no_hot_keys))
     for_ordinary = lookup(ordinary, by_signature.select("hubs", "ranking"), "hubs").selectExpr(
         "id AS src", f"explode(slice(ranking, 1, int({top} + 1 + degree))) AS dst"
     )
-    for_hubs = _overlaps(members.where(f"degree > {hub_degree}"), members.df).select("src", "dst")
-    return for_ordinary.unionByName(for_hubs).where("src != dst")
+    for_hubs = _overlaps(members.df.where(f"degree > {hub_degree}"), members.df, members)
+    return for_ordinary.unionByName(for_hubs.select("src", "dst")).where("src != dst")
 
 
-def _overlaps(seekers: Stored, others: DataFrame) -> DataFrame:
+def _overlaps(seekers: DataFrame, others: DataFrame, signatures: Stored) -> DataFrame:
     """``src, dst, overlap`` for the seekers and others whose signatures share two hubs or more.
 
-    The smallest of the shared hubs cannot be the largest of either signature, so the largest is
-    left out of the join. Each pair is kept for that smallest hub only.
+    One of the two is not the seeker's largest hub. That hub is therefore left out of the join,
+    and only looked up for the pairs which the lesser ones have found.
     """
-    lesser_hubs = "explode(slice(hubs, 1, size(hubs) - 1)) AS hub"
-    probes = materialize(seekers.df.selectExpr("id AS src", "hubs AS src_hubs", lesser_hubs))
-    met = match(probes, others.selectExpr("id AS dst", "hubs", lesser_hubs), "hub")
-    shared = met.selectExpr("src", "dst", "hub", "array_intersect(src_hubs, hubs) AS both")
-    return shared.where("size(both) >= 2 AND get(both, 0) = hub").selectExpr(
-        "src", "dst", "size(both) AS overlap"
+    offers = materialize(others.selectExpr("id AS dst", "explode(hubs) AS hub"))
+    probes = seekers.repartition(task_count(seekers.sparkSession, 256 * offers.rows), "id").selectExpr(
+        "id AS src",
+        "element_at(hubs, -1) AS largest",
+        "explode(slice(hubs, 1, size(hubs) - 1)) AS hub",
     )
+    met = aggregate(match(offers, probes, "hub"), ["src", "largest", "dst"], lesser="count(*)")
+    scored = lookup(met, signatures.select("id AS dst", "hubs"), "dst").selectExpr(
+        "src", "dst", "lesser + int(array_contains(hubs, largest)) AS overlap"
+    )
+    return scored.where("overlap >= 2")

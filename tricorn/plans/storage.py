@@ -23,6 +23,11 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROW_OVERHEAD_BYTES = 32
+# These files are read back at once and soon dropped: dictionaries and markers would not pay.
+SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -67,9 +72,7 @@ def materialize(df: DataFrame, read_with: SparkSession | None = None, **stats: s
     measures = {"rows": "count(*)", "size": f"sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})"}
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {**measures, **stats}.items()]
-    # Node ids rarely repeat within a page, so building dictionaries is wasted work.
-    writer = df.observe(observation, *metrics).write.option("parquet.enable.dictionary", "false")
-    writer.parquet(folder)
+    df.observe(observation, *metrics).write.options(**SCRATCH_OPTIONS).parquet(folder)
     seen = observation.get
     written = (read_with or spark).read.schema(df.schema).parquet(folder)
     return Stored(written, seen.pop("rows"), seen.pop("size") or 0, seen, folder)

@@ -97,9 +97,12 @@ def test_k_truss_is_its_own_truss(spark, social_graph, social):
     assert_rows(peeling.k_truss(graph_of(spark, support), 5), expected)
 
 
-def test_a_strip_of_triangles_unravels(spark, no_broadcast):
-    strip = [(node, node + step) for node in range(400) for step in (1, 20, 21)]
-    assert rows(peeling.k_truss(graph_of(spark, strip), 4)) == []
+def test_a_cascade_of_any_length_runs_to_its_end(spark, no_broadcast):
+    # A tube in which only the edges at the two open ends are weak, and a clique that stays.
+    tube = [(node, node + step) for node in range(2_000) for step in (1, 5, 6)]
+    clique = list(combinations(range(-4, 0), 2))
+    found = peeling.k_truss(graph_of(spark, tube + clique), 4, cascade_steps=2)
+    assert rows(found) == [(*edge, 2) for edge in clique]
 
 
 def test_densest_subgraph(social_graph, social):

@@ -41,12 +41,19 @@ def test_large_baskets_give_the_same_results_in_blocks(spark, odd_folder):
     assert_matches_sql(weights, odd_folder, f"WITH {orders.COPURCHASES} FROM pairs")
 
 
+@pytest.mark.parametrize("top", [3, 100], ids=["repeated pairs suffice", "all pairs needed"])
+def test_strongest_triangles_beside_a_large_basket(spark, odd_folder, top):
+    found = baskets.strongest_triangles(order_lines(spark, odd_folder), top, block_items=2)
+    assert rows(found) == rows(run_sql(odd_folder, orders.COPURCHASE_STRONGEST_TRIANGLES_SQL))[:top]
+
+
 def test_the_pairs_of_a_giant_basket_are_not_listed(spark):
     giant = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     small = spark.range(-1, 3).selectExpr("1L AS basket", "id AS item")
     assert rows(baskets.cooccurrence_totals(giant.union(small))) == [
         (200_001, math.comb(200_000, 2) + 3, math.comb(200_000, 3) + 3)
     ]
+    assert rows(baskets.strongest_triangles(giant.union(small), top=1)) == [(1, 0, 1, 2, 2, 6)]
 
 
 @pytest.mark.parametrize("repeated_orders", [40, 2], ids=["enough heavy pairs", "too few"])

@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 INTEGER = "[+-]?[0-9]+"
 
 
-def _pattern(sep: str) -> str:
-    # \z, because $ would also match before a final Unicode line separator.
-    return rf"\A({INTEGER}){re.escape(sep)}({INTEGER})(?:{re.escape(sep)}|\z)"
-
-
-def edge_ids(line: str, sep: str = "\t") -> tuple[Column, Column]:
-    """The ``src`` and ``dst`` of a line. At least one of them is null if the line is bad."""
-    src, dst = (F.regexp_extract(line, _pattern(sep), group) for group in (1, 2))
-    return src.try_cast("long").alias("src"), dst.try_cast("long").alias("dst")
+def edge_ids(line: str, sep: str = "\t") -> Column:
+    """The struct ``src, dst`` of a line. At least one of the two is null if the line is bad."""
+    first_two = F.substring_index(line, sep, 2)
+    src = F.substring_index(line, sep, 1).try_cast("long").alias("src")
+    dst = F.substring_index(first_two, sep, -1).try_cast("long").alias("dst")
+    return F.when(_starts_with_integers(line, sep), F.struct(src, dst))
 
 
 def verdict(line: str, sep: str = "\t") -> Column:
     """``good``, or the first reason why the line is not an edge. Nothing is trimmed."""
-    text = F.col(line)
-    src, dst = edge_ids(line, sep)
+    text, ids = F.col(line), edge_ids(line, sep)
     return (
-        F.when(src.isNotNull() & dst.isNotNull(), "good")
+        F.when(ids["src"].isNotNull() & ids["dst"].isNotNull(), "good")
         .when(text.rlike(r"\A[ \t]*\z"), "blank")
         .when(text.startswith("#"), "comment")
         .when(~text.contains(sep), "missing_field")
-        .when(text.rlike(_pattern(sep)), "out_of_range")
+        .when(_starts_with_integers(line, sep), "out_of_range")
         .otherwise("not_integer")
         .alias("verdict")
     )
+
+
+def _starts_with_integers(line: str, sep: str) -> Column:
+    # \z, because $ would also match before a final Unicode line separator.
+    gap = re.escape(sep)
+    return F.col(line).rlike(rf"\A{INTEGER}{gap}{INTEGER}(?:{gap}|\z)")

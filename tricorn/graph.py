@@ -65,9 +65,8 @@ class Graph:
         longer than the square root of twice the number of edges, and those of hubs are short.
         A labelled graph also has the parallel array ``labels``.
         """
-        partitions = skew.task_count(self.spark, self.nodes.rows * 8)
-        labels = ["label"] if "label" in self._edge_rows().columns else []
-        upward = self.with_degrees(self._edge_rows()).selectExpr(
+        labels = ["label"] if "label" in self.edges.df.columns else []
+        upward = self.with_degrees(self.edges.df).selectExpr(
             f"IF({IS_FORWARD}, src, dst) AS id",
             "least(src_degree, dst_degree) AS degree",
             "greatest(src_degree, dst_degree) AS other_degree",
@@ -76,7 +75,7 @@ class Graph:
         )
         entry = f"struct({', '.join(['other_degree', 'other', *labels])})"
         lists = aggregate(
-            upward.repartition(partitions, "id"),
+            upward.repartition(self.tasks(rows_per_edge=4), "id"),
             ["id", "degree"],
             entries=f"sort_array(collect_list({entry}))",
         )
@@ -90,6 +89,10 @@ class Graph:
         hubs = self.nodes.df.where(f"degree > {share}").selectExpr(skew.key_hash("id"))
         return sorted(key for (key,) in hubs.collect())
 
+    def prepare(self, adjacency: bool = True) -> list[Stored]:
+        """Store the tables now, for a graph that must outlast the stream batches which use it."""
+        return [self.edges, self.nodes, *([self.adjacency] if adjacency else [])]
+
     def arcs(self) -> DataFrame:
         """Each edge once in each direction."""
         return both_directions(self.edges.df)
@@ -104,6 +107,14 @@ class Graph:
         """Join a per-node table to rows in which hubs are as frequent as among the edges."""
         return skew.lookup(rows, table, on, how, hot=lambda: self.hubs)
 
+    def spread(self, rows: DataFrame, on: str, rows_per_edge: int) -> DataFrame:
+        """Partition rows by a node id, except that those of hubs go to many partitions."""
+        return skew.spread(rows, on, self.hubs, self.tasks(rows_per_edge))
+
+    def tasks(self, rows_per_edge: int) -> int:
+        """The number of partitions for a step that handles about this many rows per edge."""
+        return skew.task_count(self.spark, rows_per_edge * self.edges.rows)
+
     def at_both_ends(self, rows: DataFrame, table: Stored, how: str = "inner") -> DataFrame:
         """Attach each column ``x`` of a table keyed by ``id`` as ``src_x`` and ``dst_x``."""
         values = [column for column in table.df.columns if column != "id"]

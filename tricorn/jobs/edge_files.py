@@ -74,7 +74,8 @@ def export_subgraphs(spark: SparkSession, path: str, output: str, n: int = 1) ->
 
     ``relationships``, their ``nodes`` and the ``quarantine`` are new folders under ``output``.
     """
-    graph = Graph.from_rows(edge_files.read_edge_list(spark, path, quarantine=f"{output}/quarantine"))
+    edges = edge_files.read_edge_list(spark, path, quarantine=f"{output}/quarantine")
+    graph = Graph.from_rows(edges)
     selected = subgraph_relationships(triangles(graph, first_apexes(graph, n)))
     written = save_table(selected, f"{output}/relationships")
     save_table(subgraph_nodes(graph, written), f"{output}/nodes")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tricorn.functions.pairs import PAIR
 from tricorn.graph import Graph
 from tricorn.operators.changes import ignored_events, latest_changes, triangle_changes
 from tricorn.operators.cleaning import simple_edges
@@ -17,8 +18,6 @@ from tricorn.plans.storage import Stored, materialize
 from tricorn.sources.tables import SCHEMAS
 from tricorn.sources.versioned import VersionedTable
 
-PAIR = ["src", "dst"]
-
 
 class EdgeTable:
     """The current edges, each with the event that decided it.
@@ -33,8 +32,10 @@ class EdgeTable:
 
     def start(self, edges: DataFrame) -> None:
         """Write the starting graph from distinct ``src < dst``, unless that was done before."""
-        undecided = ("true AS present", "true AS at_start", "NULL AS event_time", "NULL AS event_id")
-        self.pairs.replace(edges.selectExpr(*PAIR, *undecided), 0)
+        undecided = edges.selectExpr(
+            *PAIR, "true AS present", "true AS at_start", "NULL AS event_time", "NULL AS event_id"
+        )
+        self.pairs.replace(undecided, 0)
 
     def edges(self, before: int | None = None) -> DataFrame:
         """``src, dst, is_new, last_event_id`` of the edges now, or before a batch."""

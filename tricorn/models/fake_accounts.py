@@ -45,10 +45,12 @@ def predict_fakes(graph: Graph, reviews: DataFrame, output: str, seed: int = 0)
     are the ``test`` set, the other judged ones ``train``, and the rest ``unlabelled``.
     The ``model`` and its ``quality`` on the test set are saved under ``output``.
     """
-    verdicts = aggregate(reviews.withColumnRenamed("account_id", "id"), ["id"], label="max(is_fake)")
+    judged = reviews.selectExpr("account_id AS id", "is_fake")
+    verdicts = aggregate(judged, ["id"], label="bool_or(is_fake)")
     label_set = """CASE WHEN label IS NULL THEN 'unlabelled'
                         WHEN id % 5 = 0 THEN 'test' ELSE 'train' END AS label_set"""
-    rows = materialize(node_features(graph).join(verdicts, "id", "left").selectExpr("*", label_set)).df
+    labelled = node_features(graph).join(verdicts, "id", "left")
+    rows = materialize(labelled.selectExpr("*", label_set)).df
     # Trees, because fakes lie at both extremes: stars of strangers and tightly knit rings.
     learner = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, seed=seed)
     classifier.train(rows.where("label_set = 'train'"), FEATURES, learner, f"{output}/model")

@@ -1,12 +1,13 @@
 """Triangles among items that occur together in baskets, such as parts in orders.
 
 The input has the columns ``basket`` and ``item``. Rows with a null are ignored and repeated
-rows count once.
+rows count once. A basket is *large* if it has more than ``block_items`` items.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,30 +27,26 @@ BLOCK_ITEMS = 500
 def pair_weights(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``src, dst, weight``: the number of baskets that hold both of two items."""
     lines = lines.dropna()
-    pairs = _basket_pairs(lines, _large_baskets(lines, block_items))
-    return aggregate(pairs, ["src", "dst"], weight="count(*)")
+    weights = _weights(lines, _large_baskets(lines, block_items))
+    return weights.withColumnRenamed("label", "weight")
 
 
 def cooccurrence_totals(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """One row with the ``nodes``, ``edges`` and ``triangles`` of the co-occurrence graph.
 
-    A basket is a clique. If the largest has more than ``block_items`` items, its pairs are
-    never listed: the triangles that use them are counted by formula.
+    A basket is a clique. The pairs of the largest large basket are never listed: a triangle
+    that uses one either lies within it, or has one outside corner and two of that corner's
+    neighbours in it. Both kinds are counted by formula.
     """
     lines = lines.dropna()
     large = _large_baskets(lines, block_items)
-    by_formula = []
     if large.rows:
-        in_largest = F.col("basket") == F.lit(large.stats["largest"])
-        clique = materialize(lines.where(in_largest).selectExpr("item AS id", "1 AS held").distinct())
-        pairs = _basket_pairs(lines.where(~in_largest), large).distinct()
-        for end in ("src", "dst"):
-            pairs = lookup(pairs, clique.select(f"id AS {end}", f"held AS {end}_held"), end, "left")
-        graph = Graph(pairs.where("src_held IS NULL OR dst_held IS NULL").select("src", "dst"))
-        outsiders = graph.lookup(graph.nodes.df, clique, "id", "left_anti")
+        clique, pairs = _apart_from_largest(lines, large)
+        graph = Graph(pairs.where("NOT in_largest").select("src", "dst"))
         inward = graph.lookup(graph.arcs(), clique.select("id AS dst"), "dst", "left_semi")
-        by_formula = [
-            aggregate(inward, ["src"], triangles=pair_count("count(*)")).drop("src"),
+        parts = [
+            graph.lookup(graph.nodes.df, clique, "id", "left_anti").selectExpr("1L AS nodes"),
+            aggregate(inward, ["src"], triangles=pair_count("count(*)")),
             clique.df.selectExpr(
                 "count(*) AS nodes",
                 f"{math.comb(clique.rows, 2)}L AS edges",
@@ -58,58 +55,75 @@ def cooccurrence_totals(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> Dat
         ]
     else:
         graph = Graph(_basket_pairs(lines, large).distinct())
-        outsiders = graph.nodes.df
-    parts = stack_rows(
-        outsiders.selectExpr("count(*) AS nodes", f"{graph.edges.rows}L AS edges"),
-        total_triangles(graph),
-        *by_formula,
-    )
-    return aggregate(parts, [], nodes="sum(nodes)", edges="sum(edges)", triangles="sum(triangles)")
+        parts = [graph.nodes.df.selectExpr("1L AS nodes")]
+    counts = stack_rows(total_triangles(graph), graph.edges.df.selectExpr("1L AS edges"), *parts)
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("nodes", "edges", "triangles")}
+    return aggregate(counts, [], **sums)
 
 
-def strongest_triangles(weighted: DataFrame, top: int = 100) -> DataFrame:
-    """The ``top`` triangles ``a < b < c`` of ``src, dst, weight`` by least, then total weight.
+def strongest_triangles(
+    lines: DataFrame, top: int = 100, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
+    """The ``top`` triangles ``a < b < c`` by ``min_weight``, then ``total_weight``, then ids.
 
-    A triangle with a side above the lowest weight beats all that have none. Where such sides
-    are rare, the triangles through them are tried first, and usually fill the list.
+    A side's weight is the number of baskets that hold both its items. ``place`` counts from 1.
     """
-    edges = materialize(weighted.selectExpr("src", "dst", "weight AS label"), floor="min(label)")
-    floor = edges.stats["floor"] or 0
-    order = ["min_weight DESC", "total_weight DESC", "a", "b", "c"]
-
-    def best_of(found: DataFrame, ids: list[str], sides: list[str]) -> Stored:
-        weights = [f"coalesce({side}, {floor})" for side in sides]
+    ranking = [F.desc("min_weight"), F.desc("total_weight"), "a", "b", "c"]
+    for found in _widening_searches(lines.dropna(), block_items):
         scored = found.selectExpr(
-            *ordered_triple(*ids),
-            f"least({', '.join(weights)}) AS min_weight",
-            f"{' + '.join(weights)} AS total_weight",
+            *ordered_triple("apex", "v", "w"),
+            "least(apex_v, apex_w, v_w) AS min_weight",
+            "apex_v + apex_w + v_w AS total_weight",
         )
-        ranking = [F.desc("min_weight"), F.desc("total_weight"), "a", "b", "c"]
-        return materialize(scored.orderBy(*ranking).limit(top))
+        best = materialize(scored.orderBy(*ranking).limit(top))
+        if best.rows == top:
+            break
+    place = "row_number() OVER (ORDER BY min_weight DESC, total_weight DESC, a, b, c) AS place"
+    return best.df.selectExpr(place, "*")
 
-    best = None
-    heavy = materialize(edges.df.where(f"label > {floor}"))
-    if 0 < 10 * heavy.rows <= edges.rows:
-        found = triangles_through(heavy, edges.df)
-        best = best_of(found, ["src", "dst", "w"], ["src_dst", "src_w", "dst_w"])
-    if best is None or best.rows < top:
-        found = labelled_triangles(Graph(edges))
-        best = best_of(found, ["apex", "v", "w"], ["apex_v", "apex_w", "v_w"])
-    return best.df.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS place", "*")
+
+def _widening_searches(lines: DataFrame, block_items: int) -> Iterator[DataFrame]:
+    """Ever larger sets of weighted triangles, each of which beats all triangles outside it."""
+    large = _large_baskets(lines, block_items)
+    if large.rows:
+        # Triangles of three repeated pairs, none of which only the largest basket can hold.
+        _, pairs = _apart_from_largest(lines, large)
+        weighted = pairs.selectExpr("src", "dst", "label + int(in_largest) AS label")
+        yield labelled_triangles(Graph(weighted.where("label > 1")))
+    edges = materialize(_weights(lines, large), repeated="count_if(label > 1)")
+    if 0 < 10 * edges.stats["repeated"] <= edges.rows:
+        # Triangles with any repeated pair, where such pairs are rare.
+        found = triangles_through(materialize(edges.df.where("label > 1")), edges.df).fillna(1)
+        yield found.selectExpr(
+            "src AS apex", "dst AS v", "w", "src_dst AS apex_v", "src_w AS apex_w", "dst_w AS v_w"
+        )
+    yield labelled_triangles(Graph(edges))
 
 
 def _large_baskets(lines: DataFrame, block_items: int) -> Stored:
-    """``basket, blocks`` for the baskets with more items than one block takes."""
+    """``basket, blocks`` for the large baskets, of which ``largest`` is one."""
     long = materialize(aggregate(lines, ["basket"], n="count(*)").where(f"n > {block_items}"))
     if not long.rows:
-        return long.select("basket", "n AS blocks")
-    sizes = aggregate(
-        lookup(lines, long, "basket", "left_semi"), ["basket"], n="count(DISTINCT item)"
-    )
-    return materialize(
-        sizes.where(f"n > {block_items}").selectExpr("*", f"ceil(n / {block_items}) AS blocks"),
-        largest="max_by(basket, struct(n, basket))",
-    )
+        return long
+    their_lines = lookup(lines, long, "basket", "left_semi")
+    sizes = aggregate(their_lines, ["basket"], n="count(DISTINCT item)").where(f"n > {block_items}")
+    blocks = sizes.selectExpr("*", f"ceil(n / {block_items}) AS blocks")
+    return materialize(blocks, largest="max_by(basket, struct(n, basket))")
+
+
+def _apart_from_largest(lines: DataFrame, large: Stored) -> tuple[Stored, DataFrame]:
+    """The largest basket's items as ``id``, and the others' weights marked ``in_largest``."""
+    is_largest = F.col("basket") == F.lit(large.stats["largest"])
+    items = materialize(lines.where(is_largest).selectExpr("item AS id").distinct())
+    pairs = _weights(lines.where(~is_largest), large)
+    for end in ("src", "dst"):
+        pairs = lookup(pairs, items.select(f"id AS {end}", f"true AS {end}_held"), end, "left")
+    in_largest = "(src_held AND dst_held) IS TRUE AS in_largest"
+    return items, pairs.selectExpr("src", "dst", "label", in_largest)
+
+
+def _weights(lines: DataFrame, large: Stored) -> DataFrame:
+    return aggregate(_basket_pairs(lines, large), ["src", "dst"], label="count(*)")
 
 
 def _basket_pairs(lines: DataFrame, large: Stored) -> DataFrame:
@@ -126,19 +140,17 @@ def _basket_pairs(lines: DataFrame, large: Stored) -> DataFrame:
     )
     blocks = materialize(
         aggregate(placed, ["basket", "blocks", "block"], items=items),
-        work="coalesce(sum(block * size(items) * size(items)), 0)",
-    )
-    cut = blocks.df.where("blocks IS NOT NULL").selectExpr(
-        "*", "explode(sequence(0, blocks - 1)) AS partner"
+        pairs="coalesce(sum(block * size(items) * size(items)), 0)",
     )
-    unit, tasks = ["basket", "i", "j"], task_count(lines.sparkSession, blocks.stats["work"])
-    earlier = cut.where("block < partner").selectExpr("basket", "block AS i", "partner AS j", "items")
-    later = cut.where("block > partner").selectExpr(
-        "basket", "partner AS i", "block AS j", "items AS others"
+    meetings = blocks.df.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner").selectExpr(
+        "*", "least(block, partner) AS i", "greatest(block, partner) AS j"
     )
+    unit = ["basket", "i", "j"]
+    meetings = meetings.repartition(task_count(lines.sparkSession, blocks.stats["pairs"]), *unit)
+    earlier = meetings.where("block < partner").select(*unit, "items")
+    later = meetings.where("block > partner").selectExpr(*unit, "items AS others")
     across = (
-        earlier.repartition(tasks, *unit)
-        .join(later.repartition(tasks, *unit).hint("merge"), unit)
+        earlier.join(later.hint("merge"), unit)
         .selectExpr("explode(items) AS one", "others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr(*ordered_pair("one", "other"))

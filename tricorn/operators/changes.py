@@ -53,16 +53,11 @@ def triangle_changes(edges: DataFrame, flips: Stored) -> DataFrame:
     """The triangles ``a < b < c`` that a graph gains (``change`` 1) or loses (-1).
 
     ``edges`` is the graph before, and ``flips`` its real changes as ``src, dst, change``.
-    ``changed_sides`` is the number of a triangle's sides among them. The work grows with the
-    neighbourhoods of the changed edges, not with the graph's triangles.
+    The work grows with the neighbourhoods of the changed edges, not with the graph's triangles.
     """
     added = flips.df.where("change > 0").select("src", "dst")
     either = edges.select("src", "dst").unionByName(added)
     found = triangles_through(flips.select("src", "dst", "change AS label"), either)
     # With one side added and another removed, the triangle exists neither before nor after.
     real = found.where("least(src_dst, src_w, dst_w) = greatest(src_dst, src_w, dst_w)")
-    return real.selectExpr(
-        *ordered_triple("src", "dst", "w"),
-        "src_dst AS change",
-        "1 + int(src_w IS NOT NULL) + int(dst_w IS NOT NULL) AS changed_sides",
-    )
+    return real.selectExpr(*ordered_triple("src", "dst", "w"), "src_dst AS change")

@@ -16,7 +16,6 @@ from tricorn.graph import Graph
 from tricorn.operators.kernels import rim_cliques
 from tricorn.operators.triangles import CLOSERS, fans, triangles
 from tricorn.plans.rows import aggregate, stack_rows, with_every
-from tricorn.plans.skew import task_count
 from tricorn.plans.storage import Stored, materialize
 
 
@@ -86,9 +85,9 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     If a lower node can, the highest such node reports the same clique as the rest of one of its
     own. Dropping those needs no search among the lower neighbours, of which a hub has too many.
     """
-    closed = fans(graph).selectExpr("apex", "v", f"{CLOSERS} AS closers").where("size(closers) > 0")
-    by_apex = closed.repartition(task_count(graph.spark, graph.edges.rows), "apex")
-    rims = aggregate(by_apex, ["apex"], rim="collect_list(struct(v, closers))")
+    by_apex = triangles(graph).repartition(graph.tasks(rows_per_edge=8), "apex")
+    rims = aggregate(by_apex, ["apex"], rim="collect_list(struct(v, w))")
+    rims = rims.selectExpr("apex", "rim.v AS vs", "rim.w AS ws")
     found = rims.mapInArrow(rim_cliques, "apex BIGINT, rest ARRAY<BIGINT>")
     claims = found.selectExpr(
         "stack(2, sort_array(array_append(rest, apex)), true, rest, false) AS (members, maximal)"
@@ -130,9 +129,9 @@ def _census(graph: Graph, sizes: range, choose: Callable[[Stored, int], DataFram
             )
             level = materialize(aggregate(alike, ["candidates"], ways="sum(ways)"))
             grown = level.df
-        counts.append(grown.selectExpr(f"{size} AS clique_size", "ways * size(candidates) AS found"))
+        counts.append(grown.selectExpr(f"{size} AS clique_size", "ways * size(candidates) AS n"))
         if not level.rows:
             break
     wanted = with_every(stack_rows(*counts), "clique_size", sizes)
     wanted = wanted.where(f"clique_size >= {sizes[0]}")
-    return aggregate(wanted, ["clique_size"], cliques="coalesce(sum(found), 0)")
+    return aggregate(wanted, ["clique_size"], cliques="coalesce(sum(n), 0)")

@@ -12,7 +12,7 @@ from tricorn.operators.components import connected_components, named_components
 from tricorn.operators.ties import ties
 from tricorn.operators.triangles import labelled_triangles, triangles_by_apex
 from tricorn.plans.rows import aggregate, stack_rows
-from tricorn.plans.skew import lookup, no_hot_keys, spread, task_count
+from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import materialize
 
 
@@ -84,8 +84,7 @@ def ego_circles(graph: Graph) -> DataFrame:
             ) AS (ego, src, dst)"""
     )
     # With each ordinary neighbourhood in one task, only those of hubs outlast the first step.
-    tasks = task_count(graph.spark, 8 * graph.edges.rows)
-    labels = connected_components(spread(links, "ego", graph.hubs, tasks))
+    labels = connected_components(graph.spread(links, "ego", rows_per_edge=8))
     sizes = materialize(aggregate(labels.df, ["root"], members="count(*)"))
     seats = graph.arcs().selectExpr("src AS id", f"{seat('src', 'dst', 'label')} AS root")
     lone_friends = "count(*) - coalesce(sum(members), 0)"
@@ -118,7 +117,8 @@ def structural_clusters(graph: Graph, similarity: float = 0.7, min_similar: int
     chains = graph.at_both_ends(similar, cores, "left_semi")
     clusters = named_components(chains.unionByName(cores.df.selectExpr("id AS src", "id AS dst")))
 
-    offers = graph.lookup(both_directions(similar), clusters.select("id AS src", "component"), "src")
+    of_core = clusters.select("id AS src", "component")
+    offers = graph.lookup(both_directions(similar), of_core, "src")
     members = materialize(
         aggregate(
             stack_rows(clusters.df, offers.selectExpr("dst AS id", "component AS offered")),

@@ -56,9 +56,8 @@ def _graph_over(rows: DataFrame, dated: DataFrame, days: list[int]) -> Graph:
     slot = f"int(greatest(array_position({_array(days)}, day) - 1, 0)) AS slot"
     decided = latest_changes(dated.where(f"day <= {days[-1]}").selectExpr("*", slot), "slot")
     until = f"lead(slot, 1, {len(days)}) OVER (PARTITION BY src, dst ORDER BY slot)"
-    spans = decided.selectExpr(
-        "src", "dst", "slot", f"IF(present, shiftleft(1L, {until}) - shiftleft(1L, slot), 0) AS bits"
-    )
+    bits = f"IF(present, shiftleft(1L, {until}) - shiftleft(1L, slot), 0) AS bits"
+    spans = decided.selectExpr("src", "dst", "slot", bits)
     start = rows.where("src != dst").selectExpr(*ordered_pair(), "true AS at_start")
     undecided = f"IF(bool_or(at_start), shiftleft(1L, coalesce(min(slot), {len(days)})) - 1, 0)"
     edges = aggregate(
@@ -68,8 +67,10 @@ def _graph_over(rows: DataFrame, dated: DataFrame, days: list[int]) -> Graph:
 
 
 def _totals(graph: Graph, days: list[int]) -> DataFrame:
+    """The report for the days that the graph's labels stand for."""
     slots = range(len(days))
-    degrees = aggregate(graph.arcs(), ["src"], **{f"d{i}": f"sum(getbit(label, {i}))" for i in slots})
+    per_day = {f"d{i}": f"sum(getbit(label, {i}))" for i in slots}
+    degrees = aggregate(graph.arcs(), ["src"], **per_day)
     ends = ", ".join(f"sum(d{i})" for i in slots)
     paths = ", ".join(f"sum({pair_count(f'd{i}')})" for i in slots)
     sizes = degrees.selectExpr(f"array({ends}) AS ends", f"array({paths}) AS paths").selectExpr(

@@ -19,36 +19,35 @@ OUTPUT_BATCH_ROWS = 10_000
 
 
 def rim_cliques(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``apex, rim`` into ``apex, rest``, one per maximal clique of the rim."""
+    """Turn each ``apex`` with its rim edges ``vs, ws`` into one ``rest`` per maximal clique."""
     schema = pa.schema([("apex", pa.int64()), ("rest", pa.list_(pa.int64()))])
     found = (
-        (apex.as_py(), clique)
+        (apex, clique)
         for batch in batches
-        for apex, rim in zip(batch["apex"], batch["rim"])
-        for clique in _maximal_cliques(rim.as_py())
+        for apex, vs, ws in batch.to_pandas().itertuples(index=False)
+        for clique in _maximal_cliques(zip(vs.tolist(), ws.tolist()))
     )
     while chunk := list(islice(found, OUTPUT_BATCH_ROWS)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def _maximal_cliques(rim: list[dict]) -> Iterator[list[int]]:
-    """Bron-Kerbosch search with pivoting, over edges given as ``v`` and its ``closers``."""
+def _maximal_cliques(edges: Iterable[tuple[int, int]]) -> Iterator[list[int]]:
+    """Bron-Kerbosch search with pivoting."""
     near = defaultdict(set)
-    for fan in rim:
-        near[fan["v"]].update(fan["closers"])
-        for w in fan["closers"]:
-            near[w].add(fan["v"])
+    for v, w in edges:
+        near[v].add(w)
+        near[w].add(v)
     pending = [([], set(near), set())]
     while pending:
         clique, options, tried = pending.pop()
-        if options:
-            pivot = max(options | tried, key=lambda node: len(options & near[node]))
-            for node in options - near[pivot]:
-                pending.append(([*clique, node], options & near[node], tried & near[node]))
-                options.remove(node)
-                tried.add(node)
-        elif not tried:
-            yield sorted(clique)
+        covered = max([options & near[pivot] for pivot in options | tried], key=len)
+        for node in options - covered:
+            if narrowed := options & near[node]:
+                pending.append(([*clique, node], narrowed, tried & near[node]))
+            elif tried.isdisjoint(near[node]):
+                yield sorted([*clique, node])
+            options.remove(node)
+            tried.add(node)
 
 
 def local_stars(

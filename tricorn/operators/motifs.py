@@ -116,7 +116,7 @@ def butterflies(rows: DataFrame, side: str, other_side: str) -> DataFrame:
 
     A butterfly is two nodes of each side with all four links. The sides may share key values.
     """
-    links = materialize(rows.selectExpr(f"{side} AS own", f"{other_side} AS far").dropna().distinct())
+    links = materialize(rows.select(side, other_side).toDF("own", "far").dropna().distinct())
     ends = links.df.selectExpr("posexplode(array(own, far)) AS (side, key)")
     # Fresh ids set the sides apart: even on the reported side, odd on the other.
     nodes = materialize(

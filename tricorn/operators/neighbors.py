@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tricorn.functions.numbers import ratio
-from tricorn.functions.pairs import IS_FORWARD, ordered_pair
+from tricorn.functions.pairs import IS_FORWARD, PAIR, ordered_pair
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.plans.rows import aggregate, stack_rows
-from tricorn.plans.skew import hot_keys, lookup, match
+from tricorn.plans.skew import fits_broadcast, hot_keys, lookup, match, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
 
-PAIR = ["src", "dst"]
-
 
 def common_neighbors(pairs: Stored, edges: DataFrame, degrees: Stored | None = None) -> DataFrame:
     """``src, dst, w`` for each distinct pair ``src < dst`` and each node joined to both.
@@ -24,14 +23,14 @@ def common_neighbors(pairs: Stored, edges: DataFrame, degrees: Stored | None = N
     end, so pairing a node with a hub costs only that node's degree. A small set of pairs is
     broadcast, and ``edges`` is then scanned without being shuffled.
     """
+    arcs = both_directions(edges.select(*PAIR))
     if degrees is None:
-        ends = both_directions(edges).selectExpr("src AS id")
-        degrees = materialize(aggregate(_only_ends_of(pairs, ends), ["id"], degree="count(*)"))
-    ranked = _with_degrees(pairs.df.select(*PAIR), degrees).selectExpr(
+        ends = lookup(arcs.selectExpr("src AS id"), _ends(pairs), "id", "left_semi")
+        degrees = materialize(aggregate(ends, ["id"], degree="count(*)"))
+    ranked = _with_degrees(pairs.df, pairs, degrees).selectExpr(
         f"IF({IS_FORWARD}, src, dst) AS low", f"IF({IS_FORWARD}, dst, src) AS high"
     )
-    arcs = both_directions(edges).selectExpr("src AS low", "dst AS w")
-    paths = match(pairs.derive(ranked), arcs, "low").where("w != high")
+    paths = match(pairs.derive(ranked), arcs.toDF("low", "w"), "low").where("w != high")
     tests = materialize(paths.selectExpr(*ordered_pair("high", "w"), "low", "high"))
     return match(tests, edges.select(*PAIR), PAIR).selectExpr(
         *ordered_pair("low", "high"), "IF(high = src, dst, src) AS w"
@@ -45,61 +44,94 @@ def triangles_through(marked: Stored, edges: DataFrame) -> DataFrame:
     ``src, dst, w`` and the labels ``src_dst, src_w, dst_w``, null for an unmarked side.
     """
     found = common_neighbors(marked, edges)
+    if not fits_broadcast(marked):
+        found = materialize(found).df
+    labelled = found
     for one, other in (("src", "dst"), ("src", "w"), ("dst", "w")):
-        side = found.selectExpr("*", f"least({one}, {other}) AS x", f"greatest({one}, {other}) AS y")
+        side = (f"least({one}, {other}) AS x", f"greatest({one}, {other}) AS y")
         labels = marked.select("src AS x", "dst AS y", f"label AS {one}_{other}")
-        found = lookup(side, labels, ["x", "y"], "left").drop("x", "y")
+        hot = partial(hot_keys, found.selectExpr(*side), ["x", "y"])
+        labelled = lookup(labelled.selectExpr("*", *side), labels, ["x", "y"], "left", hot)
+        labelled = labelled.drop("x", "y")
     # A triangle is found from each marked side; keep it for the one with the lowest ids.
-    return found.where("(src_w IS NULL OR w > dst) AND (dst_w IS NULL OR w > src)")
+    return labelled.where("(src_w IS NULL OR w > dst) AND (dst_w IS NULL OR w > src)")
+
+
+def mutual_friends(
+    graph: Graph, rows: DataFrame, one: str = "src", other: str = "dst"
+) -> DataFrame:
+    """Add ``mutual_friends`` and ``already_friends`` to each row with two different ids."""
+
+    def measure(pairs: Stored) -> DataFrame:
+        shared = common_neighbors(pairs, graph.edges.df, _degrees_of_ends(graph, pairs))
+        return _per_pair(graph, pairs, shared, mutual_friends="count(w)")
+
+    return _measure_once(rows, one, other, measure)
 
 
 def pair_scores(graph: Graph, rows: DataFrame, one: str = "src", other: str = "dst") -> DataFrame:
-    """Add link-prediction measures to each row whose two ids are present and differ.
+    """Add link-prediction measures to each row with two different ids.
 
     The new columns are ``already_friends``, ``common_neighbors``, ``jaccard``, ``adamic_adar``,
-    ``lower_degree`` and ``higher_degree``. A pair is scored once however many rows name it.
+    ``lower_degree`` and ``higher_degree``.
     """
+
+    def measure(pairs: Stored) -> DataFrame:
+        degrees = _degrees_of_ends(graph, pairs)
+        shared = materialize(common_neighbors(pairs, graph.edges.df, degrees))
+        totals = _per_pair(
+            graph,
+            pairs,
+            match(shared, graph.nodes.df.withColumnRenamed("id", "w"), "w"),
+            common_neighbors="count(w)",
+            adamic_adar="coalesce(sum(1 / ln(degree)), 0)",
+        )
+        jaccard = ratio("common_neighbors", "src_degree + dst_degree - common_neighbors")
+        return _with_degrees(totals, pairs, degrees).selectExpr(
+            *totals.columns,
+            f"{jaccard} AS jaccard",
+            "least(src_degree, dst_degree) AS lower_degree",
+            "greatest(src_degree, dst_degree) AS higher_degree",
+        )
+
+    return _measure_once(rows, one, other, measure)
+
+
+def _measure_once(
+    rows: DataFrame, one: str, other: str, measure: Callable[[Stored], DataFrame]
+) -> DataFrame:
+    """Measure each distinct pair once, however many rows name it, and join the result back."""
+    key = ["_src", "_dst"]
     keyed = rows.where(f"{one} != {other}").selectExpr(
         "*", f"least({one}, {other}) AS _src", f"greatest({one}, {other}) AS _dst"
     )
-    pairs = materialize(keyed.selectExpr("_src AS src", "_dst AS dst").distinct())
-    degrees = pairs.derive(_only_ends_of(pairs, graph.nodes.df), growth=2)
-    shared = materialize(common_neighbors(pairs, graph.edges.df, degrees))
-    weighted = match(shared, graph.nodes.df.withColumnRenamed("id", "w"), "w")
-    evidence = stack_rows(
-        pairs.df,
-        weighted.selectExpr(*PAIR, "1 / ln(degree) AS rarity"),
-        match(pairs, graph.edges.df, PAIR).selectExpr(*PAIR, "true AS joined"),
-    )
-    totals = aggregate(
-        evidence,
-        PAIR,
-        already_friends="count(joined) > 0",
-        common_neighbors="count(rarity)",
-        adamic_adar="coalesce(sum(rarity), 0)",
-    )
-    scores = _with_degrees(totals, degrees, like=pairs.df).selectExpr(
-        "src AS _src",
-        "dst AS _dst",
-        "already_friends",
-        "common_neighbors",
-        f"{ratio('common_neighbors', 'src_degree + dst_degree - common_neighbors')} AS jaccard",
-        "adamic_adar",
-        "least(src_degree, dst_degree) AS lower_degree",
-        "greatest(src_degree, dst_degree) AS higher_degree",
-    )
-    return lookup(keyed, pairs.derive(scores, growth=2), ["_src", "_dst"]).drop("_src", "_dst")
+    pairs = materialize(keyed.select(*key).toDF(*PAIR).distinct())
+    measures = measure(pairs).withColumnsRenamed(dict(zip(PAIR, key)))
+    return lookup(keyed, pairs.derive(measures, growth=2), key).drop(*key)
+
+
+def _per_pair(graph: Graph, pairs: Stored, shared: DataFrame, **sums: str) -> DataFrame:
+    """A row for every pair, with ``already_friends`` and sums over its common neighbours."""
+    joined = match(pairs, graph.edges.df, PAIR).selectExpr(*PAIR, "true AS joined")
+    evidence = stack_rows(pairs.df, shared, joined)
+    return aggregate(evidence, PAIR, already_friends="count(joined) > 0", **sums)
+
+
+def _ends(pairs: Stored) -> Stored:
+    return pairs.derive(pairs.df.selectExpr("explode(array(src, dst)) AS id").distinct(), growth=2)
 
 
-def _only_ends_of(pairs: Stored, rows: DataFrame) -> DataFrame:
-    ends = pairs.df.selectExpr("explode(array(src, dst)) AS id").distinct()
-    return lookup(rows, pairs.derive(ends, growth=2), "id", "left_semi")
+def _degrees_of_ends(graph: Graph, pairs: Stored) -> Stored:
+    """The node table, cut down to the pairs' ends if that spares shuffling it."""
+    ends = _ends(pairs)
+    if fits_broadcast(graph.nodes) or not fits_broadcast(ends):
+        return graph.nodes
+    return materialize(lookup(graph.nodes.df, ends, "id", "left_semi", no_hot_keys))
 
 
-def _with_degrees(rows: DataFrame, degrees: Stored, like: DataFrame | None = None) -> DataFrame:
-    """Degrees are 0 for ids without edges. Hot ids are sampled from ``like`` or the rows."""
-    sampled = rows if like is None else like
+def _with_degrees(rows: DataFrame, pairs: Stored, degrees: Stored) -> DataFrame:
+    """Add both degrees, 0 for an id without edges, to rows that correspond to the pairs."""
     for end in PAIR:
         table = degrees.select(f"id AS {end}", f"degree AS {end}_degree")
-        rows = lookup(rows, table, end, "left", hot=partial(hot_keys, sampled, end))
+        rows = lookup(rows, table, end, "left", partial(hot_keys, pairs.df, end))
     return rows.fillna(0, ["src_degree", "dst_degree"])

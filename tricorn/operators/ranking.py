@@ -41,9 +41,8 @@ def triangle_weighted_rank(
             target=f"{base}D + {damping}D * sum(weight * score / strength)",
             strength="sum(weight)",
         )
-        return received.selectExpr(
-            "id", "strength", f"own + {stride}D * (target - own) AS score", "target - own AS residual"
-        )
+        score = f"own + {stride}D * (target - own) AS score"
+        return received.selectExpr("id", "strength", score, "target - own AS residual")
 
     scores = strengths.df.selectExpr("*", f"{base}D + {damping / total}D * strength AS score")
     error, saved = 4.0, None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import pair_count, ratio, uniform
-from tricorn.functions.pairs import ordered_pair, ordered_triple
+from tricorn.functions.pairs import PAIR, ordered_pair, ordered_triple
 from tricorn.graph import Graph
 from tricorn.operators.triangles import total_triangles, triangles
 from tricorn.plans.rows import aggregate, stack_rows
@@ -38,8 +38,8 @@ def approx_total_triangles(graph: Graph, min_closed: int = 10_000, seed: int = 0
     while 2 * draws < wedges:
         quota = f"{pair_count('size(neighbors)')} * {draws / wedges!r}D"
         planned = lists.selectExpr("*", f"floor({quota} + {uniform(seed, 'id')}) AS draws")
-        pairs = materialize(aggregate(_draw_pairs(planned, seed), ["src", "dst"], n="count(*)"))
-        hits = materialize(match(pairs, graph.edges.df, ["src", "dst"]), closed="sum(n)")
+        pairs = materialize(aggregate(_draw_pairs(planned, seed), PAIR, n="count(*)"))
+        hits = materialize(match(pairs, graph.edges.df, PAIR), closed="sum(n)")
         closed = hits.stats["closed"] or 0
         if closed >= min_closed:
             weight, margin = f"{wedges / draws!r}D", f"{CONFIDENCE_Z}D * sqrt(sum(n))"
@@ -64,10 +64,11 @@ def approx_clustering_by_degree(graph: Graph, draws: int = 20_000, seed: int = 0
     nodes = graph.nodes.df.where("degree >= 2").selectExpr(
         "*", "shiftleft(1L, length(bin(degree)) - 1) AS degree_band"
     )
+    paths = pair_count("degree")
     bands = materialize(
-        aggregate(nodes, ["degree_band"], nodes="count(*)", two_paths=f"sum({pair_count('degree')})")
+        aggregate(nodes, ["degree_band"], nodes="count(*)", two_paths=f"sum({paths})")
     )
-    quota = f"floor({pair_count('degree')} / two_paths * {draws} + {uniform(seed, 'id')})"
+    quota = f"floor({paths} / two_paths * {draws} + {uniform(seed, 'id')})"
     centres = materialize(
         lookup(nodes, bands, "degree_band")
         .selectExpr(
@@ -88,7 +89,7 @@ def approx_clustering_by_degree(graph: Graph, draws: int = 20_000, seed: int = 0
     pairs = materialize(
         aggregate(_draw_pairs(lists, seed), ["degree_band", "src", "dst"], drawn="count(*)")
     )
-    closed = match(pairs, graph.edges.df, ["src", "dst"]).selectExpr("degree_band", "drawn AS closed")
+    closed = match(pairs, graph.edges.df, PAIR).selectExpr("degree_band", "drawn AS closed")
     return aggregate(
         stack_rows(bands.df, pairs.df, closed),
         ["degree_band"],

@@ -8,7 +8,7 @@ from tricorn.functions.numbers import uniform
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.plans.rows import aggregate, stack_rows
-from tricorn.plans.skew import lookup, spread, task_count
+from tricorn.plans.skew import lookup
 from tricorn.plans.storage import Stored, materialize
 
 HASH_RANGE = 2**63
@@ -31,7 +31,7 @@ def approx_hub_degrees(rows: DataFrame, threshold: int = 100, error: float = 0.0
     return estimates.where(f"degree_estimate >= {threshold}")
 
 
-def approx_edge_overlap(graph: Graph, sketch_size: int = 128, seed: int = 0) -> DataFrame:
+def approx_edge_overlap(graph: Graph, sketch_size: int = 200, seed: int = 0) -> DataFrame:
     """``src, dst, similarity``: the Jaccard index of the ends' closed neighbourhoods.
 
     The two samples are compared over the hash range that both cover. The standard error is
@@ -68,7 +68,7 @@ def approx_two_hop_reach(graph: Graph, sketch_size: int = 400, seed: int = 0) ->
         near, anchors.select("id", "anchor.dst AS anchor", "anchor.cutoff AS wanted"), "id"
     ).where("dst != anchor")
     offered = graph.lookup(
-        spread(sources, "id", graph.hubs, task_count(graph.spark, 8 * graph.edges.rows)),
+        graph.spread(sources, "id", rows_per_edge=8),
         sketches.select("id AS dst", "cutoff", "sample"),
         "dst",
     ).selectExpr("id", "anchor", f"{_below('sample', 'cutoff', 'wanted')} AS seen")
@@ -108,15 +108,10 @@ def _neighborhood_samples(graph: Graph, size: int, seed: int) -> Stored:
         f"shiftrightunsigned(xxhash64({seed}L, dst), 1) AS member",
         "src = dst AS is_loop",
     )
-    return materialize(
-        aggregate(
-            hashed.where("member <= cutoff OR is_loop").repartition(
-                task_count(graph.spark, 2 * graph.edges.rows), "id"
-            ),
-            ["id", "degree", "cutoff"],
-            sample="sort_array(collect_list(IF(member <= cutoff, member, NULL)))",
-        )
-    )
+    # The loop stays so that every node has a row, even if nothing of it is sampled.
+    kept = hashed.where("member <= cutoff OR is_loop").repartition(graph.tasks(2), "id")
+    sample = "collect_list(IF(member <= cutoff, member, NULL))"
+    return materialize(aggregate(kept, ["id", "degree", "cutoff"], sample=sample))
 
 
 def _below(sample: str, cutoff: str, wanted: str) -> str:

@@ -22,6 +22,11 @@ from tricorn.plans.skew import first_per_group, lookup, match, no_hot_keys, task
 from tricorn.plans.storage import Stored, materialize
 
 MIN_HUB_DEGREE = 64
+# Most signatures hold a single hub, which is cheaper to search for than to intersect.
+MUTUAL_HUBS = """CASE WHEN src_hubs IS NULL OR dst_hubs IS NULL THEN 0
+                      WHEN size(src_hubs) = 1 THEN int(array_contains(dst_hubs, src_hubs[0]))
+                      WHEN size(dst_hubs) = 1 THEN int(array_contains(src_hubs, dst_hubs[0]))
+                      ELSE size(array_intersect(src_hubs, dst_hubs)) END"""
 
 
 def friend_suggestions(graph: Graph, top: int = 5, hub_degree: int | None = None) -> DataFrame:
@@ -33,19 +38,13 @@ def friend_suggestions(graph: Graph, top: int = 5, hub_degree: int | None = None
     if hub_degree is None:
         hub_degree = max(MIN_HUB_DEGREE, math.isqrt(2 * graph.edges.rows) // 4)
     arcs = graph.lookup(graph.arcs(), graph.nodes.select("id AS src", "degree"), "src")
+    from_hubs = arcs.where(f"degree > {hub_degree}").withColumnRenamed("dst", "id")
     signatures = materialize(
-        aggregate(
-            arcs.where(f"degree > {hub_degree}").withColumnRenamed("dst", "id"),
-            ["id"],
-            hubs="sort_array(collect_list(struct(degree, src))).src",
-        )
-    )
-    ordinary = arcs.where(f"degree BETWEEN 2 AND {hub_degree}")
-    lists = aggregate(
-        ordinary.repartition(task_count(graph.spark, 16 * graph.edges.rows), "src"),
-        ["src"],
-        friends="sort_array(collect_list(dst))",
+        aggregate(from_hubs, ["id"], hubs="sort_array(collect_list(struct(degree, src))).src")
     )
+    tasks = graph.tasks(rows_per_edge=64)
+    ordinary = arcs.where(f"degree BETWEEN 2 AND {hub_degree}").repartition(tasks, "src")
+    lists = aggregate(ordinary, ["src"], friends="sort_array(collect_list(dst))")
     evidence = stack_rows(
         list_pairs(lists.selectExpr("1 AS shared", "friends"), "friends", "src", "dst"),
         _hub_only_shortlist(graph, signatures, top, hub_degree).selectExpr(*ordered_pair()),
@@ -53,13 +52,12 @@ def friend_suggestions(graph: Graph, top: int = 5, hub_degree: int | None = None
     )
     pairs = aggregate(evidence, ["src", "dst"], shared="count(shared)", joined="bool_or(joined)")
     strangers = graph.at_both_ends(pairs.where("joined IS NULL"), signatures, "left")
-    scored = strangers.selectExpr(
-        "src",
-        "dst",
-        "shared + greatest(size(array_intersect(src_hubs, dst_hubs)), 0) AS mutual_friends",
-    ).where("mutual_friends >= 2")
-    best = first_per_group(both_directions(scored), "src", "mutual_friends DESC, dst", top)
-    return best.selectExpr("src AS id", "place", "dst AS candidate", "mutual_friends")
+    # As a generator the sum is computed once, and not again for the filter.
+    scored = strangers.selectExpr("src", "dst", f"explode(array(shared + {MUTUAL_HUBS})) AS mutual")
+    offers = both_directions(scored.where("mutual >= 2"))
+    return first_per_group(offers, "src", "mutual DESC, dst", top).selectExpr(
+        "src AS id", "place", "dst AS candidate", "mutual AS mutual_friends"
+    )
 
 
 def _hub_only_shortlist(graph: Graph, signatures: Stored, top: int, hub_degree: int) -> DataFrame:
@@ -67,37 +65,63 @@ def _hub_only_shortlist(graph: Graph, signatures: Stored, top: int, hub_degree:
 
     Ranked by mutual hubs and id, a node's first ``top + 1 + degree`` entries hold at least
     ``top`` strangers. Ordinary mutual friends can only raise those, so no later entry can win
-    on hubs alone. One such ranking serves all ordinary nodes with the same signature.
+    on hubs alone. Ordinary nodes with one signature form a *class*, which shares one ranking.
+    A hub is a class of its own and simply takes all entries.
     """
-    members = materialize(graph.lookup(graph.nodes.df, signatures.where("size(hubs) >= 2"), "id"))
-    ordinary = members.df.where(f"degree <= {hub_degree}")
-    depth = top + 1 + hub_degree
-    leaders = first_per_group(members.df, "hubs", "id", depth)
-    classes = aggregate(ordinary, ["hubs"], id="min(id)")
-    ranked = first_per_group(_overlaps(classes, leaders, members), "src", "overlap DESC, dst", depth)
-    rankings = aggregate(ranked, ["src"], ranking="sort_array(collect_list(struct(place, dst))).dst")
-    by_signature = materialize(lookup(rankings, members.select("id AS src", "hubs"), "src", hot=no_hot_keys))
-    for_ordinary = lookup(ordinary, by_signature.select("hubs", "ranking"), "hubs").selectExpr(
-        "id AS src", f"explode(slice(ranking, 1, int({top} + 1 + degree))) AS dst"
+    members = lookup(graph.nodes.df, signatures.where("size(hubs) >= 2"), "id", hot=no_hot_keys)
+    members = members.selectExpr(
+        "id", "hubs", f"{top} + 1 + degree AS depth", f"degree > {hub_degree} AS is_hub"
+    )
+    ordinary, hubs = members.where("NOT is_hub"), members.where("is_hub")
+    lowest = first_per_group(ordinary.select("hubs", "id"), "hubs", "id", top + 1 + hub_degree)
+    ordinary_classes = aggregate(
+        stack_rows(ordinary.select("hubs", "depth"), lowest),
+        ["hubs"],
+        id="min(id)",
+        depth="max(depth)",
+        leaders="sort_array(collect_list(id))",
+    )
+    classes = materialize(
+        stack_rows(ordinary_classes, hubs.selectExpr("hubs", "id", "array(id) AS leaders"))
+    )
+
+    seekers = classes.df.where("depth IS NOT NULL").drop("leaders")
+    nearest = first_per_group(_overlaps(seekers, classes), "src", "overlap DESC, dst", "depth")
+    # A class in place p follows at least p - 1 entries, so only its first members are needed.
+    leaders = classes.select("id AS dst", "leaders")
+    entries = lookup(materialize(nearest).df, leaders, "dst").selectExpr(
+        "src", "depth", "overlap", "explode(slice(leaders, 1, int(depth + 1 - place))) AS dst"
+    )
+    rankings = aggregate(
+        first_per_group(entries, "src", "overlap DESC, dst", "depth"),
+        ["src"],
+        ranking="sort_array(collect_list(struct(place, dst))).dst",
+    )
+    by_signature = lookup(rankings, classes.select("id AS src", "hubs"), "src", hot=no_hot_keys)
+    for_ordinary = lookup(ordinary, materialize(by_signature.drop("src")), "hubs").selectExpr(
+        "id AS src", "explode(slice(ranking, 1, int(depth))) AS dst"
     )
-    for_hubs = _overlaps(members.df.where(f"degree > {hub_degree}"), members.df, members)
+    for_hubs = _overlaps(hubs.select("id", "hubs"), signatures.where("size(hubs) >= 2"))
     return for_ordinary.unionByName(for_hubs.select("src", "dst")).where("src != dst")
 
 
-def _overlaps(seekers: DataFrame, others: DataFrame, signatures: Stored) -> DataFrame:
-    """``src, dst, overlap`` for the seekers and others whose signatures share two hubs or more.
+def _overlaps(seekers: DataFrame, others: Stored) -> DataFrame:
+    """Each seeker as ``src``, with each other ``dst`` whose ``overlap`` of hubs is two or more.
 
-    One of the two is not the seeker's largest hub. That hub is therefore left out of the join,
-    and only looked up for the pairs which the lesser ones have found.
+    One of two shared hubs is not the seeker's largest. That hub is therefore left out of the
+    join, and only looked up for the pairs which the lesser ones have found.
     """
-    offers = materialize(others.selectExpr("id AS dst", "explode(hubs) AS hub"))
-    probes = seekers.repartition(task_count(seekers.sparkSession, 256 * offers.rows), "id").selectExpr(
+    kept = [column for column in seekers.columns if column not in ("id", "hubs")]
+    offers = materialize(others.df.selectExpr("id AS dst", "explode(hubs) AS hub"))
+    tasks = task_count(seekers.sparkSession, 64 * offers.rows)
+    probes = seekers.repartition(tasks, "id").selectExpr(
         "id AS src",
+        *kept,
         "element_at(hubs, -1) AS largest",
         "explode(slice(hubs, 1, size(hubs) - 1)) AS hub",
     )
-    met = aggregate(match(offers, probes, "hub"), ["src", "largest", "dst"], lesser="count(*)")
-    scored = lookup(met, signatures.select("id AS dst", "hubs"), "dst").selectExpr(
-        "src", "dst", "lesser + int(array_contains(hubs, largest)) AS overlap"
+    met = aggregate(match(offers, probes, "hub"), ["src", *kept, "largest", "dst"], n="count(*)")
+    scored = lookup(met, others.select("id AS dst", "hubs"), "dst").selectExpr(
+        "src", *kept, "dst", "n + int(array_contains(hubs, largest)) AS overlap"
     )
     return scored.where("overlap >= 2")

@@ -10,6 +10,9 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
@@ -29,6 +32,8 @@ SCRATCH_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_made_in_scope: ContextVar[list[Stored]] = ContextVar("made_in_scope")
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -75,7 +80,22 @@ def materialize(df: DataFrame, read_with: SparkSession | None = None, **stats: s
     df.observe(observation, *metrics).write.options(**SCRATCH_OPTIONS).parquet(folder)
     seen = observation.get
     written = (read_with or spark).read.schema(df.schema).parquet(folder)
-    return Stored(written, seen.pop("rows"), seen.pop("size") or 0, seen, folder)
+    stored = Stored(written, seen.pop("rows"), seen.pop("size") or 0, seen, folder)
+    _made_in_scope.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table materialised in the block at its end, as an endless stream must."""
+    made: list[Stored] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for stored in made:
+            stored.release()
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
@@ -135,6 +155,6 @@ def _width(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.ArrayType):
         element = _width("element", kind.elementType)
         if "element" in element:
-            return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+            return f"24 + coalesce(aggregate({value}, 0L, (n, element) -> n + {element}), 0)"
         return f"24 + CAST(greatest(size({value}), 0) AS BIGINT) * ({element})"
     return "8"

@@ -70,7 +70,8 @@ facts AS (SELECT least(src, dst) AS low, greatest(src, dst) AS high, event_type,
           UNION ALL SELECT src, dst, 'add', DATE '-infinity', NULL, NULL FROM edges),
 daily AS (SELECT event_date, low, high FROM facts JOIN days ON day <= event_date
           QUALIFY event_type = 'add' AND row_number() OVER (
-            PARTITION BY event_date, low, high ORDER BY day DESC, event_time DESC, event_id DESC) = 1),
+            PARTITION BY event_date, low, high
+            ORDER BY day DESC, event_time DESC, event_id DESC) = 1),
 closed AS (SELECT x.event_date, count(*) AS n
            FROM daily x JOIN daily y ON y.event_date = x.event_date AND y.low = x.high
            SEMI JOIN daily z ON z.event_date = x.event_date AND z.low = x.low AND z.high = y.high

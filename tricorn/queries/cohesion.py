@@ -115,7 +115,8 @@ AREA_COHESION_SQL = f"""WITH {GRAPH},
 shapes AS (SELECT [id] AS ids FROM nodes UNION ALL SELECT [src, dst] FROM edges
            UNION ALL SELECT [a, b, c] FROM triples),
 touched AS (SELECT home_area, len(ids) AS size, count(*) AS inside
-            FROM (SELECT ids, unnest(ids) AS account_id FROM shapes) JOIN accounts USING (account_id)
+            FROM (SELECT ids, unnest(ids) AS account_id FROM shapes)
+                 JOIN accounts USING (account_id)
             WHERE home_area IS NOT NULL GROUP BY home_area, ids)
 SELECT home_area, count(*) FILTER (size = 1) AS nodes,
        count(*) FILTER (size = 2 AND inside = 2) AS inner_edges,

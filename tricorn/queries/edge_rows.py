@@ -42,7 +42,8 @@ SELECT *, total_rows = 2 * two_way_edges AS is_clean FROM counts"""
 def to_undirected(spark: SparkSession, folder: str) -> DataFrame:
     """Write edge files with each edge once in each direction, and read them back strictly."""
     path = new_output_path(spark, "undirected_edges")
-    edge_files.write_edge_list(cleaning.to_undirected(load_table(spark, folder, "friendships")), path)
+    repaired = cleaning.to_undirected(load_table(spark, folder, "friendships"))
+    edge_files.write_edge_list(repaired, path)
     return edge_files.read_edge_list(spark, path)
 
 

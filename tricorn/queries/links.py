@@ -13,7 +13,9 @@ def request_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each friend request by the triangles it would close and related measures."""
     requests = load_table(spark, folder, "friend_requests")
     scored = neighbors.pair_scores(friendship_graph(spark, folder), requests, "sender", "receiver")
-    return scored.select("request_id", "already_friends", "common_neighbors", "jaccard", "adamic_adar")
+    return scored.select(
+        "request_id", "already_friends", "common_neighbors", "jaccard", "adamic_adar"
+    )
 
 
 REQUEST_PAIR_SCORES_SQL = f"""WITH {GRAPH},
@@ -37,6 +39,7 @@ FRIEND_SUGGESTIONS_SQL = f"""WITH {GRAPH},
 shared AS (SELECT x.dst AS id, y.dst AS candidate, count(*) AS mutual_friends
            FROM arcs x JOIN arcs y ON x.src = y.src AND x.dst <> y.dst
            GROUP BY ALL HAVING count(*) >= 2)
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY mutual_friends DESC, candidate)::INT AS place,
+SELECT id,
+       row_number() OVER (PARTITION BY id ORDER BY mutual_friends DESC, candidate)::INT AS place,
        candidate, mutual_friends
 FROM shared ANTI JOIN arcs ON src = id AND dst = candidate QUALIFY place <= 5"""

@@ -58,7 +58,8 @@ def directed_triangle_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DIRECTED_TRIANGLE_CENSUS_SQL = f"""WITH {GRAPH},
-one_way AS (SELECT src AS tail, dst AS head FROM friendships EXCEPT SELECT dst, src FROM friendships),
+one_way AS (SELECT src AS tail, dst AS head FROM friendships
+            EXCEPT SELECT dst, src FROM friendships),
 counted AS (SELECT count(tail) AS n, count(DISTINCT tail) AS tails, count(DISTINCT head) AS heads
             FROM corners LEFT JOIN one_way ON src = least(tail, head) AND dst = greatest(tail, head)
             GROUP BY list_sort([id, src, dst]))

@@ -33,7 +33,8 @@ subgraph_edges AS (SELECT apex, v AS src, w AS dst, 'rim' AS kind FROM triangles
 GRAPH = _graph_of("friendships")
 
 LINES = """
-fields AS (SELECT *, split_part(line_text, chr(9), 1) AS one, split_part(line_text, chr(9), 2) AS two
+fields AS (SELECT *, split_part(line_text, chr(9), 1) AS one,
+                  split_part(line_text, chr(9), 2) AS two
            FROM edge_lines),
 lines AS (SELECT *, regexp_full_match(one, '[+-]?[0-9]+') AND regexp_full_match(two, '[+-]?[0-9]+')
                       AS integers,

@@ -163,7 +163,8 @@ placed AS (SELECT *, count(*) FILTER (pause > 600000000)
 reached AS (SELECT DISTINCT src, run, dst FROM placed),
 linked AS (SELECT x.src, x.run, count(*) AS n
            FROM reached x JOIN edges ON edges.src = x.dst
-                JOIN reached y ON y.src = x.src AND y.run = x.run AND y.dst = edges.dst GROUP BY ALL)
+                JOIN reached y ON y.src = x.src AND y.run = x.run AND y.dst = edges.dst
+           GROUP BY ALL)
 SELECT src, min(event_time) AS first_time, max(event_time) AS last_time,
        count(DISTINCT dst) AS targets, coalesce(max(n), 0) AS linked_pairs
 FROM placed LEFT JOIN linked USING (src, run) GROUP BY src, run HAVING targets >= 10"""

@@ -11,7 +11,7 @@ from tricorn.plans.skew import lookup
 from tricorn.plans.storage import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-LINES_PER_PART = 10_000_000
+LINES_PER_PART = 1_000_000
 IS_GOOD = "src IS NOT NULL AND dst IS NOT NULL"
 QUARANTINE_SCHEMA = "file_path STRING, line_text STRING, verdict STRING"
 
@@ -39,9 +39,9 @@ def read_lines(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
 
 def parse_lines(text: DataFrame, sep: str = "\t") -> DataFrame:
     """``file_path, line_text, src, dst`` for a batch or stream of Spark's text source."""
-    return text.select(
-        F.col("_metadata.file_path"), F.col("value").alias("line_text"), *edge_ids("value", sep)
-    )
+    lines = text.selectExpr("_metadata.file_path", "value AS line_text")
+    # As a generator the parse runs once per line, and is not copied into every later filter.
+    return lines.select("*", F.inline(F.array(edge_ids("line_text", sep))))
 
 
 def good_edges(lines: DataFrame) -> DataFrame:

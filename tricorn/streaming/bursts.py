@@ -24,17 +24,18 @@ class FriendingBursts:
     """
 
     def __init__(self, graph: Graph, path: str, gap_minutes: int = 10, min_targets: int = 10):
+        graph.prepare()
         self.graph, self.gap, self.min_targets = graph, gap_minutes * MINUTE, min_targets
-        self.adds = VersionedTable(
-            graph.spark, f"{path}/adds", "src BIGINT, dst BIGINT, event_time TIMESTAMP, batch BIGINT"
-        )
-        schema = """src BIGINT, first_time TIMESTAMP, last_time TIMESTAMP,
-                    targets BIGINT, linked_pairs BIGINT"""
-        self.flagged = VersionedTable(graph.spark, f"{path}/flagged", schema, RUN)
+        add = "src BIGINT, dst BIGINT, event_time TIMESTAMP, batch BIGINT"
+        run = """src BIGINT, first_time TIMESTAMP, last_time TIMESTAMP,
+                 targets BIGINT, linked_pairs BIGINT"""
+        self.adds = VersionedTable(graph.spark, f"{path}/adds", add)
+        self.flagged = VersionedTable(graph.spark, f"{path}/flagged", run, RUN)
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Measure anew the runs that the batch adds to, and retire the runs these absorbed."""
-        arrived = materialize(added_friendships(events).select("src", "dst", "event_time").distinct())
+        adds = added_friendships(events).select("src", "dst", "event_time")
+        arrived = materialize(adds.distinct())
         self.adds.append(arrived.df.selectExpr("*", f"{batch} AS batch"), batch)
         senders = arrived.derive(arrived.df.select("src").distinct())
         history = lookup(self.adds.read(before=batch + 1), senders, "src", "left_semi")
@@ -85,9 +86,10 @@ class FriendingBursts:
             "slot",
             f"min(first) {per_run} AS first_time",
             f"max(last) {per_run} AS last_time",
-            f"max(batch) {per_run} = {batch} AND sum(events) {per_run} >= {self.min_targets} AS due",
+            f"max(batch) {per_run} = {batch} AS is_changed",
+            f"sum(events) {per_run} >= {self.min_targets} AS is_long",
         )
-        return materialize(runs.where("due").drop("due"))
+        return materialize(runs.where("is_changed AND is_long").drop("is_changed", "is_long"))
 
     def _links_among(self, targets: Stored) -> DataFrame:
         """Edges between two targets of a run, each found from its lower end in degree order."""

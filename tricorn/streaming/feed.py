@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tricorn.plans.storage import materialize
+from tricorn.plans.storage import materialize, scratch_scope
 from tricorn.sources.edge_files import parse_lines
 from tricorn.sources.tables import SCHEMAS
 
@@ -32,15 +32,15 @@ def follow(
 
     The query takes what has arrived and ends, or polls for ever if given an ``interval`` such
     as ``"1 minute"``. Started again with the same ``checkpoint``, it resumes where it stopped.
+    Intermediate tables made during a batch are deleted after it.
     """
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, index: int) -> None:
         # Stored once, the batch can be read often, and by the caller's own session: the
         # stream's copy of it may have adaptive execution turned off.
-        batch = materialize(rows, read_with=spark)
-        apply(batch.df, index + 1)
-        batch.release()
+        with scratch_scope():
+            apply(materialize(rows, read_with=spark).df, index + 1)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

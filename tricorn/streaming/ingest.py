@@ -30,10 +30,9 @@ class EdgeFileIngest:
             return aggregate(rows, ["src", "dst"], up="sum(up)", down="sum(down)")
 
         self.quarantine.append(bad_lines(lines), batch)
-        pairs = good_edges(lines).where("src != dst")
-        arrived = materialize(
-            totals(pairs.selectExpr(*ordered_pair(), "int(src < dst) AS up", "int(src > dst) AS down"))
-        )
+        edges = good_edges(lines).where("src != dst")
+        pairs = edges.selectExpr(*ordered_pair(), "int(src < dst) AS up", "int(src > dst) AS down")
+        arrived = materialize(totals(pairs))
         known = self.counts.rows_for(arrived, before=batch)
         self.counts.upsert(totals(arrived.df.unionByName(known)), batch)
 
@@ -71,7 +70,8 @@ class GraphStoreUpsert:
         flips = _as_relationships(decisions.df.where("change != 0"))
         self.relationships.upsert(flips, batch, delete_if="change < 0")
 
-        shifts = materialize(aggregate(flips.withColumnRenamed("src", "id"), ["id"], degree="sum(change)"))
+        ends = flips.withColumnRenamed("src", "id")
+        shifts = materialize(aggregate(ends, ["id"], degree="sum(change)"))
         # A node that left and came back has lost its row, so its first degree is read afresh.
         at_start = self.nodes.rows_for(shifts, before=1).selectExpr("id", "degree AS first_degree")
         updated = aggregate(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import HOUR, period
 from tricorn.graph import Graph
 from tricorn.operators.changes import added_friendships, counted_events
-from tricorn.operators.neighbors import pair_scores
+from tricorn.operators.neighbors import mutual_friends
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
@@ -19,6 +20,7 @@ class MutualFriends:
     """Appends each added friendship to ``labelled``, with its mutual friends in a fixed graph."""
 
     def __init__(self, graph: Graph, path: str):
+        graph.prepare(adjacency=False)
         self.graph = graph
         schema = """event_id BIGINT, src BIGINT, dst BIGINT,
                     mutual_friends BIGINT, already_friends BOOLEAN"""
@@ -27,58 +29,60 @@ class MutualFriends:
     def apply(self, events: DataFrame, batch: int) -> None:
         """Label the additions that no earlier batch delivered."""
         adds = added_friendships(events).select("event_id", "src", "dst")
-        scored = pair_scores(self.graph, _unseen(adds, self.labelled, ["event_id"], batch).df)
-        self.labelled.append(scored.withColumnRenamed("common_neighbors", "mutual_friends"), batch)
+        fresh = _unseen(adds, self.labelled, ["event_id"], batch)
+        self.labelled.append(mutual_friends(self.graph, fresh.df), batch)
 
 
 class MissingReverseEdges:
     """Open ``alerts`` for events whose opposite direction does not occur within an hour.
 
-    Of the events of one direction, type and clock hour, only the first and last time are kept.
-    Whatever lies within an hour of any of them lies between an hour before the first and an hour
-    after the last, so events are never compared in pairs, however busy one pair of nodes is.
+    An event is matched by any reverse event of its own clock hour, and otherwise only if the
+    last of the hour before or the first of the hour after is close enough. So ``spans`` keeps
+    just those two times, and events are never compared in pairs, however busy two nodes are.
     """
 
+    CHANGE = ["src", "dst", "event_type"]
+    REVERSED = ["dst AS src", "src AS dst", "event_type"]
+
     def __init__(self, spark: SparkSession, path: str):
         change = "src BIGINT, dst BIGINT, event_type STRING"
-        self.spans = VersionedTable(
-            spark, f"{path}/spans", f"{change}, hour BIGINT, first BIGINT, last BIGINT"
-        )
-        self.alerts = VersionedTable(
-            spark, f"{path}/alerts", f"event_id BIGINT, {change}, event_time TIMESTAMP", ["event_id"]
-        )
+        span = f"{change}, hour BIGINT, first BIGINT, last BIGINT"
+        alert = f"event_id BIGINT, {change}, event_time TIMESTAMP"
+        self.spans = VersionedTable(spark, f"{path}/spans", span)
+        self.alerts = VersionedTable(spark, f"{path}/alerts", alert, ["event_id"])
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Raise alerts for the batch's unmatched events and withdraw those that it matches."""
-        slot = ["src", "dst", "event_type", "hour"]
+        slot = [*self.CHANGE, "hour"]
         timing = ("unix_micros(event_time) AS at", f"{period('event_time', HOUR)} AS hour")
-        arrived = counted_events(events).drop("logged_at").distinct().selectExpr("*", *timing)
-        self.spans.append(aggregate(arrived, slot, first="min(at)", last="max(at)"), batch)
-
-        waiting = self.alerts.read(before=batch).selectExpr("*", *timing, "true AS is_open")
-        suspects = materialize(
-            aggregate(stack_rows(arrived, waiting), arrived.columns, is_open="count(is_open) > 0")
+        counted = counted_events(events).select("event_id", *self.CHANGE, "event_time")
+        arrived = materialize(counted.distinct().selectExpr("*", *timing))
+        self.spans.append(aggregate(arrived.df, slot, first="min(at)", last="max(at)"), batch)
+
+        answered = arrived.derive(arrived.df.selectExpr(*self.REVERSED).distinct())
+        waiting = lookup(self.alerts.read(before=batch), answered, self.CHANGE, "left_semi")
+        both = stack_rows(arrived.df, waiting.selectExpr("*", *timing, "true AS is_open"))
+        suspects = materialize(aggregate(both, arrived.df.columns, is_open="count(is_open) > 0"))
+        judged = lookup(suspects.df, self._matched_times(suspects, batch), slot, "left").selectExpr(
+            "*", "(at <= until OR at >= since) IS TRUE AS matched"
         )
+        self.alerts.upsert(judged.where("matched = is_open"), batch, delete_if="matched")
+
+    def _matched_times(self, suspects: Stored, batch: int) -> Stored:
+        """For the suspects' hours: events are matched up to ``until``, and from ``since`` on."""
+        slot = [*self.CHANGE, "hour"]
         reverse = self.spans.read(before=batch + 1).selectExpr(
-            "dst AS src",
-            "src AS dst",
-            "event_type",
-            "first",
-            "last",
-            "explode(array(hour - 1, hour, hour + 1)) AS near",
+            *self.REVERSED, "first", "last", "hour", "explode(array(-1, 0, 1)) AS later"
         )
+        nearby = reverse.withColumn("hour", reverse["hour"] + reverse["later"])
         asked = suspects.derive(suspects.df.select(*slot).distinct())
-        # Spans from an hour and its two neighbours: together they cover its start and its end.
         covers = aggregate(
-            lookup(reverse.withColumnRenamed("near", "hour"), asked, slot, "left_semi", no_hot_keys),
+            lookup(nearby, asked, slot, "left_semi", no_hot_keys),
             slot,
-            until=f"max(IF(first < (hour + 1) * {HOUR}, last + {HOUR}, NULL))",
-            since=f"min(IF(last >= hour * {HOUR}, first - {HOUR}, NULL))",
+            until=f"max(last + {HOUR}) FILTER (WHERE later >= 0)",
+            since=f"min(first - {HOUR}) FILTER (WHERE later <= 0)",
         )
-        judged = lookup(suspects.df, suspects.derive(covers), slot, "left").selectExpr(
-            "*", "(at <= until OR at >= since) IS TRUE AS matched"
-        )
-        self.alerts.upsert(judged.where("matched = is_open"), batch, delete_if="matched")
+        return suspects.derive(covers)
 
 
 class HourlyActivity:
@@ -132,9 +136,8 @@ def _unseen(rows: DataFrame, log: VersionedTable, key: list[str], batch: int) ->
 
     Only the batch's range of the first key column is read, which skips most of a long log.
     """
-    arrived = materialize(
-        rows.distinct(), low=f"coalesce(min({key[0]}), 0)", high=f"coalesce(max({key[0]}), 0)"
-    )
-    nearby = log.read(before=batch).where("{} BETWEEN {low}L AND {high}L".format(key[0], **arrived.stats))
+    arrived = materialize(rows.distinct(), low=f"min({key[0]})", high=f"max({key[0]})")
+    in_range = F.col(key[0]).between(arrived.stats["low"], arrived.stats["high"])
+    nearby = log.read(before=batch).where(in_range)
     repeats = lookup(nearby, arrived.select(*key), key, "left_semi", no_hot_keys)
     return materialize(arrived.df.join(repeats, key, "left_anti"))

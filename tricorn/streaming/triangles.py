@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tricorn.functions.pairs import PAIR
 from tricorn.graph import Graph
 from tricorn.jobs.live_graph import EdgeTable
 from tricorn.operators.changes import added_friendships, triangle_changes
@@ -66,13 +67,12 @@ class NewTriangles:
         """Add the batch's friendships; ``new_edges`` counts sides that the start lacked."""
         known = self.edges.read(before=batch)
         added = materialize(simple_edges(added_friendships(events)))
-        repeats = match(added, known, ["src", "dst"])
-        fresh = materialize(added.df.join(repeats, ["src", "dst"], "left_anti"))
-        closed = triangle_changes(known, fresh.select("src", "dst", "1 AS change"))
-        sides = materialize(closed.selectExpr("a", "b", "c", "stack(3, a, b, a, c, b, c) AS (src, dst)"))
-        old_sides = match(sides, self.edges.read(before=1), ["src", "dst"])
-        votes = sides.df.selectExpr("*", "1 AS new").unionByName(old_sides.selectExpr("*", "-1 AS new"))
-        self.triangles.append(aggregate(votes, ["a", "b", "c"], new_edges="sum(new)"), batch)
+        fresh = materialize(added.df.join(match(added, known, PAIR), PAIR, "left_anti"))
+        closed = triangle_changes(known, fresh.select(*PAIR, "1 AS change")).drop("change")
+        sides = materialize(closed.selectExpr("*", "stack(3, a, b, a, c, b, c) AS (src, dst)"))
+        old_sides = match(sides, self.edges.read(before=1), PAIR).selectExpr("*", "true AS old")
+        both = stack_rows(sides.df, old_sides)
+        self.triangles.append(aggregate(both, closed.columns, new_edges="3 - count(old)"), batch)
         self.edges.append(fresh.df, batch)
 
 
@@ -93,8 +93,8 @@ class TriangleEstimate:
 
     def start(self) -> None:
         """Publish the estimate for the empty graph, unless that was done before."""
-        empty = self.sample.read(before=0)
-        self.estimate.replace(empty.selectExpr("0 AS estimate", "0 AS level", "count(*) AS kept_edges"), 0)
+        zeros = ("0 AS estimate", "0 AS level", "0 AS kept_edges")
+        self.estimate.replace(self.estimate.spark.range(1, numPartitions=1).selectExpr(*zeros), 0)
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Merge the batch into the sample, thin it to the budget and publish the estimate."""

@@ -17,7 +17,7 @@ from tricorn.sources.tables import friendship_graph
 def spark(tmp_path_factory):
     session = build_session(
         "tricorn-tests",
-        "local[4]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
@@ -26,8 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Not UTC, and not a whole hour away from it: no result may depend on the zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            # Tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "4",
+            "spark.buffer.pageSize": "1m",
         },
     )
     yield session

@@ -93,6 +93,6 @@ def stop_before_write(number: int):
 def _sorted(values: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         exact = [value for value in row if not isinstance(value, float)]
-        return [(value is None, str(value) if isinstance(value, list) else value) for value in exact]
+        return [(v is None, str(v) if isinstance(v, list) else v) for v in exact]
 
     return sorted(values, key=key)

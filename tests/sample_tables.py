@@ -61,14 +61,16 @@ def odd_rows() -> dict[str, list[tuple]]:
     friendships = _friendships(rng)
     pairs = sorted({row for row in friendships if None not in row and row[0] != row[1]})
     nodes = sorted({node for pair in pairs for node in pair})
+    handles, areas = [None, " pad ", "友"], [None, "", "Ash", "ash", "Ash"]
+    link_types = ["FriendsWith"] * 4 + ["Follows", "friendswith"]
+    parts, suppliers = [*range(25), None, LOWEST], [*range(9), None]
     return {
         "friendships": friendships,
         "edge_lines": _edge_lines(rng, pairs),
         "friend_events": _friend_events(rng, pairs),
         "friend_requests": _friend_requests(rng, nodes),
         "accounts": [
-            (node, rng.choice([None, " pad ", "友"]), rng.choice([None, "", "Ash", "ash", "Ash"]), None)
-            for node in [*nodes[3:], 999_999]
+            (node, rng.choice(handles), rng.choice(areas), None) for node in [*nodes[3:], 999_999]
         ],
         "account_reviews": [
             (at, node, rng.choice([True, False, False, None]), START)
@@ -76,12 +78,11 @@ def odd_rows() -> dict[str, list[tuple]]:
         ]
         + [(-1, HUB, True, START)],
         "stored_links": [
-            (3 * at - 50, *pair, rng.choice(["FriendsWith"] * 4 + ["Follows", "friendswith"]), START)
+            (3 * at - 50, *pair, rng.choice(link_types), START)
             for at, pair in enumerate(rng.choices([*pairs[:60], (4, 4), (1, 888), (888, 1)], k=200))
         ],
         "lineitem": [
-            (rng.randrange(90), rng.choice([*range(25), None, LOWEST]), rng.choice([*range(9), None]))
-            for _ in range(300)
+            (rng.randrange(90), rng.choice(parts), rng.choice(suppliers)) for _ in range(300)
         ]
         + [(7, 3, supplier) for supplier in [*range(40), HIGHEST]],
     }
@@ -115,7 +116,8 @@ def _friendships(rng: random.Random) -> list[tuple]:
     strip = range(300, 312)
     edges += [*pairwise(strip), *zip(strip, strip[2:])]
     edges += [(400, 401), (401, 402), (400, 402), (402, 403), (403, 404), (402, 404), (500, 501)]
-    listed = [edge[::step] for edge in edges for step in rng.choice([(1, -1), (1,), (-1,), (1, 1, -1)])]
+    directions = [(1, -1), (1,), (-1,), (1, 1, -1)]
+    listed = [edge[::step] for edge in edges for step in rng.choice(directions)]
     listed += [(None, 1), (1, None), (None, None), (3, 3), (3, 3), (600, 600), (601, None)]
     listed += [(HUB, 0)] * 400
     rng.shuffle(listed)
@@ -123,18 +125,18 @@ def _friendships(rng: random.Random) -> list[tuple]:
 
 
 def _edge_lines(rng: random.Random, pairs: list[tuple]) -> list[tuple]:
-    lines = [("_odd name=.csv", text) for text in ODD_LINES] * 2 + [("only_mark", "\ufeff7\t8")]
+    lines = [("_odd/名=" * 50, text) for text in ODD_LINES] * 2 + [("only_mark", "\ufeff7\t8")]
     names = ["edges_0.csv", "edges_1.csv.gz", ".hidden"]
     lines += [(rng.choice(names), f"{a}\t{b}") for a, b in [*pairs, *pairs[:40], (9, 9)]]
     return [(1000 * at - 5, name, text) for at, (name, text) in enumerate(lines)]
 
 
 def _friend_events(rng: random.Random, pairs: list[tuple]) -> list[tuple]:
-    changes = []
+    changes, busy = [], [*range(14), 700, 701, HUB]
     for _ in range(150):
         time = START + rng.choice([0, 1, 2, 9]) * DAY + rng.randrange(30) * 7 * MINUTE
         kind = rng.choice(["add", "add", "remove"])
-        pair = rng.choice(pairs) if rng.random() < 0.4 else rng.sample([*range(14), 700, 701, HUB], 2)
+        pair = rng.choice(pairs) if rng.random() < 0.4 else rng.sample(busy, 2)
         changes.append((*pair, kind, time))
         if rng.random() < 0.8:
             changes.append((*pair[::-1], kind, time + rng.choice([0, 5, -HOUR, HOUR, HOUR + 1])))
@@ -148,7 +150,7 @@ def _friend_events(rng: random.Random, pairs: list[tuple]) -> list[tuple]:
     changes += [(1, 2, kind, START + 20 * DAY) for kind in (None, "", "ADD", "remove ", "mute")]
     changes += [(None, 2, "add", START), (2, None, "remove", START), (2, 2, "add", START)]
     delays = [1, 1, 1, -MINUTE, HOUR, HOUR + 1, 12 * DAY]
-    events = [(at - 9, *change, change[3] + rng.choice(delays)) for at, change in enumerate(changes)]
+    events = [(at, *row, row[3] + rng.choice(delays)) for at, row in enumerate(changes, -9)]
     events += rng.choices(events, k=60)
     rng.shuffle(events)
     return events
@@ -158,4 +160,5 @@ def _friend_requests(rng: random.Random, nodes: list[int]) -> list[tuple]:
     ids = [*nodes[:45], HUB, HUB, SECOND_HUB, HIGHEST, 999_998, 999_999, None]
     pairs = [(rng.choice(ids), rng.choice(ids)) for _ in range(200)]
     pairs += [(HUB, SECOND_HUB), (SECOND_HUB, HUB), (1, 1), (999_998, 999_999)]
-    return [(at - 20, *pair, START, rng.choice([True, False, None])) for at, pair in enumerate(pairs)]
+    answers = [True, False, None]
+    return [(at, *pair, START, rng.choice(answers)) for at, pair in enumerate(pairs, -20)]

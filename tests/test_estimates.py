@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -24,12 +25,13 @@ def rearranged_rows(spark, data_root):
 @pytest.fixture(scope="module")
 def estimate(social_graph, rearranged_rows):
     """Runs an operator on both layouts of the graph, which must agree exactly."""
-    rearranged = Graph(Graph.from_rows(rearranged_rows).edges.df.repartition(3))
+    layouts = [social_graph, Graph(Graph.from_rows(rearranged_rows).edges.df.repartition(3))]
 
     def run(operator, **options):
-        found = rows(operator(social_graph, **options))
-        assert found == rows(operator(rearranged, **options))
-        return found
+        with ThreadPoolExecutor() as pool:
+            one, other = pool.map(lambda graph: rows(operator(graph, **options)), layouts)
+        assert one == other
+        return one
 
     return run
 
@@ -82,7 +84,8 @@ def test_edge_overlap(estimate, social):
     errors = []
     for src, dst, similarity in found:
         shared = social.support[src, dst] + 2
-        errors.append(abs(similarity - shared / (social.degree(src) + social.degree(dst) + 2 - shared)))
+        either = social.degree(src) + social.degree(dst) + 2 - shared
+        errors.append(abs(similarity - shared / either))
     assert 0 < np.mean(errors) < 0.04 and np.quantile(errors, 0.99) < 0.15
 
 

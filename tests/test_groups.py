@@ -25,7 +25,8 @@ def test_components_of_a_long_path_spread_over_many_tasks(spark, no_broadcast):
 
 def test_component_totals(odd_graph, odd):
     name = brute_force.components(odd.near, odd.edges)
-    edges, triangles = (Counter(name[row[0]] for row in found) for found in (odd.edges, odd.triangles))
+    edges = Counter(name[edge[0]] for edge in odd.edges)
+    triangles = Counter(name[triangle[0]] for triangle in odd.triangles)
     found = communities.node_components(odd_graph)
     assert_rows(found, name.items())
     assert_rows(
@@ -36,7 +37,7 @@ def test_component_totals(odd_graph, odd):
 
 def test_triangle_communities(odd_graph, odd, no_broadcast):
     name = brute_force.components(odd.support, (p for sides in odd.sides for p in pairwise(sides)))
-    members = Counter((*name[triangle[:2]], node) for triangle in odd.triangles for node in triangle)
+    members = Counter((*name[a, b], node) for a, b, c in odd.triangles for node in (a, b, c))
     assert_rows(communities.triangle_communities(odd_graph), [(*k, n) for k, n in members.items()])
 
 
@@ -90,6 +91,12 @@ def test_truss_numbers(odd_graph, odd, cells_per_block):
     assert_rows(peeling.truss_numbers(odd_graph, cells_per_block), expected)
 
 
+def test_quiet_steps_that_skip_most_items_lose_nothing(odd_graph, odd, monkeypatch):
+    monkeypatch.setattr("tricorn.operators.levels.QUIET_SHARE", 0.5)
+    expected = [(n, odd.degree(n), k) for n, k in brute_force.levels(odd.edges).items()]
+    assert_rows(peeling.core_numbers(odd_graph, cells_per_block=100), expected)
+
+
 def test_k_truss_is_its_own_truss(spark, social_graph, social):
     support = Counter(edge for sides in brute_force.peel(social.sides, 3) for edge in sides)
     expected = [(*edge, n) for edge, n in support.items()]

@@ -118,7 +118,8 @@ def test_merging_the_same_events_again_changes_nothing(spark, odd_folder, tmp_pa
 
 
 def test_updated_node_totals_equal_a_recount(spark, odd_folder, tmp_path):
-    job, events = NodeTriangles(spark, str(tmp_path)), load_table(spark, odd_folder, "friend_events")
+    events = load_table(spark, odd_folder, "friend_events")
+    job = NodeTriangles(spark, str(tmp_path))
     job.start(load_table(spark, odd_folder, "friendships"))
     with stop_before_write(2), pytest.raises(Stopped):
         job.apply(events, 1)

@@ -52,7 +52,7 @@ def test_acceptance_beats_the_baselines_without_seeing_held_out_answers(
 
 def test_fake_scores_separate_the_test_accounts(spark, data_root, social_graph, social, tmp_path):
     reviews = sample_tables.read(f"{data_root}/sf0.01", "account_reviews")
-    fake = {row[1]: False for row in reviews if row[2] is False} | {r[1]: True for r in reviews if r[2]}
+    fake = dict(sorted(review[1:3] for review in reviews if review[2] is not None))
     verdicts = table(spark, "account_reviews", reviews)
     found = rows(fake_accounts.predict_fakes(social_graph, verdicts, str(tmp_path)))
     assert [row[:2] for row in found] == [
@@ -71,7 +71,7 @@ def test_one_sided_verdicts_give_one_score_for_all(spark, odd_graph, tmp_path):
 
 
 def test_outlier_scores_follow_least_squares(spark, odd_graph, odd, tmp_path):
-    egos = [(n, odd.degree(n), odd.degree(n) + odd.corners[n]) for n in odd.near if odd.degree(n) > 1]
+    egos = [(n, len(f), len(f) + odd.corners[n]) for n, f in odd.near.items() if len(f) > 1]
     b, a = np.polyfit(*np.log([ego[1:] for ego in egos]).T, 1)
     fitted = [(*ego, math.exp(a) * ego[1] ** b) for ego in egos]
     found = outliers.triangle_degree_outliers(odd_graph, str(tmp_path / "fit"))

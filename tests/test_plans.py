@@ -7,17 +7,19 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows, settings
 from tricorn.plans import skew
 from tricorn.plans.rows import number_rows
-from tricorn.plans.storage import materialize, shared_root
+from tricorn.plans.storage import materialize, scratch_scope, shared_root
 
 
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Key 7 holds half of the rows."""
-    return spark.range(8_000).selectExpr("IF(id % 2 = 0, 7, nullif(id % 501, 3)) AS key", "id AS row")
+    key = "IF(id % 2 = 0, 7, nullif(id % 501, 3)) AS key"
+    return spark.range(8_000).selectExpr(key, "id AS row")
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +30,13 @@ def names(spark):
 @pytest.fixture
 def fixed_partitions(spark):
     """Leaves the balancing to the library alone."""
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, fixed):
         yield
 
 
 def largest_share(df) -> float:
-    sizes = [n for _, n in df.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+    sizes = [n for _, n in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -57,8 +60,8 @@ def test_match_handles_a_key_that_is_hot_on_both_sides(skewed, no_broadcast, fix
     probes = materialize(skewed.where("row < 2000").withColumnRenamed("row", "probe"))
     left = skewed.where("row >= 6000")
     checksum = ("count(*)", "bit_xor(xxhash64(key, row, probe))")
-    matched = skew.match(probes, left, "key")
-    assert rows(matched.selectExpr(*checksum)) == rows(left.join(probes.df, "key").selectExpr(*checksum))
+    matched, plain = skew.match(probes, left, "key"), left.join(probes.df, "key")
+    assert rows(matched.selectExpr(*checksum)) == rows(plain.selectExpr(*checksum))
     assert largest_share(matched) < 0.15
 
 
@@ -72,9 +75,9 @@ def test_only_tables_under_the_limit_are_broadcast(spark):
 
 @pytest.mark.parametrize("limit", [3, 1500, "IF(key = 7, 100, 2)"])
 def test_first_per_group_equals_a_plain_window(skewed, limit):
-    plain = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY row DESC) AS place")
+    place = "row_number() OVER (PARTITION BY key ORDER BY row DESC) AS place"
     found = skew.first_per_group(skewed, "key", "row DESC", limit)
-    assert rows(found) == rows(plain.where(f"place <= {limit}"))
+    assert rows(found) == rows(skewed.selectExpr("*", place).where(f"place <= {limit}"))
 
 
 def test_rows_are_numbered_across_partitions(spark, fixed_partitions):
@@ -93,6 +96,14 @@ def test_intermediates_lie_in_the_shared_folder_until_released(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_scope_releases_only_what_was_made_in_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        files = materialize(spark.range(10)).df.inputFiles()
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
+    assert outside.df.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -37,8 +37,9 @@ def results(request, spark, folder):
         result = QUERIES[name](spark, folder)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    names = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
-    with settings(spark, request.cls.SETTINGS), ThreadPoolExecutor(4) as pool:
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = {item.callspec.params["name"] for item in selected}
+    with settings(spark, request.cls.SETTINGS), ThreadPoolExecutor(8) as pool:
         yield {name: pool.submit(run, name) for name in sorted(names)}
         pool.shutdown(cancel_futures=True)
 

@@ -50,9 +50,9 @@ def test_edge_files_round_trip(spark, tmp_path, sep):
 
 @pytest.mark.parametrize("lines_per_part", [1_000, 20])
 def test_unpacked_files_hold_the_very_same_lines(spark, tmp_path, lines_per_part):
-    archive = odd_rows()["edge_lines"]
-    edge_files.unpack_lines(table(spark, "edge_lines", archive), str(tmp_path / "out"), lines_per_part)
-    lines = edge_files.read_lines(spark, str(tmp_path / "out"))
+    archive, path = odd_rows()["edge_lines"], str(tmp_path / "out")
+    edge_files.unpack_lines(table(spark, "edge_lines", archive), path, lines_per_part)
+    lines = edge_files.read_lines(spark, path)
     assert_rows(lines.select("line_text"), [(text,) for _, _, text in archive])
     one_each = len(lines.inputFiles()) == len({name for _, name, _ in archive})
     assert one_each == (lines_per_part == 1_000)

@@ -38,7 +38,8 @@ def run_with_a_stop(spark, tmp_path):
 
     def run(job, failing_write: int):
         stream, checkpoint = event_stream(spark, str(inbox), 1), str(tmp_path / "checkpoint")
-        with stop_before_write(failing_write), pytest.raises(StreamingQueryException, match="Stopped"):
+        stops = pytest.raises(StreamingQueryException, match="Stopped")
+        with stop_before_write(failing_write), stops:
             follow(stream, job.apply, checkpoint).awaitTermination()
         follow(stream, job.apply, checkpoint).awaitTermination()
 
@@ -56,8 +57,9 @@ def test_graph_store_survives_a_stop(spark, friendships, odd_folder, tmp_path, r
     job.start(friendships)
     run_with_a_stop(job, failing_write=6)
     assert_matches_sql(job.nodes.read(), odd_folder, streams.STREAM_GRAPH_STORE_UPSERT_SQL)
-    both_ways = f"""WITH {CHANGED_GRAPH} SELECT unnest([src, dst]) AS src, unnest([dst, src]) AS dst,
-                    'FriendsWith' AS rel_type FROM next_edges"""
+    both_ways = f"""WITH {CHANGED_GRAPH}
+        SELECT unnest([src, dst]) AS src, unnest([dst, src]) AS dst, 'FriendsWith' AS rel_type
+        FROM next_edges"""
     assert_matches_sql(job.relationships.read(), odd_folder, both_ways)
 
 
@@ -107,7 +109,8 @@ def test_files_that_arrive_later_are_counted_once(spark, tmp_path):
     job = EdgeFileIngest(spark, str(tmp_path))
 
     def take_in():
-        follow(line_stream(spark, str(inbox)), job.apply, str(tmp_path / "state")).awaitTermination()
+        lines = line_stream(spark, str(inbox))
+        follow(lines, job.apply, str(tmp_path / "checkpoint")).awaitTermination()
 
     (inbox / "a.csv").write_text("1\t2\n# note\n3\t3\n")
     take_in()
@@ -160,8 +163,9 @@ def test_the_estimate_is_exact_while_all_edges_fit(spark, odd_folder):
 
 
 def test_the_estimate_keeps_to_its_budget_whatever_the_batches(spark, tmp_path):
-    circles = [pair for first in range(0, 15_000, 5) for pair in combinations(range(first, first + 5), 2)]
-    stream = circles + [pair[::-1] for pair in circles[::2]]
+    circles = [range(first, first + 5) for first in range(0, 15_000, 5)]
+    edges = [pair for circle in circles for pair in combinations(circle, 2)]
+    stream = edges + [pair[::-1] for pair in edges[::2]]
     random.Random(1).shuffle(stream)
     events = adds(spark, *((n, *pair, 0) for n, pair in enumerate(stream)))
     published = []

@@ -83,4 +83,4 @@ def test_renumbered_edges_follow_the_degree_order(odd_graph, odd):
 @given(st.lists(st.tuples(*[st.sampled_from([*range(-4, 5), 2**40, None])] * 2), min_size=20))
 def test_random_rows_give_the_triangles_of_brute_force(spark, edges):
     found = rows(triangles.triangles(graph_of(spark, edges)))
-    assert sorted(tuple(sorted(triangle)) for triangle in found) == sorted(SmallGraph(edges).triangles)
+    assert sorted(tuple(sorted(row)) for row in found) == sorted(SmallGraph(edges).triangles)

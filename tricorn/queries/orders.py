@@ -36,7 +36,7 @@ FROM triples"""
 
 def copurchase_strongest_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 100 triples of parts whose weakest pair is ordered together most often."""
-    best = baskets.strongest_triangles(baskets.pair_weights(_order_lines(spark, folder)), top=100)
+    best = baskets.strongest_triangles(_order_lines(spark, folder), top=100)
     return best.withColumnsRenamed({"a": "part_a", "b": "part_b", "c": "part_c"})
 
 

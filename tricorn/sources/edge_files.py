@@ -12,6 +12,7 @@ from tricorn.plans.storage import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINES_PER_PART = 1_000_000
+PLAIN_NAME = "^[A-Za-z0-9._-]{0,200}[A-Za-z0-9]$"
 IS_GOOD = "src IS NOT NULL AND dst IS NOT NULL"
 QUARANTINE_SCHEMA = "file_path STRING, line_text STRING, verdict STRING"
 
@@ -88,17 +89,22 @@ def unpack_lines(archive: DataFrame, path: str, lines_per_part: int = LINES_PER_
 
     Each ``file_name`` gets a folder of that name with one text file in it. Only a file with
     more than ``lines_per_part`` lines is cut into several, so that no task writes it alone.
+    A name that a file system might refuse is replaced by its digest.
     """
-    sizes = materialize(aggregate(archive, ["file_name"], lines="count(*)"))
-    parts = lookup(archive, sizes, "file_name").selectExpr(
-        "*", f"pmod(xxhash64(line_id), ceil(lines / {lines_per_part})) AS part"
+    files = aggregate(archive, ["file_name"], lines="count(*)").selectExpr(
+        "file_name",
+        f"IF(file_name RLIKE '{PLAIN_NAME}', file_name, sha1(file_name)) AS file",
+        f"ceil(lines / {lines_per_part}) AS parts",
     )
-    numbered = parts.selectExpr(
-        "*", "row_number() OVER (PARTITION BY file_name, part ORDER BY line_id) AS position"
+    placed = lookup(archive, materialize(files), "file_name").selectExpr(
+        "file", "pmod(xxhash64(line_id), parts) AS part", "line_id", "line_text"
+    )
+    numbered = placed.selectExpr(
+        "*", "row_number() OVER (PARTITION BY file, part ORDER BY line_id) AS position"
     )
     # Readers take one byte order mark at the start of a file for its signature. A first line
     # that itself begins with one keeps it only if the file has a signature in front.
     needs_signature = f"position = 1 AND startswith(line_text, '{BYTE_ORDER_MARK}')"
     text = f"concat(IF({needs_signature}, '{BYTE_ORDER_MARK}', ''), line_text) AS value"
-    files = numbered.sortWithinPartitions("file_name", "part", "line_id")
-    files.selectExpr("file_name", "part", text).write.partitionBy("file_name", "part").text(path)
+    ordered = numbered.sortWithinPartitions("file", "part", "line_id")
+    ordered.selectExpr("file", "part", text).write.partitionBy("file", "part").text(path)

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pytest
 
-from tests.helpers import rows
+from tests.helpers import rows, settings
 from tricorn import Graph
 from tricorn.operators import cliques, sampling, sketches
 from tricorn.sources.tables import load_table
@@ -44,6 +44,12 @@ def test_total_triangles(estimate, social, seed):
     assert lower < exact < upper < lower + 0.2 * exact
 
 
+def test_total_triangles_draws_the_same_wedges_without_broadcasts(spark, social_graph):
+    expected = rows(sampling.approx_total_triangles(social_graph, min_closed=1_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows(sampling.approx_total_triangles(social_graph, min_closed=1_000)) == expected
+
+
 def test_a_lone_triangle_among_many_wedges_is_not_missed(spark):
     two_sided = spark.range(90_000).selectExpr("id % 300 AS src", "1000 + id div 300 AS dst")
     lone = spark.range(3).selectExpr("-1 - id AS src", "-1 - (id + 1) % 3 AS dst")

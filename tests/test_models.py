@@ -10,9 +10,10 @@ import pytest
 
 from tests import sample_tables
 from tests.brute_force import roc_auc
-from tests.helpers import assert_rows, graph_of, rows, table
+from tests.helpers import assert_rows, graph_of, rows, settings, table
 from tests.sample_tables import START
 from tricorn.models import acceptance, embeddings, fake_accounts, outliers, roles
+from tricorn.sources.tables import load_table
 
 
 def log_loss(scored):
@@ -64,6 +65,15 @@ def test_fake_scores_separate_the_test_accounts(spark, data_root, social_graph,
     assert_rows(later, [(node, score) for node, _, score in found])
 
 
+def test_test_verdicts_do_not_move_any_fake_score(spark, odd_folder, odd_graph, tmp_path):
+    reviews = load_table(spark, odd_folder, "account_reviews")
+    flipped = reviews.selectExpr("account_id", "is_fake != (account_id % 5 = 0) AS is_fake")
+    first = fake_accounts.predict_fakes(odd_graph, reviews, str(tmp_path / "first"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        second = fake_accounts.predict_fakes(odd_graph, flipped, str(tmp_path / "second"))
+    assert_rows(second, rows(first))
+
+
 def test_one_sided_verdicts_give_one_score_for_all(spark, odd_graph, tmp_path):
     reviews = table(spark, "account_reviews", [(1, 1, True, START), (2, 2, True, START)])
     scored = fake_accounts.predict_fakes(odd_graph, reviews, str(tmp_path))

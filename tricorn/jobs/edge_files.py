@@ -29,10 +29,9 @@ def count_triangles(spark: SparkSession, path: str, quarantine: str | None = Non
     """
     lines = edge_files.read_lines(spark, path)
     if quarantine is None:
-        bad_lines, edges = 0, edge_files.strict_edges(lines)
+        edges, bad_lines = edge_files.strict_edges(lines), 0
     else:
-        bad_lines = edge_files.quarantine_bad_lines(lines, quarantine)
-        edges = edge_files.good_edges(lines)
+        edges, bad_lines = edge_files.lenient_edges(lines, quarantine)
     total = materialize(total_triangles(Graph.from_rows(edges)), value="max(triangles)")
     print(total.stats["value"])
     return total.df.selectExpr("triangles", f"{bad_lines}L AS bad_lines")
@@ -50,10 +49,10 @@ def export_graph(spark: SparkSession, path: str, output: str, overwrite: bool =
         raise FileExistsError(f"{output} exists already; pass overwrite to replace its export.")
     numbers = [int(found[1]) for name in existing if (found := EXPORT_FOLDER.fullmatch(name))]
     folder = f"{output}/export-{max(numbers, default=0) + 1:06d}"
-    edges = materialize(edge_files.read_edge_list(spark, path, quarantine=f"{folder}/quarantine"))
-    write_nodes(edges.df, f"{folder}/nodes")
-    write_relationships(edges.df, f"{folder}/relationships")
-    edges.release()
+    edges = edge_files.read_edge_list(spark, path, quarantine=f"{folder}/quarantine")
+    write_nodes(edges, f"{folder}/nodes")
+    # Written last: a complete relationship table marks a complete export.
+    write_relationships(edges, f"{folder}/relationships")
     return folder
 
 

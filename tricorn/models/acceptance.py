@@ -42,7 +42,7 @@ def predict_acceptance(graph: Graph, requests: DataFrame, output: str) -> DataFr
     ).df
     learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
     examples = rows.where("label IS NOT NULL AND NOT held_out")
-    classifier.train(examples, list(FEATURES), learner, f"{output}/model")
+    classifier.train(examples, "request_id", list(FEATURES), learner, f"{output}/model")
     scored = classifier.score(rows.where("label IS NULL OR held_out"), f"{output}/model")
     classifier.report_quality(scored.where("held_out"), f"{output}/quality")
     return scored.selectExpr("request_id", "held_out", "score AS probability")

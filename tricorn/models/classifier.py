@@ -10,7 +10,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tricorn.plans.rows import aggregate
+from tricorn.plans.rows import aggregate, fixed_layout
 from tricorn.plans.storage import materialize
 from tricorn.sources.tables import save_table
 
@@ -20,22 +20,23 @@ log = logging.getLogger(__name__)
 CURVE_DIGITS = 5
 
 
-def train(examples: DataFrame, features: Sequence[str], learner: Estimator, path: str) -> None:
+def train(
+    examples: DataFrame, key: str, features: Sequence[str], learner: Estimator, path: str
+) -> None:
     """Fit ``learner`` to the boolean column ``label`` and save the model at the new ``path``.
 
-    Without examples of both answers there is nothing to learn, and the model gives every row
-    the smoothed share of yes.
+    ``key`` identifies an example. Without examples of both answers there is nothing to learn,
+    and the model gives every row the smoothed share of yes.
     """
-    stored = materialize(
-        examples.selectExpr(*features, "double(label) AS label"), positives="count_if(label = 1)"
-    )
+    numeric = examples.selectExpr(key, *features, "double(label) AS label")
+    stored = materialize(numeric, positives="count_if(label = 1)")
     positives = stored.stats["positives"]
     if 0 < positives < stored.rows:
         stages = [VectorAssembler(inputCols=list(features), outputCol="features"), learner]
     else:
         share = (positives + 1) / (stored.rows + 2)
         stages = [SQLTransformer(statement=f"SELECT *, {share!r}D AS score FROM __THIS__")]
-    Pipeline(stages=stages).fit(stored.df).save(path)
+    Pipeline(stages=stages).fit(fixed_layout(stored, [key])).save(path)
     stored.release()
 
 

@@ -34,7 +34,8 @@ def node_features(graph: Graph) -> DataFrame:
         triangles="sum(support) div 2",
         mean_support="avg(support)",
         weak_tie_share="avg(int(support <= 1))",
-        mean_log_friend_degree="avg(ln(friend_degree))",
+        # Whole binary digits add up exactly, whatever the order of the rows.
+        mean_log_friend_degree="avg(length(bin(friend_degree)))",
     ).selectExpr("*", f"{CLUSTERING} AS clustering")
 
 
@@ -53,7 +54,7 @@ def predict_fakes(graph: Graph, reviews: DataFrame, output: str, seed: int = 0)
     rows = materialize(labelled.selectExpr("*", label_set)).df
     # Trees, because fakes lie at both extremes: stars of strangers and tightly knit rings.
     learner = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, seed=seed)
-    classifier.train(rows.where("label_set = 'train'"), FEATURES, learner, f"{output}/model")
+    classifier.train(rows.where("label_set = 'train'"), "id", FEATURES, learner, f"{output}/model")
     scored = classifier.score(rows, f"{output}/model")
     classifier.report_quality(scored.where("label_set = 'test'"), f"{output}/quality")
     return scored.selectExpr("id", "label_set", "score AS fake_score")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tricorn.graph import Graph
 from tricorn.operators.clustering import local_clustering
-from tricorn.plans.rows import aggregate
+from tricorn.plans.rows import aggregate, fixed_layout
 from tricorn.plans.skew import lookup
 from tricorn.plans.storage import materialize
 
@@ -44,7 +44,8 @@ def structural_roles(
 
     if profiles.rows > 1:
         learner = KMeans(k=roles, weightCol="nodes", tol=1e-2, solver="row")
-        fits = (learner.setSeed(seed + start).fit(profiles.df) for start in range(starts))
+        points = fixed_layout(profiles, ["degree", "triangles"])
+        fits = (learner.setSeed(seed + start).fit(points) for start in range(starts))
         grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles.df)
     else:
         grouped = profiles.df.selectExpr("*", "0 AS prediction")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,11 @@ from tricorn.operators.ties import weighted_ties
 from tricorn.plans.rows import aggregate
 from tricorn.plans.storage import materialize
 
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 3
+# Longer runs of fitted steps would amplify rounding errors.
+MAX_STEPS_PER_RUN = 20
+# The relative error that a run plans for until residuals give a bound.
+ASSUMED_ERROR = 12.0
 
 
 def triangle_weighted_rank(
@@ -28,7 +33,8 @@ def triangle_weighted_rank(
     arcs, strengths = weighted_ties(graph)
     if not strengths.rows:
         return strengths.df.selectExpr("*", "0D AS score")
-    base, total = (1 - damping) / strengths.rows, strengths.stats["total"]
+    base = f"{(1 - damping) / strengths.rows!r}D"
+    share = f"(strength / {strengths.stats['total']}D)"
     # A weightless link to itself hands each node its own score within the same aggregation.
     links = arcs.df.unionByName(strengths.df.selectExpr("id AS src", "id AS dst", "0L AS weight"))
 
@@ -38,31 +44,31 @@ def triangle_weighted_rank(
             graph.lookup(links, senders, "dst").withColumnRenamed("src", "id"),
             ["id"],
             own="sum(IF(weight = 0, score, 0))",
-            target=f"{base}D + {damping}D * sum(weight * score / strength)",
+            target=f"{base} + {damping}D * sum(weight * score / strength)",
             strength="sum(weight)",
         )
         score = f"own + {stride}D * (target - own) AS score"
         return received.selectExpr("id", "strength", score, "target - own AS residual")
 
-    scores = strengths.df.selectExpr("*", f"{base}D + {damping / total}D * strength AS score")
-    error, saved = 4.0, None
+    state = strengths.select("id", "strength", f"{base} + {damping}D * {share} AS score")
+    error = ASSUMED_ERROR
     while error > tolerance:
-        strides = [*_chebyshev_strides(damping, tolerance / error), 1.0]
-        for step, stride in enumerate(strides, start=1):
-            scores = advance(scores, stride)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == len(strides):
-                before, saved = saved, materialize(
-                    scores,
-                    misfit=f"max(abs(residual) / ({base}D + {(1 - damping) / total}D * strength))",
-                    excess=f"max(strength / {total}D / greatest(score, {base}D))",
-                )
-                scores = saved.df
-                if before:
-                    before.release()
-        # The error of a score is at most misfit * (exact score + strength / total).
-        slack = saved.stats["misfit"] * (1 + saved.stats["excess"])
-        error = slack / (1 - slack) if slack < 0.5 else 4.0
-    return scores.select("id", "strength", "score")
+        # The closing plain step measures the residuals, and cannot add to the error.
+        run = [*_chebyshev_strides(damping, tolerance / error), 1.0]
+        for strides in batched(run, STEPS_PER_CHECKPOINT):
+            before, scores = state, state.df
+            for stride in strides:
+                scores = advance(scores, stride)
+            state = materialize(
+                scores,
+                misfit=f"max(abs(residual) / ({base} + {1 - damping}D * {share}))",
+                excess=f"max({share} / greatest(score, {base}))",
+            )
+            before.release()
+        # The error of a score is at most misfit * (its exact value + its share of all strength).
+        slack = state.stats["misfit"] * (1 + state.stats["excess"])
+        error = slack / (1 - slack) if slack < 0.5 else ASSUMED_ERROR
+    return state.df.select("id", "strength", "score")
 
 
 def _chebyshev_strides(damping: float, reduction: float) -> list[float]:
@@ -73,5 +79,6 @@ def _chebyshev_strides(damping: float, reduction: float) -> list[float]:
     """
     low, high = 1 - damping, 1 + damping / 2
     middle, radius = (high + low) / 2, (high - low) / 2
-    steps = math.ceil(math.acosh(1 / reduction) / math.acosh(middle / radius))
+    needed = math.ceil(math.acosh(1 / reduction) / math.acosh(middle / radius))
+    steps = min(needed, MAX_STEPS_PER_RUN)
     return [1 / (middle + radius * math.cos(math.pi * (i + 0.5) / steps)) for i in range(steps)]

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import pair_count, ratio, uniform
-from tricorn.functions.pairs import PAIR, ordered_pair, ordered_triple
+from tricorn.functions.pairs import IS_FORWARD, PAIR, ordered_pair, ordered_triple
 from tricorn.graph import Graph
 from tricorn.operators.triangles import total_triangles, triangles
 from tricorn.plans.rows import aggregate, stack_rows
-from tricorn.plans.skew import lookup, match
+from tricorn.plans.skew import fits_broadcast, lookup, match
 from tricorn.plans.storage import materialize
 
 # Standard deviations on each side of an estimate, for 99.9% confidence.
@@ -28,27 +28,24 @@ def approx_total_triangles(graph: Graph, min_closed: int = 10_000, seed: int = 0
     """One row: an ``estimate`` of the triangles, with a ``lower_bound`` and an ``upper_bound``.
 
     Each triangle is exactly one closed wedge of the degree order. Wedges are drawn uniformly,
-    and in growing numbers until ``min_closed`` of them are closed; the relative standard error
-    is then at most 1 / sqrt(min_closed), however the triangles are distributed. A graph so
-    poor in triangles that this takes half of its wedges is counted exactly.
+    at a growing rate until ``min_closed`` of them are closed; the relative standard error is
+    then at most 1 / sqrt(min_closed), however the triangles are distributed. Only the nodes that
+    draw a wedge get an adjacency list. A graph so poor in triangles that this would take half of
+    its wedges is counted exactly.
     """
-    lists = graph.adjacency.df.selectExpr("id", "higher AS neighbors")
-    wedges = lists.selectExpr(f"sum({pair_count('size(neighbors)')})").first()[0] or 0
-    draws = 4 * min_closed
-    while 2 * draws < wedges:
-        quota = f"{pair_count('size(neighbors)')} * {draws / wedges!r}D"
-        planned = lists.selectExpr("*", f"floor({quota} + {uniform(seed, 'id')}) AS draws")
-        pairs = materialize(aggregate(_draw_pairs(planned, seed), PAIR, n="count(*)"))
-        hits = materialize(match(pairs, graph.edges.df, PAIR), closed="sum(n)")
-        closed = hits.stats["closed"] or 0
-        if closed >= min_closed:
-            weight, margin = f"{wedges / draws!r}D", f"{CONFIDENCE_Z}D * sqrt(sum(n))"
+    rate = min_closed / max(graph.edges.rows, 1)
+    while rate < 0.5:
+        drawn = _draw_pairs(_drawing_apexes(graph, rate, seed), seed)
+        pairs = materialize(aggregate(drawn, PAIR, n="count(*)"))
+        hits = materialize(match(pairs, graph.edges.df, PAIR), closed="coalesce(sum(n), 0)")
+        if hits.stats["closed"] >= min_closed:
+            margin = f"{CONFIDENCE_Z}D * sqrt(sum(n))"
             return hits.df.selectExpr(
-                f"{weight} * sum(n) AS estimate",
-                f"{weight} * greatest(sum(n) - {margin}, 0) AS lower_bound",
-                f"{weight} * (sum(n) + {margin}) AS upper_bound",
+                f"sum(n) / {rate!r}D AS estimate",
+                f"greatest(sum(n) - {margin}, 0) / {rate!r}D AS lower_bound",
+                f"(sum(n) + {margin}) / {rate!r}D AS upper_bound",
             )
-        draws = draws * 2 * min_closed // max(closed, 10)
+        rate *= 2 * min_closed / (hits.stats["closed"] + 1)
     return total_triangles(graph).selectExpr(
         *(f"double(triangles) AS {name}" for name in ("estimate", "lower_bound", "upper_bound"))
     )
@@ -99,6 +96,28 @@ def approx_clustering_by_degree(graph: Graph, draws: int = 20_000, seed: int = 0
     )
 
 
+def _drawing_apexes(graph: Graph, rate: float, seed: int) -> DataFrame:
+    """``id, neighbors, draws``: higher neighbours, and ``rate`` times their pairs on average."""
+
+    def quota(neighbors: str) -> str:
+        return f"{neighbors} * ({neighbors} - 1D) * {rate / 2!r}D"
+
+    # A node that would draw nothing even if all its neighbours were higher is ruled out at once.
+    chosen = graph.nodes.where(f"{quota('degree')} + {uniform(seed, 'id')} >= 1")
+    if fits_broadcast(graph.nodes):
+        arcs = graph.lookup(graph.arcs(), chosen.select("id AS src"), "src", "left_semi")
+        ranked = graph.with_degrees(arcs)
+    else:
+        arcs = graph.at_both_ends(graph.arcs(), materialize(chosen.df), "left")
+        # A quota of 1 makes the choice certain, so a hub's unchosen neighbours are all lower.
+        climbs = f"dst_degree >= src_degree OR (dst_degree IS NULL AND {quota('src_degree')} < 1)"
+        few = materialize(arcs.where(climbs).drop("dst_degree"))
+        ranked = match(few, graph.nodes.df.toDF("dst", "dst_degree"), "dst")
+    lists = aggregate(ranked.where(IS_FORWARD), ["src"], neighbors="sort_array(collect_list(dst))")
+    draws = f"floor({quota('size(neighbors)')} + {uniform(seed, 'id')}) AS draws"
+    return lists.withColumnRenamed("src", "id").selectExpr("*", draws)
+
+
 def _draw_pairs(lists: DataFrame, seed: int) -> DataFrame:
     """For each row, ``draws`` random pairs ``src < dst`` of two different ``neighbors``."""
     keys = [column for column in lists.columns if column not in ("neighbors", "draws")]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tricorn.functions.numbers import uniform
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.plans.rows import aggregate, stack_rows
@@ -67,11 +66,8 @@ def approx_two_hop_reach(graph: Graph, sketch_size: int = 400, seed: int = 0) ->
     sources = graph.lookup(
         near, anchors.select("id", "anchor.dst AS anchor", "anchor.cutoff AS wanted"), "id"
     ).where("dst != anchor")
-    offered = graph.lookup(
-        graph.spread(sources, "id", rows_per_edge=8),
-        sketches.select("id AS dst", "cutoff", "sample"),
-        "dst",
-    ).selectExpr("id", "anchor", f"{_below('sample', 'cutoff', 'wanted')} AS seen")
+    offered = graph.lookup(sources, sketches.select("id AS dst", "cutoff", "sample"), "dst")
+    offered = offered.selectExpr("id", "anchor", f"{_below('sample', 'cutoff', 'wanted')} AS seen")
     known = sketches.select("id AS anchor", "sample")
     beyond = graph.lookup(offered.where("size(seen) > 0"), known, "anchor").selectExpr(
         "id", "explode(array_except(seen, sample)) AS member"

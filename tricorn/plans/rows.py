@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.pairs import after
-from tricorn.plans.storage import materialize
+from tricorn.plans.storage import Stored, materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row below.
 ROW_BITS = 33
+ROWS_PER_LEARNING_TASK = 100_000
 
 
 def aggregate(rows: DataFrame, by: Iterable[str], **columns: str) -> DataFrame:
@@ -41,6 +42,15 @@ def list_pairs(rows: DataFrame, array: str, first: str, second: str) -> DataFram
     return heads.selectExpr(*kept, first, f"explode({after(array, '_at')}) AS {second}")
 
 
+def fixed_layout(table: Stored, key: list[str]) -> DataFrame:
+    """The rows in partitions and an order that follow from their unique ``key`` alone.
+
+    Seeded learners draw by partition and position, so only then is their result repeatable.
+    """
+    partitions = table.rows // ROWS_PER_LEARNING_TASK + 1
+    return table.df.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """Add each row's position from 0 in the given order, without a single-partition sort.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.functions.lines import edge_ids, verdict
@@ -29,8 +29,8 @@ def read_edge_list(
     lines = read_lines(spark, path, sep)
     if quarantine is None:
         return strict_edges(lines)
-    quarantine_bad_lines(lines, quarantine, sep)
-    return good_edges(lines)
+    edges, _ = lenient_edges(lines, quarantine, sep)
+    return edges
 
 
 def read_lines(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
@@ -64,11 +64,15 @@ def strict_edges(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(f"inline(IF({IS_GOOD}, array(struct(src, dst)), {complaint}))")
 
 
-def quarantine_bad_lines(lines: DataFrame, path: str, sep: str = "\t") -> int:
-    """Write the bad lines to a new Parquet folder and return their number."""
-    observation = Observation()
-    bad_lines(lines, sep).observe(observation, F.count("*").alias("lines")).write.parquet(path)
-    return observation.get["lines"]
+def lenient_edges(lines: DataFrame, quarantine: str, sep: str = "\t") -> tuple[DataFrame, int]:
+    """The good lines' edges, and the number of bad lines written to the new ``quarantine``.
+
+    The text is read and parsed only once, however often the edges are used.
+    """
+    if_bad = (f"IF({IS_GOOD}, NULL, {name}) AS {name}" for name in ("file_path", "line_text"))
+    parsed = materialize(lines.selectExpr("src", "dst", *if_bad), bad="count(line_text)")
+    bad_lines(parsed.df, sep).write.parquet(quarantine)
+    return good_edges(parsed.df), parsed.stats["bad"]
 
 
 def line_faults(archive: DataFrame, sep: str = "\t") -> DataFrame:

@@ -5,6 +5,9 @@ PAIR = ["src", "dst"]
 # The degree order: a node precedes another if its degree is lower, or equal with a lower id.
 IS_FORWARD = "(src_degree < dst_degree OR (src_degree = dst_degree AND src < dst))"
 
+# One row per side of the triangle a < b < c.
+SIDES = "stack(3, a, b, a, c, b, c) AS (src, dst)"
+
 
 def ordered_pair(one: str = "src", other: str = "dst") -> tuple[str, str]:
     """Two ids as the columns ``src`` and ``dst``, lower id first."""

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tricorn.functions.pairs import PAIR
+from tricorn.functions.pairs import PAIR, SIDES
 from tricorn.graph import Graph
 from tricorn.operators.changes import ignored_events, latest_changes, triangle_changes
 from tricorn.operators.cleaning import simple_edges
 from tricorn.operators.triangles import triangles
 from tricorn.plans.rows import aggregate
+from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
 from tricorn.sources.tables import SCHEMAS
 from tricorn.sources.versioned import VersionedTable
@@ -37,13 +38,10 @@ class EdgeTable:
         )
         self.pairs.replace(undecided, 0)
 
-    def edges(self, before: int | None = None) -> DataFrame:
-        """``src, dst, is_new, last_event_id`` of the edges now, or before a batch."""
-        return (
-            self.pairs.read(before)
-            .where("present")
-            .selectExpr(*PAIR, "NOT at_start AS is_new", "event_id AS last_event_id")
-        )
+    def edges(self) -> DataFrame:
+        """``src, dst, is_new, last_event_id`` of the current edges."""
+        present = self.pairs.read().where("present")
+        return present.selectExpr(*PAIR, "NOT at_start AS is_new", "event_id AS last_event_id")
 
     def decide(self, events: DataFrame, batch: int) -> Stored:
         """The pairs for which the batch has newer news, ready to ``commit``.
@@ -65,6 +63,22 @@ class EdgeTable:
             )
         )
 
+    def triangle_changes(self, decisions: Stored, batch: int) -> DataFrame:
+        """The triangles ``a < b < c`` that the decisions add (``change`` 1) or remove (-1).
+
+        The search runs over every pair that was ever written, which needs no merge of the
+        table's versions. Only the sides of the triangles it finds are then looked up.
+        """
+        flips = decisions.where("change != 0")
+        found = triangle_changes(self.pairs.written_keys(before=batch), flips).distinct()
+        sides = materialize(found.selectExpr("*", SIDES))
+        asked = sides.derive(sides.df.select(*PAIR).distinct())
+        absent = self.pairs.rows_for(asked, before=batch).where("NOT present")
+        gaps = lookup(absent.select(*PAIR, "present"), flips, PAIR, "left_anti", no_hot_keys)
+        judged = lookup(sides.df, sides.derive(gaps), PAIR, "left")
+        whole = aggregate(judged, found.columns, gaps="count(present)").where("gaps = 0")
+        return whole.drop("gaps")
+
     def commit(self, decisions: Stored, batch: int) -> None:
         """Publish what ``decide`` found."""
         self.pairs.upsert(decisions.df, batch)
@@ -107,7 +121,7 @@ class NodeTriangles:
     def apply(self, events: DataFrame, batch: int) -> DataFrame:
         """Update the nodes that gain or lose a triangle, and return what changed for each."""
         decisions = self.table.decide(events, batch)
-        changes = triangle_changes(self.table.edges(before=batch), decisions.where("change != 0"))
+        changes = self.table.triangle_changes(decisions, batch)
         moved = materialize(
             aggregate(
                 changes.selectExpr("explode(array(a, b, c)) AS id", "change"),

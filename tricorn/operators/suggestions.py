@@ -21,7 +21,7 @@ from tricorn.plans.rows import aggregate, list_pairs, stack_rows
 from tricorn.plans.skew import first_per_group, lookup, match, no_hot_keys, task_count
 from tricorn.plans.storage import Stored, materialize
 
-MIN_HUB_DEGREE = 64
+MIN_HUB_DEGREE, MAX_HUB_DEGREE = 64, 4_000
 # Most signatures hold a single hub, which is cheaper to search for than to intersect.
 MUTUAL_HUBS = """CASE WHEN src_hubs IS NULL OR dst_hubs IS NULL THEN 0
                       WHEN size(src_hubs) = 1 THEN int(array_contains(dst_hubs, src_hubs[0]))
@@ -32,11 +32,12 @@ MUTUAL_HUBS = """CASE WHEN src_hubs IS NULL OR dst_hubs IS NULL THEN 0
 def friend_suggestions(graph: Graph, top: int = 5, hub_degree: int | None = None) -> DataFrame:
     """``id, place, candidate, mutual_friends``: the strangers sharing the most friends, at least 2.
 
-    Lower ids win ties. ``hub_degree`` changes only the cost. Its default, a quarter of the
-    square root of the edge ends, bounds friend lists and signatures alike by that root's order.
+    Lower ids win ties. Nodes above ``hub_degree`` are hubs, which changes only the cost. The
+    default grows with the root of the edges, to balance friend lists against signatures, up to
+    the longest list whose pairs one task should produce.
     """
     if hub_degree is None:
-        hub_degree = max(MIN_HUB_DEGREE, math.isqrt(2 * graph.edges.rows) // 4)
+        hub_degree = min(max(math.isqrt(graph.edges.rows // 8), MIN_HUB_DEGREE), MAX_HUB_DEGREE)
     arcs = graph.lookup(graph.arcs(), graph.nodes.select("id AS src", "degree"), "src")
     from_hubs = arcs.where(f"degree > {hub_degree}").withColumnRenamed("dst", "id")
     signatures = materialize(

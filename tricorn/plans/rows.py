@@ -14,6 +14,7 @@ from tricorn.plans.storage import Stored, materialize
 # monotonically_increasing_id keeps the partition above this many bits and the row below.
 ROW_BITS = 33
 ROWS_PER_LEARNING_TASK = 100_000
+MIN_LEARNING_TASKS = 4
 
 
 def aggregate(rows: DataFrame, by: Iterable[str], **columns: str) -> DataFrame:
@@ -47,7 +48,7 @@ def fixed_layout(table: Stored, key: list[str]) -> DataFrame:
 
     Seeded learners draw by partition and position, so only then is their result repeatable.
     """
-    partitions = table.rows // ROWS_PER_LEARNING_TASK + 1
+    partitions = max(table.rows // ROWS_PER_LEARNING_TASK, MIN_LEARNING_TASKS)
     return table.df.repartition(partitions, *key).sortWithinPartitions(*key)
 
 

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tricorn.plans.rows import aggregate
@@ -22,6 +21,7 @@ from tricorn.plans.storage import Stored, is_complete, list_folder
 
 VERSION_FOLDER = re.compile(r"v(\d+)-(changes|snapshot)-[0-9a-f]+")
 COMPACT_EVERY = 32
+MARKS = [T.StructField("_version", T.LongType()), T.StructField("_deleted", T.BooleanType())]
 
 
 class _Commit(NamedTuple):
@@ -48,7 +48,6 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
         self.key = list(key)
         self.compact_every = compact_every
         self._fields = T.StructType.fromDDL(schema)
@@ -85,24 +84,28 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
         commits = self._commits(before)
-        changed = [commit.path for commit in commits if not commit.is_snapshot]
+        changed = [commit for commit in commits if not commit.is_snapshot]
         if not self.key or not changed:
-            return self._scan([commit.path for commit in commits])
-        base = self._scan([commit.path for commit in commits if commit.is_snapshot])
-        reader = self.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
-        changes = reader.parquet(*changed)
-        values = [name for name in [*self._fields.names, "_deleted"] if name not in self.key]
-        newest = aggregate(
-            changes, self.key, **{name: f"max_by({name}, _version)" for name in values}
-        )
+            return self._scan(commits).select(*self._fields.names)
+        base, changes = self._scan(commits[len(changed) :]), self._scan(changed)
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        current = untouched.unionByName(newest.where("NOT _deleted").drop("_deleted"))
-        return current.select(*self._fields.names)
+        return untouched.select(*self._fields.names).unionByName(self._newest(changes))
 
     def rows_for(self, wanted: Stored, before: int | None = None) -> DataFrame:
-        """The rows whose key is among the ``wanted``. Few keys cost a scan, but no shuffle."""
-        keys = wanted.select(*self.key)
-        return lookup(self.read(before), keys, self.key, "left_semi", hot=no_hot_keys)
+        """The rows with one of the ``wanted`` distinct keys. Only these rows are merged."""
+        written, keys = self._scan(self._commits(before)), wanted.select(*self.key)
+        return self._newest(lookup(written, keys, self.key, "left_semi", no_hot_keys))
+
+    def written_keys(self, before: int | None = None) -> DataFrame:
+        """All current keys by a plain scan, at the price of repeats and some deleted keys."""
+        return self._scan(self._commits(before)).select(*self.key)
+
+    def _newest(self, written: DataFrame) -> DataFrame:
+        """The last row of each key, unless it is a deletion. Snapshot rows carry no marks."""
+        values = [name for name in [*self._fields.names, "_deleted"] if name not in self.key]
+        last = {name: f"max_by({name}, coalesce(_version, -1))" for name in values}
+        newest = aggregate(written, self.key, **last)
+        return newest.where("_deleted IS NOT TRUE").select(*self._fields.names)
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The complete versions from the newest back to the last snapshot."""
@@ -118,11 +121,12 @@ class VersionedTable:
                     break
         return commits
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self._fields).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-        return self.spark.range(1).select(*nulls).where("false")
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        marked = T.StructType([*self._fields, *MARKS])
+        if commits:
+            return self.spark.read.schema(marked).parquet(*(commit.path for commit in commits))
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in marked]
+        return self.spark.range(1).selectExpr(*nulls).where("false")
 
     def _write(self, rows: DataFrame, version: int, kind: str, *marks: str) -> None:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]

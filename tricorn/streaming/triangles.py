@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricorn.functions.pairs import PAIR
+from tricorn.functions.pairs import PAIR, SIDES
 from tricorn.graph import Graph
 from tricorn.jobs.live_graph import EdgeTable
 from tricorn.operators.changes import added_friendships, triangle_changes
@@ -39,11 +39,10 @@ class RunningTotals:
     def apply(self, events: DataFrame, batch: int) -> None:
         """Move the totals by the edges that the batch changes and the triangles through them."""
         decisions = self.table.decide(events, batch)
-        flips = decisions.where("change != 0")
-        changes = triangle_changes(self.table.edges(before=batch), flips)
+        changes = self.table.triangle_changes(decisions, batch)
         parts = stack_rows(
             self.totals.read(before=batch),
-            flips.df.selectExpr("change AS edges"),
+            decisions.df.selectExpr("change AS edges"),
             changes.selectExpr("change AS triangles", "change AS triangle_change"),
         )
         sums = {name: f"coalesce(sum({name}), 0)" for name in parts.columns}
@@ -69,7 +68,7 @@ class NewTriangles:
         added = materialize(simple_edges(added_friendships(events)))
         fresh = materialize(added.df.join(match(added, known, PAIR), PAIR, "left_anti"))
         closed = triangle_changes(known, fresh.select(*PAIR, "1 AS change")).drop("change")
-        sides = materialize(closed.selectExpr("*", "stack(3, a, b, a, c, b, c) AS (src, dst)"))
+        sides = materialize(closed.selectExpr("*", SIDES))
         old_sides = match(sides, self.edges.read(before=1), PAIR).selectExpr("*", "true AS old")
         both = stack_rows(sides.df, old_sides)
         self.triangles.append(aggregate(both, closed.columns, new_edges="3 - count(old)"), batch)

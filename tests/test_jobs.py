@@ -15,6 +15,7 @@ from tricorn.jobs.triangle_tables import open_tables, publish_triangle_tables
 from tricorn.queries import changes, triangles
 from tricorn.queries.shared_sql import CHANGED_GRAPH
 from tricorn.sources.tables import load_table
+from tricorn.streaming.triangles import RunningTotals
 
 
 @pytest.fixture
@@ -59,6 +60,23 @@ def test_queries_are_listed_and_run_by_name(spark, odd_folder, odd, tmp_path, ca
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(len(odd.triangles),)]
 
 
+def test_publish_reports_its_tables(spark, odd_folder, odd, tmp_path, capsys):
+    main(["publish", f"{odd_folder}/friendships.parquet", str(tmp_path)], spark)
+    assert f"|triangles|{len(odd.triangles)}|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_follow_takes_in_only_what_is_new(spark, tmp_path):
+    edges, inbox, output = (str(tmp_path / name) for name in ("edges", "inbox", "out"))
+    table(spark, "friendships", [(1, 2)]).write.parquet(edges)
+    with pytest.raises(SystemExit):
+        main(["follow", "totals", inbox, output], spark)
+    for event_id, totals in ((1, (2, 0, 0)), (2, (3, 1, 1))):
+        event = (event_id, event_id, 3, "add", START, START)
+        table(spark, "friend_events", [event]).write.parquet(inbox, mode="append")
+        main(["follow", "totals", inbox, output, "--edges", edges], spark)
+        assert rows(RunningTotals(spark, output).totals.read()) == [totals]
+
+
 @pytest.mark.parametrize("finished", [1, 2, 3])
 def test_a_restart_completes_the_triangle_tables(spark, odd_folder, tmp_path, finished):
     friendships = load_table(spark, odd_folder, "friendships")

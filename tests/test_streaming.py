@@ -171,7 +171,6 @@ def test_the_estimate_keeps_to_its_budget_whatever_the_batches(spark, tmp_path):
     published = []
     for batches in (1, 3):
         job = TriangleEstimate(spark, str(tmp_path / str(batches)), budget=9_000)
-        job.start()
         for batch in range(batches):
             job.apply(events.where(f"event_id % {batches} = {batch}"), batch + 1)
             assert job.sample.read().count() <= 9_000

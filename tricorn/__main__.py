@@ -1,4 +1,4 @@
-from tricorn.cli import main
+from tricorn.cli import run
 
 if __name__ == "__main__":
-    main()
+    run()

@@ -2,63 +2,133 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
+from tricorn.graph import Graph
 from tricorn.jobs import edge_files
+from tricorn.jobs.triangle_tables import publish_triangle_tables
 from tricorn.queries import catalog
 from tricorn.session import build_session
+from tricorn.streaming.bursts import FriendingBursts
+from tricorn.streaming.feed import event_stream, follow, line_stream
+from tricorn.streaming.ingest import EdgeFileIngest, GraphStoreUpsert
+from tricorn.streaming.monitors import HourlyActivity, MissingReverseEdges, MutualFriends
+from tricorn.streaming.triangles import NewTriangles, RunningTotals, TriangleEstimate
+
+# The streaming jobs, by what they do with a table of edges: change it, consult it, or need none.
+CHANGING = {"graph-store": GraphStoreUpsert, "totals": RunningTotals, "new-triangles": NewTriangles}
+CONSULTING = {"mutual-friends": MutualFriends, "bursts": FriendingBursts}
+STANDALONE = {
+    "edge-files": EdgeFileIngest,
+    "missing-reverse": MissingReverseEdges,
+    "hourly": HourlyActivity,
+    "estimate": TriangleEstimate,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("tricorn").setLevel(logging.INFO)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in catalog().items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
+            print(f"{name}: {query.__doc__}")
         return
-    spark = spark or build_session(f"tricorn {args.command}")
-    if args.command == "count":
-        edge_files.count_triangles(spark, args.input, args.quarantine)
-    elif args.command == "export-graph":
-        print(edge_files.export_graph(spark, args.input, args.output, args.overwrite))
-    elif args.command == "export-subgraphs":
-        edge_files.export_subgraphs(spark, args.input, args.output, args.n)
+    if args.command == "follow" and args.job not in STANDALONE and not args.edges:
+        parser.error(f"the job {args.job} needs --edges")
+    args.action(spark or build_session(f"tricorn {args.command}"), args)
+
+
+def run() -> None:
+    """Run ``main`` as a program, reporting bad input by its message alone."""
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tricorn").setLevel(logging.INFO)
+    try:
+        main()
+    except (FileExistsError, AnalysisException, SparkRuntimeException) as error:
+        raise SystemExit(f"tricorn: {error}") from error
+
+
+def _count(spark: SparkSession, args: Namespace) -> None:
+    edge_files.count_triangles(spark, args.input, args.quarantine)
+
+
+def _export_graph(spark: SparkSession, args: Namespace) -> None:
+    print(edge_files.export_graph(spark, args.input, args.output, args.overwrite))
+
+
+def _export_subgraphs(spark: SparkSession, args: Namespace) -> None:
+    edge_files.export_subgraphs(spark, args.input, args.output, args.n)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    publish_triangle_tables(spark.read.parquet(args.edges), args.output, args.run).show()
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    if args.job in CHANGING:
+        job = CHANGING[args.job](spark, args.output)
+        job.start(spark.read.parquet(args.edges))
+    elif args.job in CONSULTING:
+        job = CONSULTING[args.job](Graph.from_rows(spark.read.parquet(args.edges)), args.output)
+    else:
+        job = STANDALONE[args.job](spark, args.output)
+    source = line_stream if isinstance(job, EdgeFileIngest) else event_stream
+    stream = source(spark, args.inbox, args.files_per_batch)
+    follow(stream, job.apply, f"{args.output}/checkpoint", args.interval).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    result = catalog()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
     else:
-        result = catalog()[args.name](spark, args.tables)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=60)
+        result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tricorn", description="Triangle analytics on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tricorn", description="Triangle analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("input", help="a file or folder of src<TAB>dst lines")
 
-    count = commands.add_parser("count", parents=[files], help="print the number of triangles")
+    def command(name: str, action: Callable, purpose: str, **arguments: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(action=action)
+        for argument, meaning in arguments.items():
+            added.add_argument(argument, help=meaning)
+        return added
+
+    files, table = "a file or folder of src<TAB>dst lines", "a Parquet table of src and dst"
+    folder = "the folder for the job's tables"
+
+    count = command("count", _count, "print the number of triangles", input=files)
     count.add_argument("--quarantine", help="set bad lines aside in this folder instead of failing")
 
-    graph = commands.add_parser(
-        "export-graph", parents=[files], help="write node and relationship tables"
-    )
-    graph.add_argument("output", help="the folder for the tables")
+    purpose = "write node and relationship tables"
+    graph = command("export-graph", _export_graph, purpose, input=files, output=folder)
     graph.add_argument("--overwrite", action="store_true", help="replace an existing export")
 
-    subgraphs = commands.add_parser(
-        "export-subgraphs", parents=[files], help="write the triangle subgraphs of some apexes"
-    )
-    subgraphs.add_argument("output", help="the folder for the tables")
+    purpose = "write the triangle subgraphs of some apexes"
+    subgraphs = command("export-subgraphs", _export_subgraphs, purpose, input=files, output=folder)
     subgraphs.add_argument("-n", type=int, default=1, help="how many apexes, lowest ids first")
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    purpose = "write each stage of the count as a table, resuming a stopped run"
+    publish = command("publish", _publish, purpose, edges=table, output=folder)
+    publish.add_argument("--run", type=int, default=0, help="raise this number for new input")
+
+    stream = command("follow", _follow, "run a streaming job, resuming where it stopped")
+    stream.add_argument("job", choices=[*CHANGING, *CONSULTING, *STANDALONE])
+    stream.add_argument("inbox", help="where Parquet files of events, or edge files, arrive")
+    stream.add_argument("output", help=folder)
+    stream.add_argument("--edges", help=f"the starting graph, {table}")
+    stream.add_argument("--interval", help="keep running and poll this often, as in '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="take at most this many files at once")
+
+    query = command("query", _query, "run a ready-made query on a folder of tables")
     query.add_argument("name", choices=catalog(), metavar="name", help="see the list command")
     query.add_argument("tables", help="the folder that holds friendships.parquet and the others")
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")

@@ -6,6 +6,7 @@ that are joined to each of them, so they are never more than one adjacency list.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -30,23 +31,25 @@ def approx_clique_census(
 ) -> DataFrame:
     """``clique_size, estimate``: unbiased estimates from a bounded number of partial cliques.
 
-    Before each step, about ``budget`` candidate lists are drawn for each size still to come,
-    in proportion to the cliques of that size they could yield, and weighted up accordingly.
-    A step with fewer lists than that is exact.
+    Triangles are found in full. Before each further step, about ``budget`` candidate lists are
+    drawn for each size still to come, in proportion to the cliques of that size they promise,
+    and weighted up accordingly. A step with fewer lists than that is exact.
     """
 
+    def promise(members: int) -> str:
+        """Choices of this many candidates, times the chance that all of them are joined."""
+        choices = " * ".join(f"(size(candidates) - {taken})" for taken in range(members))
+        return f"double(ways) * {choices} * pow(density, {math.comb(members, 2)})"
+
     def thin(level: Stored, missing: int) -> DataFrame:
         if level.rows <= budget:
             return level.df
-        potentials = [
-            " * ".join(["double(ways)", *(f"(size(candidates) - {i})" for i in range(members))])
-            for members in range(2, missing + 1)
-        ]
-        totals = level.df.selectExpr(*(f"sum({sql})" for sql in potentials)).first()
-        # Rounded, so that the order of summing cannot change the sample.
-        shares = [f"{sql} / {total:.3e}" for sql, total in zip(potentials, totals) if total]
-        chance = f"least(1D, {budget} * greatest(1e-30, {', '.join(shares or ['0D'])}))"
-        odds = level.df.selectExpr("*", f"floor(least(1 / {chance}, 1e15)) AS odds")
+        promises = [promise(members) for members in range(2, missing + 1)]
+        totals = level.df.selectExpr(*(f"sum({sql})" for sql in promises)).first()
+        # Cut to a few digits, so that the order of summing cannot change the sample.
+        shares = [f"{sql} / {total or 1:.3e}" for sql, total in zip(promises, totals)]
+        chance = f"least(1D, {budget} * greatest(1e-18, {', '.join(shares)}))"
+        odds = level.df.selectExpr("*", f"floor(1 / {chance}) AS odds")
         drawn = odds.where(f"{uniform(seed, 'candidates', str(missing))} * odds < 1")
         return drawn.selectExpr("candidates", "ways * odds AS ways")
 
@@ -57,7 +60,7 @@ def approx_clique_census(
 def four_clique_fans(graph: Graph) -> DataFrame:
     """Triangles ``apex, v, w`` with the ``candidates`` that complete them to cliques of four."""
     edges = fans(graph).selectExpr("apex", "v", f"{CLOSERS} AS candidates")
-    return _grow(graph, edges, "w")
+    return _grow(graph, edges, "w").drop("tried")
 
 
 def four_cliques_by_node(graph: Graph) -> DataFrame:
@@ -97,41 +100,45 @@ def maximal_cliques(graph: Graph) -> DataFrame:
 
 
 def _grow(graph: Graph, cliques: DataFrame, member: str) -> DataFrame:
-    """Add each candidate but the last as the column ``member``, and narrow the candidates."""
+    """Add each candidate but the last as the column ``member``, and narrow the candidates.
+
+    ``tried`` is the number of candidates that were tested against the new member.
+    """
     kept = [column for column in cliques.columns if column != "candidates"]
     choices = "slice(candidates, 1, greatest(size(candidates) - 1, 0))"
     branches = cliques.selectExpr("*", f"posexplode({choices}) AS (i, {member})").selectExpr(
-        *kept, member, f"{after('candidates', 'i')} AS candidates"
+        *kept, member, f"{after('candidates', 'i')} AS rest"
     )
     lists = graph.adjacency.select(f"id AS {member}", "higher")
     return graph.lookup(branches, lists, member).selectExpr(
-        *kept, member, "array_intersect(candidates, higher) AS candidates"
+        *kept, member, "array_intersect(rest, higher) AS candidates", "size(rest) AS tried"
     )
 
 
 def _census(graph: Graph, sizes: range, choose: Callable[[Stored, int], DataFrame]) -> DataFrame:
-    """Count cliques level by level; ``choose`` picks the rows of a level that grow further.
+    """Count cliques size by size.
 
     What a clique can become depends only on its candidates. Cliques with equal candidates
     are therefore merged into one row with their number, ``ways``, which keeps a large clique
-    from exploding into its subsets.
+    from exploding into its subsets. ``choose`` picks the rows that grow further, given how many
+    members they are still short of the largest size.
     """
     if not sizes or sizes[0] < 3:
         raise ValueError("Clique sizes start at 3.")
-    level = graph.adjacency.select("higher AS candidates", "CAST(1 AS DECIMAL(38, 0)) AS ways")
-    counts = []
+    one = "CAST(1 AS DECIMAL(38, 0)) AS ways"
+    growing, counts = graph.adjacency.df.selectExpr("higher AS candidates", one), []
     for size in range(3, sizes[-1] + 1):
-        grown = _grow(graph, choose(level, sizes[-1] - size + 2), "member")
+        grown = _grow(graph, growing.select("candidates", "ways"), "member")
         if size < sizes[-1]:
             # A lone candidate counts once and cannot branch, so its id no longer matters.
             alike = grown.selectExpr(
-                "IF(size(candidates) = 1, array(0L), candidates) AS candidates", "ways"
+                "IF(size(candidates) = 1, array(0L), candidates) AS candidates",
+                "ways",
+                "size(candidates) / tried AS density",
             )
-            level = materialize(aggregate(alike, ["candidates"], ways="sum(ways)"))
-            grown = level.df
+            merged = aggregate(alike, ["candidates"], ways="sum(ways)", density="max(density)")
+            level = materialize(merged)
+            grown, growing = level.df, choose(level, sizes[-1] - size + 1)
         counts.append(grown.selectExpr(f"{size} AS clique_size", "ways * size(candidates) AS n"))
-        if not level.rows:
-            break
-    wanted = with_every(stack_rows(*counts), "clique_size", sizes)
-    wanted = wanted.where(f"clique_size >= {sizes[0]}")
+    wanted = with_every(stack_rows(*counts[sizes[0] - 3 :]), "clique_size", sizes)
     return aggregate(wanted, ["clique_size"], cliques="coalesce(sum(n), 0)")

@@ -26,6 +26,7 @@ def daily_triangle_history(rows: DataFrame, events: DataFrame) -> DataFrame:
     once, and a triangle exists on the dates that its three labels share.
     """
     dated = counted_events(events).selectExpr("*", f"{period('event_time', DAY)} AS day")
+    # One row per calendar date, however many events there are.
     days = sorted(day for (day,) in dated.select("day").distinct().collect())
     if not days:
         schema = "event_date DATE, edges BIGINT, triangles BIGINT, transitivity DOUBLE"

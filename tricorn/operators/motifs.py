@@ -118,25 +118,24 @@ def butterflies(rows: DataFrame, side: str, other_side: str) -> DataFrame:
     """
     links = materialize(rows.select(side, other_side).toDF("own", "far").dropna().distinct())
     ends = links.df.selectExpr("posexplode(array(own, far)) AS (side, key)")
-    # Fresh ids set the sides apart: even on the reported side, odd on the other.
-    nodes = materialize(
-        aggregate(ends, ["side", "key"], degree="count(*)").selectExpr(
-            "*", "2 * monotonically_increasing_id() + side AS id"
-        )
-    )
+    # Fresh ids set the sides apart: positive on the reported side, negative on the other.
+    fresh_id = "IF(side = 0, 1, -1) * (monotonically_increasing_id() + 1) AS id"
+    degrees = aggregate(ends, ["side", "key"], degree="count(*)")
+    nodes = materialize(degrees.selectExpr("*", fresh_id))
     edges = links.df
     for number, end in enumerate(("own", "far")):
         ids = nodes.where(f"side = {number}").select(f"key AS {end}", f"id AS {end}_id")
         edges = lookup(edges, ids, end, hot=partial(hot_keys, links.df, end))
     graph = Graph(edges.selectExpr(*ordered_pair("own_id", "far_id")), nodes.select("id", "degree"))
 
+    # A butterfly's two reported nodes are either the ends of its halves or their middles.
     halves = cycle_halves(graph)
     diagonals = materialize(aggregate(halves, ["top", "other"], n="count(*)").where("n > 1"))
-    as_end = diagonals.df.where("top % 2 = 0").selectExpr(
+    as_end = diagonals.df.where("top > 0").selectExpr(
         "explode(array(top, other)) AS id", f"{pair_count('n')} AS found"
     )
-    across = materialize(diagonals.df.where("top % 2 = 1"))
-    as_middle = lookup(halves.where("middle % 2 = 0"), across, ["top", "other"]).selectExpr(
+    across = materialize(diagonals.df.where("top < 0"))
+    as_middle = lookup(halves.where("middle > 0"), across, ["top", "other"]).selectExpr(
         "middle AS id", "n - 1 AS found"
     )
     return aggregate(

@@ -174,6 +174,5 @@ def stream_approx_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the triangles among added friendships from a bounded sample of the stream."""
     output = new_output_path(spark, "triangle_estimate")
     job = TriangleEstimate(spark, output)
-    job.start()
     _replay(spark, folder, output, job.apply)
     return job.estimate.read().select("estimate")

@@ -34,8 +34,8 @@ class VersionedTable:
     """A table with one writer at a time.
 
     A version holds either the whole table or only the rows that changed, so a small batch
-    never rewrites a large table. With a ``key``, changes replace or delete rows, and a fresh
-    snapshot is written after every ``compact_every`` of them. Without one, they add rows.
+    never rewrites a large table. With a ``key``, changes replace or delete rows; without one,
+    they add rows. A fresh snapshot is written after every ``compact_every`` of them.
     """
 
     def __init__(
@@ -69,8 +69,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows to a table without a key."""
-        if not self.has(version):
-            self._write(rows, version, "changes")
+        self.upsert(rows, version)
 
     def upsert(self, rows: DataFrame, version: int, delete_if: str = "false") -> None:
         """Insert or replace rows by key, or delete those that meet ``delete_if``."""

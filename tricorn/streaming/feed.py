@@ -32,6 +32,7 @@ def follow(
 
     The query takes what has arrived and ends, or polls for ever if given an ``interval`` such
     as ``"1 minute"``. Started again with the same ``checkpoint``, it resumes where it stopped.
+    The checkpoint numbers the batches, so it must be kept for as long as the job's tables.
     Intermediate tables made during a batch are deleted after it.
     """
     spark = stream.sparkSession

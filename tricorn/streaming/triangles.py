@@ -89,11 +89,8 @@ class TriangleEstimate:
         self.sample = VersionedTable(spark, f"{path}/sample", "src BIGINT, dst BIGINT")
         schema = "estimate DOUBLE, level INT, kept_edges BIGINT"
         self.estimate = VersionedTable(spark, f"{path}/estimate", schema)
-
-    def start(self) -> None:
-        """Publish the estimate for the empty graph, unless that was done before."""
         zeros = ("0 AS estimate", "0 AS level", "0 AS kept_edges")
-        self.estimate.replace(self.estimate.spark.range(1, numPartitions=1).selectExpr(*zeros), 0)
+        self.estimate.replace(spark.range(1, numPartitions=1).selectExpr(*zeros), 0)
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Merge the batch into the sample, thin it to the budget and publish the estimate."""
@@ -103,6 +100,7 @@ class TriangleEstimate:
         depth = f"bit_count(~{apart} & (({apart} & {2**63 - 1}L) - 1))"
         arrived = added_friendships(events).select("src", "dst").where(f"{depth} >= {level}")
         pool = simple_edges(self.sample.read(before=batch).unionByName(arrived))
+        # One row per hash bit.
         depths = dict(pool.groupBy(F.expr(depth)).count().collect())
         while (kept := sum(n for last, n in depths.items() if last >= level)) > self.budget:
             level += 1

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows, settings
+from tests.helpers import plan_of, rows, settings
 from tricorn.plans import skew
 from tricorn.plans.rows import number_rows
 from tricorn.plans.storage import materialize, scratch_scope, shared_root
@@ -73,6 +73,16 @@ def test_only_tables_under_the_limit_are_broadcast(spark):
         assert not skew.fits_broadcast(lists)
 
 
+@pytest.mark.parametrize(
+    ("share", "join"), [(1, "BroadcastHashJoin"), (0.5, "ShuffledHashJoin"), (0.1, "SortMergeJoin")]
+)
+def test_the_measured_size_picks_the_join(spark, skewed, names, share, join):
+    with settings(spark, {skew.BROADCAST_BYTES: str(int(share * names.size))}):
+        joined = skew.lookup(skewed, names, "key", "left")
+    assert rows(joined) == rows(skewed.join(names.df, "key", "left"))
+    assert join in plan_of(joined)
+
+
 @pytest.mark.parametrize("limit", [3, 1500, "IF(key = 7, 100, 2)"])
 def test_first_per_group_equals_a_plain_window(skewed, limit):
     place = "row_number() OVER (PARTITION BY key ORDER BY row DESC) AS place"

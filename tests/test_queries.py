@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_matches_sql, rows, settings
+from tests.helpers import assert_matches_sql, plan_of, rows, settings
 from tricorn.queries import catalog
 
 QUERIES = catalog()
@@ -35,7 +35,7 @@ def results(request, spark, folder):
 
     def run(name):
         result = QUERIES[name](spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
 
     selected = [item for item in request.session.items if item.cls is request.cls]
     names = {item.callspec.params["name"] for item in selected}

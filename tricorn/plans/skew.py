@@ -42,8 +42,8 @@ def lookup(
         return rows.join(F.broadcast(table.df), keys, how)
     crowded = hot() if hot else hot_keys(rows, keys)
     if not crowded:
-        return rows.join(table.df.hint("merge"), keys, how)
-    copies = _copy_to_slices(table.df, keys, crowded, "_slice").hint("merge")
+        return rows.join(table.df.hint(_shuffled_join(table)), keys, how)
+    copies = _copy_to_slices(table.df, keys, crowded, "_slice").hint(_shuffled_join(table))
     return _deal(rows, keys, crowded, "_slice").join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -112,7 +112,7 @@ def key_hash(on: Keys) -> str:
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many slices a hot key is cut: enough to reach every shuffle partition."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    return min(4 * _shuffle_partitions(spark), MAX_SLICES)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
@@ -122,10 +122,27 @@ def task_count(spark: SparkSession, rows: int) -> int:
 
 def fits_broadcast(table: Stored) -> bool:
     """Whether the table is under the size limit, in a session that allows broadcasts at all."""
-    conf = table.df.sparkSession.conf
-    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return table.size <= int(conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    spark = table.df.sparkSession
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and table.size <= _size_limit(spark)
+
+
+def _shuffled_join(table: Stored) -> str:
+    """Hash each partition of the table if it is under the limit, which spares sorting the rows.
+
+    A sort-merge join is slower, but can spill.
+    """
+    spark = table.df.sparkSession
+    fits = table.size <= _size_limit(spark) * _shuffle_partitions(spark)
+    return "shuffle_hash" if fits else "merge"
+
+
+def _size_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _deal(rows: DataFrame, keys: list[str], hot: list[int], name: str) -> DataFrame:

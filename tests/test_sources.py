@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.helpers import assert_rows, rows, table
 from tests.sample_tables import HIGHEST, LOWEST, ODD_LINES, odd_rows
+from tricorn.plans.storage import MARK_COMPLETE
 from tricorn.sources import edge_files, graph_store
 from tricorn.sources.versioned import VersionedTable
 
@@ -87,12 +88,18 @@ def test_versions_upsert_delete_and_stay_readable(spark, tmp_path, compact_every
     assert len(list(tmp_path.glob("*snapshot*"))) == (2 if compact_every == 2 else 1)
 
 
+def test_compacting_appended_rows_neither_loses_nor_doubles_any(spark, tmp_path):
+    target = VersionedTable(spark, str(tmp_path), "id BIGINT", compact_every=2)
+    for version in (1, 2, 2, 3):
+        target.append(spark.range(version), version)
+    assert rows(target.read()) == [(0,), (0,), (0,), (1,), (1,), (2,)]
+    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+
+
 def test_a_half_written_version_does_not_count(spark, tmp_path):
     target = VersionedTable(spark, str(tmp_path), "id BIGINT")
     target.append(spark.range(2), 0)
-    unfinished = spark.range(50, 60).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    )
+    unfinished = spark.range(50, 60).write.option(MARK_COMPLETE, "false")
     unfinished.parquet(str(tmp_path / "v0000000001-changes-0"))
     assert target.latest_version() == 0
     target.append(spark.range(2, 3), 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tricorn.graph import Graph
 from tricorn.operators.subgraphs import first_apexes, subgraph_nodes, subgraph_relationships
 from tricorn.operators.triangles import total_triangles, triangles
-from tricorn.plans.storage import is_complete, list_folder, materialize
+from tricorn.plans.storage import MARK_COMPLETE, is_complete, list_folder, materialize
 from tricorn.sources import edge_files
 from tricorn.sources.graph_store import (
     NODE_SCHEMA,
@@ -52,7 +52,7 @@ def export_graph(spark: SparkSession, path: str, output: str, overwrite: bool =
     edges = edge_files.read_edge_list(spark, path, quarantine=f"{folder}/quarantine")
     write_nodes(edges, f"{folder}/nodes")
     # Written last: a complete relationship table marks a complete export.
-    write_relationships(edges, f"{folder}/relationships")
+    write_relationships(edges, f"{folder}/relationships", **{MARK_COMPLETE: "true"})
     return folder
 
 

@@ -9,6 +9,7 @@ from tricorn.graph import Graph
 from tricorn.models import classifier
 from tricorn.operators.neighbors import pair_scores
 from tricorn.plans.storage import materialize
+from tricorn.sources.tables import save_report
 
 FEATURES = {
     "any_mutual": "double(common_neighbors > 0)",
@@ -44,7 +45,7 @@ def predict_acceptance(graph: Graph, requests: DataFrame, output: str) -> DataFr
     examples = rows.where("label IS NOT NULL AND NOT held_out")
     classifier.train(examples, "request_id", list(FEATURES), learner, f"{output}/model")
     scored = classifier.score(rows.where("label IS NULL OR held_out"), f"{output}/model")
-    classifier.report_quality(scored.where("held_out"), f"{output}/quality")
+    save_report(classifier.quality(scored.where("held_out")), f"{output}/quality")
     return scored.selectExpr("request_id", "held_out", "score AS probability")
 
 

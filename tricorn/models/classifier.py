@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -12,9 +11,6 @@ from pyspark.sql import DataFrame
 
 from tricorn.plans.rows import aggregate, fixed_layout
 from tricorn.plans.storage import materialize
-from tricorn.sources.tables import save_table
-
-log = logging.getLogger(__name__)
 
 # Scores are rounded to this many digits for the ROC curve, which bounds its number of points.
 CURVE_DIGITS = 5
@@ -64,8 +60,3 @@ def quality(scored: DataFrame) -> DataFrame:
         roc_auc="try_divide(sum(yes * beaten), sum(yes) * sum(no))",
         log_loss="sum(loss) / sum(yes + no)",
     )
-
-
-def report_quality(scored: DataFrame, path: str) -> None:
-    """Write the ``quality`` as a table at ``path``, and log it."""
-    log.info("Held-out quality: %s", save_table(quality(scored), path).first().asDict())

@@ -11,6 +11,7 @@ from tricorn.operators.clustering import CLUSTERING
 from tricorn.operators.ties import ties
 from tricorn.plans.rows import aggregate
 from tricorn.plans.storage import materialize
+from tricorn.sources.tables import save_report
 
 FEATURES = (
     "degree",
@@ -56,7 +57,7 @@ def predict_fakes(graph: Graph, reviews: DataFrame, output: str, seed: int = 0)
     learner = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=5, seed=seed)
     classifier.train(rows.where("label_set = 'train'"), "id", FEATURES, learner, f"{output}/model")
     scored = classifier.score(rows, f"{output}/model")
-    classifier.report_quality(scored.where("label_set = 'test'"), f"{output}/quality")
+    save_report(classifier.quality(scored.where("label_set = 'test'")), f"{output}/quality")
     return scored.selectExpr("id", "label_set", "score AS fake_score")
 
 

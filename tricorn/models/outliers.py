@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
 from tricorn.operators.clustering import local_clustering
 from tricorn.plans.storage import materialize
-from tricorn.sources.tables import save_table
-
-log = logging.getLogger(__name__)
+from tricorn.sources.tables import save_report
 
 
 def triangle_degree_outliers(graph: Graph, fit_path: str) -> DataFrame:
@@ -26,8 +22,7 @@ def triangle_degree_outliers(graph: Graph, fit_path: str) -> DataFrame:
     egos = materialize(egos.where("degree >= 2")).df
     slope = "IF(min(degree) < max(degree), regr_slope(ln(ego_edges), ln(degree)), 0D)"
     line = egos.selectExpr(f"{slope} AS b", "avg(ln(ego_edges)) AS y", "avg(ln(degree)) AS x")
-    a, b = save_table(line.selectExpr("coalesce(y - b * x, 0D) AS a", "b"), fit_path).first()
-    log.info("ln(ego_edges) = %r + %r * ln(degree)", a, b)
+    a, b = save_report(line.selectExpr("coalesce(y - b * x, 0D) AS a", "b"), fit_path)
     return egos.selectExpr("*", f"exp({a!r}D + {b!r}D * ln(degree)) AS expected_edges").selectExpr(
         "*", "greatest(ego_edges / expected_edges, expected_edges / ego_edges) AS outlier_score"
     )

@@ -84,9 +84,10 @@ def four_cliques_by_node(graph: Graph) -> DataFrame:
 def maximal_cliques(graph: Graph) -> DataFrame:
     """``members, clique_size`` of each clique of three or more that no node can join.
 
-    Each apex searches only its own rim, which gives the cliques that no *higher* node can join.
-    If a lower node can, the highest such node reports the same clique as the rest of one of its
-    own. Dropping those needs no search among the lower neighbours, of which a hub has too many.
+    Each apex searches only the edges within its own adjacency list, whose length the degree
+    order bounds. That gives the cliques that no *higher* node can join. If a lower node can, the
+    highest such node reports the same clique as the rest of one of its own. Dropping those needs
+    no search among the lower neighbours, of which a hub has too many.
     """
     by_apex = triangles(graph).repartition(graph.tasks(rows_per_edge=8), "apex")
     rims = aggregate(by_apex, ["apex"], rim="collect_list(struct(v, w))")

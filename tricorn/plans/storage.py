@@ -26,11 +26,10 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROW_OVERHEAD_BYTES = 32
+# The write option for the marker that ``is_complete`` looks for; some clusters turn it off.
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # These files are read back at once and soon dropped: dictionaries and markers would not pay.
-SCRATCH_OPTIONS = {
-    "parquet.enable.dictionary": "false",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", MARK_COMPLETE: "false"}
 
 _made_in_scope: ContextVar[list[Stored]] = ContextVar("made_in_scope")
 

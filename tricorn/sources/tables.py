@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tricorn.graph import Graph
 
+log = logging.getLogger(__name__)
+
 # The columns that the jobs read. Declaring them saves a pass over the file footers.
 SCHEMAS = {
     "friendships": "src BIGINT, dst BIGINT",
@@ -40,3 +44,10 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def save_report(report: DataFrame, path: str) -> Row:
+    """Write a one-row report as a new table, log it and return the row."""
+    row = save_table(report, path).first()
+    log.info("%s: %s", path, row.asDict())
+    return row

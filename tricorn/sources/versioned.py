@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tricorn.plans.rows import aggregate
 from tricorn.plans.skew import lookup, no_hot_keys
-from tricorn.plans.storage import Stored, is_complete, list_folder
+from tricorn.plans.storage import MARK_COMPLETE, Stored, is_complete, list_folder
 
 VERSION_FOLDER = re.compile(r"v(\d+)-(changes|snapshot)-[0-9a-f]+")
 COMPACT_EVERY = 32
@@ -129,6 +129,5 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, *marks: str) -> None:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
-        writer = rows.selectExpr(*typed, *marks).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.selectExpr(*typed, *marks).write.option(MARK_COMPLETE, "true")
         writer.parquet(f"{self.path}/v{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")

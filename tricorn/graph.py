@@ -117,10 +117,8 @@ class Graph:
 
     def at_both_ends(self, rows: DataFrame, table: Stored, how: str = "inner") -> DataFrame:
         """Attach each column ``x`` of a table keyed by ``id`` as ``src_x`` and ``dst_x``."""
-        values = [column for column in table.df.columns if column != "id"]
         for end in ("src", "dst"):
-            renamed = table.select(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in values))
-            rows = self.lookup(rows, renamed, end, how)
+            rows = self.lookup(rows, table.keyed_as("id", end), end, how)
         return rows
 
     def with_degrees(self, rows: DataFrame) -> DataFrame:

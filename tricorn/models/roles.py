@@ -43,7 +43,7 @@ def structural_roles(
     profiles = materialize(profiles.withColumn("features", features))
 
     if profiles.rows > 1:
-        learner = KMeans(k=roles, weightCol="nodes", tol=1e-2, solver="row")
+        learner = KMeans(k=roles, weightCol="nodes", maxIter=100, tol=1e-2, solver="row")
         points = fixed_layout(profiles, ["degree", "triangles"])
         fits = (learner.setSeed(seed + start).fit(points) for start in range(starts))
         grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles.df)

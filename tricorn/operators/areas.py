@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
-from tricorn.operators.triangles import triangles
+from tricorn.operators.triangles import at_corners, triangles
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import first_per_group
 from tricorn.plans.storage import materialize
@@ -16,29 +16,12 @@ def area_cohesion(graph: Graph, accounts: DataFrame) -> DataFrame:
 
     ``cohesion`` is the share of the triangles touching the area that lie wholly inside it.
     """
-    homes = accounts.where("home_area IS NOT NULL").selectExpr("account_id AS id", "home_area")
+    homes = accounts.selectExpr("account_id AS id", "home_area AS area").dropna()
     areas = materialize(homes.join(graph.nodes.df, "id", "left_semi"))
-
-    def tally(rows: DataFrame, name: str) -> DataFrame:
-        """Count rows of node ids once for each area that one of the nodes lives in."""
-        members = rows.columns
-        for member in members:
-            table = areas.select(f"id AS {member}", f"home_area AS {member}_area")
-            rows = graph.lookup(rows, table, member, "left")
-        columns = [f"{member}_area" for member in members]
-        mixes = aggregate(rows, columns, found="count(*)").selectExpr(
-            "found", f"array_distinct(array({', '.join(columns)})) AS mix"
-        )
-        return mixes.selectExpr(
-            "explode(mix) AS home_area",
-            f"IF(size(mix) = 1, found, 0) AS inner_{name}",
-            f"IF(size(mix) > 1, found, 0) AS cut_{name}",
-        )
-
     tallies = stack_rows(
-        areas.df.selectExpr("home_area", "1L AS nodes"),
-        tally(graph.edges.df.select("src", "dst"), "edges"),
-        tally(triangles(graph), "triangles"),
+        areas.df.selectExpr("area AS home_area", "1L AS nodes"),
+        _tally(graph.at_both_ends(graph.edges.df, areas, "left"), "edges"),
+        _tally(at_corners(triangles(graph), areas, "left"), "triangles"),
     )
     sums = {name: f"coalesce(sum({name}), 0)" for name in tallies.columns[1:]}
     return aggregate(tallies.where("home_area IS NOT NULL"), ["home_area"], **sums).selectExpr(
@@ -53,3 +36,16 @@ def top_accounts_by_area(graph: Graph, accounts: DataFrame, top: int = 10) -> Da
     entrants = counts.join(accounts.where("home_area IS NOT NULL"), "account_id")
     best = first_per_group(entrants, "home_area", "triangles DESC, account_id", top)
     return best.select("home_area", "place", "account_id", "handle", "triangles")
+
+
+def _tally(rows: DataFrame, name: str) -> DataFrame:
+    """Count edges or triangles, as inner or cut, once for each area that they touch."""
+    areas = [column for column in rows.columns if column.endswith("_area")]
+    mixes = aggregate(rows, areas, found="count(*)").selectExpr(
+        "found", f"array_distinct(array({', '.join(areas)})) AS mix"
+    )
+    return mixes.selectExpr(
+        "explode(mix) AS home_area",
+        f"IF(size(mix) = 1, found, 0) AS inner_{name}",
+        f"IF(size(mix) > 1, found, 0) AS cut_{name}",
+    )

@@ -17,6 +17,7 @@ from tricorn.graph import Graph
 from tricorn.operators.kernels import rim_cliques
 from tricorn.operators.triangles import CLOSERS, fans, triangles
 from tricorn.plans.rows import aggregate, stack_rows, with_every
+from tricorn.plans.skew import lookup
 from tricorn.plans.storage import Stored, materialize
 
 
@@ -111,7 +112,7 @@ def _grow(graph: Graph, cliques: DataFrame, member: str) -> DataFrame:
         *kept, member, f"{after('candidates', 'i')} AS rest"
     )
     lists = graph.adjacency.select(f"id AS {member}", "higher")
-    return graph.lookup(branches, lists, member).selectExpr(
+    return lookup(branches, lists, member).selectExpr(
         *kept, member, "array_intersect(rest, higher) AS candidates", "size(rest) AS tried"
     )
 

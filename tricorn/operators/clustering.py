@@ -9,6 +9,7 @@ from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.operators.triangles import CLOSERS, corners, fans, triangles
 from tricorn.plans.rows import aggregate, stack_rows
+from tricorn.plans.skew import lookup
 
 CLUSTERING = ratio("2 * triangles", "double(degree) * (degree - 1)")
 
@@ -65,7 +66,7 @@ def ego_network_profile(graph: Graph) -> DataFrame:
     found = fans(graph).selectExpr(
         "apex", "v", f"explode({CLOSERS}) AS w", "apex_degree", "v_degree"
     )
-    found = graph.lookup(found, graph.nodes.select("id AS w", "degree AS w_degree"), "w")
+    found = lookup(found, graph.nodes.keyed_as("id", "w"), "w")
     corner_degree = "CASE corner WHEN 0 THEN apex_degree WHEN 1 THEN v_degree ELSE w_degree END"
     detours = corners(found).selectExpr("src", "dst", f"1 / {corner_degree} AS detour")
     ties = aggregate(

@@ -31,8 +31,7 @@ def edges_with_degrees(rows: DataFrame) -> DataFrame:
     degrees = materialize(node_degrees(rows))
     edges = joined = complete_rows(rows)
     for end in ("src", "dst"):
-        table = degrees.select(f"id AS {end}", f"degree AS {end}_degree")
-        joined = lookup(joined, table, end, hot=partial(hot_keys, edges, end))
+        joined = lookup(joined, degrees.keyed_as("id", end), end, hot=partial(hot_keys, edges, end))
     return joined.select("src", "src_degree", "dst", "dst_degree")
 
 

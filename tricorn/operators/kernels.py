@@ -74,6 +74,7 @@ def _stars(links: pa.Table, salt: int) -> pa.RecordBatch:
     order = np.argsort(pd.util.hash_array(pd.util.hash_array(ids) ^ np.uint64(salt)))
     ids, ends = ids[order], np.argsort(order)[codes].reshape(2, -1)
     parent = np.arange(len(ids))
+    # Hook each root under its least neighbour, flatten the trees, and drop the settled links.
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(grandparent := parent[parent], parent):
@@ -90,24 +91,34 @@ def peel_block(cells: pa.Table) -> pa.Table:
     above which their other members no longer support them.
     """
     start = cells["level"][0].as_py()
-    caps, copies = cells["cap"].to_numpy(), cells["copies"].to_numpy()
     columns = [cells[name] for name in cells.column_names if name.startswith("member")]
     coded = pa.concat_arrays([column.combine_chunks() for column in columns]).dictionary_encode()
-    absent = len(coded.dictionary)
-    members = coded.indices.fill_null(absent).to_numpy().reshape(len(columns), -1)
-    support = np.zeros(absent + 1, dtype=np.int64)
-    np.add.at(support, members.ravel(), np.tile(copies, len(columns)))
-    counts = np.bincount(members.ravel(), minlength=absent + 1)
-    stops, cells_by_item = np.cumsum(counts), np.argsort(members.ravel()) % len(caps)
-
-    levels = np.full(absent + 1, start)
-    standing, intact = np.arange(absent + 1) < absent, np.ones(len(caps), dtype=bool)
+    items = coded.dictionary
+    members = coded.indices.fill_null(len(items)).to_numpy().reshape(len(columns), -1)
+    levels = _peel(members, cells["cap"].to_numpy(), cells["copies"].to_numpy(), len(items), start)
+    return pa.table({"item": items, "level": levels, "previous": np.full(len(items), start)})
+
+
+def _peel(
+    members: np.ndarray, caps: np.ndarray, copies: np.ndarray, items: int, start: int
+) -> np.ndarray:
+    """``members`` has a column of item numbers per cell; the number ``items`` means none."""
+    width, mentions = len(members), members.ravel()
+    support = np.zeros(items + 1, dtype=np.int64)
+    np.add.at(support, mentions, np.tile(copies, width))
+    # The cells of item i are the counts[i] entries of cells_by_item before stops[i].
+    counts = np.bincount(mentions, minlength=items + 1)
+    stops, cells_by_item = np.cumsum(counts), np.argsort(mentions) % len(caps)
+
+    levels = np.full(items, start)
+    standing, intact = np.arange(items + 1) < items, np.ones(len(caps), dtype=bool)
     while (k := min(support[standing].min(initial=start), caps[intact].min(initial=start))) < start:
         broken, suspects = np.flatnonzero(intact & (caps <= k)), np.flatnonzero(standing)
+        # The cascade at k: broken cells weaken their members, and fallen items break their cells.
         while broken.size or suspects.size:
             intact[broken] = False
             touched = members[:, broken].ravel()
-            np.subtract.at(support, touched, np.tile(copies[broken], len(columns)))
+            np.subtract.at(support, touched, np.tile(copies[broken], width))
             suspects = np.concatenate([suspects, touched])
             fallen = np.unique(suspects[standing[suspects] & (support[suspects] <= k)])
             standing[fallen], levels[fallen] = False, k
@@ -115,6 +126,4 @@ def peel_block(cells: pa.Table) -> pa.Table:
             slots = np.repeat(stops[fallen] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
             around = cells_by_item[slots]
             broken, suspects = np.unique(around[intact[around]]), fallen[:0]
-    return pa.table(
-        {"item": coded.dictionary, "level": levels[:absent], "previous": np.full(absent, start)}
-    )
+    return levels

@@ -132,6 +132,6 @@ def _degrees_of_ends(graph: Graph, pairs: Stored) -> Stored:
 def _with_degrees(rows: DataFrame, pairs: Stored, degrees: Stored) -> DataFrame:
     """Add both degrees, 0 for an id without edges, to rows that correspond to the pairs."""
     for end in PAIR:
-        table = degrees.select(f"id AS {end}", f"degree AS {end}_degree")
+        table = degrees.keyed_as("id", end)
         rows = lookup(rows, table, end, "left", partial(hot_keys, pairs.df, end))
     return rows.fillna(0, ["src_degree", "dst_degree"])

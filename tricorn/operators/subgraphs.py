@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tricorn.graph import Graph
 from tricorn.operators.triangles import corners, triangles, triangles_by_apex
 from tricorn.plans.rows import aggregate
+from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
 from tricorn.sources.graph_store import FRIENDS_WITH
 
@@ -48,7 +49,7 @@ def subgraph_relationships(subgraphs: DataFrame, rel_type: str = FRIENDS_WITH) -
 def subgraph_nodes(graph: Graph, relationships: DataFrame) -> DataFrame:
     """``id, degree`` of the nodes that the relationships touch, with whole-graph degrees."""
     touched = materialize(relationships.selectExpr("explode(array(src, dst)) AS id").distinct())
-    return graph.lookup(graph.nodes.df, touched, "id", "left_semi")
+    return lookup(graph.nodes.df, touched, "id", "left_semi", no_hot_keys)
 
 
 def ego_relationships(graph: Graph, egos: DataFrame, rel_type: str = FRIENDS_WITH) -> DataFrame:
@@ -56,5 +57,5 @@ def ego_relationships(graph: Graph, egos: DataFrame, rel_type: str = FRIENDS_WIT
     wanted = materialize(egos.selectExpr("id AS ego").distinct())
     spokes = graph.arcs().selectExpr("src AS ego", "src", "dst", "'spoke' AS kind")
     rims = corners(triangles(graph)).selectExpr("id AS ego", "src", "dst", "'rim' AS kind")
-    selected = graph.lookup(spokes.unionByName(rims), wanted, "ego", "left_semi")
+    selected = lookup(spokes.unionByName(rims), wanted, "ego", "left_semi")
     return selected.withColumn("rel_type", F.lit(rel_type))

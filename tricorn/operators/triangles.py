@@ -7,12 +7,15 @@ travel as array elements and only become rows where they are the result.
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame
 
 from tricorn.functions.numbers import pair_count
 from tricorn.functions.pairs import IS_FORWARD, after
 from tricorn.graph import Graph
 from tricorn.plans.rows import aggregate, list_pairs, number_rows
+from tricorn.plans.skew import hot_keys, lookup
 from tricorn.plans.storage import Stored
 
 CLOSERS = "array_intersect(candidates, v_higher)"
@@ -80,6 +83,17 @@ def corners(found: DataFrame) -> DataFrame:
     )
 
 
+def at_corners(found: DataFrame, table: Stored, how: str = "inner") -> DataFrame:
+    """Attach each column ``x`` of a table keyed by ``id`` as ``apex_x``, ``v_x`` and ``w_x``.
+
+    A node of modest degree can lie in most triangles, so hot keys are sampled from these.
+    """
+    hot = cache(partial(hot_keys, corners(found), "id"))
+    for corner in ("apex", "v", "w"):
+        found = lookup(found, table.keyed_as("id", corner), corner, how, hot)
+    return found
+
+
 def total_triangles(graph: Graph) -> DataFrame:
     """One row with the exact number of ``triangles``, 0 if there is none."""
     return fans(graph).selectExpr(f"coalesce(sum(size({CLOSERS})), 0) AS triangles")

@@ -52,6 +52,11 @@ class Stored:
         """Pick or rename columns."""
         return self.derive(self.df.selectExpr(*columns))
 
+    def keyed_as(self, key: str, name: str) -> Stored:
+        """Rename the column ``key`` to ``name``, and each other column ``x`` to ``name_x``."""
+        names = [name if column == key else f"{name}_{column}" for column in self.df.columns]
+        return self.derive(self.df.toDF(*names))
+
     def where(self, condition: str) -> Stored:
         """Keep the rows that meet a condition."""
         return self.derive(self.df.where(condition))

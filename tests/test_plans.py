@@ -56,6 +56,17 @@ def test_copies_of_one_row_are_dealt_too(spark, names, no_broadcast, fixed_parti
     assert largest_share(skew.lookup(copies, names, "key")) < 0.25
 
 
+def test_a_salted_join_survives_losing_its_shuffle(
+    spark, skewed, names, no_broadcast, fixed_partitions
+):
+    partitions = skew.lookup(skewed.repartition("row"), names, "key").toLocalIterator()
+    first = next(partitions)
+    # As after the loss of an executor, the other partitions must read recomputed rows.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted([first, *partitions]) == rows(skewed.join(names.df, "key"))
+
+
 def test_match_handles_a_key_that_is_hot_on_both_sides(skewed, no_broadcast, fixed_partitions):
     probes = materialize(skewed.where("row < 2000").withColumnRenamed("row", "probe"))
     left = skewed.where("row >= 6000")

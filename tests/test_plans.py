@@ -76,12 +76,25 @@ def test_match_handles_a_key_that_is_hot_on_both_sides(skewed, no_broadcast, fix
     assert largest_share(matched) < 0.15
 
 
+def test_a_key_is_cut_in_proportion_to_its_share(spark, fixed_partitions):
+    counts = {1: 600, 2: 100, 3: 20, 4: 10}
+    assert skew.slices_by_share(spark, counts, 1_000) == {1: 64, 2: 16, 3: 4}
+
+
+def test_rows_with_a_partner_are_found_in_hot_and_cold_keys(skewed, no_broadcast, fixed_partitions):
+    found = skew.having_partner(skewed, "key", "b.row = a.row + 1002").distinct()
+    known = {(key, row) for key, row in rows(skewed) if key is not None}
+    assert rows(found) == sorted((key, row) for key, row in known if (key, row + 1002) in known)
+
+
 def test_only_tables_under_the_limit_are_broadcast(spark):
     lists = materialize(spark.range(100).selectExpr("id", "sequence(1L, 1000L) AS members"))
     assert 800_000 < lists.size < 900_000
     assert skew.fits_broadcast(lists)
     with settings(spark, {skew.BROADCAST_BYTES: "500000"}):
         assert not skew.fits_broadcast(lists)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        assert not skew.fits_broadcast(lists)
 
 
 @pytest.mark.parametrize(

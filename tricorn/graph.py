@@ -83,11 +83,12 @@ class Graph:
         return materialize(lists.selectExpr("id", "degree", *arrays))
 
     @cached_property
-    def hubs(self) -> list[int]:
-        """Key hashes of the nodes with more than one slice's share of all edge ends."""
-        share = 2 * self.edges.rows // skew.slice_count(self.spark)
-        hubs = self.nodes.df.where(f"degree > {share}").selectExpr(skew.key_hash("id"))
-        return sorted(key for (key,) in hubs.collect())
+    def hubs(self) -> skew.Hot:
+        """The nodes with more than one slice's share of all edge ends, as hot keys."""
+        ends = 2 * self.edges.rows
+        hubs = self.nodes.df.where(f"degree > {ends // skew.slice_count(self.spark)}")
+        degrees = dict(hubs.selectExpr(skew.key_hash("id"), "degree").collect())
+        return skew.slices_by_share(self.spark, degrees, ends)
 
     def prepare(self, adjacency: bool = True) -> list[Stored]:
         """Store the tables now, for a graph that must outlast the stream batches which use it."""

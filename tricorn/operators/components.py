@@ -40,7 +40,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         disputes = step.df.where("claim != root").selectExpr("claim AS src", "root AS dst")
         links = both_directions(disputes.distinct())
         tasks = math.ceil(2 * step.stats["disputed"] / links_per_task)
-        links = spread(links, "src", hot_keys(links, "src") if tasks > 1 else [], tasks)
+        links = spread(links, "src", hot_keys(links, "src") if tasks > 1 else {}, tasks)
 
     labels = steps.pop().select("id", "root")
     for step in reversed(steps):

@@ -7,6 +7,7 @@ Otherwise the join is shuffled, and the rows of each hot key are dealt over many
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,16 @@ MIN_SAMPLED_ROWS = 10
 ROWS_PER_TASK = 2_000_000
 
 Keys = str | Sequence[str]
+# The hash of each hot key, and into how many slices its rows are cut.
+Hot = dict[int, int]
 
 
 def lookup(
-    rows: DataFrame,
+    rows: DataFrame | Stored,
     table: Stored,
     on: Keys,
     how: str = "inner",
-    hot: Callable[[], list[int]] | None = None,
+    hot: Callable[[], Hot] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table with few rows per key.
 
@@ -39,8 +42,8 @@ def lookup(
     """
     keys = _as_list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table.df), keys, how)
-    crowded = hot() if hot else hot_keys(rows, keys)
+        return _frame(rows).join(F.broadcast(table.df), keys, how)
+    crowded, rows = hot() if hot else hot_keys(rows, keys), _frame(rows)
     if not crowded:
         return rows.join(table.df.hint(_shuffled_join(table)), keys, how)
     copies = _copy_to_slices(table.df, keys, crowded, "_slice").hint(_shuffled_join(table))
@@ -56,12 +59,23 @@ def match(probes: Stored, rows: DataFrame, on: Keys) -> DataFrame:
     if fits_broadcast(probes):
         return rows.join(F.broadcast(probes.df), keys)
     hot_rows, hot_probes = hot_keys(rows, keys), hot_keys(probes.df, keys)
-    left = _copy_to_slices(_deal(rows, keys, hot_rows, "_row"), keys, hot_probes, "_probe")
-    right = _copy_to_slices(_deal(probes.df, keys, hot_probes, "_probe"), keys, hot_rows, "_row")
-    return left.join(right.hint("merge"), [*keys, "_row", "_probe"]).drop("_row", "_probe")
+    left, right, cell = _grid(rows, probes.df, keys, hot_rows, hot_probes)
+    return left.join(right.hint("merge"), [*keys, *cell]).drop(*cell)
 
 
-def spread(rows: DataFrame, on: Keys, hot: list[int], partitions: int) -> DataFrame:
+def having_partner(rows: DataFrame, on: Keys, condition: str) -> DataFrame:
+    """The rows ``a`` for which some row ``b`` with the same key meets a SQL ``condition``.
+
+    No pairs are formed: the search stops at a row's first partner. A row of a hot key may be
+    returned more than once.
+    """
+    keys, hot = _as_list(on), hot_keys(rows, on)
+    left, right, cell = _grid(rows, rows, keys, hot, hot)
+    meets = " AND ".join([*(f"a.{key} = b.{key}" for key in [*keys, *cell]), f"({condition})"])
+    return left.alias("a").join(right.hint("merge").alias("b"), F.expr(meets), "semi").drop(*cell)
+
+
+def spread(rows: DataFrame, on: Keys, hot: Hot, partitions: int) -> DataFrame:
     """Partition by key, except that the rows of hot keys go to many partitions."""
     keys = _as_list(on)
     return _deal(rows, keys, hot, "_slice").repartition(partitions, *keys, "_slice").drop("_slice")
@@ -82,27 +96,41 @@ def first_per_group(rows: DataFrame, on: Keys, order: str, limit: int | str) ->
     conf = rows.sparkSession.conf
     pushed_down = int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if isinstance(limit, str) or limit > pushed_down:
-        rows = rows.selectExpr("*", f"{_slice_of_row(rows)} AS _slice")
+        slice_ = _slice_of_row(rows, slice_count(rows.sparkSession))
+        rows = rows.selectExpr("*", f"{slice_} AS _slice")
         rows = ranked(rows, f"{keys}, _slice").drop("place", "_slice")
     return ranked(rows, keys)
 
 
-def hot_keys(rows: DataFrame, on: Keys) -> list[int]:
-    """Hashes of the keys that hold more than one slice's share of a sample of the rows.
+def hot_keys(rows: DataFrame | Stored, on: Keys, rate: float = SAMPLE_RATE) -> Hot:
+    """The keys that hold more than one slice's share of a sample of the rows.
 
-    There can be no more such keys than there are slices.
+    There can be no more such keys than there are slices. A stored table that one task could
+    handle whole has none.
     """
-    slices = slice_count(rows.sparkSession)
-    sample = rows.selectExpr(f"{key_hash(on)} AS key").sample(SAMPLE_RATE, seed=0)
+    if isinstance(rows, Stored) and rows.rows <= ROWS_PER_TASK:
+        return {}
+    spark = _frame(rows).sparkSession
+    sample = _frame(rows).selectExpr(f"{key_hash(on)} AS key").sample(rate, seed=0)
     counts = sample.rollup("key").count().where(f"count >= {MIN_SAMPLED_ROWS}")
-    largest = dict(counts.orderBy(F.desc("count")).limit(slices + 1).collect())
+    largest = dict(counts.orderBy(F.desc("count")).limit(slice_count(spark) + 1).collect())
     total = largest.pop(None, 0)
-    return sorted(key for key, count in largest.items() if count * slices > total)
+    return slices_by_share(spark, largest, total)
+
 
+def slices_by_share(spark: SparkSession, counts: dict[int, int], total: int) -> Hot:
+    """A power of two of slices for each hot key, in proportion to its share of ``total``."""
+    most = slice_count(spark)
+    return {
+        key: min(2 ** math.ceil(math.log2(2 * most * count / total)), most)
+        for key, count in sorted(counts.items())
+        if count * most > total
+    }
 
-def no_hot_keys() -> list[int]:
+
+def no_hot_keys() -> Hot:
     """For rows whose keys are unique, which need no sampling."""
-    return []
+    return {}
 
 
 def key_hash(on: Keys) -> str:
@@ -111,7 +139,7 @@ def key_hash(on: Keys) -> str:
 
 
 def slice_count(spark: SparkSession) -> int:
-    """Into how many slices a hot key is cut: enough to reach every shuffle partition."""
+    """Into how many slices the hottest key is cut: enough to reach every shuffle partition."""
     return min(4 * _shuffle_partitions(spark), MAX_SLICES)
 
 
@@ -121,10 +149,12 @@ def task_count(spark: SparkSession, rows: int) -> int:
 
 
 def fits_broadcast(table: Stored) -> bool:
-    """Whether the table is under the size limit, in a session that allows broadcasts at all."""
+    """Whether the table is under the size limit, and under Spark's if the session sets that."""
     spark = table.df.sparkSession
-    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return allowed and table.size <= _size_limit(spark)
+    limits = [_size_limit(spark)]
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None):
+        limits.append(spark._jconf.autoBroadcastJoinThreshold())
+    return table.size <= min(limits)
 
 
 def _shuffled_join(table: Stored) -> str:
@@ -145,17 +175,31 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _deal(rows: DataFrame, keys: list[str], hot: list[int], name: str) -> DataFrame:
-    return rows.selectExpr("*", f"IF({_is_hot(keys, hot)}, {_slice_of_row(rows)}, 0) AS {name}")
+def _grid(
+    left: DataFrame, right: DataFrame, keys: list[str], hot_left: Hot, hot_right: Hot
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with the further join columns that make each pair of rows meet exactly once."""
+    cell = []
+    if hot_left:
+        left = _deal(left, keys, hot_left, "_left")
+        right = _copy_to_slices(right, keys, hot_left, "_left")
+        cell.append("_left")
+    if hot_right:
+        left = _copy_to_slices(left, keys, hot_right, "_right")
+        right = _deal(right, keys, hot_right, "_right")
+        cell.append("_right")
+    return left, right, cell
+
+
+def _deal(rows: DataFrame, keys: list[str], hot: Hot, name: str) -> DataFrame:
+    return rows.selectExpr("*", f"{_slice_of_row(rows, _slices_of_key(keys, hot))} AS {name}")
 
 
-def _copy_to_slices(rows: DataFrame, keys: list[str], hot: list[int], name: str) -> DataFrame:
-    last = slice_count(rows.sparkSession) - 1
-    slices = f"sequence(0, IF({_is_hot(keys, hot)}, {last}, 0))"
-    return rows.selectExpr("*", f"explode({slices}) AS {name}")
+def _copy_to_slices(rows: DataFrame, keys: list[str], hot: Hot, name: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(0, {_slices_of_key(keys, hot)} - 1)) AS {name}")
 
 
-def _slice_of_row(rows: DataFrame) -> str:
+def _slice_of_row(rows: DataFrame, slices: int | str) -> str:
     """A slice that stays the same when a task is retried.
 
     The input partition takes part so that copies of one row are spread too. Floating-point
@@ -164,11 +208,20 @@ def _slice_of_row(rows: DataFrame) -> str:
     stable = (T.IntegralType, T.StringType, T.TimestampType)
     columns = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, stable)]
     inputs = ", ".join([*columns, "spark_partition_id()"])
-    return f"pmod(hash({inputs}), {slice_count(rows.sparkSession)})"
+    return f"pmod(hash({inputs}), {slices})"
+
+
+def _slices_of_key(keys: list[str], hot: Hot) -> str:
+    cut_into = defaultdict(list)
+    for key, slices in hot.items():
+        cut_into[slices].append(f"{key}L")
+    hashed = key_hash(keys)
+    cases = [f"WHEN {hashed} IN ({', '.join(some)}) THEN {n}" for n, some in cut_into.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
 
 
-def _is_hot(keys: list[str], hot: list[int]) -> str:
-    return f"{key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+def _frame(rows: DataFrame | Stored) -> DataFrame:
+    return rows.df if isinstance(rows, Stored) else rows
 
 
 def _as_list(on: Keys) -> list[str]:

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark import SparkContext
@@ -30,6 +31,7 @@ ROW_OVERHEAD_BYTES = 32
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # These files are read back at once and soon dropped: dictionaries and markers would not pay.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", MARK_COMPLETE: "false"}
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[Stored]] = ContextVar("made_in_scope")
 
@@ -72,8 +74,8 @@ def materialize(df: DataFrame, read_with: SparkSession | None = None, **stats: s
     """Write ``df`` to shared storage and measure it in the same pass.
 
     Each keyword names a SQL aggregate whose value is returned in ``Stored.stats``. The files
-    last until they are released or the application ends. ``read_with`` hands the table to
-    another session.
+    last until they are released or the application ends; the shuffle files that led to them are
+    freed at once. ``read_with`` hands the table to another session.
     """
     spark = df.sparkSession
     folder = f"{_scratch_root(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
@@ -81,7 +83,8 @@ def materialize(df: DataFrame, read_with: SparkSession | None = None, **stats: s
     measures = {"rows": "count(*)", "size": f"sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})"}
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {**measures, **stats}.items()]
-    df.observe(observation, *metrics).write.options(**SCRATCH_OPTIONS).parquet(folder)
+    with _freeing_shuffles(spark):
+        df.observe(observation, *metrics).write.options(**SCRATCH_OPTIONS).parquet(folder)
     seen = observation.get
     written = (read_with or spark).read.schema(df.schema).parquet(folder)
     stored = Stored(written, seen.pop("rows"), seen.pop("size") or 0, seen, folder)
@@ -110,14 +113,16 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only local mode may do without the setting."""
+    """The folder that all executors can reach.
+
+    Only local mode may do without the setting; it then gets a folder that ends with it.
+    """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tricorn-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+    return _scratch_root(spark.sparkContext, Path(tempfile.gettempdir()).as_uri())
 
 
 def file_system(context: SparkContext, path: str):
@@ -140,6 +145,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(marker)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps a query's shuffle files until its plan is garbage-collected."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 @cache
 def _scratch_root(context: SparkContext, root: str) -> str:
     """A new folder of this application's own, removed when the application ends."""

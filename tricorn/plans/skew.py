@@ -102,16 +102,16 @@ def first_per_group(rows: DataFrame, on: Keys, order: str, limit: int | str) ->
     return ranked(rows, keys)
 
 
-def hot_keys(rows: DataFrame | Stored, on: Keys, rate: float = SAMPLE_RATE) -> Hot:
+def hot_keys(rows: DataFrame | Stored, on: Keys) -> Hot:
     """The keys that hold more than one slice's share of a sample of the rows.
 
-    There can be no more such keys than there are slices. A stored table that one task could
-    handle whole has none.
+    There can be no more such keys than there are slices. A stored table that is too small
+    for a sample to tell has none.
     """
-    if isinstance(rows, Stored) and rows.rows <= ROWS_PER_TASK:
+    if isinstance(rows, Stored) and rows.rows * SAMPLE_RATE < 10 * MIN_SAMPLED_ROWS:
         return {}
     spark = _frame(rows).sparkSession
-    sample = _frame(rows).selectExpr(f"{key_hash(on)} AS key").sample(rate, seed=0)
+    sample = _frame(rows).selectExpr(f"{key_hash(on)} AS key").sample(SAMPLE_RATE, seed=0)
     counts = sample.rollup("key").count().where(f"count >= {MIN_SAMPLED_ROWS}")
     largest = dict(counts.orderBy(F.desc("count")).limit(slice_count(spark) + 1).collect())
     total = largest.pop(None, 0)

@@ -44,7 +44,7 @@ def digest(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-def test_quality_rules(spark, folder, texts):
+def test_quality_rules_query(spark, folder, texts):
     columns = (
         "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, base_failed boolean, kept boolean, distance double"
@@ -88,7 +88,7 @@ def test_toxicity(spark, data_root):
     assert seen[1, 1] > 9 * seen[1, 0] and seen[1, 1] > 30 * seen[0, 1]
 
 
-def test_suffix_dedup(spark, folder, texts):
+def test_suffix_dedup_query(spark, folder, texts):
     columns = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     sizes = {i: len(text.encode()) for i, text in texts}
     assert result(queries.suffix_dedup, spark, folder, columns) == [

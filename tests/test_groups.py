@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 
 from tests import brute_force
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, rows, table
-from tricorn.operators import communities, modularity, peeling, ranking
+from tricorn.operators import communities, levels, modularity, peeling, ranking
 from tricorn.operators.components import connected_components
 
 
@@ -84,10 +85,18 @@ def test_a_long_tail_is_peeled_to_its_end(spark, no_broadcast):
     assert rows(cores) == [(1, 4_995), (4, 5)]
 
 
+def test_a_tail_over_ten_blocks_takes_far_fewer_steps_than_it_has_nodes(spark):
+    edges = [*combinations(range(5), 2), *pairwise(range(4, 600))]
+    with patch.object(levels, "_block_views", wraps=levels._block_views) as steps:
+        cores = peeling.core_numbers(graph_of(spark, edges), cells_per_block=120)
+    assert rows(cores.groupBy("core_number").count()) == [(1, 595), (4, 5)]
+    assert steps.call_count < 40
+
+
 @pytest.mark.parametrize("cells_per_block", [peeling.CELLS_PER_BLOCK, 100])
 def test_truss_numbers(odd_graph, odd, cells_per_block):
-    levels = brute_force.levels(odd.sides)
-    expected = [(*edge, levels.get(edge, 0) + 2) for edge in odd.edges]
+    known = brute_force.levels(odd.sides)
+    expected = [(*edge, known.get(edge, 0) + 2) for edge in odd.edges]
     assert_rows(peeling.truss_numbers(odd_graph, cells_per_block), expected)
 
 
@@ -142,6 +151,13 @@ def test_modularity_finds_planted_circles(spark):
     assert grade.modularity == pytest.approx(SmallGraph(edges).modularity(planted))
 
 
+def test_stages_go_on_while_they_gain(spark):
+    strip = [(node, node + step) for node in range(3_000) for step in (1, 2)]
+    with patch.object(modularity, "_sweep", wraps=modularity._sweep) as stages:
+        found = modularity.modularity_communities(graph_of(spark, strip), tolerance=0.01)
+    assert stages.call_count > 3 and SmallGraph(strip).modularity(dict(rows(found))) > 0.96
+
+
 def test_modularity_withstands_a_dominant_hub(social_graph, social):
     community = dict(rows(modularity.modularity_communities(social_graph)))
     assert community.keys() == social.near.keys()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -12,8 +12,10 @@ from tests import sample_tables
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_matches_sql, assert_rows, graph_of, rows, run_sql
 from tricorn import Graph
-from tricorn.operators import baskets, cliques, motifs
+from tricorn.operators import baskets, cliques, motifs, suggestions
 from tricorn.operators.suggestions import friend_suggestions
+from tricorn.operators.triangles import closing_edges
+from tricorn.plans.storage import materialize
 from tricorn.queries import orders
 from tricorn.sources.tables import load_table
 
@@ -33,6 +35,19 @@ def test_a_large_clique_is_counted_without_listing_its_subsets(spark):
     assert rows(cliques.maximal_cliques(graph)) == [(list(range(150)), 150)]
 
 
+def test_a_large_clique_less_a_few_edges(spark):
+    missing = {(0, 1), (100, 101), (398, 399)}
+    found = cliques.maximal_cliques(graph_of(spark, set(combinations(range(400), 2)) - missing))
+    assert_rows(found, [(sorted(set(range(400)) - {*out}), 397) for out in product(*missing)])
+
+
+def test_two_hubs_with_a_million_common_friends_give_one_sorted_row(spark):
+    fans = spark.range(-1, 1_000_000).selectExpr("id AS src", "explode(array(-1L, -2L)) AS dst")
+    found = closing_edges(Graph.from_rows(fans))
+    assert "flatten" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(found.selectExpr("v", "w", "apexes = sequence(0L, 999999L)")) == [(-2, -1, True)]
+
+
 def test_large_baskets_give_the_same_results_in_blocks(spark, odd_folder):
     lines = order_lines(spark, odd_folder)
     totals = baskets.cooccurrence_totals(lines, block_items=2)
@@ -53,7 +68,34 @@ def test_the_pairs_of_a_giant_basket_are_not_listed(spark):
     assert rows(baskets.cooccurrence_totals(giant.union(small))) == [
         (200_001, math.comb(200_000, 2) + 3, math.comb(200_000, 3) + 3)
     ]
-    assert rows(baskets.strongest_triangles(giant.union(small), top=1)) == [(1, 0, 1, 2, 2, 6)]
+    assert rows(baskets.strongest_triangles(giant.union(small), top=100)) == [
+        (1, 0, 1, 2, 2, 6),
+        *((place, -1, *pair, 1, 4) for place, pair in enumerate(combinations(range(3), 2), 2)),
+        *((place, 0, 1, place - 2, 1, 4) for place in range(5, 101)),
+    ]
+
+
+def test_three_giant_baskets_that_overlap(spark):
+    # Each holds two of three thirds, so every two items share one.
+    lines = spark.range(150_000).selectExpr("explode(array(id % 3, (id + 1) % 3))", "id")
+    lines = lines.toDF("basket", "item")
+    totals = [tuple(math.comb(150_000, k) for k in (1, 2, 3))]
+    assert rows(baskets.cooccurrence_totals(lines)) == totals
+    best = [(place, 0, 3, 3 * place + 3, 2, 6) for place in range(1, 101)]
+    assert rows(baskets.strongest_triangles(lines)) == best
+
+
+@pytest.mark.parametrize(("large", "top"), [(4, 4), (1, 7)])
+def test_classes_of_large_baskets_among_small_ones(spark, tmp_path, large, top):
+    rng = random.Random(large)
+    contents = [rng.sample(range(150), size) for size in [60] * large + [2] * 150 + [3] * 5]
+    given = [(order, part, 1) for order, parts in enumerate(contents) for part in parts]
+    folder = sample_tables.write(tmp_path, {"lineitem": given})
+    lines = order_lines(spark, folder)
+    totals = baskets.cooccurrence_totals(lines, block_items=5)
+    assert_matches_sql(totals, folder, orders.COPURCHASE_TOTAL_TRIANGLES_SQL)
+    expected = rows(run_sql(folder, orders.COPURCHASE_STRONGEST_TRIANGLES_SQL))[:top]
+    assert rows(baskets.strongest_triangles(lines, top, block_items=5)) == expected
 
 
 @pytest.mark.parametrize("repeated_orders", [40, 2], ids=["enough heavy pairs", "too few"])
@@ -78,6 +120,22 @@ def test_suggestions_do_not_depend_on_what_counts_as_a_hub(spark, hub_degree):
     assert_rows(found, SmallGraph(edges).suggestions(top=3))
 
 
+def test_suggestions_among_twenty_hubs_take_about_linear_work(spark, monkeypatch):
+    overlaps, pairs = suggestions._class_overlaps, []
+
+    def counting(classes):
+        pairs.append(found := materialize(overlaps(classes)))
+        return found.df
+
+    monkeypatch.setattr(suggestions, "_class_overlaps", counting)
+    rng = random.Random(0)
+    edges = [(-hub, node) for hub in range(1, 21) for node in range(2_400) if rng.random() < 0.3]
+    few = [edge for edge in edges if edge[1] < 600]
+    assert_rows(friend_suggestions(graph_of(spark, few)), SmallGraph(few).suggestions(top=5))
+    friend_suggestions(graph_of(spark, edges))
+    assert pairs[1].rows < 6 * pairs[0].rows
+
+
 def test_the_friends_of_two_hubs_are_not_paired_up(spark):
     fans = spark.range(100_000).selectExpr("id AS src", "explode(array(-1L, -2L)) AS dst")
     found = friend_suggestions(Graph.from_rows(fans), top=2).where("id IN (-1, 0, 99999)")

@@ -1,24 +1,25 @@
 """Triangles among items that occur together in baskets, such as parts in orders.
 
 The input has the columns ``basket`` and ``item``. Rows with a null are ignored and repeated
-rows count once. A basket is *large* if it has more than ``block_items`` items.
+rows count once. A basket is *large* if it has more than ``block_items`` items. Items that
+lie in the same large baskets form a *class*; large baskets are paired up class by class.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import pair_count
-from tricorn.functions.pairs import ordered_pair, ordered_triple
+from tricorn.functions.pairs import PAIR, ordered_pair, ordered_triple
 from tricorn.graph import Graph
-from tricorn.operators.neighbors import triangles_through
-from tricorn.operators.triangles import labelled_triangles, total_triangles
+from tricorn.operators.cleaning import both_directions
+from tricorn.operators.neighbors import common_neighbors, triangles_through
+from tricorn.operators.triangles import at_corners, labelled_triangles, total_triangles, triangles
 from tricorn.plans.rows import aggregate, list_pairs, stack_rows
-from tricorn.plans.skew import lookup, task_count
+from tricorn.plans.skew import first_per_group, lookup, match, task_count
 from tricorn.plans.storage import Stored, materialize
 
 BLOCK_ITEMS = 500
@@ -27,34 +28,27 @@ BLOCK_ITEMS = 500
 def pair_weights(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``src, dst, weight``: the number of baskets that hold both of two items."""
     lines = lines.dropna()
-    weights = _weights(lines, _large_baskets(lines, block_items))
-    return weights.withColumnRenamed("label", "weight")
+    pairs = _basket_pairs(lines, _large_baskets(lines, block_items))
+    return aggregate(pairs, PAIR, weight="count(*)")
 
 
 def cooccurrence_totals(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """One row with the ``nodes``, ``edges`` and ``triangles`` of the co-occurrence graph.
 
-    A basket is a clique. The pairs of the largest large basket are never listed: a triangle
-    that uses one either lies within it, or has one outside corner and two of that corner's
-    neighbours in it. Both kinds are counted by formula.
+    A basket is a clique, so the triangles with a side in a large one are counted by formula.
     """
     lines = lines.dropna()
     large = _large_baskets(lines, block_items)
     if large.rows:
-        clique, pairs = _apart_from_largest(lines, large)
-        graph = Graph(pairs.where("NOT in_largest").select("src", "dst"))
-        inward = graph.lookup(graph.arcs(), clique.select("id AS dst"), "dst", "left_semi")
+        members = _members(lines, large)
+        small = _with_large_weight(_small_weights(lines, large), members)
+        graph = Graph(small.where("large_weight = 0").select("src", "dst"))
         parts = [
-            graph.lookup(graph.nodes.df, clique, "id", "left_anti").selectExpr("1L AS nodes"),
-            aggregate(inward, ["src"], triangles=pair_count("count(*)")),
-            clique.df.selectExpr(
-                "count(*) AS nodes",
-                f"{math.comb(clique.rows, 2)}L AS edges",
-                f"{math.comb(clique.rows, 3)}L AS triangles",
-            ),
+            graph.lookup(graph.nodes.df, members, "id", "left_anti").selectExpr("1L AS nodes"),
+            *_class_totals(graph, members, block_items),
         ]
     else:
-        graph = Graph(_basket_pairs(lines, large).distinct())
+        graph = Graph(_basket_pairs(lines).distinct())
         parts = [graph.nodes.df.selectExpr("1L AS nodes")]
     counts = stack_rows(total_triangles(graph), graph.edges.df.selectExpr("1L AS edges"), *parts)
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("nodes", "edges", "triangles")}
@@ -69,7 +63,7 @@ def strongest_triangles(
     A side's weight is the number of baskets that hold both its items. ``place`` counts from 1.
     """
     ranking = [F.desc("min_weight"), F.desc("total_weight"), "a", "b", "c"]
-    for found in _widening_searches(lines.dropna(), block_items):
+    for found in _widening_searches(lines.dropna(), top, block_items):
         scored = found.selectExpr(
             *ordered_triple("apex", "v", "w"),
             "least(apex_v, apex_w, v_w) AS min_weight",
@@ -82,15 +76,77 @@ def strongest_triangles(
     return best.df.selectExpr(place, "*")
 
 
-def _widening_searches(lines: DataFrame, block_items: int) -> Iterator[DataFrame]:
-    """Ever larger sets of weighted triangles, each of which beats all triangles outside it."""
+def _class_totals(others: Graph, members: Stored, block_items: int) -> Iterator[DataFrame]:
+    """Summands for all that involves a large basket, given the graph of the ``others`` edges."""
+    sizes = aggregate(members.df, ["baskets"], n="count(*)")
+    classes = materialize(sizes.withColumn("class", F.monotonically_increasing_id()))
+    class_of = materialize(lookup(members, classes, "baskets").select("id", "class"))
+    lines = classes.df.selectExpr("explode(baskets) AS basket", "class AS item")
+    joined = Graph(_basket_pairs(lines, _large_baskets(lines, block_items)).distinct())
+    size_of = classes.select("class AS id", "n")
+
+    # All three sides lie in large baskets, and the corners in one, two or three classes.
+    triples = f"CAST({pair_count('n')} AS DECIMAL(38, 0)) * (n - 2) div 3 AS triangles"
+    yield classes.df.selectExpr("n AS nodes", f"{pair_count('n')} AS edges", triples)
+    yield joined.at_both_ends(joined.edges.df, size_of).selectExpr(
+        "src_n * dst_n AS edges",
+        f"{pair_count('src_n')} * dst_n + {pair_count('dst_n')} * src_n AS triangles",
+    )
+    yield at_corners(triangles(joined), size_of).selectExpr("apex_n * v_n * w_n AS triangles")
+
+    # Two sides do: the third corner is in a class that is joined to those of both ends.
+    ends = others.at_both_ends(others.edges.df, class_of)
+    ends = ends.selectExpr(*ordered_pair("src_class", "dst_class"))
+    between = materialize(aggregate(ends, PAIR, pairs="count(*)"))
+    thirds = lookup(common_neighbors(between, joined.edges.df, joined.nodes), between, PAIR)
+    yield lookup(thirds, size_of.select("id AS w", "n"), "w").selectExpr("pairs * n AS triangles")
+
+    # One side does: an item has two neighbours in one class, or in two that are joined.
+    arcs = others.lookup(others.arcs(), class_of.select("id AS dst", "class"), "dst")
+    reach = materialize(aggregate(arcs, ["src", "class"], label="count(*)"))
+    yield reach.df.selectExpr(f"{pair_count('label')} AS triangles")
+    # Under negative numbers, the items can share a graph with the classes.
+    items = reach.df.select("src").distinct()
+    numbers = materialize(items.withColumn("item", -1 - F.monotonically_increasing_id()))
+    spokes = lookup(reach, numbers, "src").selectExpr("item AS src", "class AS dst", "label")
+    mixed = Graph(spokes.unionByName(joined.edges.df.selectExpr("*", "1L AS label")))
+    with_item = labelled_triangles(mixed).where("least(apex, v, w) < 0")
+    yield with_item.selectExpr("apex_v * apex_w * v_w AS triangles")
+
+
+def _contending_edges(small: Stored, members: Stored, top: int, least: int) -> DataFrame:
+    """Weighted edges that hold the ``top`` triangles among those with sides of ``least`` weight.
+
+    A side that only large baskets hold is needed in two cases. Either one end has no other kind
+    of side in the triangle, and must then be among the lowest ids of its class. Or both ends
+    share small baskets with the third corner, and must be its best partners in their classes.
+    """
+    able = members.where(f"size(baskets) >= {least}")
+    arcs = lookup(both_directions(small.df), able.select("id AS dst", "baskets"), "dst")
+    best = materialize(first_per_group(arcs, ["src", "baskets"], "label DESC, dst", top + 1))
+    partners = best.df.selectExpr("src", "dst AS other")
+    closing = match(best.select("src", "dst AS one"), partners, "src")
+
+    leaders = first_per_group(able.df, "baskets", "id", top + 2).select("id", "baskets")
+    involved = leaders.union(arcs.select("dst", "baskets")).distinct()
+    offers = materialize(leaders.selectExpr("id AS one", "explode(baskets) AS basket"))
+    led = match(offers, involved.selectExpr("id AS other", "explode(baskets) AS basket"), "basket")
+
+    added = stack_rows(closing, led).where("one != other").selectExpr(*ordered_pair("one", "other"))
+    pairs = aggregate(stack_rows(small.df, added), PAIR, label="coalesce(max(label), 0)")
+    weighted = _with_large_weight(pairs, members).selectExpr(*PAIR, "label + large_weight AS label")
+    return weighted.where(f"label >= {least}")
+
+
+def _widening_searches(lines: DataFrame, top: int, block_items: int) -> Iterator[DataFrame]:
+    """Ever larger sets of weighted triangles; the first with ``top`` of them holds the best."""
     large = _large_baskets(lines, block_items)
+    weights = _small_weights(lines, large)
     if large.rows:
-        # Triangles of three repeated pairs, none of which only the largest basket can hold.
-        _, pairs = _apart_from_largest(lines, large)
-        weighted = pairs.selectExpr("src", "dst", "label + int(in_largest) AS label")
-        yield labelled_triangles(Graph(weighted.where("label > 1")))
-    edges = materialize(_weights(lines, large), repeated="count_if(label > 1)")
+        small, members = materialize(weights), _members(lines, large)
+        yield labelled_triangles(Graph(_contending_edges(small, members, top, least=2)))
+        weights = _contending_edges(small, members, top, least=1)
+    edges = materialize(weights, repeated="count_if(label > 1)")
     if 0 < 10 * edges.stats["repeated"] <= edges.rows:
         # Triangles with any repeated pair, where such pairs are rare.
         found = triangles_through(materialize(edges.df.where("label > 1")), edges.df).fillna(1)
@@ -101,38 +157,42 @@ def _widening_searches(lines: DataFrame, block_items: int) -> Iterator[DataFrame
 
 
 def _large_baskets(lines: DataFrame, block_items: int) -> Stored:
-    """``basket, blocks`` for the large baskets, of which ``largest`` is one."""
+    """``basket, blocks`` for the large baskets."""
     long = materialize(aggregate(lines, ["basket"], n="count(*)").where(f"n > {block_items}"))
     if not long.rows:
         return long
     their_lines = lookup(lines, long, "basket", "left_semi")
     sizes = aggregate(their_lines, ["basket"], n="count(DISTINCT item)").where(f"n > {block_items}")
-    blocks = sizes.selectExpr("*", f"ceil(n / {block_items}) AS blocks")
-    return materialize(blocks, largest="max_by(basket, struct(n, basket))")
+    return materialize(sizes.selectExpr("*", f"ceil(n / {block_items}) AS blocks"))
+
+
+def _members(lines: DataFrame, large: Stored) -> Stored:
+    """``id, baskets``: each item of a large basket, with all those that hold it."""
+    held = lookup(lines, large, "basket", "left_semi").withColumnRenamed("item", "id")
+    return materialize(aggregate(held, ["id"], baskets="sort_array(collect_set(basket))"))
 
 
-def _apart_from_largest(lines: DataFrame, large: Stored) -> tuple[Stored, DataFrame]:
-    """The largest basket's items as ``id``, and the others' weights marked ``in_largest``."""
-    is_largest = F.col("basket") == F.lit(large.stats["largest"])
-    items = materialize(lines.where(is_largest).selectExpr("item AS id").distinct())
-    pairs = _weights(lines.where(~is_largest), large)
-    for end in ("src", "dst"):
-        pairs = lookup(pairs, items.select(f"id AS {end}", f"true AS {end}_held"), end, "left")
-    in_largest = "(src_held AND dst_held) IS TRUE AS in_largest"
-    return items, pairs.selectExpr("src", "dst", "label", in_largest)
+def _with_large_weight(pairs: DataFrame, members: Stored) -> DataFrame:
+    """Add ``large_weight``, the number of large baskets that hold both ends."""
+    for end in PAIR:
+        pairs = lookup(pairs, members.keyed_as("id", end), end, "left")
+    shared = "array_size(array_intersect(src_baskets, dst_baskets))"
+    return pairs.selectExpr("*", f"coalesce({shared}, 0) AS large_weight")
 
 
-def _weights(lines: DataFrame, large: Stored) -> DataFrame:
-    return aggregate(_basket_pairs(lines, large), ["src", "dst"], label="count(*)")
+def _small_weights(lines: DataFrame, large: Stored) -> DataFrame:
+    """``src, dst, label``: the number of other baskets than the large ones that hold both."""
+    small = lookup(lines, large, "basket", "left_anti") if large.rows else lines
+    return aggregate(_basket_pairs(small), PAIR, label="count(*)")
 
 
-def _basket_pairs(lines: DataFrame, large: Stored) -> DataFrame:
+def _basket_pairs(lines: DataFrame, large: Stored | None = None) -> DataFrame:
     """``src < dst`` once per basket that holds both.
 
     A large basket is cut into blocks, and each pair of blocks is a separate unit of work.
     """
     items = "sort_array(collect_set(item))"
-    if not large.rows:
+    if not (large and large.rows):
         baskets = aggregate(lines, ["basket"], items=items)
         return list_pairs(baskets.select("items"), "items", "src", "dst")
     placed = lookup(lines, large, "basket", "left").selectExpr(

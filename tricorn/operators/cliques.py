@@ -15,11 +15,15 @@ from tricorn.functions.numbers import ratio, uniform
 from tricorn.functions.pairs import after
 from tricorn.graph import Graph
 from tricorn.operators.kernels import rim_cliques
+from tricorn.operators.sampling import CONFIDENCE_Z
 from tricorn.operators.triangles import CLOSERS, fans, triangles
 from tricorn.plans.rows import aggregate, stack_rows, with_every
 from tricorn.plans.skew import lookup
 from tricorn.plans.storage import Stored, materialize
 
+# An allowance for how far a list's cliques vary around its promise, relative to their mean.
+VARIANCE_PER_STEP = 8
+
 
 def clique_census(graph: Graph, k: int = 6) -> DataFrame:
     """``clique_size, cliques``: the exact number of cliques of each size from 3 to ``k``."""
@@ -28,14 +32,15 @@ def clique_census(graph: Graph, k: int = 6) -> DataFrame:
 
 
 def approx_clique_census(
-    graph: Graph, smallest: int = 4, largest: int = 8, budget: int = 200_000, seed: int = 0
+    graph: Graph, smallest: int = 4, largest: int = 8, error: float = 0.15, seed: int = 0
 ) -> DataFrame:
     """``clique_size, estimate``: unbiased estimates from a bounded number of partial cliques.
 
-    Triangles are found in full. Before each further step, about ``budget`` candidate lists are
-    drawn for each size still to come, in proportion to the cliques of that size they promise,
-    and weighted up accordingly. A step with fewer lists than that is exact.
+    Triangles are found in full. Before each further step, candidate lists are drawn for each
+    size still to come, in proportion to the cliques of that size they promise, and weighted up
+    accordingly. The number of draws follows from the relative ``error`` that is allowed.
     """
+    draws = math.ceil(VARIANCE_PER_STEP * (largest - 3) * (CONFIDENCE_Z / error) ** 2)
 
     def promise(members: int) -> str:
         """Choices of this many candidates, times the chance that all of them are joined."""
@@ -43,13 +48,11 @@ def approx_clique_census(
         return f"double(ways) * {choices} * pow(density, {math.comb(members, 2)})"
 
     def thin(level: Stored, missing: int) -> DataFrame:
-        if level.rows <= budget:
-            return level.df
         promises = [promise(members) for members in range(2, missing + 1)]
         totals = level.df.selectExpr(*(f"sum({sql})" for sql in promises)).first()
         # Cut to a few digits, so that the order of summing cannot change the sample.
         shares = [f"{sql} / {total or 1:.3e}" for sql, total in zip(promises, totals)]
-        chance = f"least(1D, {budget} * greatest(1e-18, {', '.join(shares)}))"
+        chance = f"least(1D, {draws} * greatest(1e-18, {', '.join(shares)}))"
         odds = level.df.selectExpr("*", f"floor(1 / {chance}) AS odds")
         drawn = odds.where(f"{uniform(seed, 'candidates', str(missing))} * odds < 1")
         return drawn.selectExpr("candidates", "ways * odds AS ways")
@@ -66,17 +69,19 @@ def four_clique_fans(graph: Graph) -> DataFrame:
 
 def four_cliques_by_node(graph: Graph) -> DataFrame:
     """Per node in a triangle: its triangles, its cliques of four, and how often one extends."""
-    quads = four_clique_fans(graph).selectExpr("apex", "v", "w", "explode(candidates) AS x")
+    quads = four_clique_fans(graph).where("size(candidates) > 0").selectExpr(
+        "size(candidates) AS n", "posexplode(concat(array(apex, v, w), candidates)) AS (at, id)"
+    )
     counts = aggregate(
         stack_rows(
             graph.nodes.df,
-            triangles(graph).selectExpr("explode(array(apex, v, w)) AS id", "3 AS members"),
-            quads.selectExpr("explode(array(apex, v, w, x)) AS id", "4 AS members"),
+            triangles(graph).selectExpr("explode(array(apex, v, w)) AS id", "1 AS corner"),
+            quads.selectExpr("id", "IF(at < 3, n, 1) AS cliques"),
         ),
         ["id"],
         degree="max(degree)",
-        triangles="count_if(members = 3)",
-        four_cliques="count_if(members = 4)",
+        triangles="count(corner)",
+        four_cliques="coalesce(sum(cliques), 0)",
     )
     extended = ratio("3 * four_cliques", "double(degree - 2) * triangles")
     return counts.where("triangles > 0").selectExpr("*", f"{extended} AS higher_clustering")
@@ -90,9 +95,10 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     highest such node reports the same clique as the rest of one of its own. Dropping those needs
     no search among the lower neighbours, of which a hub has too many.
     """
-    by_apex = triangles(graph).repartition(graph.tasks(rows_per_edge=8), "apex")
-    rims = aggregate(by_apex, ["apex"], rim="collect_list(struct(v, w))")
-    rims = rims.selectExpr("apex", "rim.v AS vs", "rim.w AS ws")
+    # One row per rim node, so that no row is longer than an adjacency list.
+    rims = fans(graph).selectExpr("apex", "v", f"explode(array({CLOSERS})) AS closers")
+    rims = rims.where("size(closers) > 0").repartition(graph.tasks(rows_per_edge=8), "apex")
+    rims = rims.sortWithinPartitions("apex")
     found = rims.mapInArrow(rim_cliques, "apex BIGINT, rest ARRAY<BIGINT>")
     claims = found.selectExpr(
         "stack(2, sort_array(array_append(rest, apex)), true, rest, false) AS (members, maximal)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import count, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -19,35 +19,56 @@ OUTPUT_BATCH_ROWS = 10_000
 
 
 def rim_cliques(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each ``apex`` with its rim edges ``vs, ws`` into one ``rest`` per maximal clique."""
+    """Turn rows ``apex, v, closers``, sorted by apex, into one ``rest`` per maximal clique.
+
+    A rim is never held as edges, only as one bit per pair of its nodes.
+    """
     schema = pa.schema([("apex", pa.int64()), ("rest", pa.list_(pa.int64()))])
+    rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
     found = (
         (apex, clique)
-        for batch in batches
-        for apex, vs, ws in batch.to_pandas().itertuples(index=False)
-        for clique in _maximal_cliques(zip(vs.tolist(), ws.tolist()))
+        for apex, rim in groupby(rows, key=lambda row: row[0])
+        for clique in _maximal_cliques(*_bitsets(rim))
     )
     while chunk := list(islice(found, OUTPUT_BATCH_ROWS)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def _maximal_cliques(edges: Iterable[tuple[int, int]]) -> Iterator[list[int]]:
+def _bitsets(rim: Iterable[tuple]) -> tuple[list[int], dict[int, int]]:
+    """The ids of a rim's nodes, and by their places in that list their neighbours as bits."""
+    place, near = defaultdict(count().__next__), defaultdict(int)
+    for _, v, closers in rim:
+        others, own = [place[w] for w in closers.tolist()], 1 << place[v]
+        near[place[v]] |= sum(1 << other for other in others)
+        for other in others:
+            near[other] |= own
+    return list(place), near
+
+
+def _maximal_cliques(ids: list[int], near: dict[int, int]) -> Iterator[list[int]]:
     """Bron-Kerbosch search with pivoting."""
-    near = defaultdict(set)
-    for v, w in edges:
-        near[v].add(w)
-        near[w].add(v)
-    pending = [([], set(near), set())]
+    pending = [(0, (1 << len(ids)) - 1, 0)]
     while pending:
         clique, options, tried = pending.pop()
-        covered = max([options & near[pivot] for pivot in options | tried], key=len)
-        for node in options - covered:
-            if narrowed := options & near[node]:
-                pending.append(([*clique, node], narrowed, tried & near[node]))
-            elif tried.isdisjoint(near[node]):
-                yield sorted([*clique, node])
-            options.remove(node)
-            tried.add(node)
+        # An option that is joined to all others is in every clique from here on.
+        for node in _members(options):
+            if options & ~near[node] == 1 << node:
+                clique |= 1 << node
+                options, tried = options & near[node], tried & near[node]
+        if not options:
+            if not tried:
+                yield sorted(ids[node] for node in _members(clique))
+            continue
+        covered = max((options & near[p] for p in _members(options | tried)), key=int.bit_count)
+        for node in _members(options & ~covered):
+            pending.append((clique | 1 << node, options & near[node], tried & near[node]))
+            options, tried = options ^ 1 << node, tried | 1 << node
+
+
+def _members(bits: int) -> Iterator[int]:
+    while bits:
+        yield (highest := bits.bit_length() - 1)
+        bits ^= 1 << highest
 
 
 def local_stars(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import pair_count, ratio, uniform
 from tricorn.functions.pairs import IS_FORWARD, PAIR, ordered_pair, ordered_triple
 from tricorn.graph import Graph
-from tricorn.operators.triangles import total_triangles, triangles
+from tricorn.operators.triangles import triangles
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import fits_broadcast, lookup, match
-from tricorn.plans.storage import materialize
+from tricorn.plans.storage import materialize, scratch_scope
 
 # Standard deviations on each side of an estimate, for 99.9% confidence.
 CONFIDENCE_Z = 3.3
@@ -24,31 +26,34 @@ def sample_triangles(graph: Graph, n: int = 1000, seed: int = 0) -> DataFrame:
     return found.orderBy(F.expr(uniform(seed, "a", "b", "c")), "a", "b", "c").limit(n)
 
 
-def approx_total_triangles(graph: Graph, min_closed: int = 10_000, seed: int = 0) -> DataFrame:
+def approx_total_triangles(
+    graph: Graph, relative_error: float = 0.04, absolute_error: float = 8, seed: int = 0
+) -> DataFrame:
     """One row: an ``estimate`` of the triangles, with a ``lower_bound`` and an ``upper_bound``.
 
-    Each triangle is exactly one closed wedge of the degree order. Wedges are drawn uniformly,
-    at a growing rate until ``min_closed`` of them are closed; the relative standard error is
-    then at most 1 / sqrt(min_closed), however the triangles are distributed. Only the nodes that
-    draw a wedge get an adjacency list. A graph so poor in triangles that this would take half of
-    its wedges is counted exactly.
+    Each triangle is exactly one closed wedge of the degree order. One wedge is drawn from every
+    ``stride`` of them, so the variance is at most stride - 1 times the triangles, however these
+    are distributed. The stride shrinks until the bounds are within either error of the estimate.
+    Only the nodes that draw a wedge get an adjacency list.
     """
-    rate = min_closed / max(graph.edges.rows, 1)
-    while rate < 0.5:
-        drawn = _draw_pairs(_drawing_apexes(graph, rate, seed), seed)
-        pairs = materialize(aggregate(drawn, PAIR, n="count(*)"))
-        hits = materialize(match(pairs, graph.edges.df, PAIR), closed="coalesce(sum(n), 0)")
-        if hits.stats["closed"] >= min_closed:
-            margin = f"{CONFIDENCE_Z}D * sqrt(sum(n))"
-            return hits.df.selectExpr(
-                f"sum(n) / {rate!r}D AS estimate",
-                f"greatest(sum(n) - {margin}, 0) / {rate!r}D AS lower_bound",
-                f"(sum(n) + {margin}) / {rate!r}D AS upper_bound",
+    graph.prepare(adjacency=False)
+    needed = math.ceil((CONFIDENCE_Z / relative_error) ** 2)
+    stride = max(graph.edges.rows // (2 * needed), 1)
+    while True:
+        with scratch_scope():
+            drawn = _draw_by_stride(_drawing_apexes(graph, 1 / stride, seed), stride, seed)
+            pairs = materialize(aggregate(drawn, PAIR, n="count(*)"))
+            closed = match(pairs, graph.edges.df, PAIR).selectExpr("sum(n)").first()[0] or 0
+        estimate = closed * stride
+        # The added term covers the triangles that a sample without any may have missed.
+        margin = CONFIDENCE_Z * math.sqrt((stride - 1) * stride * (closed + CONFIDENCE_Z**2 / 2))
+        if margin <= max(relative_error * estimate, absolute_error):
+            return graph.spark.range(1, numPartitions=1).selectExpr(
+                f"{estimate}D AS estimate",
+                f"{max(estimate - margin, 0)}D AS lower_bound",
+                f"{estimate + margin}D AS upper_bound",
             )
-        rate *= 2 * min_closed / (hits.stats["closed"] + 1)
-    return total_triangles(graph).selectExpr(
-        *(f"double(triangles) AS {name}" for name in ("estimate", "lower_bound", "upper_bound"))
-    )
+        stride = max(min(stride * (closed + 1) // (2 * needed), stride // 2), 1)
 
 
 def approx_clustering_by_degree(graph: Graph, draws: int = 20_000, seed: int = 0) -> DataFrame:
@@ -118,6 +123,18 @@ def _drawing_apexes(graph: Graph, rate: float, seed: int) -> DataFrame:
     return lists.withColumnRenamed("src", "id").selectExpr("*", draws)
 
 
+def _draw_by_stride(lists: DataFrame, stride: int, seed: int) -> DataFrame:
+    """From each of the first ``draws`` strides of a row's pairs of ``neighbors``, a random one."""
+    numbered = lists.where("draws > 0").selectExpr(
+        "*", "size(neighbors) AS n", "explode(sequence(0, draws - 1)) AS draw"
+    )
+    length = f"least({stride}L, {pair_count('n')} - draw * {stride}L)"
+    pair = f"draw * {stride}L + floor({uniform(seed, 'id', 'draw')} * {length}) AS pair"
+    # Pairs are numbered by the distance between their members around a circle.
+    ends = ("neighbors[int(pair % n)]", "neighbors[int((pair + 1 + pair div n) % n)]")
+    return numbered.selectExpr("*", pair).selectExpr(*ordered_pair(*ends))
+
+
 def _draw_pairs(lists: DataFrame, seed: int) -> DataFrame:
     """For each row, ``draws`` random pairs ``src < dst`` of two different ``neighbors``."""
     keys = [column for column in lists.columns if column not in ("neighbors", "draws")]

@@ -5,7 +5,8 @@ Hubs are not expanded: each node carries its *signature*, the list of hubs it is
 the mutual hubs of a pair are the overlap of two signatures.
 
 That leaves the candidates who share nothing but hubs with a node. Candidates with equal
-signatures differ only in their ids, so only the lowest few of them can win.
+signatures differ only in their ids, so only the lowest few of them can win. Signatures meet
+in the subsets that they share, and again only the lowest few of each subset can win.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tricorn.plans.skew import first_per_group, lookup, match, no_hot_keys, task
 from tricorn.plans.storage import Stored, materialize
 
 MIN_HUB_DEGREE, MAX_HUB_DEGREE = 64, 4_000
+MAX_SUBSET_HUBS = 20
 # Most signatures hold a single hub, which is cheaper to search for than to intersect.
 MUTUAL_HUBS = """CASE WHEN src_hubs IS NULL OR dst_hubs IS NULL THEN 0
                       WHEN size(src_hubs) = 1 THEN int(array_contains(dst_hubs, src_hubs[0]))
@@ -86,8 +88,7 @@ def _hub_only_shortlist(graph: Graph, signatures: Stored, top: int, hub_degree:
         stack_rows(ordinary_classes, hubs.selectExpr("hubs", "id", "array(id) AS leaders"))
     )
 
-    seekers = classes.df.where("depth IS NOT NULL").drop("leaders")
-    nearest = first_per_group(_overlaps(seekers, classes), "src", "overlap DESC, dst", "depth")
+    nearest = first_per_group(_class_overlaps(classes), "src", "overlap DESC, dst", "depth")
     # A class in place p follows at least p - 1 entries, so only its first members are needed.
     leaders = classes.select("id AS dst", "leaders")
     entries = lookup(materialize(nearest).df, leaders, "dst").selectExpr(
@@ -106,6 +107,49 @@ def _hub_only_shortlist(graph: Graph, signatures: Stored, top: int, hub_degree:
     return for_ordinary.unionByName(for_hubs.select("src", "dst")).where("src != dst")
 
 
+def _class_overlaps(classes: Stored) -> DataFrame:
+    """``src, depth, dst, overlap`` for pairs that include each class's ``depth`` nearest.
+
+    Only a signature with more subsets than there are classes is compared with these one by one.
+    """
+    longest = min(classes.rows.bit_length(), MAX_SUBSET_HUBS)
+    classes = classes.select("id", "hubs", "depth")
+    short = classes.where(f"size(hubs) <= {longest}")
+    long = materialize(classes.df.where(f"size(hubs) > {longest}"))
+    parts = [_overlaps_by_subset(short)]
+    if long.rows:
+        for seekers, others in ((long, classes), (short, long)):
+            parts.append(_overlaps(seekers.df.where("depth IS NOT NULL"), others))
+    return stack_rows(*parts)
+
+
+def _overlaps_by_subset(classes: Stored) -> DataFrame:
+    """Pair each class with the ``depth`` lowest classes in each subset of its signature.
+
+    A later class in a subset loses to these, unless it shares a larger subset too. Once a subset
+    holds ``depth`` classes, the smaller ones can add no winner and are skipped.
+    """
+    masks = "explode(sequence(3, shiftleft(1, size(hubs)) - 1)) AS mask"
+    subsets = materialize(
+        classes.df.repartition(task_count(classes.df.sparkSession, 256 * classes.rows), "id")
+        .selectExpr("*", masks)
+        .where("bit_count(mask) >= 2")
+        .selectExpr("id", "depth", "filter(hubs, (hub, i) -> getbit(mask, i) = 1) AS subset")
+    )
+    crowds = aggregate(subsets.df, ["subset"], n="count(*)", wanted="max(depth)")
+    crowds = materialize(crowds.where("n > 1 AND wanted > 0"))
+    shared = materialize(lookup(subsets, crowds, "subset"))
+    lowest = first_per_group(shared.df, "subset", "id", "wanted")
+    lists = materialize(aggregate(lowest, ["subset"], ids="sort_array(collect_list(id))"))
+    enough = aggregate(shared.df.where("n >= depth"), ["id"], enough="max(size(subset))")
+    asked = lookup(shared.where("depth IS NOT NULL"), classes.derive(enough), "id", "left")
+    met = lookup(asked.where("size(subset) >= coalesce(enough, 0)"), lists, "subset").selectExpr(
+        "id AS src", "depth", "explode(slice(ids, 1, int(depth))) AS dst", "size(subset) AS n"
+    )
+    own = classes.df.dropna().selectExpr("id AS src", "depth", "id AS dst", "size(hubs) AS n")
+    return aggregate(met.unionByName(own), ["src", "depth", "dst"], overlap="max(n)")
+
+
 def _overlaps(seekers: DataFrame, others: Stored) -> DataFrame:
     """Each seeker as ``src``, with each other ``dst`` whose ``overlap`` of hubs is two or more.
 

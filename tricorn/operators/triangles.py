@@ -19,6 +19,8 @@ from tricorn.plans.skew import hot_keys, lookup
 from tricorn.plans.storage import Stored
 
 CLOSERS = "array_intersect(candidates, v_higher)"
+APEXES_PER_RANGE = 100_000
+MAX_RANGES = 1_000
 
 
 def fans(graph: Graph, apexes: Stored | None = None) -> DataFrame:
@@ -116,12 +118,12 @@ def wedge_groups(graph: Graph, slices: int = 1) -> DataFrame:
     Two hubs can share more neighbours than one array should hold. With ``slices`` above 1, a
     pair's list is split over up to that many rows, which different tasks build.
     """
-    return _apex_lists(wedges(graph), slices)
+    return _apex_lists(graph, wedges(graph), slices)
 
 
 def closing_edges(graph: Graph, slices: int = 1) -> DataFrame:
     """The rows of ``wedge_groups`` whose pair is an edge."""
-    return _apex_lists(triangles(graph), slices)
+    return _apex_lists(graph, triangles(graph), slices)
 
 
 def wedge_workload(graph: Graph) -> DataFrame:
@@ -156,7 +158,17 @@ def renumbered_edges(graph: Graph, ranks: DataFrame) -> DataFrame:
     )
 
 
-def _apex_lists(found: DataFrame, slices: int) -> DataFrame:
-    sliced = found.selectExpr("*", f"pmod(xxhash64(apex), {slices}) AS slice")
-    lists = aggregate(sliced, ["v", "w", "slice"], apexes="sort_array(collect_list(apex))")
-    return lists.drop("slice")
+def _apex_lists(graph: Graph, found: DataFrame, slices: int) -> DataFrame:
+    """Where two hubs could share very many apexes, many tasks each sort a range of their ids."""
+    sliced, key = found.selectExpr("*", f"pmod(xxhash64(apex), {slices}) AS slice"), ["v", "w"]
+    apexes = "sort_array(collect_list(apex))"
+    if graph.nodes.rows > APEXES_PER_RANGE:
+        second = graph.nodes.df.orderBy("degree", ascending=False).take(2)[-1].degree
+        if (ranges := min(second // APEXES_PER_RANGE + 1, MAX_RANGES)) > 1:
+            shares = [n / ranges for n in range(1, ranges)]
+            bounds = graph.adjacency.df.approxQuantile("id", shares, 0.1 / ranges)
+            passed = f"filter(array({', '.join(f'{b}D' for b in bounds)}), bound -> bound < apex)"
+            ranged = sliced.selectExpr("*", f"size({passed}) AS range")
+            sliced = aggregate(ranged, [*key, "slice", "range"], part=apexes)
+            apexes = "flatten(sort_array(collect_list(part)))"
+    return aggregate(sliced, [*key, "slice"], apexes=apexes).drop("slice")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from tests.brute_force import SmallGraph
 from tests.helpers import assert_matches_sql, graph_of, rows, stop_before_write, table
 from tests.sample_tables import START, as_arrow, odd_rows
 from tricorn.functions.numbers import HOUR, MINUTE
+from tricorn.plans.storage import materialize
 from tricorn.queries import streams
 from tricorn.queries.shared_sql import CHANGED_GRAPH, EVENTS
 from tricorn.sources.tables import load_table
@@ -162,18 +164,53 @@ def test_the_estimate_is_exact_while_all_edges_fit(spark, odd_folder):
     assert rows(streams.stream_approx_triangles(spark, odd_folder)) == [(len(added.triangles),)]
 
 
-def test_the_estimate_keeps_to_its_budget_whatever_the_batches(spark, tmp_path):
+def estimates(spark, tmp_path, batches, budget: int) -> list[float]:
+    """The final estimate for each of ten seeds."""
+
+    def run(seed):
+        job = TriangleEstimate(spark, str(tmp_path / str(seed)), budget, seed)
+        for number, events in enumerate(batches, 1):
+            job.apply(events, number)
+            assert job.sample.read().count() <= budget
+        return job.estimate.read().first().estimate
+
+    with ThreadPoolExecutor(10) as pool:
+        return list(pool.map(run, range(10)))
+
+
+def test_the_estimate_withstands_repeated_edges(spark, tmp_path):
     circles = [range(first, first + 5) for first in range(0, 15_000, 5)]
     edges = [pair for circle in circles for pair in combinations(circle, 2)]
     stream = edges + [pair[::-1] for pair in edges[::2]]
     random.Random(1).shuffle(stream)
-    events = adds(spark, *((n, *pair, 0) for n, pair in enumerate(stream)))
-    published = []
-    for batches in (1, 3):
-        job = TriangleEstimate(spark, str(tmp_path / str(batches)), budget=9_000)
-        for batch in range(batches):
-            job.apply(events.where(f"event_id % {batches} = {batch}"), batch + 1)
-            assert job.sample.read().count() <= 9_000
-        published.append(job.estimate.read().first())
-    assert published[0] == published[1]
-    assert published[0].level == 2 and published[0].estimate == pytest.approx(30_000, rel=0.1)
+    events = materialize(adds(spark, *((n, *pair, 0) for n, pair in enumerate(stream)))).df
+    batches = [events.where(f"event_id % 3 = {batch}") for batch in range(3)]
+    assert estimates(spark, tmp_path, batches, 9_000) == pytest.approx([30_000] * 10, rel=0.1)
+
+
+@pytest.mark.parametrize("hub_edge_batch", [0, 1], ids=["first", "last"])
+def test_the_estimate_withstands_two_joined_hubs(spark, tmp_path, hub_edge_batch):
+    fans = spark.range(30_000).selectExpr("id AS src", "explode(array(-1L, -2L)) AS dst")
+    batches = [fans.where(f"pmod(hash(src, dst), 2) = {batch}") for batch in range(2)]
+    batches[hub_edge_batch] = batches[hub_edge_batch].union(table(spark, "friendships", [(-1, -2)]))
+    batches = [batch.selectExpr("*", "'add' AS event_type") for batch in batches]
+    assert estimates(spark, tmp_path, batches, 6_000) == pytest.approx([30_000] * 10, rel=0.1)
+
+
+def test_the_estimate_of_a_feed_six_times_its_budget(spark, data_root, tmp_path):
+    events = load_table(spark, f"{data_root}/sf0.1", "friend_events")
+    added = SmallGraph(rows(events.where("event_type = 'add'").select("src", "dst")))
+    third = f"least(greatest((unix_micros(logged_at) - {START}) div {240 * HOUR}, 0), 2)"
+    batches = [events.where(f"{third} = {batch}") for batch in range(3)]
+    assert all(batch.count() > 20_000 for batch in batches)
+    found = estimates(spark, tmp_path, batches, len(added.edges) // 6)
+    assert found == pytest.approx([len(added.triangles)] * 10, rel=0.1)
+
+
+def test_the_estimate_survives_a_stop(spark, tmp_path, run_with_a_stop):
+    stopped, steady = (TriangleEstimate(spark, str(tmp_path / name), 40) for name in "ab")
+    run_with_a_stop(stopped, failing_write=4)
+    stream = event_stream(spark, str(tmp_path / "inbox"), 1)
+    follow(stream, steady.apply, str(tmp_path / "steady")).awaitTermination()
+    assert rows(stopped.estimate.read()) == rows(steady.estimate.read())
+    assert rows(stopped.sample.read()) == rows(steady.sample.read())

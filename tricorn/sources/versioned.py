@@ -10,9 +10,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tricorn.plans.rows import aggregate
@@ -21,9 +23,26 @@ from tricorn.plans.storage import MARK_COMPLETE, Stored, is_complete, list_folde
 
 VERSION_FOLDER = re.compile(r"v(\d+)-(changes|snapshot)-[0-9a-f]+")
 COMPACT_EVERY = 32
+MAX_RANGES = 64
+MAX_LISTED_VALUES = 10_000
 MARKS = [T.StructField("_version", T.LongType()), T.StructField("_deleted", T.BooleanType())]
 
 
+def touched_by(batch: Stored, column: str) -> Column:
+    """A filter of a few ranges that hold all of a batch's values of an integer column.
+
+    On a table sorted by that column, Parquet then skips the pages in the gaps. The ranges leave
+    out the widest gaps; a batch of very many values gets one from its least to its greatest.
+    """
+    if batch.rows > MAX_LISTED_VALUES:
+        return F.col(column).between(*batch.df.select(F.min(column), F.max(column)).first())
+    values = sorted({value for (value,) in batch.df.select(column).dropna().collect()})
+    gaps = sorted(range(1, len(values)), key=lambda i: values[i - 1] - values[i])
+    cuts = [0, *sorted(gaps[: MAX_RANGES - 1]), len(values)] if values else []
+    ranges = [f"{column} BETWEEN {values[i]}L AND {values[j - 1]}L" for i, j in pairwise(cuts)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 class _Commit(NamedTuple):
     version: int
     is_snapshot: bool
@@ -34,8 +53,9 @@ class VersionedTable:
     """A table with one writer at a time.
 
     A version holds either the whole table or only the rows that changed, so a small batch
-    never rewrites a large table. With a ``key``, changes replace or delete rows; without one,
-    they add rows. A fresh snapshot is written after every ``compact_every`` of them.
+    never rewrites a large table. With a ``key``, changes replace or delete rows, and a fresh
+    snapshot is written after every ``compact_every`` of them. Without one, they add rows, which
+    are never rewritten. Rows are sorted by ``order``, or else the key; see ``touched_by``.
     """
 
     def __init__(
@@ -45,10 +65,12 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         compact_every: int = COMPACT_EVERY,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.order = list(order or key)
         self.compact_every = compact_every
         self._fields = T.StructType.fromDDL(schema)
 
@@ -77,7 +99,7 @@ class VersionedTable:
             return
         marks = (f"{version}L AS _version", f"{delete_if} AS _deleted")
         self._write(rows, version, "changes", *marks)
-        if sum(not commit.is_snapshot for commit in self._commits()) >= self.compact_every:
+        if self.key and sum(not c.is_snapshot for c in self._commits()) >= self.compact_every:
             self._write(self.read(), version, "snapshot")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -91,14 +113,25 @@ class VersionedTable:
         return untouched.select(*self._fields.names).unionByName(self._newest(changes))
 
     def rows_for(self, wanted: Stored, before: int | None = None) -> DataFrame:
-        """The rows with one of the ``wanted`` distinct keys. Only these rows are merged."""
+        """The rows with one of the ``wanted`` distinct keys. Only their pages are read."""
         written, keys = self._scan(self._commits(before)), wanted.select(*self.key)
+        if isinstance(self._fields[self.key[0]].dataType, T.IntegralType):
+            written = written.where(touched_by(keys, self.key[0]))
         return self._newest(lookup(written, keys, self.key, "left_semi", no_hot_keys))
 
     def written_keys(self, before: int | None = None) -> DataFrame:
         """All current keys by a plain scan, at the price of repeats and some deleted keys."""
         return self._scan(self._commits(before)).select(*self.key)
 
+    def superseded(self, before: int) -> list[str]:
+        """The folders that no read from ``before`` on needs, for their owner to delete.
+
+        Version 0 is never among them, since jobs compare with their starting state.
+        """
+        oldest = min((commit.version for commit in self._commits(before)), default=0)
+        parsed = map(VERSION_FOLDER.fullmatch, list_folder(self.spark, self.path))
+        return [f"{self.path}/{name[0]}" for name in parsed if name and 0 < int(name[1]) < oldest]
+
     def _newest(self, written: DataFrame) -> DataFrame:
         """The last row of each key, unless it is a deletion. Snapshot rows carry no marks."""
         values = [name for name in [*self._fields.names, "_deleted"] if name not in self.key]
@@ -129,5 +162,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, *marks: str) -> None:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
-        writer = rows.selectExpr(*typed, *marks).write.option(MARK_COMPLETE, "true")
+        rows = rows.selectExpr(*typed, *marks)
+        if self.order:
+            rows = (rows.sort if kind == "snapshot" else rows.sortWithinPartitions)(self.order)
+        writer = rows.write.option(MARK_COMPLETE, "true")
         writer.parquet(f"{self.path}/v{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")

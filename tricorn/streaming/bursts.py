@@ -10,7 +10,7 @@ from tricorn.operators.changes import added_friendships
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup, match, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.versioned import VersionedTable, touched_by
 
 RUN = ["src", "first_time"]
 
@@ -29,7 +29,7 @@ class FriendingBursts:
         add = "src BIGINT, dst BIGINT, event_time TIMESTAMP, batch BIGINT"
         run = """src BIGINT, first_time TIMESTAMP, last_time TIMESTAMP,
                  targets BIGINT, linked_pairs BIGINT"""
-        self.adds = VersionedTable(graph.spark, f"{path}/adds", add)
+        self.adds = VersionedTable(graph.spark, f"{path}/adds", add, order=["src"])
         self.flagged = VersionedTable(graph.spark, f"{path}/flagged", run, RUN)
 
     def apply(self, events: DataFrame, batch: int) -> None:
@@ -38,7 +38,9 @@ class FriendingBursts:
         arrived = materialize(adds.distinct())
         self.adds.append(arrived.df.selectExpr("*", f"{batch} AS batch"), batch)
         senders = arrived.derive(arrived.df.select("src").distinct())
-        history = lookup(self.adds.read(before=batch + 1), senders, "src", "left_semi")
+        nearby = touched_by(senders, "src")
+        history = self.adds.read(before=batch + 1).where(nearby)
+        history = lookup(history, senders, "src", "left_semi")
         history = history.selectExpr("*", f"{period('event_time', self.gap)} AS slot")
 
         runs = self._changed_runs(history, batch)
@@ -53,7 +55,7 @@ class FriendingBursts:
             linked_pairs="coalesce(sum(links), 0)",
         ).where(f"targets >= {self.min_targets}")
 
-        earlier = self.flagged.read(before=batch).selectExpr(
+        earlier = self.flagged.read(before=batch).where(nearby).selectExpr(
             *RUN, f"{period('first_time', self.gap)} AS slot"
         )
         starts = runs.select("src", "slot", "first_time AS new_start")

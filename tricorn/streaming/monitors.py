@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import HOUR, period
 from tricorn.graph import Graph
@@ -13,7 +12,7 @@ from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
 from tricorn.sources.tables import SCHEMAS
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.versioned import VersionedTable, touched_by
 
 
 class MutualFriends:
@@ -24,7 +23,7 @@ class MutualFriends:
         self.graph = graph
         schema = """event_id BIGINT, src BIGINT, dst BIGINT,
                     mutual_friends BIGINT, already_friends BOOLEAN"""
-        self.labelled = VersionedTable(graph.spark, f"{path}/labelled", schema)
+        self.labelled = VersionedTable(graph.spark, f"{path}/labelled", schema, order=["event_id"])
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Label the additions that no earlier batch delivered."""
@@ -48,8 +47,8 @@ class MissingReverseEdges:
         change = "src BIGINT, dst BIGINT, event_type STRING"
         span = f"{change}, hour BIGINT, first BIGINT, last BIGINT"
         alert = f"event_id BIGINT, {change}, event_time TIMESTAMP"
-        self.spans = VersionedTable(spark, f"{path}/spans", span)
-        self.alerts = VersionedTable(spark, f"{path}/alerts", alert, ["event_id"])
+        self.spans = VersionedTable(spark, f"{path}/spans", span, order=["hour"])
+        self.alerts = VersionedTable(spark, f"{path}/alerts", alert, ["event_id"], order=["src"])
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Raise alerts for the batch's unmatched events and withdraw those that it matches."""
@@ -60,7 +59,8 @@ class MissingReverseEdges:
         self.spans.append(aggregate(arrived.df, slot, first="min(at)", last="max(at)"), batch)
 
         answered = arrived.derive(arrived.df.selectExpr(*self.REVERSED).distinct())
-        waiting = lookup(self.alerts.read(before=batch), answered, self.CHANGE, "left_semi")
+        waiting = self.alerts.read(before=batch).where(touched_by(answered, "src"))
+        waiting = lookup(waiting, answered, self.CHANGE, "left_semi")
         both = stack_rows(arrived.df, waiting.selectExpr("*", *timing, "true AS is_open"))
         suspects = materialize(aggregate(both, arrived.df.columns, is_open="count(is_open) > 0"))
         judged = lookup(suspects.df, self._matched_times(suspects, batch), slot, "left").selectExpr(
@@ -71,7 +71,9 @@ class MissingReverseEdges:
     def _matched_times(self, suspects: Stored, batch: int) -> Stored:
         """For the suspects' hours: events are matched up to ``until``, and from ``since`` on."""
         slot = [*self.CHANGE, "hour"]
-        reverse = self.spans.read(before=batch + 1).selectExpr(
+        around = suspects.df.selectExpr("explode(sequence(hour - 1, hour + 1)) AS hour").distinct()
+        in_reach = touched_by(materialize(around), "hour")
+        reverse = self.spans.read(before=batch + 1).where(in_reach).selectExpr(
             *self.REVERSED, "first", "last", "hour", "explode(array(-1, 0, 1)) AS later"
         )
         nearby = reverse.withColumn("hour", reverse["hour"] + reverse["later"])
@@ -99,8 +101,10 @@ class HourlyActivity:
             spark, f"{path}/hours", f"hour_start TIMESTAMP, {counts}", ["hour_start"]
         )
         self.late = VersionedTable(spark, f"{path}/late", SCHEMAS["friend_events"])
-        self.seen = VersionedTable(spark, f"{path}/seen", "hour BIGINT, event_id BIGINT")
-        self.active = VersionedTable(spark, f"{path}/active", "hour BIGINT, src BIGINT")
+        self.seen, self.active = (
+            VersionedTable(spark, f"{path}/{name}", f"hour BIGINT, {column} BIGINT", order=["hour"])
+            for name, column in (("seen", "event_id"), ("active", "src"))
+        )
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Add the events that no earlier batch delivered to the counts of their hours."""
@@ -134,10 +138,9 @@ class HourlyActivity:
 def _unseen(rows: DataFrame, log: VersionedTable, key: list[str], batch: int) -> Stored:
     """The distinct rows whose key no earlier batch wrote to the log.
 
-    Only the batch's range of the first key column is read, which skips most of a long log.
+    The log is sorted by the first key column, and only the batch's ranges of that are read.
     """
-    arrived = materialize(rows.distinct(), low=f"min({key[0]})", high=f"max({key[0]})")
-    in_range = F.col(key[0]).between(arrived.stats["low"], arrived.stats["high"])
-    nearby = log.read(before=batch).where(in_range)
+    arrived = materialize(rows.distinct())
+    nearby = log.read(before=batch).where(touched_by(arrived, key[0]))
     repeats = lookup(nearby, arrived.select(*key), key, "left_semi", no_hot_keys)
     return materialize(arrived.df.join(repeats, key, "left_anti"))

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tricorn.functions.pairs import PAIR, SIDES
+from tricorn.functions.numbers import uniform
+from tricorn.functions.pairs import PAIR, SIDES, ordered_pair
 from tricorn.graph import Graph
 from tricorn.jobs.live_graph import EdgeTable
 from tricorn.operators.changes import added_friendships, triangle_changes
 from tricorn.operators.cleaning import simple_edges
-from tricorn.operators.triangles import total_triangles
+from tricorn.operators.triangles import labelled_triangles, total_triangles
 from tricorn.plans.rows import aggregate, stack_rows
-from tricorn.plans.skew import match
+from tricorn.plans.skew import lookup, match
 from tricorn.plans.storage import materialize
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.versioned import VersionedTable, touched_by
 
 
 class RunningTotals:
@@ -54,7 +54,7 @@ class NewTriangles:
     """Appends each triangle to ``triangles`` in the batch whose additions complete it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.edges = VersionedTable(spark, f"{path}/edges", "src BIGINT, dst BIGINT")
+        self.edges = VersionedTable(spark, f"{path}/edges", "src BIGINT, dst BIGINT", order=PAIR)
         schema = "a BIGINT, b BIGINT, c BIGINT, new_edges INT"
         self.triangles = VersionedTable(spark, f"{path}/triangles", schema)
 
@@ -66,10 +66,12 @@ class NewTriangles:
         """Add the batch's friendships; ``new_edges`` counts sides that the start lacked."""
         known = self.edges.read(before=batch)
         added = materialize(simple_edges(added_friendships(events)))
-        fresh = materialize(added.df.join(match(added, known, PAIR), PAIR, "left_anti"))
+        repeats = match(added, known.where(touched_by(added, "src")), PAIR)
+        fresh = materialize(added.df.join(repeats, PAIR, "left_anti"))
         closed = triangle_changes(known, fresh.select(*PAIR, "1 AS change")).drop("change")
         sides = materialize(closed.selectExpr("*", SIDES))
-        old_sides = match(sides, self.edges.read(before=1), PAIR).selectExpr("*", "true AS old")
+        at_start = self.edges.read(before=1).where(touched_by(sides, "src"))
+        old_sides = match(sides, at_start, PAIR).selectExpr("*", "true AS old")
         both = stack_rows(sides.df, old_sides)
         self.triangles.append(aggregate(both, closed.columns, new_edges="3 - count(old)"), batch)
         self.edges.append(fresh.df, batch)
@@ -78,34 +80,62 @@ class NewTriangles:
 class TriangleEstimate:
     """A running ``estimate`` of the triangles among added friendships, from ``budget`` edges.
 
-    Nodes get one of 2^level colours by hash, and only edges within a colour are kept. A triangle
-    survives with probability 4^-level (Pagh and Tsourakakis, Colorful Triangle Counting, 2012).
-    The level is the lowest at which the sample fits. Each level splits the colours of the one
-    below, so repeats, arrival order and batch borders leave no trace in the sample.
+    This is priority sampling (Ahmed et al., On Sampling from Massive Graph Streams, 2017). An edge
+    can lie in as many triangles as its lesser end has neighbours, so its chance of being kept
+    follows that degree, and edges between hubs stay for certain. A triangle counts as the inverse
+    of its own chance. Each batch is seen whole before it is thinned, and moves the estimate by
+    what it adds to the sample's triangles; for an edge that comes again, that is 0 on average.
+
+    An edge that is dropped before its ends turn into hubs cannot be recovered in one pass. The
+    estimate is still unbiased then, but can be far off.
     """
 
+    LEVELS_PER_DOUBLING = 8
+
     def __init__(self, spark: SparkSession, path: str, budget: int = 1_000_000, seed: int = 0):
         self.budget, self.seed = budget, seed
-        self.sample = VersionedTable(spark, f"{path}/sample", "src BIGINT, dst BIGINT")
-        schema = "estimate DOUBLE, level INT, kept_edges BIGINT"
+        edge = "src BIGINT, dst BIGINT, chance DOUBLE"
+        self.sample = VersionedTable(spark, f"{path}/sample", edge)
+        schema = "estimate DOUBLE, running_sum DOUBLE, kept_edges BIGINT"
         self.estimate = VersionedTable(spark, f"{path}/estimate", schema)
-        zeros = ("0 AS estimate", "0 AS level", "0 AS kept_edges")
+        zeros = ("0 AS estimate", "0 AS running_sum", "0 AS kept_edges")
         self.estimate.replace(spark.range(1, numPartitions=1).selectExpr(*zeros), 0)
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Merge the batch into the sample, thin it to the budget and publish the estimate."""
-        level = self.estimate.read(before=batch).first().level
-        # The number of low hash bits on which the ends agree: the last level to keep the edge.
-        apart = f"(xxhash64({self.seed}L, src) ^ xxhash64({self.seed}L, dst))"
-        depth = f"bit_count(~{apart} & (({apart} & {2**63 - 1}L) - 1))"
-        arrived = added_friendships(events).select("src", "dst").where(f"{depth} >= {level}")
-        pool = simple_edges(self.sample.read(before=batch).unionByName(arrived))
-        # One row per hash bit.
-        depths = dict(pool.groupBy(F.expr(depth)).count().collect())
-        while (kept := sum(n for last, n in depths.items() if last >= level)) > self.budget:
-            level += 1
-        self.sample.replace(pool.where(f"{depth} >= {level}"), batch)
-        estimate = total_triangles(Graph(self.sample.read(before=batch + 1))).selectExpr(
-            f"triangles * {4**level}D AS estimate", f"{level} AS level", f"{kept} AS kept_edges"
+        known = self.sample.read(before=batch)
+        arrived = added_friendships(events).selectExpr(*ordered_pair(), "1D AS chance")
+        pool = materialize(aggregate(known.unionByName(arrived), PAIR, chance="max(chance)")).df
+        sample, kept = self._thin(pool)
+        self.sample.replace(sample, batch)
+        parts = stack_rows(
+            self.estimate.read(before=batch).selectExpr("running_sum AS n"),
+            _weighted_triangles(pool),
+            _weighted_triangles(known).selectExpr("-n AS n"),
         )
-        self.estimate.replace(estimate, batch)
+        # Rounded, so that the order of summing leaves no trace.
+        report = ("greatest(round(sum(n)), 0) AS estimate", "round(sum(n), 3) AS running_sum")
+        self.estimate.replace(parts.selectExpr(*report, f"{kept} AS kept_edges"), batch)
+
+    def _thin(self, pool: DataFrame) -> tuple[DataFrame, int]:
+        """The edges of highest priority with their new chances, and their number."""
+        ends = pool.selectExpr("explode(array(src, dst)) AS id", "chance")
+        degrees = materialize(aggregate(ends, ["id"], degree="sum(round(1 / chance))"))
+        for end in PAIR:
+            pool = lookup(pool, degrees.keyed_as("id", end), end)
+        weight = "least(src_degree, dst_degree) - round(1 / chance) + 1 AS weight"
+        draw = f"greatest({uniform(self.seed, *PAIR)}, 1e-18)"
+        priority = f"floor({self.LEVELS_PER_DOUBLING} * log2(weight / {draw})) AS level"
+        ranked = pool.selectExpr("*", weight, priority)
+        # There are a few hundred levels at most.
+        sizes, level = dict(ranked.groupBy("level").count().collect()), 0
+        while (kept := sum(n for own, n in sizes.items() if own >= level)) > self.budget:
+            level += 1
+        chance = f"least(chance, weight / {2 ** (level / self.LEVELS_PER_DOUBLING)}D) AS chance"
+        return ranked.where(f"level >= {level}").selectExpr(*PAIR, chance), kept
+
+
+def _weighted_triangles(edges: DataFrame) -> DataFrame:
+    """For each triangle of a sample, the number ``n`` of triangles that it stands for."""
+    graph = Graph(edges.selectExpr(*PAIR, "1 / chance AS label"))
+    return labelled_triangles(graph).selectExpr("apex_v * apex_w * v_w AS n")

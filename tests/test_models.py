@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests import sample_tables
-from tests.brute_force import roc_auc
+from tests.brute_force import SmallGraph, roc_auc
 from tests.helpers import assert_rows, graph_of, rows, settings, table
 from tests.sample_tables import START
 from tricorn.models import acceptance, embeddings, fake_accounts, outliers, roles
@@ -40,7 +40,8 @@ def test_acceptance_beats_the_baselines_without_seeing_held_out_answers(
     assert roc_auc(scored) > roc_auc(by_mutual) - 0.02
     assert log_loss(scored) < log_loss([(rate, answer) for answer in held_out.values()])
     report = spark.read.parquet(f"{output}/quality").first()
-    assert report == pytest.approx((len(scored), roc_auc(scored), log_loss(scored)), abs=1e-3)
+    assert report[:3] == pytest.approx((len(scored), roc_auc(scored), log_loss(scored)), abs=1e-3)
+    assert report.converged and report.iterations > 1
 
     later = dict(rows(acceptance.score_requests(social_graph, requests, output)))
     assert {key: later[key] for key in scores} == pytest.approx(scores)
@@ -109,8 +110,9 @@ def test_roles_are_tight_groups(spark, social_graph, social, tmp_path):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == role) >= 0.95
     assert ((points - means[role]) ** 2).sum() <= 0.3 * (points**2).sum()
+    summary = spark.read.parquet(str(tmp_path / "roles")).where("converged AND iterations > 1")
     assert_rows(
-        spark.read.parquet(str(tmp_path / "roles")),
+        summary.drop("converged", "iterations"),
         [(n, (role == n).sum(), *raw[role == n].mean(axis=0)) for n in range(6)],
     )
 
@@ -127,6 +129,8 @@ def test_embeddings_recover_hidden_strong_ties(spark, social):
     graph = graph_of(spark, set(social.edges) - hidden)
     vectors = {node: np.array(v) for node, v in rows(embeddings.triangle_embeddings(graph))}
     assert vectors.keys() == social.near.keys()
-    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
+    corners = SmallGraph(set(social.edges) - hidden).corners
+    lengths = [float(node in corners) for node in vectors]
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(lengths)
     pairs = [*hidden, *(tuple(rng.sample(sorted(vectors), 2)) for _ in range(500))]
     assert roc_auc((vectors[a] @ vectors[b], (a, b) in hidden) for a, b in pairs) > 0.85

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
 from tricorn.models import classifier
+from tricorn.models.convergence import MAX_ITERATIONS, convergence
 from tricorn.operators.neighbors import pair_scores
 from tricorn.plans.storage import materialize
 from tricorn.sources.tables import save_report
@@ -34,18 +35,21 @@ def predict_acceptance(graph: Graph, requests: DataFrame, output: str) -> DataFr
     """Train on answered requests; return ``request_id, held_out, probability`` for the others.
 
     Every fifth answered request is held out of training and scored along with the pending
-    ones. The ``model`` and its ``quality`` on the held-out requests are saved under ``output``.
+    ones. The ``model`` and its ``quality`` on the held-out requests are saved under ``output``,
+    the latter with the fit's ``iterations`` and whether it ``converged``.
     """
     rows = materialize(
         request_features(graph, requests).selectExpr(
             "request_id", *FEATURES, "accepted AS label", f"{IS_HELD_OUT} AS held_out"
         )
     ).df
-    learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-4)
     examples = rows.where("label IS NOT NULL AND NOT held_out")
-    classifier.train(examples, "request_id", list(FEATURES), learner, f"{output}/model")
+    model = classifier.train(examples, "request_id", list(FEATURES), learner, f"{output}/model")
     scored = classifier.score(rows.where("label IS NULL OR held_out"), f"{output}/model")
-    save_report(classifier.quality(scored.where("held_out")), f"{output}/quality")
+    iterations = model.summary.totalIterations if hasattr(model, "summary") else 0
+    report = classifier.quality(scored.where("held_out")).selectExpr("*", *convergence(iterations))
+    save_report(report, f"{output}/quality")
     return scored.selectExpr("request_id", "held_out", "score AS probability")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,11 +18,11 @@ CURVE_DIGITS = 5
 
 def train(
     examples: DataFrame, key: str, features: Sequence[str], learner: Estimator, path: str
-) -> None:
+) -> Transformer:
     """Fit ``learner`` to the boolean column ``label`` and save the model at the new ``path``.
 
     ``key`` identifies an example. Without examples of both answers there is nothing to learn,
-    and the model gives every row the smoothed share of yes.
+    and the model gives every row the smoothed share of yes. Returns the fitted last stage.
     """
     numeric = examples.selectExpr(key, *features, "double(label) AS label")
     stored = materialize(numeric, positives="count_if(label = 1)")
@@ -32,8 +32,10 @@ def train(
     else:
         share = (positives + 1) / (stored.rows + 2)
         stages = [SQLTransformer(statement=f"SELECT *, {share!r}D AS score FROM __THIS__")]
-    Pipeline(stages=stages).fit(fixed_layout(stored, [key])).save(path)
+    model = Pipeline(stages=stages).fit(fixed_layout(stored, [key]))
+    model.save(path)
     stored.release()
+    return model.stages[-1]
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:

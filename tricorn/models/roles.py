@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricorn.graph import Graph
+from tricorn.models.convergence import MAX_ITERATIONS, convergence
 from tricorn.operators.clustering import local_clustering
 from tricorn.plans.rows import aggregate, fixed_layout
 from tricorn.plans.skew import lookup
@@ -26,8 +27,9 @@ def structural_roles(
     """``id, degree, triangles, role`` by k-means on the standardised ``FEATURES``.
 
     Roles are numbered from 0 by rising mean log degree. Each role's size and mean features are
-    written to ``summary_path``. The features depend only on degree and triangles, so the fit
-    runs on the distinct pairs of these, weighted by their nodes; the best of ``starts`` is kept.
+    written to ``summary_path``, with the fit's ``iterations`` and whether it ``converged``. The
+    features depend only on degree and triangles, so the fit runs on the distinct pairs of these,
+    weighted by their nodes; the best of ``starts`` is kept.
     """
     moments = {}
     for name, sql in FEATURES.items():
@@ -43,12 +45,13 @@ def structural_roles(
     profiles = materialize(profiles.withColumn("features", features))
 
     if profiles.rows > 1:
-        learner = KMeans(k=roles, weightCol="nodes", maxIter=100, tol=1e-2, solver="row")
+        learner = KMeans(k=roles, weightCol="nodes", maxIter=MAX_ITERATIONS, tol=1e-2, solver="row")
         points = fixed_layout(profiles, ["degree", "triangles"])
         fits = (learner.setSeed(seed + start).fit(points) for start in range(starts))
-        grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles.df)
+        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        grouped, iterations = best.transform(profiles.df), best.summary.numIter
     else:
-        grouped = profiles.df.selectExpr("*", "0 AS prediction")
+        grouped, iterations = profiles.df.selectExpr("*", "0 AS prediction"), 0
 
     means = {f"mean_{name}": f"sum(nodes * {sql}) / sum(nodes)" for name, sql in FEATURES.items()}
     summary = materialize(
@@ -56,7 +59,8 @@ def structural_roles(
             "row_number() OVER (ORDER BY mean_log_degree, prediction) - 1 AS role", "*"
         )
     )
-    summary.df.drop("prediction").write.parquet(summary_path)
+    report = summary.df.drop("prediction").selectExpr("*", *convergence(iterations))
+    report.write.parquet(summary_path)
     named = lookup(grouped, summary.select("prediction", "role"), "prediction")
     by_profile = profiles.derive(named.select("degree", "triangles", "role"))
     return lookup(nodes.df, by_profile, ["degree", "triangles"]).select(

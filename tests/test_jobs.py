@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import Stopped, assert_matches_sql, rows, stop_before_write, table
+from tests.helpers import Stopped, assert_matches_sql, graph_of, rows, stop_before_write, table
 from tests.sample_tables import HIGHEST, START
 from tricorn.cli import main
+from tricorn.jobs.bulk_files import export_bulk_files
 from tricorn.jobs.edge_files import read_export
 from tricorn.jobs.live_graph import EdgeSnapshot, NodeTriangles
 from tricorn.jobs.store_sync import link_table, sync_friendships
-from tricorn.jobs.triangle_tables import open_tables, publish_triangle_tables
+from tricorn.jobs.triangle_tables import STAGES, open_tables, publish_triangle_tables
 from tricorn.queries import changes, triangles
 from tricorn.queries.shared_sql import CHANGED_GRAPH
 from tricorn.sources.tables import load_table
@@ -53,6 +57,37 @@ def test_subgraph_nodes_carry_whole_graph_degrees(spark, edge_folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/relationships")).count() == 3
 
 
+def test_both_exports_take_a_format(spark, edge_folder, tmp_path):
+    main(["export-graph", str(edge_folder), str(tmp_path / "all"), "--format", "csv"], spark)
+    assert rows(read_export(spark, str(tmp_path / "all"), "csv")[0]) == [(1, 2), (2, 2), (3, 1)]
+    main(["export-subgraphs", str(edge_folder), str(tmp_path / "one"), "--format", "json"], spark)
+    assert spark.read.json(str(tmp_path / "one/relationships")).count() == 3
+
+
+def test_bulk_files_keep_every_value(spark, tmp_path):
+    handles = [None, "", " a ", '"', '""', 'a,"b"\\', "\\n", "a\nb", "a\r\nb", "\r", "\t", "\0", "#友"]
+    accounts = [(i, text, text, START - 7**i * 999_983) for i, text in enumerate(handles[:12])]
+    accounts += [(12, handles[12], None, None)]
+    graph = graph_of(spark, [(i, 99) for i in range(13)])
+    nodes, _ = export_bulk_files(graph, table(spark, "accounts", accounts), str(tmp_path))
+    assert rows(nodes.drop("degree", "triangles")) == [*accounts, (99, None, None, None)]
+
+
+def test_wrong_apex_totals_are_never_published(spark, odd_folder, tmp_path, monkeypatch):
+    wrong = spark.range(1).selectExpr("id AS apex", "1 AS triangles")
+    monkeypatch.setitem(STAGES, "apex_totals", lambda graph: wrong)
+    with pytest.raises(RuntimeError, match="apex_totals sums to 1,"):
+        publish_triangle_tables(load_table(spark, odd_folder, "friendships"), str(tmp_path))
+    assert not open_tables(spark, str(tmp_path))["apex_totals"].has(0)
+
+
+def test_a_released_graph_leaves_no_files(spark):
+    graph = graph_of(spark, [(1, 2)])
+    files = [Path(urlparse(name).path) for made in graph.prepare() for name in made.df.inputFiles()]
+    graph.release()
+    assert files and not any(file.exists() for file in files)
+
+
 def test_queries_are_listed_and_run_by_name(spark, odd_folder, odd, tmp_path, capsys):
     main(["list"])
     assert "total_triangles: Count the triangles exactly.\n" in capsys.readouterr().out

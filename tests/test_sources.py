@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import assert_rows, rows, table
+from tests.helpers import assert_rows, rows, settings, table
 from tests.sample_tables import HIGHEST, LOWEST, ODD_LINES, odd_rows
-from tricorn.plans.storage import MARK_COMPLETE
+from tricorn.plans.storage import MARK_COMPLETE, materialize
 from tricorn.sources import edge_files, graph_store
 from tricorn.sources.versioned import VersionedTable
 
@@ -33,6 +33,17 @@ def test_a_strict_read_fails_whatever_is_used(spark, tmp_path, use):
         use(edge_files.read_edge_list(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("name", ["_b.csv", "day/.b.csv", "_day/b.csv"])
+def test_a_file_that_spark_would_skip_is_reported(spark, tmp_path, caplog, name):
+    for file in ("a.csv", "_SUCCESS", name):
+        (tmp_path / "in" / file).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / file).write_text("1\t2\n")
+    with pytest.raises(edge_files.HiddenFileError):
+        edge_files.read_edge_list(spark, str(tmp_path / "in"))
+    edge_files.read_edge_list(spark, str(tmp_path / "in"), quarantine=str(tmp_path / "bad"))
+    assert caplog.text.count("Spark skips") == 1
+
+
 def test_a_lenient_read_sets_bad_lines_aside(spark, tmp_path):
     (tmp_path / "edges.csv").write_bytes(b"src\tdst\r\n1\t2\r\n\r\n1\t2\tx")
     quarantine = str(tmp_path / "quarantine")
@@ -86,14 +97,27 @@ def test_versions_upsert_delete_and_stay_readable(spark, tmp_path, compact_every
     assert rows(target.read()) == [(2, None), (3, 31)]
     assert rows(target.read(before=2)) == [(1, 10), (2, None), (3, 30)]
     assert len(list(tmp_path.glob("*snapshot*"))) == (2 if compact_every == 2 else 1)
+    expired = [str(path) for path in tmp_path.glob("v0000000001-*") if compact_every == 2]
+    assert target.superseded(before=3) == expired and target.superseded(before=2) == []
 
 
-def test_compacting_appended_rows_neither_loses_nor_doubles_any(spark, tmp_path):
+def test_appended_rows_are_written_once(spark, tmp_path):
     target = VersionedTable(spark, str(tmp_path), "id BIGINT", compact_every=2)
     for version in (1, 2, 2, 3):
         target.append(spark.range(version), version)
     assert rows(target.read()) == [(0,), (0,), (0,), (1,), (1,), (2,)]
-    assert len(list(tmp_path.glob("*snapshot*"))) == 1
+    assert len(list(tmp_path.glob("v*"))) == 3 and target.superseded(before=4) == []
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    target = VersionedTable(spark, str(tmp_path), "src BIGINT, dst BIGINT", ["src"])
+    target.replace(spark.range(2_000_000).selectExpr("id * 7919 % 2000000 AS src", "1 AS dst"), 0)
+    keys = [(5, 1), (1_000_000, 1), (1_999_999, 1)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = target.rows_for(materialize(table(spark, "friendships", keys)))
+        assert sorted(found.collect()) == keys
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 3 <= scan.metrics().apply("numOutputRows").value() < 100_000
 
 
 def test_a_half_written_version_does_not_count(spark, tmp_path):

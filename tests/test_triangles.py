@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import SmallGraph
-from tests.helpers import assert_rows, graph_of, rows, table
+from tests.helpers import assert_rows, graph_of, plan_of, rows, table
 from tricorn import Graph
 from tricorn.operators import cleaning, degrees, subgraphs, triangles
 
@@ -47,6 +47,11 @@ def test_each_subgraph_keeps_its_own_spokes(spark):
     )
 
 
+def test_relationships_find_the_triangles_once(odd_graph):
+    found = subgraphs.subgraph_relationships(triangles.triangles(odd_graph))
+    assert plan_of(found).count("array_intersect") == 1
+
+
 def test_rows_as_given_are_filtered_but_never_reversed(spark):
     one_way = table(spark, "friendships", [(1, 2), (1, 3), (2, 3)])
     assert rows(degrees.node_degrees(one_way)) == [(1, 2), (2, 1)]

@@ -14,6 +14,7 @@ from tricorn.jobs import edge_files
 from tricorn.jobs.triangle_tables import publish_triangle_tables
 from tricorn.queries import catalog
 from tricorn.session import build_session
+from tricorn.sources.edge_files import HiddenFileError
 from tricorn.streaming.bursts import FriendingBursts
 from tricorn.streaming.feed import event_stream, follow, line_stream
 from tricorn.streaming.ingest import EdgeFileIngest, GraphStoreUpsert
@@ -50,7 +51,7 @@ def run() -> None:
     logging.getLogger("tricorn").setLevel(logging.INFO)
     try:
         main()
-    except (FileExistsError, AnalysisException, SparkRuntimeException) as error:
+    except (FileExistsError, HiddenFileError, AnalysisException, SparkRuntimeException) as error:
         raise SystemExit(f"tricorn: {error}") from error
 
 
@@ -59,11 +60,11 @@ def _count(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export_graph(spark: SparkSession, args: Namespace) -> None:
-    print(edge_files.export_graph(spark, args.input, args.output, args.overwrite))
+    print(edge_files.export_graph(spark, args.input, args.output, args.overwrite, args.format))
 
 
 def _export_subgraphs(spark: SparkSession, args: Namespace) -> None:
-    edge_files.export_subgraphs(spark, args.input, args.output, args.n)
+    edge_files.export_subgraphs(spark, args.input, args.output, args.n, args.format)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +116,8 @@ def _parser() -> ArgumentParser:
     purpose = "write the triangle subgraphs of some apexes"
     subgraphs = command("export-subgraphs", _export_subgraphs, purpose, input=files, output=folder)
     subgraphs.add_argument("-n", type=int, default=1, help="how many apexes, lowest ids first")
+    for export in (graph, subgraphs):
+        export.add_argument("--format", default="parquet", help="parquet, csv, json or orc")
 
     purpose = "write each stage of the count as a table, resuming a stopped run"
     publish = command("publish", _publish, purpose, edges=table, output=folder)

@@ -94,6 +94,12 @@ class Graph:
         """Store the tables now, for a graph that must outlast the stream batches which use it."""
         return [self.edges, self.nodes, *([self.adjacency] if adjacency else [])]
 
+    def release(self) -> None:
+        """Delete the graph's stored tables. Neither it nor its results can be read afterwards."""
+        for table in (self._edges, self._nodes, self.__dict__.get("adjacency")):
+            if isinstance(table, Stored):
+                table.release()
+
     def arcs(self) -> DataFrame:
         """Each edge once in each direction."""
         return both_directions(self.edges.df)

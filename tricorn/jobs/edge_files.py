@@ -20,6 +20,7 @@ from tricorn.sources.graph_store import (
 from tricorn.sources.tables import save_table
 
 EXPORT_FOLDER = re.compile(r"export-(\d+)")
+OPTIONS = {"header": "true", MARK_COMPLETE: "true"}
 
 
 def count_triangles(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def count_triangles(spark: SparkSession, path: str, quarantine: str | None = Non
 
     A bad line fails the job, unless a new ``quarantine`` folder is named to take such lines.
     """
-    lines = edge_files.read_lines(spark, path)
+    lines = edge_files.read_lines(spark, path, strict=quarantine is None)
     if quarantine is None:
         edges, bad_lines = edge_files.strict_edges(lines), 0
     else:
@@ -37,12 +38,15 @@ def count_triangles(spark: SparkSession, path: str, quarantine: str | None = Non
     return total.df.selectExpr("triangles", f"{bad_lines}L AS bad_lines")
 
 
-def export_graph(spark: SparkSession, path: str, output: str, overwrite: bool = False) -> str:
+def export_graph(
+    spark: SparkSession, path: str, output: str, overwrite: bool = False, format: str = "parquet"
+) -> str:
     """Write the files' ``nodes``, ``relationships`` and ``quarantine``; return their folder.
 
     An ``output`` that holds anything is refused unless ``overwrite`` is set. Overwriting writes
     the next numbered export, which takes over once it is complete. Nothing is deleted, so a
-    failed run leaves the previous export in force.
+    failed run leaves the previous export in force. The ``format`` applies to nodes and
+    relationships; CSV files get a header.
     """
     existing = list_folder(spark, output)
     if existing and not overwrite:
@@ -50,25 +54,29 @@ def export_graph(spark: SparkSession, path: str, output: str, overwrite: bool =
     numbers = [int(found[1]) for name in existing if (found := EXPORT_FOLDER.fullmatch(name))]
     folder = f"{output}/export-{max(numbers, default=0) + 1:06d}"
     edges = edge_files.read_edge_list(spark, path, quarantine=f"{folder}/quarantine")
-    write_nodes(edges, f"{folder}/nodes")
+    write_nodes(edges, f"{folder}/nodes", format, **OPTIONS)
     # Written last: a complete relationship table marks a complete export.
-    write_relationships(edges, f"{folder}/relationships", **{MARK_COMPLETE: "true"})
+    write_relationships(edges, f"{folder}/relationships", format, **OPTIONS)
     return folder
 
 
-def read_export(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+def read_export(
+    spark: SparkSession, output: str, format: str = "parquet"
+) -> tuple[DataFrame, DataFrame]:
     """The node and relationship tables of the latest complete export under ``output``."""
     for name in reversed(list_folder(spark, output)):
         folder = f"{output}/{name}"
         if EXPORT_FOLDER.fullmatch(name) and is_complete(spark, f"{folder}/relationships"):
             return (
-                spark.read.schema(NODE_SCHEMA).parquet(f"{folder}/nodes"),
-                spark.read.schema(RELATIONSHIP_SCHEMA).parquet(f"{folder}/relationships"),
+                spark.read.load(f"{folder}/nodes", format, NODE_SCHEMA, **OPTIONS),
+                spark.read.load(f"{folder}/relationships", format, RELATIONSHIP_SCHEMA, **OPTIONS),
             )
     raise FileNotFoundError(f"{output} holds no complete export.")
 
 
-def export_subgraphs(spark: SparkSession, path: str, output: str, n: int = 1) -> DataFrame:
+def export_subgraphs(
+    spark: SparkSession, path: str, output: str, n: int = 1, format: str = "parquet"
+) -> DataFrame:
     """Export the triangle subgraphs of the ``n`` lowest apexes, and return their relationships.
 
     ``relationships``, their ``nodes`` and the ``quarantine`` are new folders under ``output``.
@@ -76,6 +84,6 @@ def export_subgraphs(spark: SparkSession, path: str, output: str, n: int = 1) ->
     edges = edge_files.read_edge_list(spark, path, quarantine=f"{output}/quarantine")
     graph = Graph.from_rows(edges)
     selected = subgraph_relationships(triangles(graph, first_apexes(graph, n)))
-    written = save_table(selected, f"{output}/relationships")
-    save_table(subgraph_nodes(graph, written), f"{output}/nodes")
+    written = save_table(selected, f"{output}/relationships", format, **OPTIONS)
+    save_table(subgraph_nodes(graph, written), f"{output}/nodes", format, **OPTIONS)
     return written

@@ -39,6 +39,7 @@ def publish_triangle_tables(rows: DataFrame, output: str, run: int = 0) -> DataF
 
     Calling it again with the same ``run`` keeps the finished tables, continues from them and
     ignores half-written ones. A higher ``run`` publishes new versions, for new input.
+    ``apex_totals`` is published only if it adds up to the number of triangles.
     """
     tables = open_tables(rows.sparkSession, output)
     missing = [name for name, table in tables.items() if not table.has(run)]
@@ -49,15 +50,23 @@ def publish_triangle_tables(rows: DataFrame, output: str, run: int = 0) -> DataF
             edges = graph.edges if "oriented_edges" in missing else published
             graph = Graph(edges, materialize(tables["nodes"].read()))
         for name in missing:
-            tables[name].replace(STAGES[name](graph), run)
-
-    listed = tables["triangles"].read().count()
-    summed = tables["apex_totals"].read().selectExpr("coalesce(sum(triangles), 0)").first()[0]
-    if listed != summed:
-        raise RuntimeError(f"apex_totals sums to {summed}, but triangles has {listed} rows.")
+            result = STAGES[name](graph)
+            if name == "apex_totals":
+                result = materialize(result).df
+                _check_sum(result, tables["triangles"].read())
+            tables[name].replace(result, run)
+        graph.release()
+    if "apex_totals" not in missing:
+        _check_sum(tables["apex_totals"].read(), tables["triangles"].read())
     return stack_rows(*(_measure(name, table.read()) for name, table in tables.items()))
 
 
+def _check_sum(apex_totals: DataFrame, listed: DataFrame) -> None:
+    summed = apex_totals.selectExpr("coalesce(sum(triangles), 0)").first()[0]
+    if (rows := listed.count()) != summed:
+        raise RuntimeError(f"apex_totals sums to {summed}, but triangles has {rows} rows.")
+
+
 def _measure(name: str, table: DataFrame) -> DataFrame:
     return aggregate(table, table.columns[:1], n="count(*)").selectExpr(
         f"'{name}' AS table_name", "coalesce(sum(n), 0) AS row_count", "count(*) AS distinct_first"

@@ -40,10 +40,8 @@ def subgraph_relationships(subgraphs: DataFrame, rel_type: str = FRIENDS_WITH) -
     """
     if "rim" in subgraphs.columns:
         subgraphs = subgraphs.selectExpr("apex", "inline(rim)")
-    rims = subgraphs.selectExpr("apex", "v AS src", "w AS dst", "'rim' AS kind")
-    ends = subgraphs.selectExpr("apex", "explode(array(v, w)) AS dst").distinct()
-    spokes = ends.selectExpr("apex", "apex AS src", "dst", "'spoke' AS kind")
-    return rims.unionByName(spokes).withColumn("rel_type", F.lit(rel_type))
+    sides = "stack(3, v, w, 'rim', apex, v, 'spoke', apex, w, 'spoke') AS (src, dst, kind)"
+    return subgraphs.selectExpr("apex", sides).distinct().withColumn("rel_type", F.lit(rel_type))
 
 
 def subgraph_nodes(graph: Graph, relationships: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def materialize(df: DataFrame, read_with: SparkSession | None = None, **stats: s
     freed at once. ``read_with`` hands the table to another session.
     """
     spark = df.sparkSession
-    folder = f"{_scratch_root(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
+    folder = new_scratch_path(spark)
     widths = [_width(f"`{field.name}`", field.dataType) for field in df.schema]
     measures = {"rows": "count(*)", "size": f"sum({ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})"}
     observation = Observation()
@@ -105,6 +105,11 @@ def scratch_scope() -> Iterator[None]:
             stored.release()
 
 
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which is removed when the application ends."""
+    return f"{_scratch_root(spark.sparkContext, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for a result that outlives the application."""
     path = f"{shared_root(spark)}/tricorn-output/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tricorn.jobs import edge_files as jobs
 from tricorn.plans.rows import stack_rows
-from tricorn.plans.storage import new_output_path
+from tricorn.plans.storage import new_output_path, new_scratch_path
 from tricorn.queries.shared_sql import FILE_GRAPH, LINES
 from tricorn.sources import edge_files
 from tricorn.sources.tables import load_table, save_table
 
 
 def _restored_files(spark: SparkSession, folder: str) -> str:
-    path = new_output_path(spark, "edge_files")
+    path = new_scratch_path(spark)
     edge_files.unpack_lines(load_table(spark, folder, "edge_lines"), path)
     return path
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tricorn.plans.storage import new_output_path
+from tricorn.plans.storage import new_output_path, new_scratch_path
 from tricorn.queries.shared_sql import CHANGED_GRAPH, EVENTS, GRAPH, LINES
 from tricorn.sources.edge_files import unpack_lines
 from tricorn.sources.tables import friendship_graph, load_table
@@ -28,7 +28,7 @@ def _files_per_batch(spark: SparkSession, inbox: str) -> int:
 def _replay(
     spark: SparkSession, folder: str, output: str, apply: Callable[[DataFrame, int], None]
 ) -> None:
-    inbox = f"{output}/inbox"
+    inbox = new_scratch_path(spark)
     replay_events(load_table(spark, folder, "friend_events"), inbox, BATCHES)
     events = event_stream(spark, inbox, _files_per_batch(spark, inbox))
     follow(events, apply, f"{output}/checkpoint").awaitTermination()
@@ -37,7 +37,7 @@ def _replay(
 def stream_edge_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Take in edge files as they arrive, and keep a clean edge table."""
     output = new_output_path(spark, "edge_file_ingest")
-    job, inbox = EdgeFileIngest(spark, output), f"{output}/inbox"
+    job, inbox = EdgeFileIngest(spark, output), new_scratch_path(spark)
     unpack_lines(load_table(spark, folder, "edge_lines"), inbox)
     lines = line_stream(spark, inbox, _files_per_batch(spark, inbox))
     follow(lines, job.apply, f"{output}/checkpoint").awaitTermination()

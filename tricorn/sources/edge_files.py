@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricorn.functions.lines import edge_ids, verdict
 from tricorn.plans.rows import aggregate
 from tricorn.plans.skew import lookup
-from tricorn.plans.storage import materialize
+from tricorn.plans.storage import file_system, materialize
+
+log = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LINES_PER_PART = 1_000_000
 PLAIN_NAME = "^[A-Za-z0-9._-]{0,200}[A-Za-z0-9]$"
 IS_GOOD = "src IS NOT NULL AND dst IS NOT NULL"
 QUARANTINE_SCHEMA = "file_path STRING, line_text STRING, verdict STRING"
+# Markers, checksums and work folders of common writers, and partition folders, which are read.
+NOT_DATA = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_.*|\..*\.crc|\.DS_Store|_.*=.*"
+)
+
+
+class HiddenFileError(ValueError):
+    """An edge file would be left out because of its name."""
 
 
 def read_edge_list(
@@ -24,20 +37,40 @@ def read_edge_list(
 
     By default the read is strict: a bad line fails whatever query reaches it, even one that
     uses a single column. Naming a ``quarantine`` folder makes it lenient: bad lines are
-    written there at once and give no row.
+    written there at once and give no row. A file that Spark would skip for its name fails a
+    strict read, and is warned of in a lenient one.
     """
-    lines = read_lines(spark, path, sep)
+    lines = read_lines(spark, path, sep, strict=quarantine is None)
     if quarantine is None:
         return strict_edges(lines)
     edges, _ = lenient_edges(lines, quarantine, sep)
     return edges
 
 
-def read_lines(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, sep: str = "\t", strict: bool = False) -> DataFrame:
     """The parsed lines of all files under ``path``; see ``parse_lines``."""
+    report_hidden_files(spark, path, strict)
     return parse_lines(spark.read.text(path, recursiveFileLookup=True), sep)
 
 
+def report_hidden_files(spark: SparkSession, path: str, strict: bool) -> None:
+    """Fail or warn if Spark would skip anything but markers for a leading ``_`` or ``.``."""
+
+    def found(pattern: str):
+        fs, glob = file_system(spark.sparkContext, pattern)
+        return fs.globStatus(glob) or []
+
+    level = path.rstrip("/")
+    while len(found(f"{level}/*")):
+        for status in found(f"{level}/[._]*"):
+            if not NOT_DATA.fullmatch(status.getPath().getName()):
+                message = f"Spark skips {status.getPath().toString()} because of its name."
+                if strict:
+                    raise HiddenFileError(message)
+                log.warning(message)
+        level += "/*"
+
+
 def parse_lines(text: DataFrame, sep: str = "\t") -> DataFrame:
     """``file_path, line_text, src, dst`` for a batch or stream of Spark's text source."""
     lines = text.selectExpr("_metadata.file_path", "value AS line_text")

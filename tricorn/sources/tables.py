@@ -40,10 +40,10 @@ def friendship_graph(spark: SparkSession, folder: str) -> Graph:
     return Graph.from_rows(load_table(spark, folder, "friendships"))
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing path is an error."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def save_table(df: DataFrame, path: str, format: str = "parquet", **options: str) -> DataFrame:
+    """Write a new table and return it as read back. An existing path is an error."""
+    df.write.save(path, format, **options)
+    return df.sparkSession.read.load(path, format, df.schema, **options)
 
 
 def save_report(report: DataFrame, path: str) -> Row:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tricorn.plans.storage import materialize, scratch_scope
-from tricorn.sources.edge_files import parse_lines
+from tricorn.sources.edge_files import parse_lines, report_hidden_files
 from tricorn.sources.tables import SCHEMAS
 
 
@@ -19,6 +19,7 @@ def event_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 def line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Parsed edge lines, from text files as they arrive under ``path``."""
+    report_hidden_files(spark, path, strict=False)
     return parse_lines(_files(spark, files_per_batch).text(path))
 
 

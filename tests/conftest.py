@@ -43,7 +43,7 @@ def no_broadcast(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set.")
 
 
 @pytest.fixture(scope="session")

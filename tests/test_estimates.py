@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
+from tests.brute_force import SmallGraph
 from tests.helpers import rows, settings
 from tricorn import Graph
-from tricorn.operators import cliques, sampling, sketches
+from tricorn.operators import cliques, rewiring, sampling, sketches
 from tricorn.sources.tables import load_table
 
 
@@ -44,10 +46,37 @@ def test_total_triangles(estimate, social, seed):
     assert lower < exact < upper < lower + 0.2 * exact
 
 
+def test_the_error_bounds_hold_over_many_seeds(social_graph, social):
+    sizes = {size: len(social.cliques(size)) for size in range(3, 9)}
+
+    def check(seed):
+        [(value, lower, upper)] = rows(sampling.approx_total_triangles(social_graph, seed=seed))
+        assert value == pytest.approx(sizes[3], rel=0.05) and lower < sizes[3] < upper
+        for size, found in rows(cliques.approx_clique_census(social_graph, seed=seed)):
+            assert found == pytest.approx(sizes[size], rel=0.15)
+
+    social_graph.prepare()
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(check, range(2, 10)))
+
+
+def test_rewired_graphs_match_a_plain_shuffle(odd_graph, odd):
+    rng, halves, drawn = random.Random(0), [node for edge in odd.edges for node in edge], []
+    for _ in range(300):
+        rng.shuffle(halves)
+        graph = SmallGraph(zip(halves[::2], halves[1::2]))
+        drawn.append((len(graph.edges), len(graph.triangles)))
+    original, *trials = rows(rewiring.triangle_significance(odd_graph, n=4))
+    totals = np.array(trials)[:, 1:3]
+    assert (abs(totals.mean(axis=0) - np.mean(drawn, axis=0)) < 2 * np.std(drawn, axis=0)).all()
+    z_score = (len(odd.triangles) - totals[:, 1].mean()) / totals[:, 1].std(ddof=1)
+    assert original == (0, len(odd.edges), len(odd.triangles), pytest.approx(z_score))
+
+
 def test_total_triangles_draws_the_same_wedges_without_broadcasts(spark, social_graph):
-    expected = rows(sampling.approx_total_triangles(social_graph, min_closed=1_000))
+    expected = rows(sampling.approx_total_triangles(social_graph, relative_error=0.1))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert rows(sampling.approx_total_triangles(social_graph, min_closed=1_000)) == expected
+        assert rows(sampling.approx_total_triangles(social_graph, relative_error=0.1)) == expected
 
 
 def test_a_lone_triangle_among_many_wedges_is_not_missed(spark):
@@ -78,9 +107,9 @@ def test_sampled_triangles_are_real_and_fair(estimate, social):
         assert abs(drawn[node] / 1000 - triangles / len(social.triangles)) < 0.08
 
 
-def test_clique_census_under_a_tight_budget(estimate, social):
+def test_clique_census_from_few_draws(estimate, social):
     exact = {size: len(social.cliques(size)) for size in range(4, 9)}
-    found = dict(estimate(cliques.approx_clique_census, budget=2_000))
+    found = dict(estimate(cliques.approx_clique_census, error=0.45))
     assert found != exact and found == pytest.approx(exact, rel=0.15)
 
 

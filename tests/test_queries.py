@@ -6,6 +6,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.helpers import assert_matches_sql, plan_of, rows, settings
 from tricorn.queries import catalog
@@ -18,6 +19,33 @@ STATEMENTS = {
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The result columns that are not BIGINT, by type.
+COLUMNS = {
+    "array<bigint>": "apexes members neighbors",
+    "array<float>": "embedding",
+    "array<struct<v:bigint,w:bigint>>": "rim",
+    "boolean": "already_friends held_out is_clean is_forward is_new two_way",
+    "date": "event_date",
+    "decimal": "node_sets",
+    "double": """
+        adamic_adar assortativity closed_share clustering cohesion density effective_size
+        estimate expected_edges fake_score higher_clustering jaccard lower_bound mean_clustering
+        network_constraint outlier_score overlap probability score share_at_least similarity
+        transitivity upper_bound z_score
+    """,
+    "int": "clique_size new_edges picked_by place role trial",
+    "string": """
+        closing_band edge_set event_type file_name handle home_area kind label_set node_order
+        opening_band outcome rel_type shape table_name verdict
+    """,
+    "timestamp": "event_time first_time hour_start joined_at last_time",
+}
+TYPES = {column: kind for kind, columns in COLUMNS.items() for column in columns.split()}
+OWN_TYPES = {
+    ("structural_clusters", "role"): "string",
+}
+ROW_COUNTS = {"sample_triangles": 1_000, "approx_clique_census": 5, "triangle_significance": 11}
+
 # What the queries without SQL return for empty tables, where that is not simply no rows.
 ZERO_REPORTS = {
     "approx_clique_census": [(size, 0.0) for size in range(4, 9)],
@@ -59,6 +87,15 @@ class TestGeneratedTables:
         assert_matches_sql(result, folder, STATEMENTS[name])
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_returns_rows_of_its_types(self, results, name):
+        result, _ = results[name].result()
+        assert result.num_rows == ROW_COUNTS.get(name, result.num_rows) > 0
+        fields = from_arrow_schema(result.schema)
+        assert {f.name: f.dataType.simpleString() for f in fields} == {
+            f.name: OWN_TYPES.get((name, f.name)) or TYPES.get(f.name, "bigint") for f in fields
+        }
+
 
 class TestOddRowsWithoutBroadcasts:
     SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tricorn.operators import cliques, sampling, sketches
+from tricorn.operators import cliques, rewiring, sampling, sketches
 from tricorn.sources.tables import friendship_graph, load_table
 
 
@@ -41,3 +41,8 @@ def approx_hub_degrees(spark: SparkSession, folder: str) -> DataFrame:
 def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each node's number of friends and friends of friends."""
     return sketches.approx_two_hop_reach(friendship_graph(spark, folder))
+
+
+def triangle_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Test whether the graph has more triangles than ten rewired graphs with its degrees."""
+    return rewiring.triangle_significance(friendship_graph(spark, folder), n=10)

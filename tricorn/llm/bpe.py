@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import base64
 import os
+import weakref
 from array import array
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 import regex
@@ -90,8 +92,11 @@ class Codec:
         self._ranks = ranks
         self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
         self._split, self._restart = regex.compile(SPLIT_PATTERN), regex.compile(RESTART_PATTERN)
-        self._pieces, self._subtrees = _Memo(self._piece), _Memo(self._subtree)
-        self._merged = _Memo(self._merge)
+        # A strong reference back would keep each finished task's memos in the reused worker.
+        self._pieces, self._subtrees, self._merged = (
+            _Memo(partial(method, weakref.proxy(self)))
+            for method in (Codec._piece, Codec._subtree, Codec._merge)
+        )
 
     def __reduce__(self):
         return Codec, (self._ranks,)

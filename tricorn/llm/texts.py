@@ -57,6 +57,8 @@ def with_computed(
                 results = kernel(*(array[part] for array in arrays))
                 typed = [pa.array(result, field.type) for result, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+        # The worker outlives the task, and would otherwise keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that a later filter on a result does not run the kernel a second time.
     function, name = F.arrow_udf(compute, schema).asNondeterministic(), fresh_name()

@@ -59,13 +59,16 @@ def test_subgraph_nodes_carry_whole_graph_degrees(spark, edge_folder, tmp_path):
 
 def test_both_exports_take_a_format(spark, edge_folder, tmp_path):
     main(["export-graph", str(edge_folder), str(tmp_path / "all"), "--format", "csv"], spark)
-    assert rows(read_export(spark, str(tmp_path / "all"), "csv")[0]) == [(1, 2), (2, 2), (3, 1)]
+    nodes, links = read_export(spark, str(tmp_path / "all"), "csv")
+    assert rows(nodes) == [(1, 2), (2, 2), (3, 1)]
+    assert rows(links) == [(*pair, "FriendsWith") for pair in ((1, 2), (1, 3), (2, 3))]
     main(["export-subgraphs", str(edge_folder), str(tmp_path / "one"), "--format", "json"], spark)
     assert spark.read.json(str(tmp_path / "one/relationships")).count() == 3
 
 
 def test_bulk_files_keep_every_value(spark, tmp_path):
-    handles = [None, "", " a ", '"', '""', 'a,"b"\\', "\\n", "a\nb", "a\r\nb", "\r", "\t", "\0", "#友"]
+    handles = [None, "", " a ", '"', '""', 'a,"b"\\', "\\n", "a\nb", "a\r\nb"]
+    handles += ["\r", "\t", "\0", "#友"]
     accounts = [(i, text, text, START - 7**i * 999_983) for i, text in enumerate(handles[:12])]
     accounts += [(12, handles[12], None, None)]
     graph = graph_of(spark, [(i, 99) for i in range(13)])

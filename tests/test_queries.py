@@ -26,7 +26,7 @@ COLUMNS = {
     "array<struct<v:bigint,w:bigint>>": "rim",
     "boolean": "already_friends held_out is_clean is_forward is_new two_way",
     "date": "event_date",
-    "decimal": "node_sets",
+    "decimal(38,0)": "node_sets",
     "double": """
         adamic_adar assortativity closed_share clustering cohesion density effective_size
         estimate expected_edges fake_score higher_clustering jaccard lower_bound mean_clustering
@@ -54,6 +54,7 @@ ZERO_REPORTS = {
         (shape, 0) for shape in ("clique", "cycle", "diamond", "path", "star", "tailed_triangle")
     ],
     "stream_approx_triangles": [(0.0,)],
+    "triangle_significance": [(trial, 0, 0, None) for trial in range(11)],
 }
 
 

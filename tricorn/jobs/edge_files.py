@@ -56,7 +56,7 @@ def export_graph(
     edges = edge_files.read_edge_list(spark, path, quarantine=f"{folder}/quarantine")
     write_nodes(edges, f"{folder}/nodes", format, **OPTIONS)
     # Written last: a complete relationship table marks a complete export.
-    write_relationships(edges, f"{folder}/relationships", format, **OPTIONS)
+    write_relationships(edges, f"{folder}/relationships", format=format, **OPTIONS)
     return folder
 
 

@@ -59,7 +59,8 @@ def near_copy_groups(
     links = _tile_pairs(distinct, radius, shard_fingerprints).mapInArrow(
         partial(_compare_tiles, radius), "src BIGINT, dst BIGINT"
     )
-    roots = connected_components(links).select("id AS fingerprint", "root")
+    # Stored first, since two Python steps in one task would double the executors' workers.
+    roots = connected_components(materialize(links).df).select("id AS fingerprint", "root")
     placed = distinct.derive(
         lookup(distinct, roots, "fingerprint", "left", no_hot_keys).selectExpr(
             "fingerprint", "first_id", "coalesce(root, fingerprint) AS root"

@@ -57,8 +57,7 @@ def with_computed(
                 results = kernel(*(array[part] for array in arrays))
                 typed = [pa.array(result, field.type) for result, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
-        # The worker outlives the task, and would otherwise keep what Arrow has freed.
-        pa.default_memory_pool().release_unused()
+        _return_freed_memory()
 
     # Marked so that a later filter on a result does not run the kernel a second time.
     function, name = F.arrow_udf(compute, schema).asNondeterministic(), fresh_name()
@@ -66,6 +65,12 @@ def with_computed(
     return computed.withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and would hold on to freed memory while the JVM needs it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_sizes(values: pa.Array) -> np.ndarray:
     """The length of each string in bytes, 0 for null."""
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)

@@ -23,14 +23,14 @@ def component_roots(links: Stored) -> Stored:
         near = aggregate(arcs.df, ["src"], root=f"min_by(dst, xxhash64({len(steps)}, dst))")
         offers = lookup(arcs, links.derive(near.toDF("dst", "root"), growth=2), "dst")
         names = aggregate(offers, ["src"], root=f"min_by(root, xxhash64({len(steps)}, root))")
-        steps.append(materialize(names.toDF("id", "root").coalesce(tasks)))
+        steps.append(materialize(names.toDF("id", "root").repartition(tasks)))
         for end in ("src", "dst"):
             links = links.derive(lookup(links, steps[-1].keyed_as("id", end), end))
-        links = materialize(simple_edges(links.df, "src_root", "dst_root").coalesce(tasks))
+        links = materialize(simple_edges(links.df, "src_root", "dst_root").repartition(tasks))
 
     roots = steps.pop()
     for step in reversed(steps):
         renamed = lookup(step, roots.select("id AS root", "root AS final"), "root", "left")
         renamed = renamed.selectExpr("id", "coalesce(final, root) AS root")
-        roots = materialize(renamed.coalesce(tasks))
+        roots = materialize(renamed.repartition(tasks))
     return roots

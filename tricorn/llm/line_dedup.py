@@ -140,7 +140,9 @@ def _candidates(forms: Stored, radius: int) -> Stored:
     is_near = f"a.form != b.form AND bit_count(a.simhash ^ b.simhash) <= {radius}"
     found = materialize(having_partner(placed, "bucket", is_near))
     located = lookup(found, forms.select("form", "first"), "form", hot=no_hot_keys)
-    return materialize(located.distinct().coalesce(task_count(forms.df.sparkSession, found.rows)))
+    # Not coalesced: a task would keep the hash join of every partition it reads until it ends.
+    tasks = task_count(forms.df.sparkSession, found.rows)
+    return materialize(located.distinct().repartition(tasks))
 
 
 def _texts(corpus: DataFrame, candidates: Stored) -> Stored:
@@ -167,13 +169,13 @@ def _groups(candidates: Stored, texts: Stored, radius: int, min_similarity: floa
         pairs = propose(members).where(near).selectExpr(ends).distinct().selectExpr(
             "ends[0].form AS a", "ends[1].form AS b", "ends[0].root AS src", "ends[1].root AS dst"
         )
-        if not (pairs := materialize(pairs.coalesce(tasks))).rows:
+        if not (pairs := materialize(pairs.repartition(tasks))).rows:
             continue
         if (links := materialize(_similar(pairs, texts, min_similarity, tasks))).rows:
             roots = component_roots(links).select("id AS root", "root AS merged")
             moved = lookup(members, roots, "root", "left")
             kept = [*candidates.df.columns, "coalesce(merged, root) AS root"]
-            members = materialize(moved.selectExpr(*kept).coalesce(tasks))
+            members = materialize(moved.selectExpr(*kept).repartition(tasks))
     return members
 
 
@@ -189,7 +191,7 @@ def _bridges(one_per: list[str], members: Stored) -> DataFrame:
     sizes = aggregate(members.df, ["bucket", "root"], n="count(*)")
     buckets = aggregate(sizes, ["bucket"], largest="max_by(root, struct(n, root))", n="count(*)")
     mixed = lookup(members, members.derive(buckets.where("n > 1")), "bucket").drop("first", "n")
-    mixed = materialize(mixed.coalesce(task_count(mixed.sparkSession, members.rows)))
+    mixed = materialize(mixed.repartition(task_count(mixed.sparkSession, members.rows)))
     others = aggregate(mixed.df, ["bucket", *one_per], other="min(struct(form, simhash, root))")
     return match(mixed.where("root != largest"), others.select("bucket", "other"), "bucket")
 

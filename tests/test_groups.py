@@ -121,6 +121,16 @@ def test_a_cascade_of_any_length_runs_to_its_end(spark, no_broadcast):
     assert rows(found) == [(*edge, 2) for edge in clique]
 
 
+def test_a_cascade_over_ten_blocks_takes_far_fewer_steps_than_it_has_nodes(spark):
+    tube = [(node, node + step) for node in range(400) for step in (1, 5, 6)]
+    clique = list(combinations(range(-4, 0), 2))
+    graph = graph_of(spark, tube + clique)
+    with patch.object(levels, "_block_views", wraps=levels._block_views) as steps:
+        found = peeling.k_truss(graph, 4, cascade_steps=1, cells_per_block=230)
+    assert rows(found) == [(*edge, 2) for edge in clique]
+    assert 2 < steps.call_count < 40
+
+
 def test_densest_subgraph(social_graph, social):
     found = rows(peeling.triangle_densest_subgraph(social_graph))
     members = {row[0] for row in found}

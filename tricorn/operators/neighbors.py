@@ -14,6 +14,7 @@ from tricorn.operators.cleaning import both_directions
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import fits_broadcast, hot_keys, lookup, match, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
+from tricorn.sources.versioned import touched_by
 
 
 def common_neighbors(pairs: Stored, edges: DataFrame, degrees: Stored | None = None) -> DataFrame:
@@ -27,10 +28,7 @@ def common_neighbors(pairs: Stored, edges: DataFrame, degrees: Stored | None = N
     if degrees is None:
         ends = lookup(arcs.selectExpr("src AS id"), _ends(pairs), "id", "left_semi")
         degrees = materialize(aggregate(ends, ["id"], degree="count(*)"))
-    ranked = _with_degrees(pairs.df, pairs, degrees).selectExpr(
-        f"IF({IS_FORWARD}, src, dst) AS low", f"IF({IS_FORWARD}, dst, src) AS high"
-    )
-    paths = match(pairs.derive(ranked), arcs.toDF("low", "w"), "low").where("w != high")
+    paths = match(_by_degree(pairs, degrees), arcs.toDF("low", "w"), "low").where("w != high")
     tests = materialize(paths.selectExpr(*ordered_pair("high", "w"), "low", "high"))
     return match(tests, edges.select(*PAIR), PAIR).selectExpr(
         *ordered_pair("low", "high"), "IF(high = src, dst, src) AS w"
@@ -69,6 +67,40 @@ def mutual_friends(
     return _measure_once(rows, one, other, measure)
 
 
+class NeighborIndex:
+    """A fixed graph's degrees and arcs, sorted by node, for many small sets of pairs.
+
+    Sorting costs more than one call of ``mutual_friends``. After that, each call reads only the
+    Parquet pages around its own nodes. A hub's arcs are sorted too, and span many files.
+    """
+
+    def __init__(self, graph: Graph):
+        self._nodes = materialize(graph.nodes.df.sort("id")).df
+        self._arcs = materialize(graph.arcs().select(*PAIR).sort(*PAIR)).df
+
+    def mutual_friends(self, rows: DataFrame, one: str = "src", other: str = "dst") -> DataFrame:
+        """Add ``mutual_friends`` and ``already_friends`` to each row with two different ids."""
+        return _measure_once(rows, one, other, self._count_mutual)
+
+    def _count_mutual(self, pairs: Stored) -> DataFrame:
+        ends = _ends(pairs)
+        nodes = self._nodes.where(touched_by(ends, "id"))
+        degrees = ends.derive(lookup(nodes, ends, "id", "left_semi", no_hot_keys))
+        starts = materialize(_by_degree(pairs, degrees).df).select("low AS src", "high")
+        listed = match(starts, self._arcs.where(touched_by(starts, "src")), "src")
+        # Each friend of the lower end is a mutual one if it has an arc to the higher end.
+        asked = materialize(listed.selectExpr("src AS low", "dst AS src", "high AS dst"))
+        nearby = self._arcs.where(touched_by(asked, "src") & touched_by(asked, "dst"))
+        pair = ordered_pair("low", "high")
+        shared = match(asked, nearby, PAIR).selectExpr("low", "src AS w", "dst AS high")
+        joined = asked.df.where("src = dst").selectExpr("low", "dst AS high")
+        evidence = stack_rows(
+            pairs.df, shared.selectExpr(*pair, "w"), joined.selectExpr(*pair, "true AS joined")
+        )
+        counts = {"already_friends": "count(joined) > 0", "mutual_friends": "count(w)"}
+        return aggregate(evidence, PAIR, **counts)
+
+
 def pair_scores(graph: Graph, rows: DataFrame, one: str = "src", other: str = "dst") -> DataFrame:
     """Add link-prediction measures to each row with two different ids.
 
@@ -129,6 +161,12 @@ def _degrees_of_ends(graph: Graph, pairs: Stored) -> Stored:
     return materialize(lookup(graph.nodes.df, ends, "id", "left_semi", no_hot_keys))
 
 
+def _by_degree(pairs: Stored, degrees: Stored) -> Stored:
+    """The ends of each pair as ``low, high``, in degree order."""
+    ends = f"IF({IS_FORWARD}, src, dst) AS low", f"IF({IS_FORWARD}, dst, src) AS high"
+    return pairs.derive(_with_degrees(pairs.df, pairs, degrees).selectExpr(*ends))
+
+
 def _with_degrees(rows: DataFrame, pairs: Stored, degrees: Stored) -> DataFrame:
     """Add both degrees, 0 for an id without edges, to rows that correspond to the pairs."""
     for end in PAIR:

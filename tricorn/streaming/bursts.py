@@ -24,8 +24,9 @@ class FriendingBursts:
     """
 
     def __init__(self, graph: Graph, path: str, gap_minutes: int = 10, min_targets: int = 10):
-        graph.prepare()
-        self.graph, self.gap, self.min_targets = graph, gap_minutes * MINUTE, min_targets
+        # Sorted once, so that a batch reads only the pages that hold its targets' lists.
+        self.lists = materialize(graph.adjacency.df.selectExpr("id AS dst", "higher").sort("dst"))
+        self.gap, self.min_targets = gap_minutes * MINUTE, min_targets
         add = "src BIGINT, dst BIGINT, event_time TIMESTAMP, batch BIGINT"
         run = """src BIGINT, first_time TIMESTAMP, last_time TIMESTAMP,
                  targets BIGINT, linked_pairs BIGINT"""
@@ -95,7 +96,7 @@ class FriendingBursts:
 
     def _links_among(self, targets: Stored) -> DataFrame:
         """Edges between two targets of a run, each found from its lower end in degree order."""
-        lists = self.graph.adjacency.df.selectExpr("id AS dst", "higher")
+        lists = self.lists.df.where(touched_by(targets, "dst"))
         reached = match(targets, lists, "dst").selectExpr(*RUN, "explode(higher) AS dst")
         counted = aggregate(reached, [*RUN, "dst"], links="count(*)")
         return lookup(counted, targets, [*RUN, "dst"], "left_semi", no_hot_keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tricorn.functions.numbers import HOUR, period
 from tricorn.graph import Graph
 from tricorn.operators.changes import added_friendships, counted_events
-from tricorn.operators.neighbors import mutual_friends
+from tricorn.operators.neighbors import NeighborIndex
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
@@ -19,8 +19,7 @@ class MutualFriends:
     """Appends each added friendship to ``labelled``, with its mutual friends in a fixed graph."""
 
     def __init__(self, graph: Graph, path: str):
-        graph.prepare(adjacency=False)
-        self.graph = graph
+        self.index = NeighborIndex(graph)
         schema = """event_id BIGINT, src BIGINT, dst BIGINT,
                     mutual_friends BIGINT, already_friends BOOLEAN"""
         self.labelled = VersionedTable(graph.spark, f"{path}/labelled", schema, order=["event_id"])
@@ -29,7 +28,7 @@ class MutualFriends:
         """Label the additions that no earlier batch delivered."""
         adds = added_friendships(events).select("event_id", "src", "dst")
         fresh = _unseen(adds, self.labelled, ["event_id"], batch)
-        self.labelled.append(mutual_friends(self.graph, fresh.df), batch)
+        self.labelled.append(self.index.mutual_friends(fresh.df), batch)
 
 
 class MissingReverseEdges:

@@ -41,6 +41,28 @@ def test_a_large_clique_less_a_few_edges(spark):
     assert_rows(found, [(sorted(set(range(400)) - {*out}), 397) for out in product(*missing)])
 
 
+def test_a_long_clique_search_is_shared_by_many_tasks(spark, monkeypatch):
+    passes = []
+
+    def recording(searched, **stats):
+        passes.append(materialize(searched, **stats))
+        return passes[-1]
+
+    monkeypatch.setattr(cliques, "materialize", recording)
+    # Every choice of one node from each trio is a maximal clique, and three apexes have them all.
+    trios = [range(first, first + 3) for first in range(0, 24, 3)]
+    graph = graph_of(spark, [(a, b) for a, b in combinations(range(24), 2) if a // 3 != b // 3])
+    found = cliques.maximal_cliques(graph, steps_per_search=200)
+    assert_rows(found, [(list(members), 8) for members in product(*trios)])
+    files = passes[1].df.where("apex = 0").select("_metadata.file_name")
+    assert files.distinct().count() > 2
+
+
+def test_cliques_do_not_depend_on_where_searches_are_cut(odd_graph):
+    whole = rows(cliques.maximal_cliques(odd_graph))
+    assert whole and rows(cliques.maximal_cliques(odd_graph, steps_per_search=1)) == whole
+
+
 def test_two_hubs_with_a_million_common_friends_give_one_sorted_row(spark):
     fans = spark.range(-1, 1_000_000).selectExpr("id AS src", "explode(array(-1L, -2L)) AS dst")
     found = closing_edges(Graph.from_rows(fans))

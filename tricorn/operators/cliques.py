@@ -8,21 +8,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tricorn.functions.numbers import ratio, uniform
 from tricorn.functions.pairs import after
 from tricorn.graph import Graph
-from tricorn.operators.kernels import rim_cliques
+from tricorn.operators.kernels import SEARCH_SCHEMA, resume_searches, search_rims
 from tricorn.operators.sampling import CONFIDENCE_Z
 from tricorn.operators.triangles import CLOSERS, fans, triangles
 from tricorn.plans.rows import aggregate, stack_rows, with_every
-from tricorn.plans.skew import lookup
+from tricorn.plans.skew import lookup, task_count
 from tricorn.plans.storage import Stored, materialize
 
 # An allowance for how far a list's cliques vary around its promise, relative to their mean.
 VARIANCE_PER_STEP = 8
+STEPS_PER_SEARCH = 200_000
 
 
 def clique_census(graph: Graph, k: int = 6) -> DataFrame:
@@ -87,19 +90,23 @@ def four_cliques_by_node(graph: Graph) -> DataFrame:
     return counts.where("triangles > 0").selectExpr("*", f"{extended} AS higher_clustering")
 
 
-def maximal_cliques(graph: Graph) -> DataFrame:
+def maximal_cliques(graph: Graph, steps_per_search: int = STEPS_PER_SEARCH) -> DataFrame:
     """``members, clique_size`` of each clique of three or more that no node can join.
 
     Each apex searches only the edges within its own adjacency list, whose length the degree
     order bounds. That gives the cliques that no *higher* node can join. If a lower node can, the
     highest such node reports the same clique as the rest of one of its own. Dropping those needs
     no search among the lower neighbours, of which a hub has too many.
+
+    A search that is not done after ``steps_per_search`` branches hands its open ones to many
+    tasks, and so on until none is left. That number changes only how the work is spread.
     """
+    if steps_per_search < 1:
+        raise ValueError("A search takes at least one step.")
     # One row per rim node, so that no row is longer than an adjacency list.
     rims = fans(graph).selectExpr("apex", "v", f"explode(array({CLOSERS})) AS closers")
     rims = rims.where("size(closers) > 0").repartition(graph.tasks(rows_per_edge=8), "apex")
-    rims = rims.sortWithinPartitions("apex")
-    found = rims.mapInArrow(rim_cliques, "apex BIGINT, rest ARRAY<BIGINT>")
+    found = _rim_cliques(rims.sortWithinPartitions("apex", "v"), steps_per_search)
     claims = found.selectExpr(
         "stack(2, sort_array(array_append(rest, apex)), true, rest, false) AS (members, maximal)"
     ).where("size(members) >= 3")
@@ -107,6 +114,21 @@ def maximal_cliques(graph: Graph) -> DataFrame:
     return verdicts.where("maximal").selectExpr("members", "size(members) AS clique_size")
 
 
+def _rim_cliques(rims: DataFrame, steps: int) -> DataFrame:
+    """``apex, rest`` for each maximal clique of each rim."""
+    work, kernel, found = rims, search_rims, []
+    schema = from_arrow_schema(SEARCH_SCHEMA)
+    while True:
+        searched = work.mapInArrow(partial(kernel, steps=steps), schema)
+        results = materialize(searched, shares="count(rim)")
+        found.append(results.df.where("rest IS NOT NULL").select("apex", "rest"))
+        if not results.stats["shares"]:
+            return stack_rows(*found)
+        tasks = task_count(rims.sparkSession, steps * results.stats["shares"])
+        work = results.df.where("rim IS NOT NULL").repartition(tasks, "apex", "branches")
+        kernel = resume_searches
+
+
 def _grow(graph: Graph, cliques: DataFrame, member: str) -> DataFrame:
     """Add each candidate but the last as the column ``member``, and narrow the candidates.
 

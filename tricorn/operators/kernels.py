@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby, islice
+from itertools import batched, chain, count, groupby
 
 import numpy as np
 import pandas as pd
@@ -16,25 +16,62 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_BATCH_ROWS = 10_000
+SHARES_PER_SEARCH = 16
+# A row is either a clique, as the ``rest`` beside its apex, or a share of an unfinished search.
+SEARCH_SCHEMA = pa.schema(
+    {
+        "apex": pa.int64(),
+        "rest": pa.list_(pa.int64()),
+        "rim": pa.list_(pa.int64()),
+        "near": pa.list_(pa.binary()),
+        "branches": pa.list_(pa.binary()),
+    }
+)
 
+# Sets of rim nodes as bits: a clique, the options to extend it, and those that were tried already.
+Branch = tuple[int, int, int]
 
-def rim_cliques(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows ``apex, v, closers``, sorted by apex, into one ``rest`` per maximal clique.
+
+def search_rims(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
+    """Search rows ``apex, v, closers``, sorted by apex, for up to ``steps`` branches per apex.
 
     A rim is never held as edges, only as one bit per pair of its nodes.
     """
-    schema = pa.schema([("apex", pa.int64()), ("rest", pa.list_(pa.int64()))])
-    rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
-    found = (
-        (apex, clique)
-        for apex, rim in groupby(rows, key=lambda row: row[0])
-        for clique in _maximal_cliques(*_bitsets(rim))
-    )
-    while chunk := list(islice(found, OUTPUT_BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-
-def _bitsets(rim: Iterable[tuple]) -> tuple[list[int], dict[int, int]]:
+
+    def results() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
+        for apex, lists in groupby(rows, key=lambda row: row[0]):
+            rim, near = _bitsets(lists)
+            yield from _search(apex, rim, near, [(0, (1 << len(rim)) - 1, 0)], steps)
+
+    return _as_batches(results())
+
+
+def resume_searches(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
+    """Take each share of an unfinished search up to ``steps`` branches further."""
+
+    def results() -> Iterator[dict]:
+        for share in chain.from_iterable(batch.to_pylist() for batch in batches):
+            near = list(map(int.from_bytes, share["near"]))
+            pending = list(batched(map(int.from_bytes, share["branches"]), 3))
+            yield from _search(share["apex"], share["rim"], near, pending, steps)
+
+    return _as_batches(results())
+
+
+def _as_batches(results: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """A share holds a whole rim, so it is sent on at once."""
+    held = []
+    for row in results:
+        held.append(row)
+        if len(held) == OUTPUT_BATCH_ROWS or "rim" in row:
+            yield pa.RecordBatch.from_pylist(held, SEARCH_SCHEMA)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_pylist(held, SEARCH_SCHEMA)
+
+
+def _bitsets(rim: Iterable[tuple]) -> tuple[list[int], list[int]]:
     """The ids of a rim's nodes, and by their places in that list their neighbours as bits."""
     place, near = defaultdict(count().__next__), defaultdict(int)
     for _, v, closers in rim:
@@ -42,13 +79,16 @@ def _bitsets(rim: Iterable[tuple]) -> tuple[list[int], dict[int, int]]:
         near[place[v]] |= sum(1 << other for other in others)
         for other in others:
             near[other] |= own
-    return list(place), near
+    return list(place), [near[node] for node in place.values()]
 
 
-def _maximal_cliques(ids: list[int], near: dict[int, int]) -> Iterator[list[int]]:
-    """Bron-Kerbosch search with pivoting."""
-    pending = [(0, (1 << len(ids)) - 1, 0)]
-    while pending:
+def _search(
+    apex: int, rim: list[int], near: list[int], pending: list[Branch], steps: int
+) -> Iterator[dict]:
+    """Bron-Kerbosch search with pivoting. Branches left after ``steps`` are dealt into shares."""
+    for _ in range(steps):
+        if not pending:
+            return
         clique, options, tried = pending.pop()
         # An option that is joined to all others is in every clique from here on.
         for node in _members(options):
@@ -57,12 +97,19 @@ def _maximal_cliques(ids: list[int], near: dict[int, int]) -> Iterator[list[int]
                 options, tried = options & near[node], tried & near[node]
         if not options:
             if not tried:
-                yield sorted(ids[node] for node in _members(clique))
+                yield {"apex": apex, "rest": sorted(rim[node] for node in _members(clique))}
             continue
         covered = max((options & near[p] for p in _members(options | tried)), key=int.bit_count)
         for node in _members(options & ~covered):
             pending.append((clique | 1 << node, options & near[node], tried & near[node]))
             options, tried = options ^ 1 << node, tried | 1 << node
+    for share in range(min(SHARES_PER_SEARCH, len(pending))):
+        branches = chain.from_iterable(pending[share::SHARES_PER_SEARCH])
+        yield {"apex": apex, "rim": rim, "near": _packed(near), "branches": _packed(branches)}
+
+
+def _packed(sets: Iterable[int]) -> list[bytes]:
+    return [bits.to_bytes((bits.bit_length() + 7) // 8) for bits in sets]
 
 
 def _members(bits: int) -> Iterator[int]:

@@ -1,4 +1,4 @@
-"""A small batch must read a small part of a large fixed graph."""
+"""A small batch must read a small part of a large graph."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tricorn import Graph
 from tricorn.operators.neighbors import NeighborIndex, mutual_friends
 from tricorn.streaming.bursts import FriendingBursts
 from tricorn.streaming.monitors import MutualFriends
+from tricorn.streaming.triangles import NewTriangles, RunningTotals
 
 NODES = 200_000
 HUB = -1
@@ -71,6 +72,39 @@ def test_bursts_read_only_the_lists_of_their_targets(spark, fan, tmp_path):
     assert rows(job.flagged.read().select("src", "targets", "linked_pairs")) == [(7, 10, 9)]
 
 
+def test_running_totals_read_only_the_pages_of_the_batch(spark, fan, tmp_path):
+    job = RunningTotals(spark, str(tmp_path))
+    with settings(spark, SMALL_PAGES):
+        job.start(fan.edges.df)
+    events = additions(spark, [(5_000, 5_002), (HUB, NODES)])
+    assert 0 < rows_read(spark, lambda: job.apply(events, 1)) < fan.edges.rows / 10
+    assert rows(job.totals.read()) == [(2 * NODES + 2, NODES + 2, 3)]
+
+
+def test_new_triangles_read_only_the_pages_of_the_batch(spark, fan, tmp_path):
+    job = NewTriangles(spark, str(tmp_path))
+    with settings(spark, SMALL_PAGES):
+        job.start(fan.edges.df)
+    events = additions(spark, [(5_000, 5_002), (HUB, NODES)])
+    assert 0 < rows_read(spark, lambda: job.apply(events, 1)) < fan.edges.rows / 10
+    assert rows(job.triangles.read()) == [
+        (HUB, 5_000, 5_002, 1),
+        (HUB, NODES - 1, NODES, 1),
+        (5_000, 5_001, 5_002, 1),
+    ]
+
+
+def test_an_edge_that_returns_counts_once_across_a_compaction(spark, tmp_path):
+    job = RunningTotals(spark, str(tmp_path))
+    job.index.arcs.compact_every = job.index.degrees.compact_every = 3
+    job.start(table(spark, "friendships", [(1, 2), (1, 3), (2, 3), (2, 4)]))
+    feed = [("remove", (1, 2), (3, 0, -1)), ("add", (1, 2), (4, 1, 0)), ("add", (1, 4), (5, 2, 1))]
+    for batch, (kind, pair, totals) in enumerate(feed, 1):
+        event = additions(spark, [pair]).drop("event_id", "event_type")
+        job.apply(event.selectExpr("*", f"{batch}L AS event_id", f"'{kind}' AS event_type"), batch)
+        assert rows(job.totals.read()) == [totals]
+
+
 def test_the_index_agrees_with_a_scan(spark, odd_graph, odd, no_broadcast):
     by_degree = sorted(odd.near, key=odd.degree)
     ids = [*by_degree[:8], *by_degree[-12:], 10**15, None]

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tricorn.functions.pairs import PAIR, SIDES
 from tricorn.graph import Graph
 from tricorn.operators.changes import ignored_events, latest_changes, triangle_changes
-from tricorn.operators.cleaning import simple_edges
+from tricorn.operators.cleaning import both_directions, simple_edges
+from tricorn.operators.neighbors import paths_between
 from tricorn.operators.triangles import triangles
 from tricorn.plans.rows import aggregate
 from tricorn.plans.skew import lookup, no_hot_keys
@@ -20,6 +21,38 @@ from tricorn.sources.tables import SCHEMAS
 from tricorn.sources.versioned import VersionedTable
 
 
+class ArcIndex:
+    """Every edge that a graph ever had, sorted by each of its ends, and their number per node.
+
+    It lets a small batch find its triangles without scanning the graph.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.arcs = VersionedTable(spark, f"{path}/arcs", "src BIGINT, dst BIGINT", PAIR)
+        self.degrees = VersionedTable(spark, f"{path}/degrees", "id BIGINT, degree BIGINT", ["id"])
+
+    def start(self, edges: DataFrame) -> None:
+        """Index distinct ``src < dst``, unless that was done before."""
+        arcs = both_directions(edges.select(*PAIR))
+        self.arcs.replace(arcs, 0)
+        self.degrees.replace(aggregate(arcs.selectExpr("src AS id"), ["id"], degree="count(*)"), 0)
+
+    def triangle_changes(self, flips: Stored, batch: int) -> DataFrame:
+        """Take in the changes ``src, dst, change``, and return the triangles through them.
+
+        Removed edges stay in the index, so a triangle may have one among its unchanged sides. An
+        edge that was added more than once may repeat its triangles.
+        """
+        arcs = both_directions(flips.df.select(*PAIR, "change"))
+        ends = flips.derive(arcs.selectExpr("src AS id", "bigint(change > 0) AS degree"), growth=2)
+        known = self.degrees.rows_for(ends.derive(ends.df.select("id").distinct()), before=batch)
+        degrees = materialize(aggregate(known.unionByName(ends.df), ["id"], degree="sum(degree)"))
+        self.degrees.upsert(degrees.df, batch)
+        self.arcs.upsert(arcs.where("change > 0"), batch)
+        paths = paths_between(flips.select(*PAIR), self.arcs.written_keys(batch + 1), degrees)
+        return triangle_changes(flips, paths.where("w IS NOT NULL"))
+
+
 class EdgeTable:
     """The current edges, each with the event that decided it.
 
@@ -63,14 +96,14 @@ class EdgeTable:
             )
         )
 
-    def triangle_changes(self, decisions: Stored, batch: int) -> DataFrame:
+    def triangle_changes(self, decisions: Stored, index: ArcIndex, batch: int) -> DataFrame:
         """The triangles ``a < b < c`` that the decisions add (``change`` 1) or remove (-1).
 
-        The search runs over every pair that was ever written, which needs no merge of the
-        table's versions. Only the sides of the triangles it finds are then looked up.
+        The search runs over the table's ``index``, which needs no merge of versions. Only the
+        sides of the triangles it finds are then looked up.
         """
         flips = decisions.where("change != 0")
-        found = triangle_changes(self.pairs.written_keys(before=batch), flips).distinct()
+        found = index.triangle_changes(flips, batch).distinct()
         sides = materialize(found.selectExpr("*", SIDES))
         asked = sides.derive(sides.df.select(*PAIR).distinct())
         absent = self.pairs.rows_for(asked, before=batch).where("NOT present")
@@ -107,21 +140,22 @@ class NodeTriangles:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = EdgeTable(spark, f"{path}/edges")
+        self.index = ArcIndex(spark, f"{path}/index")
         self.totals = VersionedTable(spark, f"{path}/totals", "id BIGINT, triangles BIGINT", ["id"])
 
     def start(self, rows: DataFrame) -> None:
         """Count the graph of raw edge rows in full, once."""
-        if self.totals.has(0):
-            return
-        graph = Graph.from_rows(rows)
-        self.table.start(graph.edges.df)
-        members = triangles(graph).selectExpr("explode(array(apex, v, w)) AS id")
-        self.totals.replace(aggregate(members, ["id"], triangles="count(*)"), 0)
+        if not self.totals.has(0):
+            graph = Graph.from_rows(rows)
+            self.table.start(graph.edges.df)
+            members = triangles(graph).selectExpr("explode(array(apex, v, w)) AS id")
+            self.totals.replace(aggregate(members, ["id"], triangles="count(*)"), 0)
+        self.index.start(self.table.edges())
 
     def apply(self, events: DataFrame, batch: int) -> DataFrame:
         """Update the nodes that gain or lose a triangle, and return what changed for each."""
         decisions = self.table.decide(events, batch)
-        changes = self.table.triangle_changes(decisions, batch)
+        changes = self.table.triangle_changes(decisions, self.index, batch)
         moved = materialize(
             aggregate(
                 changes.selectExpr("explode(array(a, b, c)) AS id", "change"),

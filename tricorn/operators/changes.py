@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricorn.functions.pairs import ordered_pair, ordered_triple
-from tricorn.operators.neighbors import triangles_through
+from tricorn.operators.neighbors import label_sides
 from tricorn.plans.rows import aggregate
 from tricorn.plans.storage import Stored
 
@@ -49,15 +49,13 @@ def latest_changes(events: DataFrame, *within: str) -> DataFrame:
     return latest.select("src", "dst", *within, "change.*")
 
 
-def triangle_changes(edges: DataFrame, flips: Stored) -> DataFrame:
+def triangle_changes(flips: Stored, shared: DataFrame) -> DataFrame:
     """The triangles ``a < b < c`` that a graph gains (``change`` 1) or loses (-1).
 
-    ``edges`` is the graph before, and ``flips`` its real changes as ``src, dst, change``.
-    The work grows with the neighbourhoods of the changed edges, not with the graph's triangles.
+    ``flips`` holds its real changes as ``src, dst, change``, and ``shared`` their common neighbours
+    ``w`` over the edges from before and after. The work grows with these, not with the graph.
     """
-    added = flips.df.where("change > 0").select("src", "dst")
-    either = edges.select("src", "dst").unionByName(added)
-    found = triangles_through(flips.select("src", "dst", "change AS label"), either)
+    found = label_sides(flips.select("src", "dst", "change AS label"), shared)
     # With one side added and another removed, the triangle exists neither before nor after.
     real = found.where("least(src_dst, src_w, dst_w) = greatest(src_dst, src_w, dst_w)")
     return real.selectExpr(*ordered_triple("src", "dst", "w"), "src_dst AS change")

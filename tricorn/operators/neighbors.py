@@ -35,13 +35,33 @@ def common_neighbors(pairs: Stored, edges: DataFrame, degrees: Stored | None = N
     )
 
 
+def paths_between(pairs: Stored, arcs: DataFrame, degrees: Stored) -> DataFrame:
+    """``src, dst, w`` for each common neighbour of a pair, and with a null ``w`` for its own edge.
+
+    ``arcs`` holds each edge in both directions, sorted. Only the pages around each pair's end of
+    lower degree and around that end's neighbours are read.
+    """
+    starts = materialize(_by_degree(pairs, degrees).df).select("low AS src", "high")
+    listed = match(starts, arcs.where(touched_by(starts, "src")), "src")
+    # Each friend of the lower end is a mutual one if it has an arc to the higher end.
+    asked = materialize(listed.selectExpr("src AS low", "dst AS src", "high AS dst"))
+    shared = match(asked, arcs.where(touched_by(asked, *PAIR)), PAIR)
+    paths = shared.unionByName(asked.df.where("src = dst"))
+    paths = paths.selectExpr("low", "dst AS high", "nullif(src, dst) AS w")
+    return paths.selectExpr(*ordered_pair("low", "high"), "w")
+
+
 def triangles_through(marked: Stored, edges: DataFrame) -> DataFrame:
     """Each triangle of ``edges`` that has a marked side, once.
 
     ``marked`` is a subset of the edges as ``src, dst, label``. The result has the corners
     ``src, dst, w`` and the labels ``src_dst, src_w, dst_w``, null for an unmarked side.
     """
-    found = common_neighbors(marked, edges)
+    return label_sides(marked, common_neighbors(marked, edges))
+
+
+def label_sides(marked: Stored, found: DataFrame) -> DataFrame:
+    """The result of ``triangles_through``, given the common neighbours of the marked edges."""
     if not fits_broadcast(marked):
         found = materialize(found).df
     labelled = found
@@ -86,18 +106,9 @@ class NeighborIndex:
         ends = _ends(pairs)
         nodes = self._nodes.where(touched_by(ends, "id"))
         degrees = ends.derive(lookup(nodes, ends, "id", "left_semi", no_hot_keys))
-        starts = materialize(_by_degree(pairs, degrees).df).select("low AS src", "high")
-        listed = match(starts, self._arcs.where(touched_by(starts, "src")), "src")
-        # Each friend of the lower end is a mutual one if it has an arc to the higher end.
-        asked = materialize(listed.selectExpr("src AS low", "dst AS src", "high AS dst"))
-        nearby = self._arcs.where(touched_by(asked, "src") & touched_by(asked, "dst"))
-        pair = ordered_pair("low", "high")
-        shared = match(asked, nearby, PAIR).selectExpr("low", "src AS w", "dst AS high")
-        joined = asked.df.where("src = dst").selectExpr("low", "dst AS high")
-        evidence = stack_rows(
-            pairs.df, shared.selectExpr(*pair, "w"), joined.selectExpr(*pair, "true AS joined")
-        )
-        counts = {"already_friends": "count(joined) > 0", "mutual_friends": "count(w)"}
+        paths = paths_between(pairs, self._arcs, degrees)
+        evidence = stack_rows(pairs.df, paths.selectExpr("*", "w IS NULL AS joined"))
+        counts = {"already_friends": "count_if(joined) > 0", "mutual_friends": "count(w)"}
         return aggregate(evidence, PAIR, **counts)
 
 

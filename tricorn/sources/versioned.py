@@ -28,19 +28,26 @@ MAX_LISTED_VALUES = 10_000
 MARKS = [T.StructField("_version", T.LongType()), T.StructField("_deleted", T.BooleanType())]
 
 
-def touched_by(batch: Stored, column: str) -> Column:
-    """A filter of a few ranges that hold all of a batch's values of an integer column.
+def touched_by(batch: Stored, *columns: str) -> Column:
+    """A filter of a few ranges for each integer column, which hold all of a batch's values.
 
-    On a table sorted by that column, Parquet then skips the pages in the gaps. The ranges leave
+    On a table sorted by these columns, Parquet then skips the pages in the gaps. The ranges leave
     out the widest gaps; a batch of very many values gets one from its least to its greatest.
     """
     if batch.rows > MAX_LISTED_VALUES:
-        return F.col(column).between(*batch.df.select(F.min(column), F.max(column)).first())
-    values = sorted({value for (value,) in batch.df.select(column).dropna().collect()})
+        summary, most = "array_compact(array(min({0}), max({0})))", 1
+        listed = batch.df.selectExpr(*map(summary.format, columns)).first()
+    else:
+        seen, most = batch.df.select(*columns).collect(), MAX_RANGES
+        listed = [sorted({row[column] for row in seen} - {None}) for column in columns]
+    return F.expr(" AND ".join(_in_ranges(*named, most) for named in zip(columns, listed)))
+
+
+def _in_ranges(column: str, values: list[int], most: int) -> str:
     gaps = sorted(range(1, len(values)), key=lambda i: values[i - 1] - values[i])
-    cuts = [0, *sorted(gaps[: MAX_RANGES - 1]), len(values)] if values else []
+    cuts = [0, *sorted(gaps[: most - 1]), len(values)] if values else []
     ranges = [f"{column} BETWEEN {values[i]}L AND {values[j - 1]}L" for i, j in pairwise(cuts)]
-    return F.expr(" OR ".join(ranges) or "false")
+    return f"({' OR '.join(ranges) or 'false'})"
 
 
 class _Commit(NamedTuple):
@@ -115,8 +122,8 @@ class VersionedTable:
     def rows_for(self, wanted: Stored, before: int | None = None) -> DataFrame:
         """The rows with one of the ``wanted`` distinct keys. Only their pages are read."""
         written, keys = self._scan(self._commits(before)), wanted.select(*self.key)
-        if isinstance(self._fields[self.key[0]].dataType, T.IntegralType):
-            written = written.where(touched_by(keys, self.key[0]))
+        if numbers := [k for k in self.key if isinstance(self._fields[k].dataType, T.IntegralType)]:
+            written = written.where(touched_by(keys, *numbers))
         return self._newest(lookup(written, keys, self.key, "left_semi", no_hot_keys))
 
     def written_keys(self, before: int | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tricorn.functions.numbers import uniform
 from tricorn.functions.pairs import PAIR, SIDES, ordered_pair
 from tricorn.graph import Graph
-from tricorn.jobs.live_graph import EdgeTable
-from tricorn.operators.changes import added_friendships, triangle_changes
+from tricorn.jobs.live_graph import ArcIndex, EdgeTable
+from tricorn.operators.changes import added_friendships
 from tricorn.operators.cleaning import simple_edges
 from tricorn.operators.triangles import labelled_triangles, total_triangles
 from tricorn.plans.rows import aggregate, stack_rows
@@ -18,28 +18,32 @@ from tricorn.sources.versioned import VersionedTable, touched_by
 
 
 class RunningTotals:
-    """The exact ``totals`` of edges and triangles, published anew after each batch."""
+    """The exact ``totals`` of edges and triangles, published anew after each batch.
+
+    ``triangle_change`` is the difference from the starting graph.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = EdgeTable(spark, f"{path}/edges")
+        self.index = ArcIndex(spark, f"{path}/index")
         schema = "edges BIGINT, triangles BIGINT, triangle_change BIGINT"
         self.totals = VersionedTable(spark, f"{path}/totals", schema)
 
     def start(self, rows: DataFrame) -> None:
         """Count the graph of raw edge rows in full, unless that was done before."""
-        if self.totals.has(0):
-            return
-        graph = Graph.from_rows(rows)
-        self.table.start(graph.edges.df)
-        first = total_triangles(graph).selectExpr(
-            "*", f"{graph.edges.rows}L AS edges", "0 AS triangle_change"
-        )
-        self.totals.replace(first, 0)
+        if not self.totals.has(0):
+            graph = Graph.from_rows(rows)
+            self.table.start(graph.edges.df)
+            first = total_triangles(graph).selectExpr(
+                "*", f"{graph.edges.rows}L AS edges", "0 AS triangle_change"
+            )
+            self.totals.replace(first, 0)
+        self.index.start(self.table.edges())
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Move the totals by the edges that the batch changes and the triangles through them."""
         decisions = self.table.decide(events, batch)
-        changes = self.table.triangle_changes(decisions, batch)
+        changes = self.table.triangle_changes(decisions, self.index, batch)
         parts = stack_rows(
             self.totals.read(before=batch),
             decisions.df.selectExpr("change AS edges"),
@@ -55,22 +59,25 @@ class NewTriangles:
 
     def __init__(self, spark: SparkSession, path: str):
         self.edges = VersionedTable(spark, f"{path}/edges", "src BIGINT, dst BIGINT", order=PAIR)
+        self.index = ArcIndex(spark, f"{path}/index")
         schema = "a BIGINT, b BIGINT, c BIGINT, new_edges INT"
         self.triangles = VersionedTable(spark, f"{path}/triangles", schema)
 
     def start(self, rows: DataFrame) -> None:
         """Begin with the graph of raw edge rows, whose own triangles are not reported."""
         self.edges.replace(simple_edges(rows), 0)
+        self.index.start(self.edges.read())
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Add the batch's friendships; ``new_edges`` counts sides that the start lacked."""
         known = self.edges.read(before=batch)
         added = materialize(simple_edges(added_friendships(events)))
-        repeats = match(added, known.where(touched_by(added, "src")), PAIR)
+        repeats = match(added, known.where(touched_by(added, *PAIR)), PAIR)
         fresh = materialize(added.df.join(repeats, PAIR, "left_anti"))
-        closed = triangle_changes(known, fresh.select(*PAIR, "1 AS change")).drop("change")
+        flips = fresh.select(*PAIR, "1 AS change")
+        closed = self.index.triangle_changes(flips, batch).drop("change")
         sides = materialize(closed.selectExpr("*", SIDES))
-        at_start = self.edges.read(before=1).where(touched_by(sides, "src"))
+        at_start = self.edges.read(before=1).where(touched_by(sides, *PAIR))
         old_sides = match(sides, at_start, PAIR).selectExpr("*", "true AS old")
         both = stack_rows(sides.df, old_sides)
         self.triangles.append(aggregate(both, closed.columns, new_edges="3 - count(old)"), batch)

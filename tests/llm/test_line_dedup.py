@@ -5,18 +5,18 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations, pairwise
 from unittest.mock import patch
 
 import duckdb
 import pytest
 import regex
-import xxhash
 
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, smallest_reachable, with_clashes, words
 from tricorn.llm import line_dedup
 from tricorn.llm.contraction import component_roots
-from tricorn.llm.line_dedup import dedup_lines, pigeonhole_masks
+from tricorn.llm.line_dedup import dedup_lines, seed_widths
 from tricorn.plans.storage import materialize
 
 
@@ -24,13 +24,12 @@ def normal(line: str) -> str:
     return " ".join(regex.findall(r"\p{Alphabetic}+", line.lower()))
 
 
-def simhash(form: str) -> int:
-    found, hashes = form.encode().split(), []
-    for word, following in zip(found, [*found[1:], None]):
-        alone = xxhash.xxh64_intdigest(word, 42)
-        paired = len(word) < line_dedup.CONTENT_WORD_BYTES and following
-        hashes.append(xxhash.xxh64_intdigest(following, alone) if paired else alone)
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+def is_similar(a: str, b: str) -> bool:
+    allowed = max(len(a), len(b)) // 5
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    ((edits,),) = duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchall()
+    return edits <= allowed
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -38,14 +37,10 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in sorted(row for row in rows if None not in row):
         for place, line in enumerate(text.split("\n")):
             places.setdefault(normal(line), (doc_id, place))
-    forms = {first: (form, simhash(form)) for form, first in places.items() if form}
+    forms = {first: form for form, first in places.items() if form}
 
     def linked(one: tuple, other: tuple) -> bool:
-        (a, a_bits), (b, b_bits) = forms[one], forms[other]
-        if (a_bits ^ b_bits).bit_count() > 3:
-            return False
-        (edits,) = duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()
-        return 5 * edits <= max(len(a), len(b))
+        return is_similar(forms[one], forms[other])
 
     keeper, results = smallest_reachable(forms, linked), []
     for doc_id, text in rows:
@@ -85,7 +80,7 @@ def test_groups_equal_those_of_all_pairs(spark, no_broadcast):
             at = rng.randrange(length)
             drifting[at] += "x"
             lines += [" ".join(drifting), " ".join([*base[:at], *words(rng, 1), *base[at + 1 :]])]
-    # The same words in another order have the same fingerprint, but are no near copy.
+    # The same words in another order share many n-grams, but are no near copy.
     bag = [word + "kalom" for word in words(rng, 40)]
     for order in (bag, bag[::-1], sorted(bag)):
         lines += [" ".join(order), " ".join([order[1], order[0], *order[2:]])]
@@ -114,13 +109,38 @@ def test_a_large_group_costs_about_one_test_per_member(spark):
     assert sum(tested) < 5 * len(rows)
 
 
-@pytest.mark.parametrize("forms", [1, 10**6, 10**9, 10**12])
-def test_near_fingerprints_share_a_key_at_every_size(forms):
-    rng, masks = random.Random(0), pigeonhole_masks(forms, 3)
-    for _ in range(2_000):
-        flipped = sum(1 << bit for bit in rng.sample(range(64), 3))
-        assert any(not mask & flipped for mask in masks)
-    assert all(forms / 2 ** mask.bit_count() <= 4 * line_dedup.FORMS_PER_BUCKET for mask in masks)
+def test_copies_are_found_down_to_the_least_similarity(spark):
+    rng, pairs = random.Random(2), []
+    # The corrupted copies are made up for the test.
+    for length in (5, 10, 24, 25, 49, 50, 100, 200, 400, 1_000):
+        for _ in range(30):
+            line, edits = "".join(rng.choices("abcdefghijklmnopqrstuvwxy", k=length)), length // 5
+            at, typos = rng.randrange(length - edits), set(rng.sample(range(length), edits))
+            copies = {
+                "replaced": line[:at] + "z" * edits + line[at + edits :],
+                "cut": line[:at] + line[at + edits :],
+                "typos": "".join("z" if i in typos else sign for i, sign in enumerate(line)),
+                "too far": line[:at] + "z" * (edits + 1) + line[at + edits + 1 :],
+            }
+            for kind, copy in copies.items():
+                # Each pair gets its own letters, so that only its own link can remove the copy.
+                own = dict(zip(range(ord("a"), ord("z") + 1), rng.sample(range(0x4E00, 0x9000), 26)))
+                pairs.append((kind, length, f"{line}\n{copy}".translate(own)))
+    found = deduplicated(spark, [(i, text) for i, (*_, text) in enumerate(pairs)])
+    assert {gone for *_, gone in found} == {(), (1,)}
+    stayed = [pairs[i] for i, _, gone in found if not gone]
+    kinds = Counter(kind for kind, *_ in stayed)
+    assert (kinds["replaced"], kinds["cut"], kinds["too far"]) == (0, 0, 300)
+    assert kinds["typos"] <= 0.05 * 300
+    assert all(length >= 25 for kind, length, _ in stayed if kind == "typos")
+
+
+@pytest.mark.parametrize("percent", [70, 80, 90, 100])
+def test_no_edits_can_touch_every_seed_of_a_short_form(percent):
+    for least, most, width in seed_widths(percent / 100):
+        for length in range(least, min(most + 1, line_dedup.CERTAIN_LENGTH)):
+            for edited in combinations(range(1, length + 1), length * (100 - percent) // 100):
+                assert any(b - a > width for a, b in pairwise([-1, *edited, length + 2]))
 
 
 def test_components_of_a_long_path_and_a_star(spark):

@@ -1,19 +1,20 @@
 """Removing lines that repeat an earlier line exactly or nearly, in SQL alone.
 
 A line's normal form is its runs of letters in lower case, so numbers, punctuation and spacing do
-not count. Two forms are linked if their SimHash fingerprints differ in few bits and their edit
-similarity is high. Of each connected group, only the first occurrence in the corpus stays.
+not count. Two forms are linked if their edit similarity is high. Of each connected group, only the
+first occurrence in the corpus stays.
 
-Candidates meet by the pigeonhole principle: cut into radius + k blocks, near fingerprints agree
-in at least k. Text is fetched only for forms that have a candidate, and a pair is tested only
-while nothing connects it yet, so a large group costs about one test per member.
+Candidates meet by the pigeonhole principle: d edits leave d + 1 stretches of a form untouched, so
+similar forms share a character n-gram, a seed, at about the same place. Each form has many seeds,
+and one in common is enough. A pair is tested only while nothing connects it yet, so a large group
+costs about one test per member.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
-from itertools import combinations, count
+from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,37 +25,42 @@ from tricorn.plans.rows import aggregate
 from tricorn.plans.skew import having_partner, lookup, match, no_hot_keys, task_count
 from tricorn.plans.storage import Stored, materialize
 
-BITS = 64
 LETTERS = r"\p{IsAlphabetic}+"
-# A shorter word is too common to be a feature alone, and is hashed together with the next.
-CONTENT_WORD_BYTES = 5
-# So many hashes can be added up in four-bit counters without touching the sign bit.
-WORDS_PER_ROW = 7
-BOTH_HALVES = 2**32 + 1
-# Keys get enough bits that about so many unrelated forms share one at most.
-FORMS_PER_BUCKET = 64
+# The least length of each class. A pair meets by the seeds of its longer form's class.
+LENGTH_CLASSES = (1, 10, 25, 50, 100, 200, 400)
+# Below this length, seeds are so narrow that no similar pair can lack one.
+CERTAIN_LENGTH = 25
+# Above it, the chance that the most edits allowed, placed at random, leave no seed untouched.
+MISS_CHANCE = 0.03
+# A form with more n-grams takes those with the least hashes, as a similar form will.
+SEEDS_PER_FORM = 64
 # Edit distances are tried against these limits first, since the cost grows with the limit.
 EDIT_LIMITS = (12, 48, 192, 768, 3072, 12288)
+MEMBER = "struct(form, root, size, low, high)"
 
 
-def dedup_lines(docs: DataFrame, radius: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Each row with its repeated lines cut from ``text``, and their places as ``removed_lines``.
 
-    Lines end at line feeds and are numbered from 0. Forms are linked if their fingerprints differ
-    in at most ``radius`` bits, and their edit distance is at most 1 - ``min_similarity`` of the
-    longer. The occurrence with the smallest id and place stays, even within one document.
+    Lines end at line feeds and are numbered from 0. Forms are linked if their edit distance is at
+    most 1 - ``min_similarity`` of the longer. The occurrence with the smallest id and place stays,
+    even within one document. No link is ever false, but from 25 characters on a pair can be missed
+    if its edits are so many, and so evenly spread, that they touch every seed.
 
     Lines without a letter always stay, and a null text stays null. No row is dropped, though its
     text may become empty. Rows with one id are edited alike; a row without an id is left alone.
     """
     corpus = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    lines = materialize(line_fingerprints(corpus))
+    lines = materialize(line_forms(corpus))
     first = "min(struct(doc_id, place))"
-    forms = materialize(aggregate(lines.df, ["form", "simhash"], first=first, uses="count(*)"))
+    forms = materialize(aggregate(lines.df, ["form"], first=first, uses="count(*)"))
     keepers = forms.df.where("uses > 1").select("form", "first")
-    if (candidates := _candidates(forms, radius)).rows:
-        groups = _groups(candidates, _texts(corpus, candidates), radius, min_similarity)
-        leaders = groups.derive(aggregate(groups.df, ["root"], first="min(first)"))
+    texts = _texts(corpus, forms)
+    if (candidates := _candidates(texts, min_similarity)).rows:
+        roots = _groups(candidates, texts, min_similarity)
+        groups = materialize(lookup(forms.select("form", "first"), roots, "form", hot=no_hot_keys))
+        totals = aggregate(groups.df, ["root"], first="min(first)", n="count(*)")
+        leaders = groups.derive(totals.where("n > 1").drop("n"))
         led = lookup(groups.select("form", "root"), leaders, "root").drop("root")
         keepers = aggregate(keepers.unionByName(led), ["form"], first="min(first)")
     repeats = lookup(lines, materialize(keepers), "form").where("struct(doc_id, place) != first")
@@ -75,133 +81,175 @@ def dedup_lines(docs: DataFrame, radius: int = 3, min_similarity: float = 0.8) -
     return lookup(docs, lists, "doc_id", "left", no_hot_keys).withColumns(edits).drop(name)
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, place, form, simhash`` for each line with a letter; ``form`` is a 64-bit hash.
-
-    To keep the bit counting in generated code, each row takes a few words and adds their hashes
-    up in narrow counters, many to a number.
-    """
+def line_forms(docs: DataFrame) -> DataFrame:
+    """``doc_id, place, form`` for each line with a letter; ``form`` is a 64-bit hash."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     split = lines.select("doc_id", "place", _words(F.col("line")).alias("words"))
-    starts = f"IF(size(words) > 0, sequence(0, size(words) - 1, {WORDS_PER_ROW}), NULL)"
-    line = ["doc_id", "place", "form"]
-    rows = split.selectExpr("*", "xxhash64(words) AS form").selectExpr("*", f"explode({starts}) i")
-
-    def feature(word: str, following: str) -> str:
-        context = f"IF(octet_length({word}) < {CONTENT_WORD_BYTES}, {following}, NULL)"
-        return f"IF({word} IS NULL, 0L, xxhash64({word}, {context}))"
-
-    slots = range(WORDS_PER_ROW)
-    hashes = rows.selectExpr(
-        *line,
-        f"least({WORDS_PER_ROW}, size(words) - i) AS n",
-        *(f"{feature(f'get(words, i + {k})', f'get(words, i + {k + 1})')} AS h{k}" for k in slots),
-    )
-    every_fourth = f"{0x1111111111111111}L"
-    narrow = [
-        " + ".join(f"(shiftrightunsigned(h{k}, {bit}) & {every_fourth})" for k in slots)
-        for bit in range(4)
+    # A filter would be pushed below the split into words, and repeat it.
+    form = "explode(IF(size(words) > 0, array(xxhash64(words)), NULL)) AS form"
+    return split.selectExpr("doc_id", "place", form)
+
+
+@cache
+def seed_widths(min_similarity: float) -> list[tuple[int, int, int]]:
+    """For each class its least and greatest length, and how many characters its seeds have."""
+
+    def widest(length: int) -> int:
+        edits = int((1 - min_similarity) * length + 1e-9)
+        # The marks at both ends of a form are never edited.
+        intact = length + 2 - edits
+        width = math.ceil(intact / (edits + 1))
+        while length >= CERTAIN_LENGTH and _miss_chance(intact, edits, width + 1) <= MISS_CHANCE:
+            width += 1
+        return width
+
+    return [
+        (least, end - 1, min(map(widest, range(least, min(end, least + CERTAIN_LENGTH)))))
+        for least, end in pairwise([*LENGTH_CLASSES, 2**31])
     ]
-    counters = hashes.selectExpr(*line, "n", *(f"{sql} AS c{i}" for i, sql in enumerate(narrow)))
-    # Each sum counts one bit of the lower half, and above it the same bit of the upper half.
-    sums = {
-        f"v{bit}": f"sum(shiftrightunsigned(c{bit % 4}, {bit - bit % 4}) & {15 * BOTH_HALVES}L)"
-        for bit in range(32)
-    }
-    # Adding this bias carries into bit 30 of each half exactly if it holds a majority.
-    bias = f"({2**30 - 1} - shiftright(sum(n), 1)) * {BOTH_HALVES}L"
-    majorities = [
-        f"shiftleft(shiftright(v{bit} + bias, 30) & {BOTH_HALVES}L, {bit})" for bit in range(32)
-    ]
-    totals = aggregate(counters, line, bias=bias, **sums)
-    return totals.selectExpr(*line, f"{' | '.join(majorities)} AS simhash")
 
 
-def pigeonhole_masks(forms: int, radius: int) -> list[int]:
-    """Bit masks such that fingerprints within the radius agree under at least one."""
-    needed = math.log2(max(forms / FORMS_PER_BUCKET, 1))
-    agreeing = next(k for k in count(1) if BITS * k / (radius + k) >= needed)
-    blocks = radius + agreeing
-    masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    return [sum(chosen) for chosen in combinations(masks, agreeing)]
+def _miss_chance(intact: int, edits: int, width: int) -> float:
+    """About how often random edits leave no stretch of this width, or none that is a seed."""
+    all_narrower = sum(
+        (-1) ** wide * math.comb(edits + 1, wide) * math.comb(intact - wide * width + edits, edits)
+        for wide in range(intact // width + 1)
+    )
+    untouched = (intact / (intact + edits)) ** width
+    unchosen = (1 - untouched) ** SEEDS_PER_FORM
+    return all_narrower / math.comb(intact + edits, edits) + unchosen
 
 
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(LETTERS), 0)
 
 
-def _candidates(forms: Stored, radius: int) -> Stored:
-    """``bucket, form, simhash, first`` for each form in each bucket where it has a near one."""
-    keys = [
-        f"xxhash64({table}, simhash & {mask - (mask >> 63 << 64)}L)"
-        for table, mask in enumerate(pigeonhole_masks(forms.rows, radius))
-    ]
-    placed = forms.df.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "form", "simhash")
-    is_near = f"a.form != b.form AND bit_count(a.simhash ^ b.simhash) <= {radius}"
-    found = materialize(having_partner(placed, "bucket", is_near))
-    located = lookup(found, forms.select("form", "first"), "form", hot=no_hot_keys)
-    # Not coalesced: a task would keep the hash join of every partition it reads until it ends.
-    tasks = task_count(forms.df.sparkSession, found.rows)
-    return materialize(located.distinct().repartition(tasks))
-
-
-def _texts(corpus: DataFrame, candidates: Stored) -> Stored:
-    """``form, text``: the normal form of each candidate, read from its first occurrence."""
-    places = candidates.df.select("form", "first.*")
-    wanted = candidates.derive(aggregate(places, ["doc_id"], at="collect_set(struct(form, place))"))
+def _allowed_edits(longer: str, min_similarity: float) -> str:
+    return f"int({1 - min_similarity}D * {longer} + 1e-9)"
+
+
+def _within_reach(a: str, b: str, min_similarity: float) -> str:
+    """SQL for whether the edits allowed can make up for the lengths before and after a seed."""
+    gaps = f"abs({a}.size - {b}.size), {a}.low - {b}.high, {b}.low - {a}.high"
+    return f"greatest({gaps}) <= {_allowed_edits(f'greatest({a}.size, {b}.size)', min_similarity)}"
+
+
+def _texts(corpus: DataFrame, forms: Stored) -> Stored:
+    """``form, text``: each normal form, read from its first occurrence."""
+    places = forms.df.select("form", "first.*")
+    wanted = forms.derive(aggregate(places, ["doc_id"], at="collect_set(struct(form, place))"))
     found = lookup(corpus, wanted, "doc_id", hot=no_hot_keys)
     lines = found.select("at", F.split("text", "\n").alias("lines")).select("lines", F.inline("at"))
     text = F.concat_ws(" ", _words(F.get("lines", "place"))).alias("text")
-    return materialize(lines.select("form", text).dropDuplicates(["form"]))
+    tasks = task_count(corpus.sparkSession, SEEDS_PER_FORM * forms.rows)
+    dealt = lines.select("form", text).repartition(tasks, "form")
+    return materialize(dealt.dropDuplicates(["form"]))
 
 
-def _groups(candidates: Stored, texts: Stored, radius: int, min_similarity: float) -> Stored:
-    """The candidates, each with the ``root`` of its connected group.
+def _seeds(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """``bucket, form, size, low, high`` for each seed of each form, which has ``size`` characters.
+
+    ``low`` and ``high`` are the seed's first and last place, in half characters from the middle.
+    A form also has the seeds of each higher class in which it could have a partner.
+    """
+    classes = ", ".join(
+        f"named_struct('shortest', {least}, 'longest', {most}, 'width', {width})"
+        for least, most, width in seed_widths(min_similarity)
+    )
+    reach = f"c.shortest - {_allowed_edits('c.shortest', min_similarity)}"
+    # With four bytes to each character, an n-gram is cut without scanning the text before it.
+    marked = "encode(concat('^', text, '$'), 'UTF-32') AS marked"
+    classed = texts.selectExpr("form", "length(text) AS size", marked).selectExpr(
+        "*", f"inline(filter(array({classes}), c -> size BETWEEN {reach} AND c.longest))"
+    )
+    gram = "xxhash64(shortest, substring(whole, 4 * i + 1, 4 * width))"
+    grams = f"transform(sequence(0, greatest(size + 2 - width, 0)), i -> {gram})"
+    # Named in the inner lambda, the column would be copied once for each n-gram.
+    bound = f"transform(array(marked), whole -> {grams})[0] AS grams"
+    hashed = classed.selectExpr("form", "size", bound)
+    least = f"slice(array_distinct(sort_array(grams)), 1, {SEEDS_PER_FORM})"
+    both_ways = hashed.selectExpr("*", "reverse(grams) AS backwards")
+    return both_ways.selectExpr("*", f"explode({least}) AS bucket").selectExpr(
+        "bucket",
+        "form",
+        "size",
+        "int(2 * array_position(grams, bucket) - size) AS low",
+        "int(2 * (size(grams) + 1 - array_position(backwards, bucket)) - size) AS high",
+    )
+
+
+def _candidates(texts: Stored, min_similarity: float) -> Stored:
+    """The seeds that another form has within reach."""
+    seeds = materialize(_seeds(texts.df, min_similarity))
+    is_near = f"a.form != b.form AND {_within_reach('a', 'b', min_similarity)}"
+    tasks = task_count(texts.df.sparkSession, seeds.rows)
+    found = having_partner(seeds.df, "bucket", is_near).repartition(tasks, "form")
+    candidates = materialize(found.distinct())
+    seeds.release()
+    return candidates
+
+
+def _groups(candidates: Stored, texts: Stored, min_similarity: float) -> Stored:
+    """``form, root`` for each candidate, where ``root`` names its connected group.
 
     Each of three rounds tests more of the pairs that are still in different groups, and the last
-    tests them all, so no link is missed.
+    tests them all, so no link between candidates is missed.
     """
-    tasks = task_count(texts.df.sparkSession, 10 * candidates.rows)
-    members = candidates.select("*", "form AS root")
-    for propose in (_stars, partial(_bridges, ["root", "simhash"]), partial(_bridges, ["form"])):
-        near = f"root != other.root AND bit_count(simhash ^ other.simhash) <= {radius}"
-        ends = "sort_array(array(struct(form, root), struct(other.form, other.root))) AS ends"
-        pairs = propose(members).where(near).selectExpr(ends).distinct().selectExpr(
+    spark = texts.df.sparkSession
+    tasks = task_count(spark, candidates.rows)
+    roots = materialize(candidates.df.selectExpr("form", "form AS root").distinct())
+    near = f"own.root != other.root AND {_within_reach('own', 'other', min_similarity)}"
+    ends = "sort_array(array(struct(own.form, own.root), struct(other.form, other.root))) AS ends"
+    tested: list[Stored] = []
+    for propose in (_likeliest, _stars, _bridges):
+        members = candidates.derive(lookup(candidates, roots, "form", hot=no_hot_keys), growth=2)
+        pairs = propose(members, near).selectExpr(ends).distinct().selectExpr(
             "ends[0].form AS a", "ends[1].form AS b", "ends[0].root AS src", "ends[1].root AS dst"
         )
+        for earlier in tested:
+            pairs = lookup(pairs, earlier, ["a", "b"], "left_anti", no_hot_keys)
         if not (pairs := materialize(pairs.repartition(tasks))).rows:
             continue
-        if (links := materialize(_similar(pairs, texts, min_similarity, tasks))).rows:
-            roots = component_roots(links).select("id AS root", "root AS merged")
-            moved = lookup(members, roots, "root", "left")
-            kept = [*candidates.df.columns, "coalesce(merged, root) AS root"]
-            members = materialize(moved.selectExpr(*kept).repartition(tasks))
-    return members
+        tested.append(pairs.select("a", "b"))
+        similar = _similar(pairs, texts, min_similarity, task_count(spark, 20 * pairs.rows))
+        if (links := materialize(similar)).rows:
+            merged = component_roots(links).select("id AS root", "root AS merged")
+            moved = lookup(roots, merged, "root", "left")
+            moved = moved.selectExpr("form", "coalesce(merged, root) AS root")
+            roots = materialize(moved.repartition(tasks))
+    return roots
+
+
+def _likeliest(members: Stored, near: str) -> DataFrame:
+    """Pair each form, as ``own``, with the ``other`` that leads the most of its buckets."""
+    key = ["own.form AS form", "own.root AS root", "struct(other.form, other.root) AS other"]
+    votes = _stars(members, near).selectExpr(*key).groupBy("form", "root", "other").count()
+    best = aggregate(votes, ["form", "root"], other="max_by(other, struct(count, other))")
+    return best.selectExpr("struct(form, root) AS own", "other")
 
 
-def _stars(members: Stored) -> DataFrame:
-    """Pair each member with one ``other`` of its bucket, which has the commonest fingerprint."""
-    cells = aggregate(members.df, ["bucket", "simhash"], n="count(*)", form="min(form)")
-    pivot = "max_by(struct(form, simhash, form AS root), struct(n, form))"
-    return lookup(members, members.derive(aggregate(cells, ["bucket"], other=pivot)), "bucket")
+def _stars(members: Stored, near: str) -> DataFrame:
+    """Pair each member, as ``own``, with the ``other`` that leads its bucket."""
+    leaders = members.derive(aggregate(members.df, ["bucket"], other=f"min({MEMBER})"))
+    return lookup(members, leaders, "bucket").selectExpr(f"{MEMBER} AS own", "other").where(near)
 
 
-def _bridges(one_per: list[str], members: Stored) -> DataFrame:
-    """Pair the members outside their bucket's largest group with one ``other`` per key there."""
+def _bridges(members: Stored, near: str) -> DataFrame:
+    """Pair each member outside its bucket's largest group, as ``own``, with every ``other``."""
     sizes = aggregate(members.df, ["bucket", "root"], n="count(*)")
     buckets = aggregate(sizes, ["bucket"], largest="max_by(root, struct(n, root))", n="count(*)")
-    mixed = lookup(members, members.derive(buckets.where("n > 1")), "bucket").drop("first", "n")
+    mixed = lookup(members, members.derive(buckets.where("n > 1")), "bucket").drop("n")
     mixed = materialize(mixed.repartition(task_count(mixed.sparkSession, members.rows)))
-    others = aggregate(mixed.df, ["bucket", *one_per], other="min(struct(form, simhash, root))")
-    return match(mixed.where("root != largest"), others.select("bucket", "other"), "bucket")
+    outside = mixed.where("root != largest").select("bucket", "largest", f"{MEMBER} AS own")
+    met = match(outside, mixed.df.selectExpr("bucket", f"{MEMBER} AS other"), "bucket")
+    return met.where(f"(own.form < other.form OR other.root = largest) AND {near}")
 
 
 def _similar(pairs: Stored, texts: Stored, min_similarity: float, tasks: int) -> DataFrame:
     """``src, dst`` of the pairs whose forms ``a`` and ``b`` are similar enough."""
     for end in "ab":
         pairs = pairs.derive(lookup(pairs, texts.keyed_as("form", end), end))
-    longer = "greatest(length(a_text), length(b_text))"
-    allowed = f"int({1 - min_similarity}D * {longer} + 1e-9)"
+    allowed = _allowed_edits("greatest(length(a_text), length(b_text))", min_similarity)
     limits = [*(f"least({limit}, {allowed})" for limit in EDIT_LIMITS), allowed]
     tests = [
         f"({allowed} > {tried} AND levenshtein(a_text, b_text, {limit}) >= 0)"

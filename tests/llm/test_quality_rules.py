@@ -66,6 +66,24 @@ def test_outliers_are_judged_within_their_cohort(judged):
     assert all((row.distance is None) == row.base_failed for row in result)
 
 
+def test_either_kind_of_repetition_alone_can_reject_a_text(spark):
+    rng = random.Random(1)
+    passage = " ".join(words(rng, 70))
+    # The repetitive texts are made up for the test. Shuffled menus repeat few three-word windows.
+    menu = words(rng, 20)
+    texts = [
+        "\n".join([" ".join(words(rng, 150)), *rng.sample(menu * 6, 120)]),
+        f"{passage} {prose(rng, 150)} {passage}",
+        prose(rng, 230) + "\nread more" * 90,
+        "\n".join([" ".join(menu[:9]), " ".join(words(rng, 55)), " ".join(menu[:9])]),
+        *(prose(rng, rng.randint(60, 900)) for _ in range(100)),
+    ]
+    found = sorted(apply_quality_rules(documents(spark, enumerate(texts))).collect())
+    assert not any(row.base_failed for row in found)
+    assert found[0].n_repeat_words < 0.05 * found[0].n_words and found[1].n_dup_lines == 0
+    assert [row.doc_id for row in found if not row.kept] == [0, 1, 2]
+
+
 def test_no_python_runs_on_the_executors(judged):
     assert not re.search("Python|Arrow|Pandas", judged[2])
 

@@ -21,14 +21,15 @@ BASE_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repea
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 # Each statistic, transformed to be roughly symmetric, and the least spread that ordinary prose is
-# allowed on it even in a cohort whose documents all agree.
+# allowed on it even in a cohort whose documents all agree. Repetition counts as the factor by which
+# it inflates a text, which stays small for a repeated line or two but has no upper bound.
 COORDINATES = {
     "ln(n_words)": 0.8,
     "ln(word_chars / n_words)": 0.15,
     "sqrt(n_symbols / n_words)": 0.08,
     "sqrt(n_capitals / word_chars)": 0.08,
-    "sqrt(n_dup_lines / n_lines)": 0.3,
-    "sqrt(n_repeat_words / n_words)": 0.25,
+    "ln(n_lines / (n_lines - n_dup_lines))": 0.2,
+    "ln(n_words / (n_words - n_repeat_words))": 0.1,
 }
 
 # A document's cohorts from the narrowest to the widest. Null is a value like any other.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from itertools import combinations, product
+from unittest.mock import patch
 
 import pytest
 
@@ -168,3 +169,12 @@ def test_the_friends_of_two_hubs_are_not_paired_up(spark):
         (99_999, 1, 0, 2),
         (99_999, 2, 1, 2),
     ]
+
+
+def test_the_pairs_of_long_friend_lists_are_not_shuffled(spark):
+    edges = [(centre, node) for node in range(600) for centre in (-1, -2 - node % 3)]
+    with patch.object(suggestions, "aggregate", wraps=suggestions.aggregate) as grouped:
+        found = friend_suggestions(graph_of(spark, edges), hub_degree=200)
+    (pairs,) = (call.args[0] for call in grouped.call_args_list if "joined" in call.kwargs)
+    assert pairs.count() < 15 * len(edges)
+    assert_rows(found, SmallGraph(edges).suggestions(top=5))

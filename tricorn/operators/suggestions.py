@@ -1,6 +1,7 @@
 """Exact friend suggestions by number of mutual friends, without pairing up a hub's friends.
 
-Mutual friends are of two kinds. Ordinary nodes have short friend lists, which are expanded.
+Mutual friends are of two kinds. Ordinary nodes have short friend lists, which are expanded
+within tasks, so that only the few pairs that can win are shuffled.
 Hubs are not expanded: each node carries its *signature*, the list of hubs it is joined to, and
 the mutual hubs of a pair are the overlap of two signatures.
 
@@ -15,15 +16,19 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tricorn.functions.numbers import uniform
 from tricorn.functions.pairs import ordered_pair
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
+from tricorn.operators.kernels import OWN_MARKS, likeliest_strangers
 from tricorn.plans.rows import aggregate, list_pairs, stack_rows
 from tricorn.plans.skew import first_per_group, lookup, match, no_hot_keys, task_count
 from tricorn.plans.storage import Stored, materialize
 
 MIN_HUB_DEGREE, MAX_HUB_DEGREE = 64, 4_000
 MAX_SUBSET_HUBS = 20
+# A pair is an array element, and weighs far less than a row.
+PAIRS_PER_ROW = 4
 # Most signatures hold a single hub, which is cheaper to search for than to intersect.
 MUTUAL_HUBS = """CASE WHEN src_hubs IS NULL OR dst_hubs IS NULL THEN 0
                       WHEN size(src_hubs) = 1 THEN int(array_contains(dst_hubs, src_hubs[0]))
@@ -40,20 +45,25 @@ def friend_suggestions(graph: Graph, top: int = 5, hub_degree: int | None = None
     """
     if hub_degree is None:
         hub_degree = min(max(math.isqrt(graph.edges.rows // 8), MIN_HUB_DEGREE), MAX_HUB_DEGREE)
-    arcs = graph.lookup(graph.arcs(), graph.nodes.select("id AS src", "degree"), "src")
-    from_hubs = arcs.where(f"degree > {hub_degree}").withColumnRenamed("dst", "id")
+    arcs = materialize(graph.lookup(graph.arcs(), graph.nodes.select("id AS src", "degree"), "src"))
+    from_hubs = arcs.df.where(f"degree > {hub_degree}").withColumnRenamed("dst", "id")
     signatures = materialize(
         aggregate(from_hubs, ["id"], hubs="sort_array(collect_list(struct(degree, src))).src")
     )
-    tasks = graph.tasks(rows_per_edge=64)
-    ordinary = arcs.where(f"degree BETWEEN 2 AND {hub_degree}").repartition(tasks, "src")
-    lists = aggregate(ordinary, ["src"], friends="sort_array(collect_list(dst))")
+    counted = _ordinary_shortlist(graph, arcs, top, hub_degree)
+    arcs.release()
     evidence = stack_rows(
-        list_pairs(lists.selectExpr("1 AS shared", "friends"), "friends", "src", "dst"),
+        counted.df,
         _hub_only_shortlist(graph, signatures, top, hub_degree).selectExpr(*ordered_pair()),
         graph.edges.df.selectExpr("src", "dst", "true AS joined"),
     )
-    pairs = aggregate(evidence, ["src", "dst"], shared="count(shared)", joined="bool_or(joined)")
+    # A pair that lacks its count of ordinary friends could not have won even with it.
+    pairs = aggregate(
+        evidence.repartition(graph.tasks(rows_per_edge=4), "src", "dst"),
+        ["src", "dst"],
+        shared="coalesce(max(shared), 0)",
+        joined="bool_or(joined)",
+    )
     strangers = graph.at_both_ends(pairs.where("joined IS NULL"), signatures, "left")
     # As a generator the sum is computed once, and not again for the filter.
     scored = strangers.selectExpr("src", "dst", f"explode(array(shared + {MUTUAL_HUBS})) AS mutual")
@@ -63,6 +73,62 @@ def friend_suggestions(graph: Graph, top: int = 5, hub_degree: int | None = None
     )
 
 
+def _ordinary_shortlist(graph: Graph, arcs: Stored, top: int, hub_degree: int) -> Stored:
+    """``src < dst`` and their ``shared`` ordinary friends, for all such pairs that can win.
+
+    Each ordinary node belongs to a block, which gets one copy of each list with a member in it.
+    Nodes with the same largest ordinary friend share a block, so that long lists go to few. A hub
+    is in too many lists for one block, and is paired with their members as rows.
+    """
+    is_listed = f"degree BETWEEN 2 AND {hub_degree}"
+    work = graph.nodes.df.where(is_listed).selectExpr("sum(degree * degree)").first()[0] or 0
+    blocks = task_count(graph.spark, work // PAIRS_PER_ROW)
+    anchor = f"max_by(xxhash64(src), IF({is_listed}, degree + {uniform(0, 'src')}, NULL))"
+    places = aggregate(
+        arcs.df,
+        ["dst"],
+        block=f"IF(count(*) > {hub_degree}, NULL, pmod({anchor}, {blocks}))",
+        mark=f"bit_or(IF(degree > {hub_degree}, {_hub_mark(graph)}, 0L))",
+    )
+    places = materialize(places)
+    members = graph.lookup(arcs.df.where(is_listed).select("src", "dst"), places, "dst")
+    parts = aggregate(
+        members.repartition(graph.tasks(rows_per_edge=8), "src"),
+        ["src", "block"],
+        members="collect_list(struct(dst, mark))",
+    )
+    lists = aggregate(
+        parts,
+        ["src"],
+        hubs="flatten(collect_list(IF(block IS NULL, members.dst, NULL)))",
+        members="flatten(collect_list(IF(block IS NULL, NULL, members)))",
+        blocks="flatten(collect_list(IF(block IS NULL, NULL, array_repeat(block, size(members)))))",
+    )
+    columns = ("src", "hubs", "members.dst AS friends", "members.mark AS marks", "blocks")
+    lists = materialize(lists.selectExpr(*columns))
+    copies = lists.df.where("size(friends) > 1").drop("hubs")
+    copies = copies.selectExpr("*", "explode(array_distinct(blocks)) AS block")
+    ordinary = copies.repartition(blocks, "block").groupBy("block").applyInArrow(
+        lambda block: likeliest_strangers(block, top), "src BIGINT, dst BIGINT, shared BIGINT"
+    )
+    with_hubs = lists.df.selectExpr("explode(hubs) AS src", "friends")
+    with_hubs = with_hubs.selectExpr("src", "explode(friends) AS dst")
+    of_hubs = list_pairs(lists.df.selectExpr("sort_array(hubs) AS hubs"), "hubs", "src", "dst")
+    others = aggregate(stack_rows(with_hubs, of_hubs), ["src", "dst"], shared="count(*)")
+    counted = materialize(stack_rows(ordinary, others).selectExpr(*ordered_pair(), "shared"))
+    places.release()
+    lists.release()
+    return counted
+
+
+def _hub_mark(graph: Graph) -> str:
+    """SQL for the bit of the hub ``src``. The largest have their own, and the others share."""
+    largest = graph.nodes.df.orderBy("degree", "id", ascending=False).take(OWN_MARKS)
+    own = (f"IF(src = {node.id}L, {bit}, NULL)" for bit, node in enumerate(largest))
+    shared = f"{OWN_MARKS} + pmod(hash(src), {63 - OWN_MARKS})"
+    return f"shiftleft(1L, coalesce({', '.join([*own, shared])}))"
+
+
 def _hub_only_shortlist(graph: Graph, signatures: Stored, top: int, hub_degree: int) -> DataFrame:
     """Pairs ``src, dst`` among which are all suggestions that rest on mutual hubs alone.
 

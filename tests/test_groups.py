@@ -100,6 +100,17 @@ def test_truss_numbers(odd_graph, odd, cells_per_block):
     assert_rows(peeling.truss_numbers(odd_graph, cells_per_block), expected)
 
 
+def test_cascades_that_die_out_need_no_blocks(spark):
+    rng = random.Random(5)
+    circles = [range(first, first + 8) for first in range(0, 240, 8)]
+    edges = [pair for circle in circles for pair in combinations(circle, 2) if rng.random() < 0.8]
+    known = brute_force.levels(SmallGraph(edges).sides)
+    with patch.object(levels, "_block_views", wraps=levels._block_views) as steps:
+        found = peeling.truss_numbers(graph_of(spark, edges), cells_per_block=100)
+    assert_rows(found, [(*edge, known.get(edge, 0) + 2) for edge in edges])
+    assert steps.call_count == 0
+
+
 def test_quiet_steps_that_skip_most_items_lose_nothing(odd_graph, odd, monkeypatch):
     monkeypatch.setattr("tricorn.operators.levels.QUIET_SHARE", 0.5)
     expected = [(n, odd.degree(n), k) for n, k in brute_force.levels(odd.edges).items()]

@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import SmallGraph
-from tests.helpers import assert_rows, graph_of, rows, table
+from tests.helpers import assert_rows, graph_of, plan_of, rows, table
 from tricorn.operators import communities, levels, modularity, peeling, ranking
 from tricorn.operators.components import connected_components
 
@@ -172,6 +172,20 @@ def test_modularity_finds_planted_circles(spark):
     assert grade.modularity == pytest.approx(SmallGraph(edges).modularity(planted))
 
 
+def test_a_sweep_joins_the_ties_once(spark, no_broadcast):
+    edges = [*combinations(range(5), 2), *combinations(range(5, 10), 2), (4, 5)]
+    plans, best_options = [], modularity._best_options
+
+    def planning(*args, **options):
+        plans.append(plan_of(best := best_options(*args, **options)))
+        return best
+
+    with patch.object(modularity, "_best_options", planning):
+        community = dict(rows(modularity.modularity_communities(graph_of(spark, edges))))
+    assert all((community[node] < 5) == (node < 5) for node in range(10))
+    assert {plan.count("Join") for plan in plans} == {1}
+
+
 def test_stages_go_on_while_they_gain(spark):
     strip = [(node, node + step) for node in range(3_000) for step in (1, 2)]
     with patch.object(modularity, "_sweep", wraps=modularity._sweep) as stages:

@@ -93,6 +93,15 @@ def test_a_tail_over_ten_blocks_takes_far_fewer_steps_than_it_has_nodes(spark):
     assert steps.call_count < 40
 
 
+def test_blocks_get_only_the_levels_that_a_chain_keeps_open(spark):
+    cliques = [pair for at in range(0, 600, 6) for pair in combinations(range(at, at + 6), 2)]
+    graph = graph_of(spark, [*cliques, *pairwise(range(599, 700))])
+    with patch.object(levels, "_block_views", wraps=levels._block_views) as steps:
+        cores = peeling.core_numbers(graph, cells_per_block=1_000)
+    assert rows(cores.groupBy("core_number").count()) == [(1, 100), (5, 600)]
+    assert max(call.args[0].stored.rows for call in steps.call_args_list) <= 100
+
+
 @pytest.mark.parametrize("cells_per_block", [peeling.CELLS_PER_BLOCK, 100])
 def test_truss_numbers(odd_graph, odd, cells_per_block):
     known = brute_force.levels(odd.sides)

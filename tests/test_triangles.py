@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, plan_of, rows, table
 from tricorn import Graph
-from tricorn.operators import cleaning, degrees, subgraphs, triangles
+from tricorn.operators import cleaning, clustering, degrees, subgraphs, triangles
 
 DIAMOND = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4)]
 
@@ -89,3 +89,10 @@ def test_renumbered_edges_follow_the_degree_order(odd_graph, odd):
 def test_random_rows_give_the_triangles_of_brute_force(spark, edges):
     found = rows(triangles.triangles(graph_of(spark, edges)))
     assert sorted(tuple(sorted(row)) for row in found) == sorted(SmallGraph(edges).triangles)
+
+
+def test_ego_profiles_need_no_join_for_degrees(spark, no_broadcast):
+    found = clustering.ego_network_profile(graph_of(spark, DIAMOND))
+    assert plan_of(found).count("Join") == 1
+    tip, middle = (2, 1, 2, 1.0, 8 / 9), (3, 2, 0, 5 / 3, 68 / 81)
+    assert_rows(found, [(1, *tip), (2, *middle), (3, *middle), (4, *tip)])

@@ -65,22 +65,15 @@ class Graph:
         longer than the square root of twice the number of edges, and those of hubs are short.
         A labelled graph also has the parallel array ``labels``.
         """
-        labels = ["label"] if "label" in self.edges.df.columns else []
-        upward = self.with_degrees(self.edges.df).selectExpr(
-            f"IF({IS_FORWARD}, src, dst) AS id",
-            "least(src_degree, dst_degree) AS degree",
-            "greatest(src_degree, dst_degree) AS other_degree",
-            f"IF({IS_FORWARD}, dst, src) AS other",
-            *labels,
-        )
-        entry = f"struct({', '.join(['other_degree', 'other', *labels])})"
-        lists = aggregate(
-            upward.repartition(self.tasks(rows_per_edge=4), "id"),
-            ["id", "degree"],
-            entries=f"sort_array(collect_list({entry}))",
-        )
-        arrays = ["entries.other AS higher", *(f"entries.{name} AS labels" for name in labels)]
-        return materialize(lists.selectExpr("id", "degree", *arrays))
+        return self._lists(self.nodes, has_values=False)
+
+    def adjacency_with(self, nodes: Stored) -> Stored:
+        """``adjacency`` with each node's ``value`` and the parallel array ``higher_values``.
+
+        ``nodes`` has ``id, degree, value`` for every node. The values travel with the degrees,
+        so that neither edges nor triangles need a join to get them.
+        """
+        return self._lists(nodes, has_values=True)
 
     @cached_property
     def hubs(self) -> skew.Hot:
@@ -132,6 +125,26 @@ class Graph:
         """Add ``src_degree`` and ``dst_degree`` to rows that are edges of this graph."""
         return self.at_both_ends(rows, self.nodes)
 
+    def _lists(self, nodes: Stored, has_values: bool) -> Stored:
+        own = {"id": f"IF({IS_FORWARD}, src, dst)", "degree": "least(src_degree, dst_degree)"}
+        listed = {"higher": f"IF({IS_FORWARD}, dst, src)"}
+        if "label" in self.edges.df.columns:
+            listed["labels"] = "label"
+        if has_values:
+            own["value"] = f"IF({IS_FORWARD}, src_value, dst_value)"
+            listed["higher_values"] = f"IF({IS_FORWARD}, dst_value, src_value)"
+        upward = self.at_both_ends(self.edges.df, nodes).selectExpr(
+            "greatest(src_degree, dst_degree) AS other_degree",
+            *(f"{sql} AS {name}" for name, sql in (own | listed).items()),
+        )
+        lists = aggregate(
+            upward.repartition(self.tasks(rows_per_edge=4), "id"),
+            own,
+            entries=f"sort_array(collect_list(struct(other_degree, {', '.join(listed)})))",
+        )
+        arrays = [f"entries.{name} AS {name}" for name in listed]
+        return materialize(lists.selectExpr(*own, *arrays))
+
     def _edge_rows(self) -> DataFrame:
         """The edges, without storing them if that has not happened yet."""
         return self._edges.df if isinstance(self._edges, Stored) else self._edges

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 
 from tricorn.functions.numbers import pair_count, ratio
 from tricorn.graph import Graph
-from tricorn.operators.cleaning import both_directions
-from tricorn.operators.triangles import CLOSERS, corners, fans, triangles
+from tricorn.operators.triangles import triangles, valued_edges, valued_triangles
 from tricorn.plans.rows import aggregate, stack_rows
-from tricorn.plans.skew import lookup
 
 CLUSTERING = ratio("2 * triangles", "double(degree) * (degree - 1)")
 
@@ -63,20 +61,21 @@ def ego_network_profile(graph: Graph) -> DataFrame:
     A node that bridges separate groups has a large ``effective_size`` and a small
     ``network_constraint`` (Burt, Structural Holes, 1992).
     """
-    found = fans(graph).selectExpr(
-        "apex", "v", f"explode({CLOSERS}) AS w", "apex_degree", "v_degree"
+    lists = graph.adjacency_with(graph.nodes.select("id", "degree", "degree AS value"))
+    detours = valued_triangles(graph, lists).selectExpr(
+        "stack(3, v, w, apex_value, apex, w, v_value, apex, v, w_value) AS (src, dst, via_degree)"
     )
-    found = lookup(found, graph.nodes.keyed_as("id", "w"), "w")
-    corner_degree = "CASE corner WHEN 0 THEN apex_degree WHEN 1 THEN v_degree ELSE w_degree END"
-    detours = corners(found).selectExpr("src", "dst", f"1 / {corner_degree} AS detour")
     ties = aggregate(
-        stack_rows(graph.edges.df, detours),
+        stack_rows(valued_edges(lists), detours),
         ["src", "dst"],
-        support="count(detour)",
-        indirect="coalesce(sum(detour), 0)",
+        src_degree="max(src_value)",
+        dst_degree="max(dst_value)",
+        support="count(via_degree)",
+        indirect="coalesce(sum(1 / via_degree), 0)",
     )
+    ends = "stack(2, src, src_degree, dst_degree, dst, dst_degree, src_degree)"
     egos = aggregate(
-        graph.with_degrees(both_directions(ties)),
+        ties.selectExpr(f"{ends} AS (src, src_degree, dst_degree)", "support", "indirect"),
         ["src", "src_degree"],
         inner_edges="sum(support) div 2",
         outward_edges="sum(dst_degree - 1 - support)",

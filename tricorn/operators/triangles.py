@@ -72,6 +72,25 @@ def labelled_triangles(graph: Graph) -> DataFrame:
     )
 
 
+def valued_edges(lists: Stored) -> DataFrame:
+    """Each edge of ``Graph.adjacency_with`` in degree order, with ``src_value, dst_value``."""
+    ends = lists.df.selectExpr("*", "posexplode(higher) AS (i, dst)")
+    values = ("value AS src_value", "higher_values[i] AS dst_value")
+    return ends.selectExpr("id AS src", "dst", *values)
+
+
+def valued_triangles(graph: Graph, lists: Stored) -> DataFrame:
+    """Each triangle of ``Graph.adjacency_with``, with ``apex_value, v_value, w_value``."""
+    starts = lists.df.selectExpr("*", "posexplode(slice(higher, 1, size(higher) - 1)) AS (i, v)")
+    starts = starts.selectExpr(
+        "id AS apex", "value AS apex_value", "v", f"{after('higher', 'i')} AS candidates"
+    )
+    middles = lists.select("id AS v", "value AS v_value", "higher AS v_higher", "higher_values")
+    found = graph.lookup(starts, middles, "v").selectExpr("*", f"explode({CLOSERS}) AS w")
+    w_value = "higher_values[int(array_position(v_higher, w)) - 1] AS w_value"
+    return found.selectExpr("apex", "v", "w", "apex_value", "v_value", w_value)
+
+
 def corners(found: DataFrame) -> DataFrame:
     """Three rows per triangle: the ``id`` of ``corner`` 0, 1 or 2, and the opposite side."""
     others = [column for column in found.columns if column not in ("apex", "v", "w")]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, plan_of, rows, table
 from tricorn import Graph
-from tricorn.operators import cleaning, clustering, degrees, subgraphs, triangles
+from tricorn.operators import areas, cleaning, clustering, degrees, subgraphs, triangles
 
 DIAMOND = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4)]
 
@@ -96,3 +96,11 @@ def test_ego_profiles_need_no_join_for_degrees(spark, no_broadcast):
     assert plan_of(found).count("Join") == 1
     tip, middle = (2, 1, 2, 1.0, 8 / 9), (3, 2, 0, 5 / 3, 68 / 81)
     assert_rows(found, [(1, *tip), (2, *middle), (3, *middle), (4, *tip)])
+
+
+def test_area_cohesion_needs_no_join_for_areas(spark, no_broadcast):
+    homes = [(1, "north"), (2, "north"), (3, "north"), (4, None), (9, "south")]
+    accounts = table(spark, "accounts", [(node, None, area, None) for node, area in homes])
+    found = areas.area_cohesion(graph_of(spark, DIAMOND), accounts)
+    assert plan_of(found).count("Join") == 1
+    assert rows(found) == [("north", 3, 3, 2, 1, 1, 0.5)]

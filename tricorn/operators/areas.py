@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
-from tricorn.operators.triangles import at_corners, triangles
+from tricorn.operators.triangles import triangles, valued_edges, valued_triangles
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import first_per_group
 from tricorn.plans.storage import materialize
@@ -16,12 +16,13 @@ def area_cohesion(graph: Graph, accounts: DataFrame) -> DataFrame:
 
     ``cohesion`` is the share of the triangles touching the area that lie wholly inside it.
     """
-    homes = accounts.selectExpr("account_id AS id", "home_area AS area").dropna()
-    areas = materialize(homes.join(graph.nodes.df, "id", "left_semi"))
+    homes = accounts.selectExpr("account_id AS id", "home_area AS value").dropna()
+    nodes = materialize(graph.nodes.df.join(homes, "id", "left"))
+    lists = graph.adjacency_with(nodes)
     tallies = stack_rows(
-        areas.df.selectExpr("area AS home_area", "1L AS nodes"),
-        _tally(graph.at_both_ends(graph.edges.df, areas, "left"), "edges"),
-        _tally(at_corners(triangles(graph), areas, "left"), "triangles"),
+        nodes.df.selectExpr("value AS home_area", "1L AS nodes"),
+        _tally(valued_edges(lists), "edges"),
+        _tally(valued_triangles(graph, lists), "triangles"),
     )
     sums = {name: f"coalesce(sum({name}), 0)" for name in tallies.columns[1:]}
     return aggregate(tallies.where("home_area IS NOT NULL"), ["home_area"], **sums).selectExpr(
@@ -40,7 +41,7 @@ def top_accounts_by_area(graph: Graph, accounts: DataFrame, top: int = 10) -> Da
 
 def _tally(rows: DataFrame, name: str) -> DataFrame:
     """Count edges or triangles, as inner or cut, once for each area that they touch."""
-    areas = [column for column in rows.columns if column.endswith("_area")]
+    areas = [column for column in rows.columns if column.endswith("_value")]
     mixes = aggregate(rows, areas, found="count(*)").selectExpr(
         "found", f"array_distinct(array({', '.join(areas)})) AS mix"
     )

@@ -154,6 +154,15 @@ def test_sync_leaves_each_friendship_once_and_other_links_alone(spark, odd_folde
     assert target.latest_version() == 1
 
 
+def test_sync_deals_more_rows_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tricorn.plans.skew.ROWS_PER_TASK", 100)
+    target = link_table(spark, str(tmp_path))
+    star = table(spark, "friendships", [(0, leaf) for leaf in range(1, 601)])
+    plan = sync_friendships(star, target)
+    shares = rows(plan.groupBy("_metadata.file_name").count().select("count"))
+    assert sum(n for (n,) in shares) == 1_200 and max(shares) < (200,)
+
+
 def test_sync_finds_free_ids_when_the_highest_is_taken(spark, tmp_path):
     target = link_table(spark, str(tmp_path))
     taken = [(link_id, 8, 9, "Blocks", START) for link_id in (0, 1, 5, HIGHEST)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tricorn.operators.cleaning import to_undirected
 from tricorn.plans.rows import aggregate, number_rows, stack_rows
-from tricorn.plans.skew import lookup
+from tricorn.plans.skew import lookup, task_count
 from tricorn.plans.storage import materialize
 from tricorn.sources.graph_store import FRIENDS_WITH
 from tricorn.sources.tables import SCHEMAS
@@ -29,8 +29,11 @@ def sync_friendships(rows: DataFrame, target: VersionedTable) -> DataFrame:
     """
     links = target.read()
     friends = links.where(f"rel_type = '{FRIENDS_WITH}'")
+    # Hardly any rows combine before a shuffle, so they are first dealt into tasks of bounded size.
+    tasks = task_count(rows.sparkSession, 2 * rows.count() + target.written_keys().count())
+    both = stack_rows(friends, to_undirected(rows, tasks=tasks).selectExpr("*", "true AS wanted"))
     pairs = aggregate(
-        stack_rows(friends, to_undirected(rows).selectExpr("*", "true AS wanted")),
+        both.repartition(tasks, "src", "dst"),
         ["src", "dst"],
         wanted="count(wanted) > 0",
         stored_copies="count(link_id)",

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, plan_of, rows, table
+from tests.sample_tables import START
 from tricorn import Graph
-from tricorn.operators import areas, cleaning, clustering, degrees, subgraphs, triangles
+from tricorn.operators import areas, cleaning, clustering, degrees, history, subgraphs, triangles
 
 DIAMOND = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4)]
 
@@ -104,3 +107,11 @@ def test_area_cohesion_needs_no_join_for_areas(spark, no_broadcast):
     found = areas.area_cohesion(graph_of(spark, DIAMOND), accounts)
     assert plan_of(found).count("Join") == 1
     assert rows(found) == [("north", 3, 3, 2, 1, 1, 0.5)]
+
+
+def test_daily_degrees_are_counted_in_more_tasks_as_the_edges_grow(spark, monkeypatch):
+    monkeypatch.setattr("tricorn.plans.skew.ROWS_PER_TASK", 2)
+    events = table(spark, "friend_events", [(1, 1, 4, "add", START, START)])
+    found = history.daily_triangle_history(table(spark, "friendships", DIAMOND), events)
+    assert re.findall(r"hashpartitioning\(src#\d+L, (\d+)\)", plan_of(found)) == ["12"]
+    assert rows(found.drop("event_date")) == [(6, 4, 1.0)]

@@ -70,8 +70,10 @@ def _graph_over(rows: DataFrame, dated: DataFrame, days: list[int]) -> Graph:
 def _totals(graph: Graph, days: list[int]) -> DataFrame:
     """The report for the days that the graph's labels stand for."""
     slots = range(len(days))
-    per_day = {f"d{i}": f"sum(getbit(label, {i}))" for i in slots}
-    degrees = aggregate(graph.arcs(), ["src"], **per_day)
+    per_day = {f"d{i}": f"sum(n * getbit(label, {i}))" for i in slots}
+    # A node has a counter per day, so each task must get a bounded share of the nodes.
+    alike = aggregate(graph.spread(graph.arcs(), "src", 2), ["src", "label"], n="count(*)")
+    degrees = aggregate(alike.repartition(graph.tasks(rows_per_edge=4), "src"), ["src"], **per_day)
     ends = ", ".join(f"sum(d{i})" for i in slots)
     paths = ", ".join(f"sum({pair_count(f'd{i}')})" for i in slots)
     sizes = degrees.selectExpr(f"array({ends}) AS ends", f"array({paths}) AS paths").selectExpr(

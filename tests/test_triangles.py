@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -115,3 +116,13 @@ def test_daily_degrees_are_counted_in_more_tasks_as_the_edges_grow(spark, monkey
     found = history.daily_triangle_history(table(spark, "friendships", DIAMOND), events)
     assert re.findall(r"hashpartitioning\(src#\d+L, (\d+)\)", plan_of(found)) == ["12"]
     assert rows(found.drop("event_date")) == [(6, 4, 1.0)]
+
+
+def test_only_pairs_of_hubs_are_sorted_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "APEXES_PER_RANGE", 10)
+    graph = graph_of(spark, DIAMOND + [(hub, fan) for hub in (-2, -1) for fan in range(10, 50)])
+    with patch.object(triangles, "aggregate", wraps=triangles.aggregate) as grouped:
+        found = triangles.wedge_groups(graph)
+    (ranged,) = (call.args[0] for call in grouped.call_args_list if "part" in call.kwargs)
+    assert rows(ranged.select("v", "w").distinct()) == [(-2, -1)]
+    assert rows(found) == [(-2, -1, list(range(10, 50))), (2, 3, [1, 4])]

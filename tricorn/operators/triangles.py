@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import pair_count
 from tricorn.functions.pairs import IS_FORWARD, after
@@ -178,16 +179,22 @@ def renumbered_edges(graph: Graph, ranks: DataFrame) -> DataFrame:
 
 
 def _apex_lists(graph: Graph, found: DataFrame, slices: int) -> DataFrame:
-    """Where two hubs could share very many apexes, many tasks each sort a range of their ids."""
-    sliced, key = found.selectExpr("*", f"pmod(xxhash64(apex), {slices}) AS slice"), ["v", "w"]
-    apexes = "sort_array(collect_list(apex))"
-    if graph.nodes.rows > APEXES_PER_RANGE:
-        second = graph.nodes.df.orderBy("degree", ascending=False).take(2)[-1].degree
-        if (ranges := min(second // APEXES_PER_RANGE + 1, MAX_RANGES)) > 1:
-            shares = [n / ranges for n in range(1, ranges)]
-            bounds = graph.adjacency.df.approxQuantile("id", shares, 0.1 / ranges)
-            passed = f"filter(array({', '.join(f'{b}D' for b in bounds)}), bound -> bound < apex)"
-            ranged = sliced.selectExpr("*", f"size({passed}) AS range")
-            sliced = aggregate(ranged, [*key, "slice", "range"], part=apexes)
-            apexes = "flatten(sort_array(collect_list(part)))"
-    return aggregate(sliced, [*key, "slice"], apexes=apexes).drop("slice")
+    """Where two hubs could share very many apexes, many tasks each sort a range of their ids.
+
+    That takes a second shuffle, which all other pairs are spared.
+    """
+    sliced = found.selectExpr("*", f"pmod(xxhash64(apex), {slices}) AS slice")
+    key, apexes = ["v", "w", "slice"], "sort_array(collect_list(apex))"
+    hubs = dict(graph.nodes.where(f"degree >= {APEXES_PER_RANGE}").df["id", "degree"].collect())
+    if len(hubs) < 2:
+        return aggregate(sliced, key, apexes=apexes).drop("slice")
+    ranges = min(sorted(hubs.values())[-2] // APEXES_PER_RANGE + 1, MAX_RANGES)
+    shares = [n / ranges for n in range(1, ranges)]
+    bounds = graph.adjacency.df.approxQuantile("id", shares, 0.1 / ranges)
+    passed = f"filter(array({', '.join(f'{b}D' for b in bounds)}), bound -> bound < apex)"
+    # Since w follows v in degree order, it is then a hub too.
+    of_hubs = F.col("v").isin(list(hubs))
+    ranged = sliced.where(of_hubs).selectExpr("*", f"size({passed}) AS range")
+    parts = aggregate(ranged, [*key, "range"], part=apexes)
+    long = aggregate(parts, key, apexes="flatten(sort_array(collect_list(part)))")
+    return aggregate(sliced.where(~of_hubs), key, apexes=apexes).unionByName(long).drop("slice")

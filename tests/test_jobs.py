@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from tests.helpers import Stopped, assert_matches_sql, graph_of, rows, stop_before_write, table
 from tests.sample_tables import HIGHEST, START
+from tricorn import Graph
 from tricorn.cli import main
 from tricorn.jobs.bulk_files import export_bulk_files
 from tricorn.jobs.edge_files import read_export
@@ -193,3 +195,12 @@ def test_updated_node_totals_equal_a_recount(spark, odd_folder, tmp_path):
     recount = f"""WITH {CHANGED_GRAPH} SELECT id, count(*) AS triangles
                   FROM (SELECT unnest([a, b, c]) AS id FROM next_triples) GROUP BY id"""
     assert_matches_sql(job.totals.read(), odd_folder, recount)
+
+
+def test_bulk_files_join_no_degrees_to_the_relationships(spark, tmp_path):
+    graph = graph_of(spark, [(1, 2), (1, 3), (2, 3), (3, 4)])
+    graph.prepare()
+    with patch.object(Graph, "with_degrees", side_effect=AssertionError):
+        nodes, _ = export_bulk_files(graph, table(spark, "accounts", []), str(tmp_path))
+    counts = nodes.select("id", "degree", "triangles")
+    assert rows(counts) == [(1, 2, 1), (2, 2, 1), (3, 3, 1), (4, 1, 0)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
-from tricorn.operators.ties import ties
+from tricorn.operators.ties import all_supports
 from tricorn.plans.rows import aggregate
 from tricorn.plans.storage import materialize
 from tricorn.sources.graph_store import FRIENDS_WITH
@@ -33,7 +33,7 @@ def export_bulk_files(
     Every value survives the round trip. Each edge gives a relationship in each direction, and
     the job fails if a written relationship has an end that is not a written node.
     """
-    arcs = both_directions(materialize(ties(graph).select("src", "dst", "support")).df)
+    arcs = both_directions(materialize(all_supports(graph)).df)
     counts = aggregate(arcs, ["src"], degree="count(*)", triangles="sum(support) div 2")
     described = counts.join(accounts, counts["src"] == accounts["account_id"], "left").selectExpr(
         "src AS id", "degree", "handle", "home_area", "joined_at", "triangles"

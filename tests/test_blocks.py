@@ -12,8 +12,9 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import SmallGraph
-from tests.helpers import assert_rows, graph_of
-from tricorn.operators import levels, peeling
+from tests.helpers import assert_rows, graph_of, rows
+from tricorn import Graph
+from tricorn.operators import levels, peeling, ranking
 from tricorn.plans import blocks
 
 LEAST, MOST = -(2**63), 2**63 - 1
@@ -34,6 +35,11 @@ def graph(spark, known):
     return graph_of(spark, known.edges)
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 400)
+
+
 @pytest.mark.parametrize("rising", [0, 1, 2])
 @pytest.mark.parametrize("values", [[], [0], [MOST, LEAST, -1, 0, MOST, 5, 5, LEAST]])
 def test_a_parcel_keeps_any_ids(values, rising):
@@ -52,3 +58,12 @@ def test_falling_core_numbers_never_join_the_edges(graph, known, no_broadcast):
     with patch.object(levels.Cells, "attach", side_effect=AssertionError("joined")):
         found = peeling.core_numbers(graph, cells_per_block=150)
     assert_rows(found, [(n, known.degree(n), k) for n, k in brute_force.levels(known.edges).items()])
+
+
+def test_ranking_joins_only_to_find_the_triangles(graph, known, small_blocks):
+    graph.prepare()
+    with patch.object(Graph, "lookup", autospec=True, side_effect=Graph.lookup) as joins:
+        found = rows(ranking.triangle_weighted_rank(graph))
+    assert {node: score for node, _, score in found} == pytest.approx(known.ranks(), rel=5e-4)
+    assert all(strength == 2 * known.corners[node] for node, strength, _ in found)
+    assert joins.call_count == 1

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import math
-from itertools import batched
+import sys
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
-from tricorn.operators.ties import weighted_ties
-from tricorn.plans.rows import aggregate
+from tricorn.operators.layout import Layout
+from tricorn.operators.triangles import ordered_sides, triangles
+from tricorn.plans.blocks import Inbox, block_count, parcel, scatter, summaries
 from tricorn.plans.storage import materialize
 
-STEPS_PER_CHECKPOINT = 3
-# Longer runs of fitted steps would amplify rounding errors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The residuals are measured at least this often.
 MAX_STEPS_PER_RUN = 20
+ALL_BITS = 53
+# The significant bits that the first run sends in its last step. A step about halves earlier
+# errors, so each one before it sends a bit less.
+LAST_STEP_BITS = 38
 # The relative error that a run plans for until residuals give a bound.
 ASSUMED_ERROR = 12.0
 
@@ -30,49 +40,37 @@ def triangle_weighted_rank(
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1.")
-    arcs, strengths = weighted_ties(graph)
-    if not strengths.rows:
-        return strengths.df.selectExpr("*", "0D AS score")
-    base = f"{(1 - damping) / strengths.rows!r}D"
-    share = f"(strength / {strengths.stats['total']}D)"
-    # A weightless link to itself hands each node its own score within the same aggregation.
-    links = arcs.df.unionByName(strengths.df.selectExpr("id AS src", "id AS dst", "0L AS weight"))
-
-    def advance(scores: DataFrame, stride: float) -> DataFrame:
-        senders = strengths.derive(scores.selectExpr("id AS dst", "strength", "score"), growth=2)
-        received = aggregate(
-            graph.lookup(links, senders, "dst").withColumnRenamed("src", "id"),
-            ["id"],
-            own="sum(IF(weight = 0, score, 0))",
-            target=f"{base} + {damping}D * sum(weight * score / strength)",
-            strength="sum(weight)",
-        )
-        score = f"own + {stride}D * (target - own) AS score"
-        return received.selectExpr("id", "strength", score, "target - own AS residual")
-
-    state = strengths.select("id", "strength", f"{base} + {damping}D * {share} AS score")
-    error = ASSUMED_ERROR
-    while error > tolerance:
-        # The closing plain step measures the residuals, and cannot add to the error.
-        run = [*_chebyshev_strides(damping, tolerance / error), 1.0]
-        for strides in batched(run, STEPS_PER_CHECKPOINT):
-            before, scores = state, state.df
-            for stride in strides:
-                scores = advance(scores, stride)
-            state = materialize(
-                scores,
-                misfit=f"max(abs(residual) / ({base} + {1 - damping}D * {share}))",
-                excess=f"max({share} / greatest(score, {base}))",
-            )
+    schema = "id BIGINT, strength BIGINT, score DOUBLE"
+    ties = Layout(ordered_sides(triangles(graph)), block_count(graph.spark, graph.edges.rows))
+    if not ties.items:
+        return graph.nodes.df.limit(0).selectExpr("id", "degree AS strength", "0D AS score")
+    with ties:
+        state = materialize(ties.step(ties.step(ties.own, _send_ones), _sum_strengths))
+        total = summaries(state.df).sum()
+        walk = {"damping": damping, "base": (1 - damping) / ties.items, "total": total}
+        error, last_bits = ASSUMED_ERROR, LAST_STEP_BITS
+        while True:
+            run = _chebyshev_steps(damping, min(tolerance / error, 1))
+            first_bits = last_bits - len(run)
+            parcels = ties.step(state.df, partial(_open_run, **walk, bits=first_bits))
+            for done, (momentum, stride) in enumerate(run, start=1):
+                bits = ALL_BITS if done == len(run) else first_bits + done
+                fitted = {"momentum": momentum, "stride": stride, "bits": bits}
+                kernel = partial(_advance, damping=damping, base=walk["base"], **fitted)
+                parcels = ties.step(parcels, kernel)
+            before, state = state, materialize(ties.step(parcels, partial(_close_run, **walk)))
             before.release()
-        # The error of a score is at most misfit * (its exact value + its share of all strength).
-        slack = state.stats["misfit"] * (1 + state.stats["excess"])
-        error = slack / (1 - slack) if slack < 0.5 else ASSUMED_ERROR
-    return state.df.select("id", "strength", "score")
+            misfit, excess = summaries(state.df).max(axis=1)
+            # A score's error is at most misfit * (its exact value + its share of all strength).
+            slack = misfit * (1 + excess)
+            error = slack / (1 - slack) if slack < 0.5 else ASSUMED_ERROR
+            if error <= tolerance:
+                return ties.rows(state.df, _report, schema)
+            last_bits = ALL_BITS + MAX_STEPS_PER_RUN
 
 
-def _chebyshev_strides(damping: float, reduction: float) -> list[float]:
-    """Step lengths that together shrink the error by ``reduction`` in as few steps as possible.
+def _chebyshev_steps(damping: float, reduction: float) -> list[tuple[float, float]]:
+    """Momenta and strides that shrink the error by ``reduction`` in as few steps as possible.
 
     A walk along the sides of triangles has its eigenvalues in [-1/2, 1]. Fitting the steps to
     that range takes about a quarter of the passes of plain power iteration.
@@ -80,5 +78,80 @@ def _chebyshev_strides(damping: float, reduction: float) -> list[float]:
     low, high = 1 - damping, 1 + damping / 2
     middle, radius = (high + low) / 2, (high - low) / 2
     needed = math.ceil(math.acosh(1 / reduction) / math.acosh(middle / radius))
-    steps = min(needed, MAX_STEPS_PER_RUN)
-    return [1 / (middle + radius * math.cos(math.pi * (i + 0.5) / steps)) for i in range(steps)]
+    steps, ratio = [(0.0, 1 / middle)], radius / middle
+    while len(steps) < min(needed, MAX_STEPS_PER_RUN):
+        before, ratio = ratio, 1 / (2 * middle / radius - ratio)
+        steps.append((before * ratio, 2 * ratio / radius))
+    return steps
+
+
+def _send_ones(inbox: Inbox) -> Iterator[dict]:
+    ones = np.ones(inbox.of("own")[0]["length"])
+    yield parcel("ones", inbox.block, [ones])
+    yield from _send(inbox, ones, ALL_BITS)
+
+
+def _sum_strengths(inbox: Inbox) -> Iterator[dict]:
+    strengths = _received(inbox, inbox.of("ones")[0]["length"]).astype(np.int64)
+    yield parcel("strengths", inbox.block, [strengths])
+    yield parcel("summary", inbox.block, [[strengths.sum()]])
+
+
+def _open_run(inbox: Inbox, damping: float, base: float, total: int, bits: int) -> Iterator[dict]:
+    [strengths], [scores] = inbox.columns("strengths"), inbox.columns("scores")
+    if not inbox.of("scores"):
+        scores = base + damping * strengths / total
+    return _pass_on(inbox, scores, np.zeros_like(scores), bits)
+
+
+def _advance(
+    inbox: Inbox, damping: float, base: float, momentum: float, stride: float, bits: int
+) -> Iterator[dict]:
+    scores, moves = inbox.columns("moving")
+    residuals = base + damping * _received(inbox, len(scores)) - scores
+    moves = momentum * moves + stride * residuals
+    return _pass_on(inbox, scores + moves, moves, bits)
+
+
+def _close_run(inbox: Inbox, damping: float, base: float, total: int) -> Iterator[dict]:
+    """A plain step on unrounded values. It measures the residuals, and cannot add to the error."""
+    [strengths], [before, _] = inbox.columns("strengths"), inbox.columns("moving")
+    scores, shares = base + damping * _received(inbox, len(before)), strengths / total
+    misfit = abs(scores - before) / (base + (1 - damping) * shares)
+    excess = shares / np.maximum(scores, base)
+    yield from inbox.of("strengths")
+    yield parcel("scores", inbox.block, [scores])
+    yield parcel("summary", inbox.block, [[misfit.max(initial=0)], [excess.max(initial=0)]])
+
+
+def _report(inbox: Inbox) -> dict:
+    kinds = {"id": "own", "strength": "strengths", "score": "scores"}
+    return {name: inbox.columns(kind)[0] for name, kind in kinds.items()}
+
+
+def _pass_on(inbox: Inbox, scores: np.ndarray, moves: np.ndarray, bits: int) -> Iterator[dict]:
+    yield from inbox.of("strengths")
+    yield parcel("moving", inbox.block, _rounded(np.array([scores, moves]), bits))
+    yield from _send(inbox, scores / inbox.columns("strengths")[0], bits)
+
+
+def _send(inbox: Inbox, values: np.ndarray, bits: int) -> Iterator[dict]:
+    """A value per own node: summed for each guest, and as it is where the node is a guest."""
+    nodes, guests, weights = inbox.columns("cells")
+    [homes], (hosts, visits) = inbox.columns("homes"), inbox.columns("visits")
+    sums = np.bincount(guests, weights * values[nodes], len(homes))
+    yield from scatter("sums", homes, [_rounded(sums, bits)], inbox.block)
+    yield from scatter("values", hosts, [_rounded(values, bits)[visits]], inbox.block)
+
+
+def _received(inbox: Inbox, items: int) -> np.ndarray:
+    """For each own node, the weighted sum of the values that its neighbours have sent."""
+    (nodes, guests, weights), (_, visits) = inbox.columns("cells"), inbox.columns("visits")
+    from_guests = np.bincount(nodes, weights * inbox.columns("values")[0][guests], items)
+    return from_guests + np.bincount(visits, inbox.columns("sums")[0], items)
+
+
+def _rounded(values: np.ndarray, bits: int) -> np.ndarray:
+    """Keep this many significant bits; the zeros after them take no room in a parcel."""
+    fractions, exponents = np.frexp(values)
+    return np.ldexp(np.rint(fractions * 2.0**bits), exponents - bits)

@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, rows
 from tricorn import Graph
-from tricorn.operators import levels, peeling, ranking
+from tricorn.operators import levels, peeling, ranking, rewiring
 from tricorn.plans import blocks
 
 LEAST, MOST = -(2**63), 2**63 - 1
@@ -67,3 +67,16 @@ def test_ranking_joins_only_to_find_the_triangles(graph, known, small_blocks):
     assert {node: score for node, _, score in found} == pytest.approx(known.ranks(), rel=5e-4)
     assert all(strength == 2 * known.corners[node] for node, strength, _ in found)
     assert joins.call_count == 1
+
+
+def test_halves_pair_up_across_blocks_and_no_trial_is_stored(graph, known, small_blocks):
+    expected = [(0, len(known.edges), len(known.triangles))]
+    for trial in (1, 2):
+        drawn = rows(graph.arcs().selectExpr(f"xxhash64(9L, {trial}L, src, dst)", "src"))
+        halves = [node for _, node in drawn]
+        paired = SmallGraph(zip(halves[::2], halves[1::2]))
+        expected.append((trial, len(paired.edges), len(paired.triangles)))
+    with patch.object(Graph, "from_rows", side_effect=AssertionError("stored")):
+        found = rewiring.triangle_significance(graph, n=2, seed=9)
+    assert rows(found.drop("z_score")) == expected
+    assert rows(rewiring.rewired(graph, 2, seed=9).edges.df) == paired.edges

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import sys
+from functools import partial
 from statistics import mean, stdev
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
-from tricorn.operators.triangles import total_triangles
-from tricorn.plans.rows import aggregate, number_rows
-from tricorn.plans.storage import scratch_scope
+from tricorn.operators.counting import simple_totals
+from tricorn.plans.blocks import Inbox, as_rows, block_count, deal
+from tricorn.plans.rows import aggregate
+from tricorn.plans.storage import materialize
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def rewired(graph: Graph, trial: int, seed: int = 0) -> Graph:
@@ -17,26 +24,21 @@ def rewired(graph: Graph, trial: int, seed: int = 0) -> Graph:
 
     The halves are sorted by a hash across all tasks, and each two neighbours form an edge.
     """
-    halves = graph.arcs().selectExpr("src", f"xxhash64({seed}L, {trial}L, src, dst) AS draw")
-    paired = number_rows(halves, ["draw", "src"], "at").selectExpr("src", "at div 2 AS edge")
-    edges = aggregate(paired, ["edge"], one="min(src)", other="max(src)")
-    return Graph.from_rows(edges, "one", "other")
+    return Graph.from_rows(_random_pairs(graph, trial, seed))
 
 
 def triangle_significance(graph: Graph, n: int = 10, seed: int = 0) -> DataFrame:
     """``trial, edges, triangles, z_score`` for the graph (trial 0) and ``n`` rewired ones.
 
     ``z_score`` is the distance from the rewired graphs' mean triangles in their sample standard
-    deviations, and null if they do not vary. Only one rewired graph is stored at a time.
+    deviations, and null if they do not vary. The rewired graphs are never stored.
     """
-
-    def totals(counted: Graph) -> tuple[int, int]:
-        return counted.edges.rows, total_triangles(counted).first()[0]
-
-    results = [totals(graph)]
+    results = [simple_totals(graph.edges.df, graph).first()]
     for trial in range(1, n + 1):
-        with scratch_scope():
-            results.append(totals(rewired(graph, trial, seed)))
+        # Storing the totals frees the trial's shuffle files.
+        totals = materialize(simple_totals(_random_pairs(graph, trial, seed), graph))
+        results.append(totals.df.first())
+        totals.release()
     by_chance = [triangles for _, triangles in results[1:]]
     spread = stdev(by_chance) if n > 1 else 0
     report = [
@@ -45,3 +47,39 @@ def triangle_significance(graph: Graph, n: int = 10, seed: int = 0) -> DataFrame
     ]
     schema = "trial INT, edges BIGINT, triangles BIGINT, z_score DOUBLE"
     return graph.spark.createDataFrame(report, schema)
+
+
+def _random_pairs(graph: Graph, trial: int, seed: int) -> DataFrame:
+    """``src, dst`` for each two halves that follow each other by their draws.
+
+    Each block sorts a range of the draws. A half left over at its end takes the next block's first.
+    """
+    blocks = block_count(graph.spark, 2 * graph.edges.rows)
+    halves = graph.arcs().selectExpr(f"xxhash64({seed}L, {trial}L, src, dst) AS draw", "src")
+    block = f"shiftright((shiftright(draw, 32) + {2**31}L) * {blocks}, 32) AS block"
+    ranges = aggregate(
+        halves.selectExpr("*", block), ["block"], halves="count(*)", first="min_by(src, draw)"
+    )
+    taken, partners, waiting = set(), {}, None
+    for number, size, first in sorted(ranges.collect()):
+        if waiting is not None:
+            partners[waiting] = first
+            taken.add(number)
+        waiting = number if (size - (number in taken)) % 2 else None
+    kernel = partial(_pair_up, taken=taken, partners=partners)
+    return as_rows(deal(halves, blocks, _range_of), blocks, kernel, "src BIGINT, dst BIGINT")
+
+
+def _range_of(draws: np.ndarray, blocks: int) -> np.ndarray:
+    return ((draws >> 32) + 2**31) * blocks >> 32
+
+
+def _pair_up(inbox: Inbox, taken: set[int], partners: dict[int, int]) -> dict:
+    draws, nodes, copies = inbox.columns("rows")
+    order = np.argsort(draws, kind="stable")
+    if not np.diff(draws[order]).all():
+        order = np.lexsort([nodes, draws])
+    nodes = nodes[order].repeat(copies[order])[int(inbox.block in taken) :]
+    if inbox.block in partners:
+        nodes = np.append(nodes, partners[inbox.block])
+    return {"src": nodes[::2], "dst": nodes[1::2]}

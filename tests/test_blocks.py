@@ -12,9 +12,9 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import SmallGraph
-from tests.helpers import assert_rows, graph_of, rows
+from tests.helpers import assert_rows, graph_of, plan_of, rows
 from tricorn import Graph
-from tricorn.operators import levels, peeling, ranking, rewiring
+from tricorn.operators import baskets, levels, peeling, ranking, rewiring
 from tricorn.plans import blocks
 
 LEAST, MOST = -(2**63), 2**63 - 1
@@ -80,3 +80,10 @@ def test_halves_pair_up_across_blocks_and_no_trial_is_stored(graph, known, small
         found = rewiring.triangle_significance(graph, n=2, seed=9)
     assert rows(found.drop("z_score")) == expected
     assert rows(rewiring.rewired(graph, 2, seed=9).edges.df) == paired.edges
+
+
+def test_basket_triangles_need_no_lists_in_rows(spark, known, small_blocks):
+    lines = [(basket, item) for basket, edge in enumerate(known.edges * 2) for item in edge]
+    totals = baskets.cooccurrence_totals(spark.createDataFrame(lines, "basket LONG, item LONG"))
+    assert "array_intersect" not in plan_of(totals)
+    assert rows(totals) == [(len(known.near), len(known.edges), len(known.triangles))]

@@ -16,8 +16,9 @@ from tricorn.functions.numbers import pair_count
 from tricorn.functions.pairs import PAIR, ordered_pair, ordered_triple
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
+from tricorn.operators.counting import simple_totals
 from tricorn.operators.neighbors import common_neighbors, triangles_through
-from tricorn.operators.triangles import at_corners, labelled_triangles, total_triangles, triangles
+from tricorn.operators.triangles import at_corners, labelled_triangles, triangles
 from tricorn.plans.rows import aggregate, list_pairs, stack_rows
 from tricorn.plans.skew import first_per_group, lookup, match, task_count
 from tricorn.plans.storage import Stored, materialize
@@ -50,7 +51,7 @@ def cooccurrence_totals(lines: DataFrame, block_items: int = BLOCK_ITEMS) -> Dat
     else:
         graph = Graph(_basket_pairs(lines).distinct())
         parts = [graph.nodes.df.selectExpr("1L AS nodes")]
-    counts = stack_rows(total_triangles(graph), graph.edges.df.selectExpr("1L AS edges"), *parts)
+    counts = stack_rows(simple_totals(graph.edges.df, graph), *parts)
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("nodes", "edges", "triangles")}
     return aggregate(counts, [], **sums)
 

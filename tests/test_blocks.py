@@ -87,3 +87,11 @@ def test_basket_triangles_need_no_lists_in_rows(spark, known, small_blocks):
     totals = baskets.cooccurrence_totals(spark.createDataFrame(lines, "basket LONG, item LONG"))
     assert "array_intersect" not in plan_of(totals)
     assert rows(totals) == [(len(known.near), len(known.edges), len(known.triangles))]
+
+
+@pytest.mark.parametrize("k", [3, 6, 50])
+def test_a_truss_is_peeled_without_joining_the_triangles(graph, known, k):
+    support = Counter(edge for sides in brute_force.peel(known.sides, k - 2) for edge in sides)
+    with patch.object(levels.Cells, "attach", side_effect=AssertionError("joined")):
+        found = peeling.k_truss(graph, k, cells_per_block=400)
+    assert_rows(found, [(*edge, n) for edge, n in support.items()])

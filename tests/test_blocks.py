@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -14,7 +15,7 @@ from tests import brute_force
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, plan_of, rows
 from tricorn import Graph
-from tricorn.operators import baskets, levels, peeling, ranking, rewiring
+from tricorn.operators import baskets, levels, motifs, peeling, ranking, rewiring
 from tricorn.plans import blocks
 
 LEAST, MOST = -(2**63), 2**63 - 1
@@ -95,3 +96,14 @@ def test_a_truss_is_peeled_without_joining_the_triangles(graph, known, k):
     with patch.object(levels.Cells, "attach", side_effect=AssertionError("joined")):
         found = peeling.k_truss(graph, k, cells_per_block=400)
     assert_rows(found, [(*edge, n) for edge, n in support.items()])
+
+
+def test_butterfly_halves_are_counted_in_blocks(spark, known, small_blocks):
+    links = [(own, far) for own, near in known.near.items() for far in near]
+    expected = Counter()
+    for pair in combinations(known.near, 2):
+        expected.update(dict.fromkeys(pair, math.comb(len(known.common(*pair)), 2)))
+    with patch.object(blocks, "deal", wraps=blocks.deal) as dealt:
+        found = motifs.butterflies(spark.createDataFrame(links, "a LONG, b LONG"), "a", "b")
+    assert_rows(found, [(node, known.degree(node), n) for node, n in expected.items()])
+    assert dealt.call_args.args[1] > 1

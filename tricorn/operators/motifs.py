@@ -12,6 +12,7 @@ from tricorn.graph import Graph
 from tricorn.operators.cliques import four_clique_fans
 from tricorn.operators.ties import ties
 from tricorn.operators.triangles import labelled_triangles, wedges
+from tricorn.plans.blocks import block_count, tally
 from tricorn.plans.rows import aggregate, stack_rows, with_every
 from tricorn.plans.skew import hot_keys, lookup
 from tricorn.plans.storage import materialize
@@ -75,7 +76,7 @@ def four_node_motif_census(graph: Graph) -> DataFrame:
     edges = ties(graph).selectExpr(
         f"{wide('src_degree - 1')} AS p", f"{wide('dst_degree - 1')} AS q", "support AS t"
     )
-    diagonals = aggregate(cycle_halves(graph), ["top", "other"], halves="count(*)")
+    diagonals = _diagonals(graph)
     # Six times the number of copies, which keeps every term whole.
     sixfold = stack_rows(
         aggregate(four_clique_fans(graph), [], clique=f"6 * {wide('sum(size(candidates))')}"),
@@ -111,6 +112,14 @@ def cycle_halves(graph: Graph) -> DataFrame:
     return from_above.unionByName(climbs.selectExpr("explode(higher) AS top", "middle", "other"))
 
 
+def _diagonals(graph: Graph) -> DataFrame:
+    """``other, top, halves`` for the ends that two or more of the ``cycle_halves`` share."""
+    most = graph.adjacency.df.selectExpr("coalesce(sum(degree * size(higher)), 0)").first()[0]
+    # Few nodes lie above a hub, so no ``other`` fills a block.
+    ends = cycle_halves(graph).select("other", "top")
+    return tally(ends, block_count(graph.spark, most), "halves", least=2)
+
+
 def butterflies(rows: DataFrame, side: str, other_side: str) -> DataFrame:
     """``key, degree, butterflies`` for each node on one ``side`` of a two-sided graph.
 
@@ -130,7 +139,7 @@ def butterflies(rows: DataFrame, side: str, other_side: str) -> DataFrame:
 
     # A butterfly's two reported nodes are either the ends of its halves or their middles.
     halves = cycle_halves(graph)
-    diagonals = materialize(aggregate(halves, ["top", "other"], n="count(*)").where("n > 1"))
+    diagonals = materialize(_diagonals(graph).withColumnRenamed("halves", "n"))
     as_end = diagonals.df.where("top > 0").selectExpr(
         "explode(array(top, other)) AS id", f"{pair_count('n')} AS found"
     )

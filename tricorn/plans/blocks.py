@@ -124,6 +124,18 @@ def as_rows(parcels: DataFrame, blocks: int, kernel: Callable, schema: str) -> D
     return by_block(parcels, blocks).mapInArrow(rows, schema)
 
 
+def tally(rows: DataFrame, blocks: int, name: str, least: int = 1) -> DataFrame:
+    """The distinct rows of integers that come at ``least`` this often, with their number."""
+    names = [*rows.columns, name]
+
+    def frequent(inbox: Inbox) -> dict:
+        found = inbox.rows(len(names) - 1)
+        return dict(zip(names, found.compress(found[-1] >= least, axis=1)))
+
+    schema = ", ".join(f"`{column}` BIGINT" for column in names)
+    return as_rows(deal(rows, blocks), blocks, frequent, schema)
+
+
 def summaries(parcels: DataFrame) -> np.ndarray:
     """The columns of the parcels of kind ``summary``, which hold a few numbers per block."""
     return Inbox([parcels.where("kind = 'summary'").toArrow()]).columns("summary")

@@ -107,3 +107,10 @@ def test_butterfly_halves_are_counted_in_blocks(spark, known, small_blocks):
         found = motifs.butterflies(spark.createDataFrame(links, "a LONG, b LONG"), "a", "b")
     assert_rows(found, [(node, known.degree(node), n) for node, n in expected.items()])
     assert dealt.call_args.args[1] > 1
+
+
+def test_the_census_of_shapes_finds_its_triangles_once(odd_graph, odd, no_broadcast, small_blocks):
+    census = motifs.four_node_motif_census(odd_graph)
+    # One join extends triangles to cliques, and one extends edges to the halves of cycles.
+    assert plan_of(census).count("Join") == 2
+    assert dict(rows(census)) == odd.shapes()

@@ -64,10 +64,17 @@ def approx_clique_census(
     return counts.selectExpr("clique_size", "double(cliques) AS estimate")
 
 
-def four_clique_fans(graph: Graph) -> DataFrame:
-    """Triangles ``apex, v, w`` with the ``candidates`` that complete them to cliques of four."""
-    edges = fans(graph).selectExpr("apex", "v", f"{CLOSERS} AS candidates")
-    return _grow(graph, edges, "w").drop("tried")
+def closed_fans(graph: Graph) -> DataFrame:
+    """Edges ``apex, v`` with the ``candidates`` that complete them to triangles."""
+    return fans(graph).selectExpr("apex", "v", f"{CLOSERS} AS candidates")
+
+
+def four_clique_fans(graph: Graph, closed: DataFrame | None = None) -> DataFrame:
+    """Triangles ``apex, v, w`` with the ``candidates`` that complete them to cliques of four.
+
+    ``closed`` saves finding the ``closed_fans`` where the caller has them already.
+    """
+    return _grow(graph, closed_fans(graph) if closed is None else closed, "w").drop("tried")
 
 
 def four_cliques_by_node(graph: Graph) -> DataFrame:

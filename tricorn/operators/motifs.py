@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from tricorn.functions.numbers import pair_count
 from tricorn.functions.pairs import ordered_pair
 from tricorn.graph import Graph
-from tricorn.operators.cliques import four_clique_fans
-from tricorn.operators.ties import ties
-from tricorn.operators.triangles import labelled_triangles, wedges
+from tricorn.operators.cliques import closed_fans, four_clique_fans
+from tricorn.operators.triangles import labelled_triangles, ordered_sides, wedges
 from tricorn.plans.blocks import block_count, tally
 from tricorn.plans.rows import aggregate, stack_rows, with_every
 from tricorn.plans.skew import hot_keys, lookup
@@ -73,21 +72,33 @@ def four_node_motif_census(graph: Graph) -> DataFrame:
     def wide(value: str) -> str:
         return f"CAST({value} AS DECIMAL(38, 0))"
 
-    edges = ties(graph).selectExpr(
-        f"{wide('src_degree - 1')} AS p", f"{wide('dst_degree - 1')} AS q", "support AS t"
+    closed = materialize(closed_fans(graph).where("size(candidates) > 0")).df
+    sides = ordered_sides(closed.selectExpr("apex", "v", "explode(candidates) AS w"))
+    supports = tally(sides, block_count(graph.spark, graph.edges.rows), "t")
+    # Per node: its triangles, and the ways to go on from its lower neighbours.
+    cornered = closed.selectExpr(
+        "size(candidates) AS n", "posexplode(concat(array(apex, v), candidates)) AS (at, id)"
+    ).selectExpr("id", "IF(at < 2, n, 1) AS corners")
+    below = graph.adjacency.df.selectExpr("explode(higher) AS id", "degree - 1 AS onward")
+    nodes = aggregate(
+        stack_rows(graph.nodes.df, cornered, below),
+        ["id"],
+        d=wide("max(degree)"),
+        corners="coalesce(sum(corners), 0)",
+        onward="coalesce(sum(onward), 0)",
     )
-    diagonals = _diagonals(graph)
+    quads = four_clique_fans(graph, closed)
     # Six times the number of copies, which keeps every term whole.
     sixfold = stack_rows(
-        aggregate(four_clique_fans(graph), [], clique=f"6 * {wide('sum(size(candidates))')}"),
-        aggregate(diagonals, [], cycle=f"3 * sum({wide('halves')} * (halves - 1))"),
+        aggregate(quads, [], clique=f"6 * {wide('sum(size(candidates))')}"),
+        aggregate(_diagonals(graph), [], cycle=f"3 * sum({wide('halves')} * (halves - 1))"),
+        aggregate(supports, [], diamond=f"3 * sum({wide('t')} * (t - 1))"),
         aggregate(
-            edges,
+            nodes,
             [],
-            diamond=f"3 * sum({wide('t')} * (t - 1))",
-            tailed_triangle="3 * sum((p + q - 2) * t)",
-            star="sum(p * (p - 1) + q * (q - 1))",
-            path="6 * sum(p * q - t)",
+            tailed_triangle="6 * sum((d - 2) * corners)",
+            star="sum(d * (d - 1) * (d - 2))",
+            path="6 * sum((d - 1) * onward - corners)",
         ),
     )
     counts = aggregate(

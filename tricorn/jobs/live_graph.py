@@ -40,8 +40,7 @@ class ArcIndex:
     def triangle_changes(self, flips: Stored, batch: int) -> DataFrame:
         """Take in the changes ``src, dst, change``, and return the triangles through them.
 
-        Removed edges stay in the index, so a triangle may have one among its unchanged sides. An
-        edge that was added more than once may repeat its triangles.
+        Removed edges stay in the index, so a triangle may have one among its unchanged sides.
         """
         arcs = both_directions(flips.df.select(*PAIR, "change"))
         ends = flips.derive(arcs.selectExpr("src AS id", "bigint(change > 0) AS degree"), growth=2)
@@ -49,8 +48,9 @@ class ArcIndex:
         degrees = materialize(aggregate(known.unionByName(ends.df), ["id"], degree="sum(degree)"))
         self.degrees.upsert(degrees.df, batch)
         self.arcs.upsert(arcs.where("change > 0"), batch)
-        paths = paths_between(flips.select(*PAIR), self.arcs.written_keys(batch + 1), degrees)
-        return triangle_changes(flips, paths.where("w IS NOT NULL"))
+        indexed = self.arcs.written_keys(batch + 1)
+        paths = paths_between(flips.select(*PAIR, "change"), indexed, degrees)
+        return triangle_changes(paths.where("w IS NOT NULL"))
 
 
 class EdgeTable:

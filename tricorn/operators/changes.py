@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tricorn.functions.pairs import ordered_pair, ordered_triple
-from tricorn.operators.neighbors import label_sides
 from tricorn.plans.rows import aggregate
-from tricorn.plans.storage import Stored
 
 COUNTS = "src != dst AND event_type IN ('add', 'remove')"
 
@@ -49,13 +47,13 @@ def latest_changes(events: DataFrame, *within: str) -> DataFrame:
     return latest.select("src", "dst", *within, "change.*")
 
 
-def triangle_changes(flips: Stored, shared: DataFrame) -> DataFrame:
-    """The triangles ``a < b < c`` that a graph gains (``change`` 1) or loses (-1).
+def triangle_changes(shared: DataFrame) -> DataFrame:
+    """The triangles ``a < b < c`` that a graph gains (``change`` 1) or loses (-1), each once.
 
-    ``flips`` holds its real changes as ``src, dst, change``, and ``shared`` their common neighbours
-    ``w`` over the edges from before and after. The work grows with these, not with the graph.
+    ``shared`` holds its real changes as ``src, dst, change``, with their common neighbours ``w``
+    over the edges from before and after. The work grows with these, not with the graph.
     """
-    found = label_sides(flips.select("src", "dst", "change AS label"), shared)
+    found = shared.selectExpr(*ordered_triple("src", "dst", "w"), "change")
+    sides = aggregate(found, ["a", "b", "c"], change="min(change)", other="max(change)")
     # With one side added and another removed, the triangle exists neither before nor after.
-    real = found.where("least(src_dst, src_w, dst_w) = greatest(src_dst, src_w, dst_w)")
-    return real.selectExpr(*ordered_triple("src", "dst", "w"), "src_dst AS change")
+    return sides.where("change = other").drop("other")

@@ -6,16 +6,22 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tricorn.functions.numbers import ratio
 from tricorn.functions.pairs import IS_FORWARD, PAIR, ordered_pair
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
+from tricorn.operators.probing import probed_paths
+from tricorn.plans.blocks import block_count
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import fits_broadcast, hot_keys, lookup, match, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
 from tricorn.sources.versioned import touched_by
 
+# A node with more arcs would crowd a block.
+MAX_BLOCK_DEGREE = 500_000
+
 
 def common_neighbors(pairs: Stored, edges: DataFrame, degrees: Stored | None = None) -> DataFrame:
     """``src, dst, w`` for each distinct pair ``src < dst`` and each node joined to both.
@@ -39,16 +45,24 @@ def paths_between(pairs: Stored, arcs: DataFrame, degrees: Stored) -> DataFrame:
     """``src, dst, w`` for each common neighbour of a pair, and with a null ``w`` for its own edge.
 
     ``arcs`` holds each edge in both directions, sorted. Only the pages around each pair's end of
-    lower degree and around that end's neighbours are read.
+    lower degree and around that end's neighbours are read, unless these are too many to broadcast.
+    Further integer columns of a pair are kept.
     """
-    starts = materialize(_by_degree(pairs, degrees).df).select("low AS src", "high")
-    listed = match(starts, arcs.where(touched_by(starts, "src")), "src")
-    # Each friend of the lower end is a mutual one if it has an arc to the higher end.
-    asked = materialize(listed.selectExpr("src AS low", "dst AS src", "high AS dst"))
-    shared = match(asked, arcs.where(touched_by(asked, *PAIR)), PAIR)
-    paths = shared.unionByName(asked.df.where("src = dst"))
-    paths = paths.selectExpr("low", "dst AS high", "nullif(src, dst) AS w")
-    return paths.selectExpr(*ordered_pair("low", "high"), "w")
+    others = [column for column in pairs.df.columns if column not in PAIR]
+    ordered = _by_degree(pairs, degrees, *others, "least(src_degree, dst_degree) AS friends")
+    starts = materialize(ordered.df, probes="coalesce(sum(friends), 0)")
+    starts, probes = starts.select("low", "high", *others), starts.stats["probes"]
+    if fits_broadcast(starts.derive(starts.df, growth=1 + probes // max(starts.rows, 1))):
+        paths = _joined_paths(starts, arcs)
+    else:
+        sizes = aggregate(arcs, ["src"], n="count(*)").where(f"n > {MAX_BLOCK_DEGREE}")
+        hubs = [row.src for row in sizes.collect()]
+        blocks = block_count(arcs.sparkSession, arcs.count() + probes)
+        of_hubs = F.col("low").isin(hubs)
+        paths = probed_paths(starts.df.where(~of_hubs), arcs, hubs, blocks)
+        if hubs and (between_hubs := materialize(starts.df.where(of_hubs))).rows:
+            paths = paths.unionByName(_joined_paths(between_hubs, arcs))
+    return paths.selectExpr(*ordered_pair("low", "high"), "nullif(w, high) AS w", *others)
 
 
 def triangles_through(marked: Stored, edges: DataFrame) -> DataFrame:
@@ -140,6 +154,16 @@ def pair_scores(graph: Graph, rows: DataFrame, one: str = "src", other: str = "d
     return _measure_once(rows, one, other, measure)
 
 
+def _joined_paths(starts: Stored, arcs: DataFrame) -> DataFrame:
+    """The result of ``probed_paths`` by joins, which skip pages and split hubs."""
+    near = arcs.selectExpr("src AS low", "dst AS src").where(touched_by(starts, "low"))
+    # Each friend of the lower end is a mutual one if it has an arc to the higher end.
+    asked = materialize(match(starts, near, "low").withColumnRenamed("high", "dst"))
+    shared = match(asked, arcs.where(touched_by(asked, *PAIR)), PAIR)
+    paths = shared.unionByName(asked.df.where("src = dst"))
+    return paths.withColumnsRenamed({"src": "w", "dst": "high"})
+
+
 def _measure_once(
     rows: DataFrame, one: str, other: str, measure: Callable[[Stored], DataFrame]
 ) -> DataFrame:
@@ -172,10 +196,10 @@ def _degrees_of_ends(graph: Graph, pairs: Stored) -> Stored:
     return materialize(lookup(graph.nodes.df, ends, "id", "left_semi", no_hot_keys))
 
 
-def _by_degree(pairs: Stored, degrees: Stored) -> Stored:
+def _by_degree(pairs: Stored, degrees: Stored, *kept: str) -> Stored:
     """The ends of each pair as ``low, high``, in degree order."""
     ends = f"IF({IS_FORWARD}, src, dst) AS low", f"IF({IS_FORWARD}, dst, src) AS high"
-    return pairs.derive(_with_degrees(pairs.df, pairs, degrees).selectExpr(*ends))
+    return pairs.derive(_with_degrees(pairs.df, pairs, degrees).selectExpr(*ends, *kept))
 
 
 def _with_degrees(rows: DataFrame, pairs: Stored, degrees: Stored) -> DataFrame:

@@ -10,7 +10,8 @@ from tricorn.graph import Graph
 from tricorn.jobs.live_graph import ArcIndex, EdgeTable
 from tricorn.operators.changes import added_friendships
 from tricorn.operators.cleaning import simple_edges
-from tricorn.operators.triangles import labelled_triangles, total_triangles
+from tricorn.operators.counting import simple_totals
+from tricorn.operators.triangles import labelled_triangles
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup, match
 from tricorn.plans.storage import materialize
@@ -34,9 +35,7 @@ class RunningTotals:
         if not self.totals.has(0):
             graph = Graph.from_rows(rows)
             self.table.start(graph.edges.df)
-            first = total_triangles(graph).selectExpr(
-                "*", f"{graph.edges.rows}L AS edges", "0 AS triangle_change"
-            )
+            first = simple_totals(graph.edges.df, graph).selectExpr("*", "0 AS triangle_change")
             self.totals.replace(first, 0)
         self.index.start(self.table.edges())
 

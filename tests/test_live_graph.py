@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import combinations
+from unittest.mock import patch
 
 from tests.helpers import assert_rows, plan_of, rows, table
-from tricorn.jobs.live_graph import ArcIndex
+from tricorn.jobs.live_graph import ArcIndex, NodeTriangles
 from tricorn.operators import neighbors
 from tricorn.plans.storage import materialize
 
@@ -29,3 +31,13 @@ def test_paths_over_many_blocks_and_between_hubs(spark, odd_graph, odd, no_broad
     expected = [(*pair, w) for pair in pairs for w in odd.common(*pair)]
     expected += [(*pair, None) for pair in pairs if pair[1] in odd.near[pair[0]]]
     assert_rows(neighbors.paths_between(asked, odd_graph.arcs(), odd_graph.nodes), expected)
+
+
+def test_only_sides_that_were_removed_are_looked_up(spark, no_broadcast, tmp_path):
+    job, at = NodeTriangles(spark, str(tmp_path)), datetime(2024, 1, 1)
+    job.start(table(spark, "friendships", combinations(range(5), 2)))
+    with patch.object(job.table.pairs, "rows_for", wraps=job.table.pairs.rows_for) as lookups:
+        for batch in (1, 2):
+            job.apply(table(spark, "friend_events", [(batch, 0, batch, "remove", at, at)]), batch)
+    assert rows(job.totals.read()) == [(0, 1), (1, 3), (2, 3), (3, 4), (4, 4)]
+    assert max(call.args[0].rows for call in lookups.call_args_list) == 1

@@ -12,13 +12,14 @@ from tricorn.functions.pairs import PAIR, SIDES
 from tricorn.graph import Graph
 from tricorn.operators.changes import ignored_events, latest_changes, triangle_changes
 from tricorn.operators.cleaning import both_directions, simple_edges
+from tricorn.operators.counting import node_totals
 from tricorn.operators.neighbors import paths_between
-from tricorn.operators.triangles import triangles
+from tricorn.plans.blocks import block_count, tally
 from tricorn.plans.rows import aggregate
-from tricorn.plans.skew import lookup, no_hot_keys
+from tricorn.plans.skew import fits_broadcast, lookup, no_hot_keys
 from tricorn.plans.storage import Stored, materialize
 from tricorn.sources.tables import SCHEMAS
-from tricorn.sources.versioned import VersionedTable
+from tricorn.sources.versioned import VersionedTable, touched_by
 
 
 class ArcIndex:
@@ -66,10 +67,7 @@ class EdgeTable:
 
     def start(self, edges: DataFrame) -> None:
         """Write the starting graph from distinct ``src < dst``, unless that was done before."""
-        undecided = edges.selectExpr(
-            *PAIR, "true AS present", "true AS at_start", "NULL AS event_time", "NULL AS event_id"
-        )
-        self.pairs.replace(undecided, 0)
+        self.pairs.replace(_undecided(edges), 0)
 
     def edges(self) -> DataFrame:
         """``src, dst, is_new, last_event_id`` of the current edges."""
@@ -82,7 +80,7 @@ class EdgeTable:
         Their ``change`` is 1 for an edge that appears, -1 for one that goes, and otherwise 0.
         """
         latest = materialize(latest_changes(events))
-        known = self.pairs.rows_for(latest, before=batch).selectExpr(
+        known = self._known(latest, batch).selectExpr(
             *PAIR, "at_start", "present AS was_present", "struct(event_time, event_id) AS decided"
         )
         newer = latest.df.join(known, PAIR, "left").where(
@@ -100,22 +98,41 @@ class EdgeTable:
         """The triangles ``a < b < c`` that the decisions add (``change`` 1) or remove (-1).
 
         The search runs over the table's ``index``, which needs no merge of versions. Only the
-        sides of the triangles it finds are then looked up.
+        sides that were ever removed are then looked up.
         """
         flips = decisions.where("change != 0")
-        found = index.triangle_changes(flips, batch).distinct()
-        sides = materialize(found.selectExpr("*", SIDES))
-        asked = sides.derive(sides.df.select(*PAIR).distinct())
-        absent = self.pairs.rows_for(asked, before=batch).where("NOT present")
-        gaps = lookup(absent.select(*PAIR, "present"), flips, PAIR, "left_anti", no_hot_keys)
-        judged = lookup(sides.df, sides.derive(gaps), PAIR, "left")
-        whole = aggregate(judged, found.columns, gaps="count(present)").where("gaps = 0")
-        return whole.drop("gaps")
+        found = index.triangle_changes(flips, batch)
+        removed = self.pairs.written_keys(before=batch, where="NOT present")
+        if removed.isEmpty():
+            return found
+        stored = materialize(found)
+        sides = stored.derive(stored.df.selectExpr("*", SIDES), growth=4)
+        doubtful = materialize(removed.where(touched_by(sides, *PAIR)).distinct())
+        absent = self.pairs.rows_for(doubtful, before=batch, since=1)
+        absent = absent.where("NOT present").select(*PAIR)
+        gaps = materialize(lookup(absent, flips, PAIR, "left_anti", no_hot_keys))
+        broken = materialize(lookup(sides, gaps, PAIR, "left_semi").select("a", "b", "c"))
+        return lookup(stored, broken, ["a", "b", "c"], "left_anti", no_hot_keys)
 
     def commit(self, decisions: Stored, batch: int) -> None:
         """Publish what ``decide`` found."""
         self.pairs.upsert(decisions.df, batch)
 
+    def _known(self, wanted: Stored, batch: int) -> DataFrame:
+        """The rows of these pairs. Those of the start are alike, so only their keys need travel."""
+        if fits_broadcast(wanted):
+            return self.pairs.rows_for(wanted, before=batch)
+        both = self.pairs.written_keys(before=1).unionByName(wanted.df.select(*PAIR))
+        at_start = tally(both, block_count(both.sparkSession, both.count()), "n", least=2)
+        later = self.pairs.rows_for(wanted, before=batch, since=1)
+        return later.unionByName(_undecided(at_start.join(later.select(*PAIR), PAIR, "left_anti")))
+
+
+def _undecided(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr(
+        *PAIR, "true AS present", "true AS at_start", "NULL AS event_time", "NULL AS event_id"
+    )
+
 
 class EdgeSnapshot:
     """The ``edges`` to count next, and a ``quarantine`` of the events that did not count."""
@@ -148,8 +165,7 @@ class NodeTriangles:
         if not self.totals.has(0):
             graph = Graph.from_rows(rows)
             self.table.start(graph.edges.df)
-            members = triangles(graph).selectExpr("explode(array(apex, v, w)) AS id")
-            self.totals.replace(aggregate(members, ["id"], triangles="count(*)"), 0)
+            self.totals.replace(node_totals(graph), 0)
         self.index.start(self.table.edges())
 
     def apply(self, events: DataFrame, batch: int) -> DataFrame:

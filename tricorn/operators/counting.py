@@ -16,7 +16,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
-from tricorn.plans.blocks import Inbox, as_rows, block_count, deal, home, parcel, relay, unpack
+from tricorn.plans.blocks import (
+    Inbox,
+    as_rows,
+    block_count,
+    deal,
+    distinct,
+    home,
+    merged,
+    parcel,
+    relay,
+    scatter,
+    unpack,
+)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,16 +42,29 @@ def simple_totals(pairs: DataFrame, like: Graph) -> DataFrame:
 
     The degrees of ``like`` order the nodes and size the work, so they should be about the same.
     """
+    sent, blocks = _wedges(pairs, like, with_apexes=False)
+    counts = as_rows(sent, blocks, _count_all, "edges BIGINT, triangles BIGINT")
+    return counts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns))
+
+
+def node_totals(graph: Graph) -> DataFrame:
+    """``id, triangles`` for each node that lies in a triangle."""
+    sent, blocks = _wedges(graph.edges.df, graph, with_apexes=True)
+    corners = relay(sent, blocks, partial(_send_corners, blocks=blocks))
+    return as_rows(corners, blocks, _count_corners, "id BIGINT, triangles BIGINT")
+
+
+def _wedges(pairs: DataFrame, like: Graph, with_apexes: bool) -> tuple[DataFrame, int]:
+    """The parcels of edges and wedges, and the number of their blocks."""
     size = like.edges.rows
     wedges = like.nodes.df.selectExpr(f"sum(least(pow(degree, 2), {2 * size})) / 6").first()[0]
     blocks = block_count(like.spark, size + int(wedges or 0) // WEDGES_PER_ROW)
     upward = like.toward_heavy(pairs.where("src != dst")).select("src", "dst_degree", "dst")
-    sent = relay(deal(upward, blocks), blocks, partial(_send_wedges, blocks=blocks))
-    counts = as_rows(sent, blocks, _close_wedges, "edges BIGINT, triangles BIGINT")
-    return counts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns))
+    kernel = partial(_send_wedges, blocks=blocks, with_apexes=with_apexes)
+    return relay(deal(upward, blocks), blocks, kernel), blocks
 
 
-def _send_wedges(inbox: Inbox, blocks: int) -> Iterator[dict]:
+def _send_wedges(inbox: Inbox, blocks: int, with_apexes: bool) -> Iterator[dict]:
     apexes, _, higher, _ = inbox.rows(3)
     yield parcel("edges", inbox.block, [apexes, higher], rising=1)
     stops = np.searchsorted(apexes, apexes, side="right")
@@ -55,21 +80,38 @@ def _send_wedges(inbox: Inbox, blocks: int) -> Iterator[dict]:
         # Only in long lists are the steps between ids much smaller than the ids.
         rising = 2 if size.mean() > 16 else 1
         [block] = home(higher[part[:1]], blocks)
-        yield parcel("wedges", block, [higher[part].repeat(size), higher[ends]], rising=rising)
+        wedges = [higher[part].repeat(size), higher[ends]]
+        if with_apexes:
+            wedges.append(apexes[part].repeat(size))
+        yield parcel("wedges", block, wedges, rising=rising)
+
+
+def _count_all(inbox: Inbox) -> dict:
+    edges = sum(row["length"] for row in inbox.of("edges"))
+    return {"edges": [edges], "triangles": [sum(found.shape[1] for found in _closed_wedges(inbox))]}
+
+
+def _send_corners(inbox: Inbox, blocks: int) -> Iterator[dict]:
+    counts = merged((distinct([found.ravel()]) for found in _closed_wedges(inbox)), width=1)
+    return scatter("rows", home(counts[0], blocks), counts, rising=1)
+
+
+def _count_corners(inbox: Inbox) -> dict:
+    return dict(zip(["id", "triangles"], inbox.rows(1)))
 
 
-def _close_wedges(inbox: Inbox) -> dict:
+def _closed_wedges(inbox: Inbox) -> Iterator[np.ndarray]:
     lower, higher = inbox.columns("edges", 2)
     (low, lows), (high, highs) = pd.Index(lower).factorize(), pd.Index(higher).factorize()
     keys, bits = pd.Index(low * len(highs) + high), len(lower).bit_length() + 4
     # Most open wedges are ruled out by a table of hashes, which is faster than looking them up.
-    is_taken, closed = np.zeros(2**bits, dtype=bool), 0
+    is_taken = np.zeros(2**bits, dtype=bool)
     is_taken[_slots(lower, higher, bits)] = True
-    for v, w in map(unpack, inbox.of("wedges")):
-        likely = is_taken[_slots(v, w, bits)]
-        v, w = lows.get_indexer(v[likely]), highs.get_indexer(w[likely])
-        closed += np.count_nonzero(keys.get_indexer((v * len(highs) + w)[(v | w) >= 0]) >= 0)
-    return {"edges": [len(lower)], "triangles": [closed]}
+    for wedges in map(unpack, inbox.of("wedges")):
+        likely = wedges.compress(is_taken[_slots(*wedges[:2], bits)], axis=1)
+        v, w = lows.get_indexer(likely[0]), highs.get_indexer(likely[1])
+        is_edge = (v >= 0) & (w >= 0) & (keys.get_indexer(v * len(highs) + w) >= 0)
+        yield likely.compress(is_edge, axis=1)
 
 
 def _slots(one: np.ndarray, other: np.ndarray, bits: int) -> np.ndarray:

@@ -56,14 +56,8 @@ class Inbox:
         return np.hstack([unpack(row) for row in self.of(kind)] or [np.empty((width, 0), np.int64)])
 
     def rows(self, width: int) -> np.ndarray:
-        """What ``deal`` sent, as ``distinct`` gives it. Repeats are merged as parcels are opened."""
-        parts, waiting = [np.empty((width + 1, 0), np.int64)], 0
-        for left, row in reversed(list(enumerate(self.of("rows")))):
-            parts.append(unpack(row))
-            if (waiting := waiting + row["length"]) >= 2 * ROWS_PER_BLOCK or not left:
-                both = np.hstack(parts)
-                parts, waiting = [distinct(both[:-1], both[-1])], 0
-        return parts[0]
+        """What ``deal`` sent, as ``distinct`` gives it."""
+        return merged(map(unpack, self.of("rows")), width)
 
     def senders(self, kind: str) -> np.ndarray:
         """Who sent each entry of ``columns``."""
@@ -165,6 +159,22 @@ def distinct(columns: Sequence[np.ndarray], copies: np.ndarray | None = None) ->
     return np.array([*(column[order[starts]] for column in columns), sums], np.int64)
 
 
+def merged(parts: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """Many results of ``distinct`` as one. Repeats are merged as the parts arrive."""
+
+    def merge(held: list[np.ndarray]) -> np.ndarray:
+        *columns, copies = np.hstack(held)
+        return distinct(columns, copies)
+
+    held, waiting = [np.empty((width + 1, 0), np.int64)], 0
+    for part in parts:
+        if waiting >= 2 * ROWS_PER_BLOCK:
+            held, waiting = [merge(held)], 0
+        held.append(part)
+        waiting += part.shape[1]
+    return merge(held)
+
+
 def parcel(
     kind: str, block: int, columns: Sequence[np.ndarray], sender: int = 0, rising: int = 0
 ) -> dict:

@@ -119,16 +119,23 @@ class VersionedTable:
         untouched = base.join(changes.select(*self.key), self.key, "left_anti")
         return untouched.select(*self._fields.names).unionByName(self._newest(changes))
 
-    def rows_for(self, wanted: Stored, before: int | None = None) -> DataFrame:
-        """The rows with one of the ``wanted`` distinct keys. Only their pages are read."""
-        written, keys = self._scan(self._commits(before)), wanted.select(*self.key)
+    def rows_for(self, wanted: Stored, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows with one of the ``wanted`` distinct keys. Only their pages are read.
+
+        If all of them were written in version ``since`` or later, older versions are skipped.
+        """
+        commits = [commit for commit in self._commits(before) if commit.version >= since]
+        written, keys = self._scan(commits), wanted.select(*self.key)
         if numbers := [k for k in self.key if isinstance(self._fields[k].dataType, T.IntegralType)]:
             written = written.where(touched_by(keys, *numbers))
         return self._newest(lookup(written, keys, self.key, "left_semi", no_hot_keys))
 
-    def written_keys(self, before: int | None = None) -> DataFrame:
-        """All current keys by a plain scan, at the price of repeats and some deleted keys."""
-        return self._scan(self._commits(before)).select(*self.key)
+    def written_keys(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """All current keys by a plain scan, at the price of repeats and some deleted keys.
+
+        ``where`` narrows them to the keys that meet a condition, and some that met it earlier.
+        """
+        return self._scan(self._commits(before)).where(where).select(*self.key)
 
     def superseded(self, before: int) -> list[str]:
         """The folders that no read from ``before`` on needs, for their owner to delete.

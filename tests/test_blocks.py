@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from unittest.mock import patch
 
 import numpy as np
@@ -15,7 +15,7 @@ from tests import brute_force
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, plan_of, rows
 from tricorn import Graph
-from tricorn.operators import baskets, levels, motifs, peeling, ranking, rewiring
+from tricorn.operators import baskets, communities, levels, motifs, peeling, ranking, rewiring
 from tricorn.plans import blocks
 
 LEAST, MOST = -(2**63), 2**63 - 1
@@ -114,3 +114,13 @@ def test_the_census_of_shapes_finds_its_triangles_once(odd_graph, odd, no_broadc
     # One join extends triangles to cliques, and one extends edges to the halves of cycles.
     assert plan_of(census).count("Join") == 2
     assert dict(rows(census)) == odd.shapes()
+
+
+def test_communities_are_named_without_joining_the_edges(graph, known, no_broadcast):
+    links = (pair for sides in known.sides for pair in pairwise(sides))
+    name = brute_force.components(known.support, links)
+    members = Counter((*name[a, b], node) for a, b, c in known.triangles for node in (a, b, c))
+    with patch.object(communities, "lookup", wraps=communities.lookup) as joins:
+        found = communities.triangle_communities(graph)
+    assert_rows(found, [(*key, n) for key, n in members.items()])
+    assert "label" not in [call.args[2] for call in joins.call_args_list]

@@ -6,11 +6,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from tricorn.functions.pairs import ordered_triple
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.operators.components import connected_components, named_components
 from tricorn.operators.ties import ties
-from tricorn.operators.triangles import labelled_triangles, triangles_by_apex
+from tricorn.operators.triangles import labelled_triangles, numbered_triangles, triangles_by_apex
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import materialize
@@ -47,22 +48,20 @@ def triangle_communities(graph: Graph) -> DataFrame:
     per member ``id``, with its number of the community's ``triangles``. The search connects
     edges, two links per triangle, so the triangles on one edge are never paired up.
     """
-    graph = graph.numbered()
-    found = materialize(labelled_triangles(graph))
+    found = materialize(numbered_triangles(graph))
     labels = connected_components(
         found.df.selectExpr("apex_v AS src", "explode(array(apex_w, v_w)) AS dst")
     )
     rooted = lookup(found.df, labels.select("id AS apex_v", "root"), "apex_v")
-    members = aggregate(
-        rooted.selectExpr("root", "explode(array(apex, v, w)) AS id"),
-        ["root", "id"],
-        triangles="count(*)",
+    corners = rooted.selectExpr("root", *ordered_triple("apex", "v", "w")).selectExpr(
+        "root", "a", "b", "explode(array(a, b, c)) AS id"
     )
-    edges = lookup(graph.edges.df, labels.select("id AS label", "root"), "label", hot=no_hot_keys)
-    names = materialize(aggregate(edges, ["root"], name="min(struct(src, dst))"))
-    return lookup(members, names, "root").selectExpr(
-        "name.src AS community_src", "name.dst AS community_dst", "id", "triangles"
+    members = materialize(
+        aggregate(corners, ["root", "id"], triangles="count(*)", next="min(IF(id = a, b, NULL))")
     )
+    least = {"community_src": "min(id)", "community_dst": "min_by(next, id)"}
+    names = materialize(aggregate(members.df, ["root"], **least))
+    return lookup(members, names, "root").select(*least, "id", "triangles")
 
 
 def ego_circles(graph: Graph) -> DataFrame:

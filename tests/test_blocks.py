@@ -124,3 +124,15 @@ def test_communities_are_named_without_joining_the_edges(graph, known, no_broadc
         found = communities.triangle_communities(graph)
     assert_rows(found, [(*key, n) for key, n in members.items()])
     assert "label" not in [call.args[2] for call in joins.call_args_list]
+
+
+def test_only_the_circles_of_hubs_are_searched_across_tasks(graph, known, small_blocks):
+    expected = []
+    for node, friends in known.near.items():
+        links = [(one, other) for one in friends for other in known.common(node, one)]
+        sizes = list(Counter(brute_force.components(friends, links).values()).values())
+        expected.append((node, len(friends), len(sizes), sizes.count(1), max(sizes)))
+    search = communities.connected_components
+    with patch.object(communities, "connected_components", wraps=search) as searches:
+        assert_rows(communities.ego_circles(graph, ordinary_degree=100), expected)
+    assert searches.call_args.args[0].count() == known.corners[LEAST] + known.corners[MOST]

@@ -30,7 +30,7 @@ class Graph:
     def __init__(self, edges: DataFrame | Stored, nodes: Stored | None = None):
         self._edges = edges
         self._nodes = nodes
-        self.spark = self._edge_rows().sparkSession
+        self.spark = (edges.df if isinstance(edges, Stored) else edges).sparkSession
 
     @classmethod
     def from_rows(
@@ -120,12 +120,6 @@ class Graph:
         """Each edge once in each direction."""
         return both_directions(self.edges.df)
 
-    def numbered(self) -> Graph:
-        """The same graph with a different non-negative number as the label of each edge."""
-        labelled = self._edge_rows().withColumn("label", F.monotonically_increasing_id())
-        # The numbers are only fixed once they are written.
-        return Graph(materialize(labelled), self._nodes)
-
     def lookup(self, rows: DataFrame, table: Stored, on: str, how: str = "inner") -> DataFrame:
         """Join a per-node table to rows in which hubs are as frequent as among the edges."""
         return skew.lookup(rows, table, on, how, hot=lambda: self.hubs)
@@ -179,7 +173,3 @@ class Graph:
         )
         arrays = [f"entries.{name} AS {name}" for name in listed]
         return lists.selectExpr(*own, *arrays)
-
-    def _edge_rows(self) -> DataFrame:
-        """The edges, without storing them if that has not happened yet."""
-        return self._edges.df if isinstance(self._edges, Stored) else self._edges

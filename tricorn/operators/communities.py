@@ -10,12 +10,17 @@ from tricorn.functions.pairs import ordered_triple
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.operators.components import connected_components, named_components
+from tricorn.operators.kernels import linked_circles
 from tricorn.operators.ties import ties
-from tricorn.operators.triangles import labelled_triangles, numbered_triangles, triangles_by_apex
+from tricorn.operators.triangles import numbered_edges, numbered_triangles, triangles_by_apex
+from tricorn.plans.blocks import as_rows, block_count, deal
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup, no_hot_keys
 from tricorn.plans.storage import materialize
 
+# Up to this degree, the edges among a node's friends fit into a block.
+ORDINARY_DEGREE = 2_000
+
 
 def node_components(graph: Graph) -> DataFrame:
     """``id, component``, where a connected component is named by its lowest id."""
@@ -64,36 +69,48 @@ def triangle_communities(graph: Graph) -> DataFrame:
     return lookup(members, names, "root").select(*least, "id", "triangles")
 
 
-def ego_circles(graph: Graph) -> DataFrame:
+def ego_circles(graph: Graph, ordinary_degree: int = ORDINARY_DEGREE) -> DataFrame:
     """Per node, the connected groups among its friends: how many, how many of one, the largest.
 
     A *seat* is one friend in one node's neighbourhood, and a triangle links two seats at each
-    corner. One components search over all seats covers every neighbourhood, hubs included.
+    corner. An ordinary neighbourhood is searched within one task. Those of hubs share one
+    components search over all tasks.
     """
-    graph = graph.numbered()
+    found = materialize(numbered_triangles(graph))
+    hubs = materialize(graph.nodes.df.where(f"degree > {ordinary_degree}").select("id"))
 
     def seat(ego: str, friend: str, edge: str) -> str:
         return f"2 * {edge} + int({ego} > {friend})"
 
-    links = labelled_triangles(graph).selectExpr(
+    links = found.df.selectExpr(
         f"""stack(3,
               apex, {seat("apex", "v", "apex_v")}, {seat("apex", "w", "apex_w")},
               v, {seat("v", "apex", "apex_v")}, {seat("v", "w", "v_w")},
               w, {seat("w", "apex", "apex_w")}, {seat("w", "v", "v_w")}
-            ) AS (ego, src, dst)"""
+            ) AS (id, src, dst)"""
+    )
+    blocks = block_count(graph.spark, 3 * found.rows)
+    ordinary = as_rows(
+        deal(graph.lookup(links, hubs, "id", "left_anti"), blocks),
+        blocks,
+        lambda inbox: linked_circles(*inbox.columns("rows")[:3]),
+        "id BIGINT, circles BIGINT, members BIGINT, largest BIGINT",
     )
-    # With each ordinary neighbourhood in one task, only those of hubs outlast the first step.
-    labels = connected_components(graph.spread(links, "ego", rows_per_edge=8))
+    labels = connected_components(graph.lookup(links, hubs, "id", "left_semi"))
     sizes = materialize(aggregate(labels.df, ["root"], members="count(*)"))
-    seats = graph.arcs().selectExpr("src AS id", f"{seat('src', 'dst', 'label')} AS root")
-    lone_friends = "count(*) - coalesce(sum(members), 0)"
+    seats = both_directions(numbered_edges(graph)).selectExpr(
+        "src AS id", f"{seat('src', 'dst', 'label')} AS root"
+    )
+    of_hubs = lookup(graph.lookup(seats, hubs, "id", "left_semi"), sizes, "root", hot=no_hot_keys)
+    of_hubs = of_hubs.selectExpr("id", "1L AS circles", "members", "members AS largest")
+    lone_friends = "max(degree) - coalesce(sum(members), 0)"
     return aggregate(
-        lookup(seats, sizes, "root", "left", hot=no_hot_keys),
+        stack_rows(graph.nodes.df, ordinary, of_hubs),
         ["id"],
-        degree="count(*)",
-        circles=f"count(members) + {lone_friends}",
+        degree="max(degree)",
+        circles=f"coalesce(sum(circles), 0) + {lone_friends}",
         lone_friends=lone_friends,
-        largest_circle="coalesce(max(members), 1)",
+        largest_circle="coalesce(max(largest), 1)",
     )
 
 

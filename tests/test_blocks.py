@@ -15,7 +15,16 @@ from tests import brute_force
 from tests.brute_force import SmallGraph
 from tests.helpers import assert_rows, graph_of, plan_of, rows
 from tricorn import Graph
-from tricorn.operators import baskets, communities, levels, motifs, peeling, ranking, rewiring
+from tricorn.operators import (
+    baskets,
+    communities,
+    levels,
+    motifs,
+    peeling,
+    ranking,
+    rewiring,
+    sketches,
+)
 from tricorn.plans import blocks
 
 LEAST, MOST = -(2**63), 2**63 - 1
@@ -136,3 +145,11 @@ def test_only_the_circles_of_hubs_are_searched_across_tasks(graph, known, small_
     with patch.object(communities, "connected_components", wraps=search) as searches:
         assert_rows(communities.ego_circles(graph, ordinary_degree=100), expected)
     assert searches.call_args.args[0].count() == known.corners[LEAST] + known.corners[MOST]
+
+
+def test_whole_samples_hold_ids_and_give_the_exact_reach(graph, known, no_broadcast):
+    samples = sketches._neighborhood_samples(graph, 400, seed=0).df.select("id", "sample")
+    assert {node: set(sample) - {node} for node, sample in rows(samples)} == known.near
+    reach = {n: near.union(*(known.near[f] for f in near)) for n, near in known.near.items()}
+    expected = [(node, known.degree(node), len(seen) - 1) for node, seen in reach.items()]
+    assert_rows(sketches.approx_two_hop_reach(graph), expected)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
+from tricorn.plans.blocks import block_count, tally
 from tricorn.plans.rows import aggregate, stack_rows
 from tricorn.plans.skew import lookup
 from tricorn.plans.storage import Stored, materialize
@@ -41,8 +42,8 @@ def approx_edge_overlap(graph: Graph, sketch_size: int = 200, seed: int = 0) ->
         "src",
         "dst",
         "size(array_intersect(src_sample, dst_sample)) AS shared",
-        f"""size({_below("src_sample", "src_cutoff", "dst_cutoff")})
-            + size({_below("dst_sample", "dst_cutoff", "src_cutoff")}) AS listed""",
+        f"""size({_below("src_sample", "src_cutoff", "dst_cutoff", seed)})
+            + size({_below("dst_sample", "dst_cutoff", "src_cutoff", seed)}) AS listed""",
     )
     return pairs.selectExpr(
         "src", "dst", "IF(shared = 0, 0D, shared / (listed - shared)) AS similarity"
@@ -59,24 +60,34 @@ def approx_two_hop_reach(graph: Graph, sketch_size: int = 400, seed: int = 0) ->
     """
     sketches = _neighborhood_samples(graph, sketch_size, seed)
     near = _closed_arcs(graph).withColumnRenamed("src", "id")
-    sizes = graph.lookup(near, sketches.select("id AS dst", "degree", "cutoff"), "dst")
+    sizes = graph.lookup(near, graph.nodes.select("id AS dst", "degree"), "dst")
+    offers = f"(paths - anchor.degree) * least(1, {sketch_size} / (anchor.degree + 1))"
     anchors = materialize(
-        aggregate(sizes, ["id"], degree="count(*) - 1", anchor="max(struct(degree, dst, cutoff))")
+        aggregate(
+            sizes,
+            ["id"],
+            degree="count(*) - 1",
+            anchor="max(struct(degree, dst))",
+            paths="sum(degree + 1)",
+        ),
+        offers=f"ceil(coalesce(sum({offers}), 0))",
     )
     sources = graph.lookup(
-        near, anchors.select("id", "anchor.dst AS anchor", "anchor.cutoff AS wanted"), "id"
+        near, anchors.select("id", "anchor.dst AS anchor", "anchor.degree AS inside"), "id"
     ).where("dst != anchor")
     offered = graph.lookup(sources, sketches.select("id AS dst", "cutoff", "sample"), "dst")
-    offered = offered.selectExpr("id", "anchor", f"{_below('sample', 'cutoff', 'wanted')} AS seen")
+    offered = offered.selectExpr("*", f"{_cutoff('inside', sketch_size)} AS wanted").selectExpr(
+        "id", "anchor", f"{_below('sample', 'cutoff', 'wanted', seed)} AS seen"
+    )
     known = sketches.select("id AS anchor", "sample")
     beyond = graph.lookup(offered.where("size(seen) > 0"), known, "anchor").selectExpr(
         "id", "explode(array_except(seen, sample)) AS member"
     )
-    exact = anchors.df.selectExpr(
-        "id", "degree", "anchor.degree AS inside", f"anchor.cutoff / {HASH_RANGE}D AS rate"
-    )
+    rate = f"{_cutoff('anchor.degree', sketch_size)} / {HASH_RANGE}D AS rate"
+    exact = anchors.df.selectExpr("id", "degree", "anchor.degree AS inside", rate)
+    blocks = block_count(graph.spark, anchors.stats["offers"])
     return aggregate(
-        stack_rows(exact, beyond.distinct()),
+        stack_rows(exact, tally(beyond, blocks, "ways")),
         ["id"],
         degree="max(degree)",
         reach_estimate="max(inside) + bigint(round(count(member) / max(rate)))",
@@ -90,26 +101,36 @@ def _closed_arcs(graph: Graph) -> DataFrame:
 
 
 def _neighborhood_samples(graph: Graph, size: int, seed: int) -> Stored:
-    """``id, degree, cutoff, sample``: the hashes up to ``cutoff`` of a node and its neighbours.
+    """``id, degree, cutoff, sample``: of a node and its neighbours, those hashed up to ``cutoff``.
 
     The cutoff leaves about ``size`` of them. It follows from the degree, so a hub's other
     neighbours are filtered out before anything is shuffled.
     """
-    cutoff = f"IF(degree < {size}, {HASH_RANGE - 1}L, {HASH_RANGE - 1}L div (degree + 1) * {size})"
     hashed = graph.lookup(_closed_arcs(graph), graph.nodes.select("id AS src", "degree"), "src")
     hashed = hashed.selectExpr(
         "src AS id",
         "degree",
-        f"{cutoff} AS cutoff",
-        f"shiftrightunsigned(xxhash64({seed}L, dst), 1) AS member",
+        f"{_cutoff('degree', size)} AS cutoff",
+        f"IF({_hash('dst', seed)} <= {_cutoff('degree', size)}, dst, NULL) AS member",
         "src = dst AS is_loop",
     )
     # The loop stays so that every node has a row, even if nothing of it is sampled.
-    kept = hashed.where("member <= cutoff OR is_loop").repartition(graph.tasks(2), "id")
-    sample = "collect_list(IF(member <= cutoff, member, NULL))"
+    kept = hashed.where("member IS NOT NULL OR is_loop").repartition(graph.tasks(2), "id")
+    sample = "collect_list(member)"
     return materialize(aggregate(kept, ["id", "degree", "cutoff"], sample=sample))
 
 
-def _below(sample: str, cutoff: str, wanted: str) -> str:
+def _hash(node: str, seed: int) -> str:
+    """Computed where it is needed, since ids compress and hashes do not."""
+    return f"shiftrightunsigned(xxhash64({seed}L, {node}), 1)"
+
+
+def _cutoff(degree: str, size: int) -> str:
+    highest = f"{HASH_RANGE - 1}L"
+    return f"IF({degree} >= {size}, {highest} div ({degree} + 1) * {size}, {highest})"
+
+
+def _below(sample: str, cutoff: str, wanted: str, seed: int) -> str:
     """The part of a sample that a possibly lower cutoff covers."""
-    return f"IF({cutoff} <= {wanted}, {sample}, filter({sample}, member -> member <= {wanted}))"
+    covered = f"filter({sample}, member -> {_hash('member', seed)} <= {wanted})"
+    return f"IF({cutoff} <= {wanted}, {sample}, {covered})"

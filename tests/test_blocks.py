@@ -153,3 +153,13 @@ def test_whole_samples_hold_ids_and_give_the_exact_reach(graph, known, no_broadc
     reach = {n: near.union(*(known.near[f] for f in near)) for n, near in known.near.items()}
     expected = [(node, known.degree(node), len(seen) - 1) for node, seen in reach.items()]
     assert_rows(sketches.approx_two_hop_reach(graph), expected)
+
+
+def test_sampling_looks_up_only_the_degrees_that_need_a_cutoff(graph, known):
+    with patch.object(Graph, "lookup", autospec=True, side_effect=Graph.lookup) as joins:
+        found = rows(sketches.approx_edge_overlap(graph, sketch_size=100))
+    assert joins.call_args_list[0].args[2].rows == 2
+    assert [row[:2] for row in found] == known.edges
+    for src, dst, similarity in found:
+        one, other = known.near[src] | {src}, known.near[dst] | {dst}
+        assert src == LEAST or dst == MOST or similarity == len(one & other) / len(one | other)

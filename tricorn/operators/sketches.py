@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tricorn.functions.pairs import ordered_pair
 from tricorn.graph import Graph
 from tricorn.operators.cleaning import both_directions
 from tricorn.plans.blocks import block_count, tally
@@ -37,10 +38,10 @@ def approx_edge_overlap(graph: Graph, sketch_size: int = 200, seed: int = 0) ->
     The two samples are compared over the hash range that both cover. The standard error is
     at most 0.5 / sqrt(sketch_size), and none where both neighbourhoods are smaller than that.
     """
-    sketches = _neighborhood_samples(graph, sketch_size, seed).select("id", "cutoff", "sample")
-    pairs = graph.at_both_ends(graph.edges.df, sketches).selectExpr(
-        "src",
-        "dst",
+    sketches = _neighborhood_samples(graph, sketch_size, seed)
+    # The first end's sample travels with the edge, so it should be the shorter one.
+    pairs = graph.at_both_ends(graph.toward_heavy(graph.edges.df), sketches).selectExpr(
+        *ordered_pair(),
         "size(array_intersect(src_sample, dst_sample)) AS shared",
         f"""size({_below("src_sample", "src_cutoff", "dst_cutoff", seed)})
             + size({_below("dst_sample", "dst_cutoff", "src_cutoff", seed)}) AS listed""",
@@ -101,23 +102,21 @@ def _closed_arcs(graph: Graph) -> DataFrame:
 
 
 def _neighborhood_samples(graph: Graph, size: int, seed: int) -> Stored:
-    """``id, degree, cutoff, sample``: of a node and its neighbours, those hashed up to ``cutoff``.
+    """``id, cutoff, sample``: of a node and its neighbours, those hashed up to ``cutoff``.
 
     The cutoff leaves about ``size`` of them. It follows from the degree, so a hub's other
     neighbours are filtered out before anything is shuffled.
     """
-    hashed = graph.lookup(_closed_arcs(graph), graph.nodes.select("id AS src", "degree"), "src")
-    hashed = hashed.selectExpr(
+    large = materialize(graph.nodes.df.where(f"degree >= {size}")).select("id AS src", "degree")
+    hashed = graph.lookup(_closed_arcs(graph), large, "src", "left").selectExpr(
         "src AS id",
-        "degree",
         f"{_cutoff('degree', size)} AS cutoff",
         f"IF({_hash('dst', seed)} <= {_cutoff('degree', size)}, dst, NULL) AS member",
         "src = dst AS is_loop",
     )
     # The loop stays so that every node has a row, even if nothing of it is sampled.
     kept = hashed.where("member IS NOT NULL OR is_loop").repartition(graph.tasks(2), "id")
-    sample = "collect_list(member)"
-    return materialize(aggregate(kept, ["id", "degree", "cutoff"], sample=sample))
+    return materialize(aggregate(kept, ["id", "cutoff"], sample="collect_list(member)"))
 
 
 def _hash(node: str, seed: int) -> str:

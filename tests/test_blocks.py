@@ -67,7 +67,8 @@ def test_distinct_rows_of_more_values_than_one_key_holds():
 def test_falling_core_numbers_never_join_the_edges(graph, known, no_broadcast):
     with patch.object(levels.Cells, "attach", side_effect=AssertionError("joined")):
         found = peeling.core_numbers(graph, cells_per_block=150)
-    assert_rows(found, [(n, known.degree(n), k) for n, k in brute_force.levels(known.edges).items()])
+    cores = brute_force.levels(known.edges)
+    assert_rows(found, [(node, known.degree(node), k) for node, k in cores.items()])
 
 
 def test_ranking_joins_only_to_find_the_triangles(graph, known, small_blocks):

@@ -1,7 +1,7 @@
 """Common neighbours of very many pairs, for which a join would shuffle all arcs twice.
 
-The block of a pair's lower end lists that end's neighbours. Each becomes a *probe* for the edge from
-it to the higher end, and meets that edge, if there is one, in a block chosen by both its ids.
+The block of a pair's lower end lists that end's neighbours. Each becomes a *probe* for the edge
+from it to the higher end, and meets that edge, if there is one, in a block chosen by both its ids.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ PROBES_AT_ONCE = 1_000_000
 
 
 def probed_paths(pairs: DataFrame, arcs: DataFrame, hubs: list[int], blocks: int) -> DataFrame:
-    """The rows of ``pairs`` with each common neighbour ``w``, and ``high`` as that of a joined pair.
+    """The rows of ``pairs`` with each common neighbour ``w``, and with ``high`` if it is a friend.
 
     Their columns are ``low``, which is none of the ``hubs``, ``high`` and any further integers.
     """

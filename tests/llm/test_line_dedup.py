@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -135,6 +136,30 @@ def test_copies_are_found_down_to_the_least_similarity(spark):
     assert all(length >= 25 for kind, length, _ in stayed if kind == "typos")
 
 
+def test_seeds_and_pairs_are_stored_a_part_at_a_time(spark):
+    rng, lines, written = random.Random(3), [], []
+    # The lines and their corrupted copies are made up for the test.
+    letters = "abcdefghijklmnopqrstuvwxy"
+    opening = "".join(rng.choices(letters, k=150))
+    for start in [opening] * 60 + [""] * 240:
+        lines.append(start + "".join(rng.choices(letters, k=700 - len(start))))
+    for line in lines[100:]:
+        typos = set(rng.sample(range(700), 70))
+        lines.append("".join("z" if i in typos else sign for i, sign in enumerate(line)))
+
+    def recording(df, **options):
+        written.append(materialize(df, **options))
+        return written[-1]
+
+    with patch.multiple(line_dedup, create=True, materialize=recording, MIN_PASS_BYTES=1):
+        found = deduplicated(spark, list(enumerate(lines)))
+    assert sorted(i for i, _, gone in found if gone) == list(range(300, 500))
+    seeds = max(table.rows for table in written if "bucket" in table.df.columns)
+    pairs = max(table.rows for table in written if "a" in table.df.columns)
+    assert seeds < 0.4 * line_dedup.SEEDS_PER_FORM * len(lines)
+    assert pairs < 0.8 * math.comb(60, 2)
+
+
 @pytest.mark.parametrize("percent", [70, 80, 90, 100])
 def test_no_edits_can_touch_every_seed_of_a_short_form(percent):
     for least, most, width in seed_widths(percent / 100):

@@ -6,6 +6,7 @@ import hashlib
 import zlib
 from array import array
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -151,6 +152,15 @@ def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, folder, text
     assert all(row.round_trips for row in encoded)
 
 
+def test_the_pipeline_leaves_only_its_result_on_disk(spark, folder):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    encoded = corpus_pipeline.run(spark, folder)
+    left = {file.name for file in set(scratch.rglob("*.parquet")) - before}
+    assert left == {Path(file).name for file in encoded.inputFiles()}
+    assert {row.round_trips for row in encoded.collect()} == {True}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{folder}/{name}").empty_table(), tmp_path / name)

@@ -160,6 +160,30 @@ def test_seeds_and_pairs_are_stored_a_part_at_a_time(spark):
     assert pairs < 0.8 * math.comb(60, 2)
 
 
+def test_a_pair_that_shares_seeds_in_several_passes_is_tested_once(spark):
+    rng, tested, similar = random.Random(4), [], line_dedup._similar
+    # The lines are made up for the test.
+    letters = "abcdefghijklmnopqrstuvwxy"
+    starts = ["".join(rng.choices(letters, k=200))] * 60 + [""] * 240
+    lines = [start + "".join(rng.choices(letters, k=700 - len(start))) for start in starts]
+
+    def counting(pairs, *others):
+        tested.append(pairs.rows)
+        return similar(pairs, *others)
+
+    with patch.multiple(line_dedup, _similar=counting, MIN_PASS_BYTES=1):
+        assert not any(gone for *_, gone in deduplicated(spark, list(enumerate(lines))))
+    assert math.comb(60, 2) <= sum(tested) < 1.2 * math.comb(60, 2)
+
+
+def test_letters_that_share_their_lowest_byte_still_differ(spark):
+    # The lines are made up for the test.
+    line = "".join(random.Random(5).choices("abcdefghij", k=300))
+    other = line[:100] + "".join(chr(0x4E00 + ord(sign)) for sign in line[100:])
+    rows = list(enumerate([line, other, line[:-9] + "ж𐐨", "é" + other[5:]]))
+    assert sorted(i for i, _, gone in deduplicated(spark, rows) if gone) == [2, 3]
+
+
 @pytest.mark.parametrize("percent", [70, 80, 90, 100])
 def test_no_edits_can_touch_every_seed_of_a_short_form(percent):
     for least, most, width in seed_widths(percent / 100):
